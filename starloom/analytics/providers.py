@@ -71,16 +71,12 @@ def _partner_counts(listings: DataFrame) -> DataFrame:
     )
     names = listings.select("list", F.col("provider").alias("partner"))
     elsewhere = (
-        listings.join(homes, "provider")
+        lookup(listings, homes, ["provider"])
         .where(F.col("list") != F.col("home"))
         .select("provider", "home", "list")
     )
-    beyond_home = (
-        elsewhere.select("home", "list")
-        .distinct()
-        .join(names, "list")
-        .join(names.withColumnRenamed("list", "home"), ["home", "partner"], "left_anti")
-    )
+    met = lookup(elsewhere.select("home", "list").distinct(), names, ["list"])
+    beyond_home = lookup(met, names.toDF("home", "partner"), ["home", "partner"], "left_anti")
     further = (
         elsewhere.join(beyond_home, ["home", "list"])
         .groupBy("provider")

@@ -8,14 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.rows import any_null, commonest, null_count
+from starloom.operators.joins import union_all
+from starloom.operators.skew import split_hot
 
 
 def most_complete_rows(rows: DataFrame, key: str) -> DataFrame:
     """Per non-null key, its row with the fewest nulls, and how many copies and versions there were.
 
     Ties go to the first row in the order of all columns. Values of different rows are never mixed.
+    Ordinary keys are shuffled once. Hot keys are reduced on each side of two shuffles instead.
     """
-    versions = rows.where(F.isnotnull(key)).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    ordinary, hot = split_hot(rows.where(F.isnotnull(key)), [key])
+    parts = [ordinary.repartition(key)] if hot is None else [ordinary.repartition(key), hot]
+    return union_all(_most_complete(part, key) for part in parts)
+
+
+def _most_complete(rows: DataFrame, key: str) -> DataFrame:
+    versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     chosen = versions.groupBy(key).agg(
         F.min(F.struct(null_count(rows.columns), F.struct(*rows.columns).alias("row"))).alias("best"),
         F.sum("copies").alias("copies"),

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A field and the comma behind it: quoted, with its own quotes doubled, or else free of commas.
-_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
+# A field and the comma behind it. If quotes enclose the whole field, they stay outside the group.
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"(?={_IN_QUOTES}",))?+((?<="){_IN_QUOTES}|[^,]*+)"?,'
 
 
 def is_blank(line: Column) -> Column:
@@ -15,25 +16,19 @@ def is_blank(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line as they are written, quotes included."""
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    """The texts of a line's fields, without enclosing quotes and with doubled quotes made single.
 
-
-def unquoted(field: Column) -> Column:
-    """The text that a written field stands for."""
-    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    quoted = field.startswith('"') & field.endswith('"') & (field != '"')
-    return F.when(quoted, inside).otherwise(field)
-
-
-def field_text(fields: Column, index: Column | int) -> Column:
-    """The text of the field at ``index``, from 0; null if it is empty or the line has none."""
-    field = F.get(fields, index)
-    return F.when(~field.isin("", '""'), unquoted(field))
+    Each line takes the cheapest of three ways that is right for it.
+    """
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
+    unescaped = F.transform(fields, lambda field: F.replace(field, F.lit('""'), F.lit('"')))
+    return (
+        F.when(~line.contains('"'), F.split(line, ","))
+        .when(~line.contains('""'), fields)
+        .otherwise(unescaped)
+    )
 
 
 def header_names(line: Column) -> Column:
     """The column names in a header line, in lower case and without a byte order mark."""
-    fields = split_fields(F.regexp_replace(line, "\\A\ufeff", ""))
-    return F.transform(fields, lambda field: F.lower(unquoted(field)))
+    return split_fields(F.lower(F.regexp_replace(line, "\\A\ufeff", "")))

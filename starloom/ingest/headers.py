@@ -47,12 +47,12 @@ def read_by_header(spark: SparkSession, path: str, schema: StructType, report: s
     none. Files whose header names no column are left out and listed in a table at ``report``. Every
     record is joined to its file's field positions, so one scan serves any number of layouts.
     """
-    positions = F.transform(expected_header(schema), lambda name: F.array_position("header", name))
-    layouts = spool(read_headers(spark, path).withColumn("positions", positions.cast("array<int>")))
-    usable = F.array_max("positions") > 0
+    found_at = F.transform(expected_header(schema), lambda name: F.array_position("header", name) - 1)
+    layouts = spool(read_headers(spark, path).withColumn("indexes", found_at.cast("array<int>")))
+    usable = F.array_max("indexes") >= 0
     left_out = write_table(layouts.where(~usable).select("file_name", "header"), report)
     log.info("Left out %d files of %s, listed in %s", left_out.count(), path, report)
 
     records = lookup(read_fields(spark, path), layouts.where(usable).drop("header"), ["file_name"])
-    indexes = {name: F.col("positions")[i] - 1 for i, name in enumerate(schema.fieldNames())}
+    indexes = [F.get("indexes", column) for column in range(len(schema))]
     return Intake(records.select("file_name", *typed_fields(schema, indexes)), left_out)

@@ -7,27 +7,55 @@ per node and a lookup, so no task gathers the neighbours of a hub.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
 from starloom.sources.scratch import spool
 
+_BATCHES_IN_MEMORY = 200
+
 
 def label_components(nodes: DataFrame, node_column: str, edges: DataFrame, name: str) -> DataFrame:
     """Add the column ``name``: the smallest node to which each node is connected, maybe itself.
 
-    ``edges`` has two columns of nodes. Direction, repeats and loops don't matter.
+    ``edges`` has two columns of nodes, which are numbers or text. Direction, repeats and loops don't matter.
     """
     ends = edges.columns
     downward = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     links = spool(downward.where(F.col("high") != F.col("low")).distinct())
+    links = spool(_stars_within_partitions(links.repartitionByRange("low", "high")))
     while not _are_stars(links):
         links = _small_star(_large_star(links))
     labelled = nodes.join(links.toDF(node_column, name), node_column, "left")
     return labelled.withColumn(name, F.coalesce(name, node_column))
 
 
+def _stars_within_partitions(links: DataFrame) -> DataFrame:
+    """Resolve the chains that lie inside one partition at once, which saves most of the passes."""
+
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while portion := list(islice(batches, _BATCHES_IN_MEMORY)):
+            ends = pa.Table.from_batches(portion).columns
+            nodes = pc.unique(pa.chunked_array(ends[0].chunks + ends[1].chunks)).sort()
+            high, low = (pc.index_in(end, nodes).to_numpy() for end in ends)
+            root = np.arange(len(nodes))
+            while ((a := root[high]) != (b := root[low])).any():
+                np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+                while (root[root] != root).any():
+                    root = root[root]
+            linked = np.flatnonzero(root != np.arange(len(nodes)))
+            yield pa.record_batch([nodes.take(linked), nodes.take(root[linked])], ["high", "low"])
+
+    return links.mapInArrow(to_stars, links.schema)
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to its smallest."""
     joined = lookup(links, _smallest_neighbour(links).toDF("low", "smallest"), ["low"], "left")

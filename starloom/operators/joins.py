@@ -28,19 +28,21 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``table``, which adds its other columns to theirs.
 
-    The table is measured first, so it should be stored or cheap to compute. Up to
-    ``spark.starloom.broadcastBytes`` it is broadcast and ``rows`` stay where they are. A larger one
-    is shuffled, with the hot keys of ``rows`` salted. ``skewed_like`` may name a table that has the
-    same hot keys and is cheaper to sample.
+    A table that Spark estimates to be small is left for Spark to broadcast. Any other is measured,
+    so it should be stored or cheap to compute, and is broadcast if it has no more than
+    ``spark.starloom.broadcastBytes``. Beyond that both sides are shuffled, with the hot keys of
+    ``rows`` salted. ``skewed_like`` may name rows with the same hot keys that are cheaper to read.
 
     ``how`` is inner, left, left_semi or left_anti. With ``null_safe``, null matches null.
     """
     left, right, on = rows, table, list(keys)
-    if size_in_bytes(table) <= broadcast_bytes(table.sparkSession):
-        right = F.broadcast(table)
-    elif (is_hot := hot_key_test(rows if skewed_like is None else skewed_like, keys)) is not None:
-        left, right = _salted(rows, table, is_hot)
-        on.append("_salt")
+    sampled = rows if skewed_like is None else skewed_like
+    if not _is_below_broadcast_threshold(table):
+        if size_in_bytes(table) <= broadcast_bytes(table.sparkSession):
+            right = F.broadcast(table)
+        elif (is_hot := hot_key_test(sampled, keys)) is not None:
+            left, right = _salted(rows, table, is_hot)
+            on.append("_salt")
     theirs = {key: f"_their_{key}" for key in on}
     equal = [
         F.col(key).eqNullSafe(F.col(other)) if null_safe else F.col(key) == F.col(other)
@@ -63,6 +65,12 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
+def _is_below_broadcast_threshold(table: DataFrame) -> bool:
+    """Whether the size that ``explain("cost")`` shows is within autoBroadcastJoinThreshold."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+
+
 def _salted(rows: DataFrame, table: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
     """Spread a hot key's rows over all partitions, and give each a copy of the table's row.
 

@@ -75,6 +75,8 @@ def assign_dense_id(
 
 def _first_id_of_slice(sliced: DataFrame, first_id: int) -> Column:
     """An array constant with one number per shuffle partition, indexed by the row's slice."""
+    if len(sliced.inputFiles()) == 1:
+        return F.lit(first_id)
     sizes = dict(sliced.groupBy(SLICE).count().collect())
     earlier = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
     first_ids = list(accumulate(earlier, initial=first_id))

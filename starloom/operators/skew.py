@@ -32,3 +32,9 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         .take(MAX_HOT_KEYS)
     )
     return key_hash.isin([row.key_hash for row in hottest]) if hottest else None
+
+
+def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of hot keys if there are any."""
+    is_hot = hot_key_test(rows, keys)
+    return (rows, None) if is_hot is None else (rows.where(~is_hot), rows.where(is_hot))

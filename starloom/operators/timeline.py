@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
 from starloom.operators.numbering import PLACE, SLICE, ordered_slices
-from starloom.operators.skew import hot_key_test
+from starloom.operators.skew import split_hot
 from starloom.sources.scratch import spool
 
 
@@ -75,11 +75,9 @@ class Timeline:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
         """``rows`` is read more than once, so it should be stored or cheap to compute."""
-        is_hot = hot_key_test(rows, keys)
-        if is_hot is None:
-            return cls(keys, order, rows, None)
-        hot = ordered_slices(rows.where(is_hot), [*keys, *order])
-        return cls(keys, order, rows.where(~is_hot), hot)
+        ordinary, hot = split_hot(rows, keys)
+        sliced = None if hot is None else ordered_slices(hot, [*keys, *order])
+        return cls(keys, order, ordinary, sliced)
 
     def scan(self, **scans: Scan) -> Timeline:
         """Add a column for each ``Previous``, ``Next`` or ``SumBefore``."""

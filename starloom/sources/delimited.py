@@ -10,7 +10,7 @@ name, stored in parts that each begin with the header.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
-from starloom.functions.delimited import field_text, header_names, is_blank, split_fields
+from starloom.functions.delimited import header_names, is_blank, split_fields
 from starloom.functions.rows import first_name_where
 from starloom.functions.text import parse
 
@@ -62,7 +62,7 @@ def stream_delimited(spark: SparkSession, path: str, schema: StructType) -> Data
 
 
 def read_fields(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
-    """Each record's file_name, its unchanged line_text and the array of its written fields."""
+    """Each record's file_name, its unchanged line_text and the array of its fields."""
     # No line holds these characters, so the reader skips headers but leaves each record in one piece.
     lines = spark.read.options(sep="\n", quote="\r", escape="\r").csv(
         path, "line_text string", header=header, recursiveFileLookup=True
@@ -72,11 +72,12 @@ def read_fields(spark: SparkSession, path: str, header: bool = True) -> DataFram
     return lines.select(_file_name(), "line_text", fields.alias("fields"))
 
 
-def typed_fields(schema: StructType, indexes: Mapping[str, Column | int]) -> list[Column]:
-    """The columns of ``schema``, each parsed from the element of ``fields`` at its index."""
+def typed_fields(schema: StructType, indexes: Sequence[Column | int]) -> list[Column]:
+    """The columns of ``schema``, each parsed from the element of ``fields`` at its index, from 0."""
+    fields, empty = F.col("fields"), F.lit("")
     return [
-        parse(field_text(F.col("fields"), indexes[column.name]), column.dataType).alias(column.name)
-        for column in schema
+        parse(F.nullif(F.get(fields, index), empty), column.dataType).alias(column.name)
+        for column, index in zip(schema, indexes, strict=True)
     ]
 
 
@@ -88,23 +89,21 @@ def inspect_records(
     reason is too_few_fields, too_many_fields or bad_number; bad_column names the first column that
     doesn't parse; line_text is the unchanged line. All three are null for a sound record.
     """
-    indexes = {name: index for index, name in enumerate(schema.fieldNames())}
-    records = read_fields(spark, path, header).select("*", *typed_fields(schema, indexes))
-    fields = F.col("fields")
+    count = F.size("fields")
     unparsed = {
-        column.name: F.isnull(column.name) & field_text(fields, indexes[column.name]).isNotNull()
-        for column in schema
+        column.name: F.isnull(column.name) & (F.get("fields", index) != "")
+        for index, column in enumerate(schema)
         if not isinstance(column.dataType, StringType)
     }
     reasons = {
-        "too_few_fields": F.size(fields) < len(schema),
-        "too_many_fields": F.size(fields) > len(schema),
+        "too_few_fields": count < len(schema),
+        "too_many_fields": count > len(schema),
         "bad_number": F.isnotnull("bad_column"),
     }
     return (
-        records.withColumn(
-            "bad_column", F.when(F.size(fields) == len(schema), first_name_where(unparsed))
-        )
+        read_fields(spark, path, header)
+        .select("*", *typed_fields(schema, range(len(schema))))
+        .withColumn("bad_column", F.when(count == len(schema), first_name_where(unparsed)))
         .withColumn("reason", first_name_where(reasons))
         .withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
         .select("file_name", *schema.fieldNames(), "line_text", "reason", "bad_column")
