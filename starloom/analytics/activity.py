@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def daily_sketches(changes: DataFrame, precision: int = 14) -> DataFrame:
-    """A HyperLogLog sketch of the changed vehicles per state and day, of about 2 ** precision bytes.
+    """A HyperLogLog sketch of the changed vehicles per state and day, in 2 ** precision buckets.
 
     The ids are hashed first, because a sketch would pass over an empty text.
     """

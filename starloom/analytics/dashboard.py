@@ -106,7 +106,7 @@ def top_models(star: Star, count: int) -> DataFrame:
 
 
 def geography(star: Star) -> DataFrame:
-    """Vehicles and VIN prefixes in total and per state, county and city, with the parent's share."""
+    """Vehicles and VIN prefixes in total and per state, county and city, with parent_share."""
     depth = F.col("depth")
     groups = spool(
         _vehicles(star, LOCATION)

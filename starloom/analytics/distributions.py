@@ -19,17 +19,19 @@ def range_and_price(extract: DataFrame, by: Sequence[str]) -> DataFrame:
         positive("electric_range").alias("range"),
         positive("base_msrp").alias("price"),
     )
-    values = figures.unpivot(list(by), ["vehicle", "range", "price"], "figure", "value")
-    is_vehicle, is_range, is_price = (F.col("figure") == name for name in ("vehicle", "range", "price"))
+    kinds = ["vehicle", "range", "price"]
+    values = figures.unpivot(list(by), kinds, "figure", "value")
+    is_vehicle, is_range, is_price = (F.col("figure") == kind for kind in kinds)
     miles, price = (F.when(wanted, F.col("value")) for wanted in (is_range, is_price))
     rated = total("value_rows", where=is_range)
+    all_miles = F.sum(miles.cast("double") * F.col("value_rows"))
     return (
         histogram(values.where(F.isnotnull("value")), [*by, "figure"], "value")
         .groupBy(*by)
         .agg(
             total("value_rows", where=is_vehicle).alias("vehicles"),
             rated.alias("rated_vehicles"),
-            F.try_divide(F.sum(miles.cast("double") * F.col("value_rows")), rated).alias("mean_range"),
+            F.try_divide(all_miles, rated).alias("mean_range"),
             F.max(miles).alias("max_range"),
             quantile(miles, 0.5).alias("median_range"),
             quantile(miles, 0.9).alias("p90_range"),

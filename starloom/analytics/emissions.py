@@ -36,9 +36,9 @@ def avoided_emissions(
     them so. Vehicles of an unknown drive type count in vehicles, but not in estimated_vehicles, and
     save nothing. ``grid`` may give an electric_utility its own co2_kg_per_kwh.
     """
-    members = {**star.members, VEHICLE_TYPE: _electric_miles(star.members[VEHICLE_TYPE], assumptions)}
+    driven = _electric_miles(star.members[VEHICLE_TYPE], assumptions)
     areas = (
-        flatten(Star(star.fact, members))
+        flatten(Star(star.fact, {**star.members, VEHICLE_TYPE: driven}))
         .groupBy("state", "county", "electric_utility")
         .agg(
             F.count("*").alias("vehicles"),
@@ -67,7 +67,8 @@ def avoided_emissions(
 
 def _electric_miles(vehicle_types: DataFrame, assumptions: Assumptions) -> DataFrame:
     drive, rated = standardized(F.col("vehicle_type")), F.col("electric_range")
-    miles = F.when(rated.between(*PLAUSIBLE_RANGE), rated).otherwise(assumptions.unrated_hybrid_range)
+    is_rated = rated.between(*PLAUSIBLE_RANGE)
+    miles = F.when(is_rated, rated).otherwise(assumptions.unrated_hybrid_range)
     hybrid_share = 1 - F.exp(-miles / (assumptions.miles_per_year / 365))
     share = F.when(drive == BATTERY, 1.0).when(drive == PLUG_IN_HYBRID, hybrid_share)
     return vehicle_types.select(

@@ -18,9 +18,10 @@ from starloom.sources.scratch import spool
 
 
 def provider_load(extract: DataFrame) -> DataFrame:
-    """Each provider's vehicles; allocated_vehicles shares out those that several providers serve."""
+    """Each provider's vehicles; allocated_vehicles shares out those with several providers."""
     lists = extract.groupBy("electric_utility").agg(
-        F.count("*").alias("vehicles"), F.count_if(F.col("vehicle_type") == BATTERY).alias("battery")
+        F.count("*").alias("vehicles"),
+        F.count_if(F.col("vehicle_type") == BATTERY).alias("battery"),
     )
     return (
         explode_providers(lists)

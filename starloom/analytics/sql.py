@@ -93,7 +93,7 @@ DISTRICT_TYPE_MIX = f"""
 EMISSIONS_AVOIDED_ESTIMATE = """
     WITH driven AS (
         SELECT state, county, electric_utility,
-               11500 * CASE upper(trim(vehicle_type, ' \t '))
+               11500 * CASE upper(trim(vehicle_type, ' \t\u00a0'))
                    WHEN 'BEV' THEN 1
                    WHEN 'PHEV' THEN 1 - exp(
                        -if(electric_range BETWEEN 1 AND 700, electric_range, 30) / (11500 / 365))
@@ -151,7 +151,8 @@ PROVIDER_NETWORKS = f"""
         UNION
         SELECT r.provider, l.other FROM reached r JOIN links l ON r.other = l.provider
     )
-    SELECT provider, min(other) AS network, count(*) AS network_size, any_value(partners) AS partners
+    SELECT provider, min(other) AS network, count(*) AS network_size,
+           any_value(partners) AS partners
     FROM reached
     JOIN (SELECT provider, count(*) - 1 AS partners FROM links GROUP BY provider) USING (provider)
     GROUP BY provider

@@ -1 +1 @@
-"""Repairing the extract: standard text, one row per vehicle, spellings, and missing ids."""
+"""Repairing the extract: standard text, one row per vehicle, spellings, missing keys and ids."""

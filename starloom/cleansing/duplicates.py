@@ -25,8 +25,9 @@ def most_complete_rows(rows: DataFrame, key: str) -> DataFrame:
 
 def _most_complete(rows: DataFrame, key: str) -> DataFrame:
     versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    fewest_nulls_first = F.struct(null_count(rows.columns), F.struct(*rows.columns).alias("row"))
     chosen = versions.groupBy(key).agg(
-        F.min(F.struct(null_count(rows.columns), F.struct(*rows.columns).alias("row"))).alias("best"),
+        F.min(fewest_nulls_first).alias("best"),
         F.sum("copies").alias("copies"),
         F.count("*").alias("versions"),
     )

@@ -9,12 +9,9 @@ from starloom.cleansing.standardizing import standardize_text
 from starloom.functions.rows import any_null
 from starloom.functions.text import standardized
 from starloom.operators.joins import lookup, union_all
-from starloom.registry import EXTRACT_COLUMNS
+from starloom.registry import EXTRACT_COLUMNS, PLACEHOLDER_IDS
 from starloom.sources.scratch import spool
 
-# What the registry writes in place of a vehicle_id it doesn't know, besides nothing.
-PLACEHOLDER_IDS = ("0", "N/A", "NULL")
-
 # The columns in which two rows must agree, from the strongest evidence to the weakest.
 RULES = {
     "same_address": ("vin_number", "model_year", "census_tract_2020", "postal_code", "city"),

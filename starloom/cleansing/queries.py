@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.cleansing.duplicates import conflicting_readings, most_complete_rows
 from starloom.cleansing.linkage import link_unidentified
+from starloom.cleansing.recovery import recover_lost_rows, repair_points
 from starloom.cleansing.spelling import spelling_groups
 from starloom.registry import Registry
 
@@ -31,3 +32,13 @@ def vehicle_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the two extracts that are the same vehicle although an id is missing."""
     registry = Registry(spark, data_dir)
     return link_unidentified(registry.prior_extract(), registry.extract())
+
+
+def fact_recovered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the fact drops, completed from vehicles of the same VIN prefix or tract."""
+    return recover_lost_rows(Registry(spark, data_dir).extract())
+
+
+def vehicle_point_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, broken, swapped and stray points, each with the usual point of its census tract."""
+    return repair_points(Registry(spark, data_dir).extract())

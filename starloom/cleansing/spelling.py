@@ -24,11 +24,11 @@ def spelling_groups(rows: DataFrame, column: str, within: Sequence[str]) -> Data
     A spelling is the trimmed, upper-case text. A group is connected by chains of single insertions,
     deletions or replacements, and its standard is its commonest spelling.
     """
-    spelling = F.upper(F.trim(column))
+    as_written = rows.where(~any_null(within)).groupBy(*within, column).count()
     spellings = spool(
-        rows.where(~any_null(within) & (F.trim(column) != ""))
-        .groupBy(*within, spelling.alias("spelling"))
-        .agg(F.count("*").alias("row_count"))
+        as_written.where(F.trim(column) != "")
+        .groupBy(*within, F.upper(F.trim(column)).alias("spelling"))
+        .agg(F.sum("count").alias("row_count"))
         .withColumn("node", F.monotonically_increasing_id())
     )
     grouped = spool(label_components(spellings, "node", _single_edits(spellings, within), "group"))
@@ -53,7 +53,7 @@ def _single_edits(spellings: DataFrame, within: Sequence[str]) -> DataFrame:
 
 
 def _with_a_similar_length(spellings: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Skip spellings that no other comes near in length, such as a long remark in a name's place."""
+    """Skip spellings that no other comes near in length, such as a remark in a name's place."""
     measured = spellings.withColumn("length", F.length("spelling"))
     reach = F.explode(F.sequence(F.col("length") - 1, F.col("length") + 1)).alias("length")
     reached = measured.select(*within, reach).groupBy(*within, "length").count()

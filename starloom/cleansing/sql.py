@@ -1,6 +1,17 @@
 """What the exact cleansing queries return, in DuckDB SQL."""
 
-from starloom.sql import SOURCE_COLUMNS, ascending, each, none_null
+from starloom.sql import (
+    IS_REAL_POINT,
+    KEY_COLUMNS,
+    LOCATION_KEY,
+    POINT,
+    SOURCE_COLUMNS,
+    TYPE_KEY,
+    UTILITY_KEY,
+    ascending,
+    each,
+    none_null,
+)
 
 _NULL_COUNT = each("({0} IS NULL)::INTEGER", SOURCE_COLUMNS, " + ")
 
@@ -57,3 +68,50 @@ CITY_SPELLING_GROUPS = """
     JOIN spellings o ON o.state = r.state AND o.county = r.county AND o.spelling = r.other
     GROUP BY ALL
 """
+
+
+def _usual(clue: str, columns: str, usable: str) -> str:
+    return f"""(
+        SELECT {clue}, {columns} FROM registrations WHERE {usable} GROUP BY {clue}, {columns}
+        QUALIFY 2 * count(*) > sum(count(*)) OVER (PARTITION BY {clue})
+    )"""
+
+
+def _join_usual_member(alias: str, clue: str, key: str) -> str:
+    return f"""
+        LEFT JOIN (
+            SELECT {clue} AS clue, {each("{0} AS usual_{0}", key)}
+            FROM {_usual(clue, key, none_null(key))}
+        ) {alias} ON {alias}.clue = r.{clue}
+            AND {each("(r.{0} IS NULL OR r.{0} = usual_{0})", key, " AND ")}
+    """
+
+
+_FILLED = each("coalesce(r.{0}, usual_{0}) AS {0}", KEY_COLUMNS)
+_FILLED_NAMES = each("CASE WHEN r.{0} IS NULL AND usual_{0} NOTNULL THEN '{0}' END", KEY_COLUMNS)
+
+FACT_RECOVERED_ROWS = f"""
+    SELECT *, {none_null(KEY_COLUMNS)} AS recovered
+    FROM (
+        SELECT r.* REPLACE ({_FILLED}), concat_ws(',', {_FILLED_NAMES}) AS filled_columns
+        FROM (SELECT * FROM registrations WHERE NOT {none_null(KEY_COLUMNS)}) r
+        {_join_usual_member("t", "vin_number", TYPE_KEY)}
+        {_join_usual_member("l", "census_tract_2020", LOCATION_KEY)}
+        {_join_usual_member("u", "census_tract_2020", UTILITY_KEY)}
+    )
+"""
+
+VEHICLE_POINT_REPAIR = rf"""
+    SELECT census_tract_2020, vehicle_location, count(*) AS vehicles,
+           CASE WHEN vehicle_location IS NULL THEN 'missing'
+                WHEN vehicle_location = centre THEN NULL
+                WHEN regexp_replace(vehicle_location, '{POINT}', 'POINT (\2 \1)') = centre
+                    THEN 'swapped'
+                WHEN NOT {IS_REAL_POINT} THEN 'no_real_point'
+                WHEN centre IS NOT NULL THEN 'elsewhere' END AS problem,
+           centre AS repaired_location
+    FROM registrations
+    LEFT JOIN {_usual("census_tract_2020", "vehicle_location", IS_REAL_POINT)} u(tract, centre)
+        ON tract = census_tract_2020
+    GROUP BY census_tract_2020, vehicle_location, centre HAVING problem IS NOT NULL
+"""

@@ -7,66 +7,61 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from importlib import import_module
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
+from starloom.catalogue import available_queries
 from starloom.ingest.records import land_records
 from starloom.operators.joins import union_all
 from starloom.plans.audited_build import build_audited_star
 from starloom.plans.publishing import PublishedStar
 from starloom.plans.refresh import refresh_warehouse, star_stages
-from starloom.plans.star_build import build_star_from_csv
+from starloom.plans.star_build import build_star_from_csv, read_star
+from starloom.quality.keys import BrokenStar, verify_star
 from starloom.registry import EXTRACT, VEHICLE_STAR
-from starloom.session import create_session
-from starloom.sources.parquet import write_table
+from starloom.session import session_builder
+from starloom.sources.parquet import read_table, write_table
 from starloom.sources.scratch import scratch_folder, scratch_scope
+from starloom.streaming.daily_activity import DailyActivity
+from starloom.streaming.feed import stream_changes
+from starloom.streaming.fleet_state import LatestState, LiveFleetCounts
+from starloom.streaming.landing import LandingIngest
+from starloom.streaming.late_changes import LateChangeRouter
+from starloom.streaming.reregistrations import Reregistrations
+from starloom.streaming.star_upkeep import StarUpkeep
 from starloom.warehouse.catalog import Warehouse
 from starloom.warehouse.loading import LOADERS, load_tables
 from starloom.warehouse.tables import KEEP_CENSUS_TRACT, VEHICLES
 
-Query = Callable[[SparkSession, str], DataFrame]
+log = logging.getLogger(__name__)
 
-QUERY_PACKAGES = (
-    "plans",
-    "ingest",
-    "modelling",
-    "warehouse",
-    "quality",
-    "cleansing",
-    "upkeep",
-    "analytics",
-    "spatial",
-    "learning",
-    "streaming",
-)
+FEED_JOBS = {
+    "star": StarUpkeep,
+    "daily-activity": DailyActivity,
+    "latest-state": LatestState,
+    "fleet-counts": LiveFleetCounts,
+    "late-changes": LateChangeRouter,
+    "reregistrations": Reregistrations,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status. Its scratch folders are removed afterwards."""
-    options = _parser().parse_args(argv)
+    parser = _parser()
+    options = parser.parse_args(argv)
     if options.command == "list":
         for name, query in available_queries().items():
             print(f"{name}: {inspect.getdoc(query)}")
         return 0
+    if options.command == "follow" and options.extract and options.job != "fleet-counts":
+        parser.error("only fleet-counts starts from an --extract")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)
-    spark = create_session(f"starloom {options.command}")
-    with scratch_scope(spark):
+    spark = session_builder(f"starloom {options.command}").getOrCreate()
+    with scratch_scope():
         return options.run(spark, options) or 0
 
 
-def available_queries() -> dict[str, Query]:
-    """The public functions of every package's ``queries`` module, by name."""
-    modules = (import_module(f"starloom.{package}.queries") for package in QUERY_PACKAGES)
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def _build(spark: SparkSession, options: Namespace) -> None:
     """Build the star of a CSV extract."""
     build_star_from_csv(
@@ -91,9 +86,21 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
     PublishedStar(spark, VEHICLE_STAR, options.root).refresh(records, options.run_id)
 
 
+def _check(spark: SparkSession, options: Namespace) -> int:
+    """Check that a stored star's ids are unique and that its fact points only to members."""
+    try:
+        counts = verify_star(read_star(spark, VEHICLE_STAR, options.star), VEHICLE_STAR)
+    except BrokenStar as problem:
+        log.error("The star in %s is broken: %s", options.star, problem)
+        return 1
+    log.info("The star in %s is sound; rows per table: %s", options.star, counts)
+    return 0
+
+
 def _load(spark: SparkSession, options: Namespace) -> int:
-    """Recreate the warehouse tables from a built star."""
+    """Recreate the warehouse from a built star."""
     warehouse = Warehouse(spark, options.database, options.location)
+    warehouse.recreate()
     renames = {VEHICLES: KEEP_CENSUS_TRACT} if options.keep_census_tract else None
     results = load_tables(warehouse, star_stages(options.star), options.on_error, renames)
     if options.on_error != "abort":
@@ -104,11 +111,29 @@ def _load(spark: SparkSession, options: Namespace) -> int:
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
-    """Build the star of a CSV extract, then recreate the warehouse tables from it."""
+    """Build the star of a CSV extract, then recreate the warehouse from it."""
     warehouse = Warehouse(spark, options.database, options.location)
     refresh_warehouse(options.input, options.star, warehouse)
 
 
+def _watch(spark: SparkSession, options: Namespace) -> None:
+    """Append every CSV file that arrives in a folder to the raw table, exactly once."""
+    ingest = LandingIngest(spark, options.root, EXTRACT)
+    ingest.start(options.landing, **_trigger(options)).awaitTermination()
+
+
+def _follow(spark: SparkSession, options: Namespace) -> None:
+    """Keep a job's tables up to date with the change feed that arrives in a folder."""
+    job = FEED_JOBS[options.job](spark, options.root)
+    if options.extract:
+        job.seed(read_table(spark, options.extract, EXTRACT))
+    job.start(stream_changes(spark, options.landing), **_trigger(options)).awaitTermination()
+
+
+def _trigger(options: Namespace) -> dict[str, object]:
+    return {"processingTime": options.every} if options.every else {"availableNow": True}
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run one of the listed queries on a folder of registry tables."""
     result = available_queries()[options.name](spark, options.data_dir)
@@ -121,43 +146,52 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 _ARGUMENTS = {
     "input": "a CSV file, or a folder of them",
     "star": "the folder of the star's four tables",
-    "root": "the folder of all runs",
+    "root": "the folder in which the job keeps its tables and its progress",
     "run_id": "a name for the extract, such as its date",
     "database": "the warehouse's database in the catalog",
     "location": "the folder of the warehouse's tables",
+    "landing": "the folder in which files arrive",
+    "job": "what to keep up to date",
+    "name": "a query, as the list command names it",
     "data_dir": "the folder of the registry's Parquet tables",
+    "--bad-records": "keep a malformed record with nulls, drop it, or fail",
+    "--null-keys": "drop a row with a null in a natural key, or match it to such a member",
+    "--check-header": "fail unless every header names the extract's columns in order",
+    "--on-error": "for a value that doesn't convert: load null, reject its row, or abort its table",
+    "--keep-census-tract": "fill census_tract from the staged census_tract_2020",
+    "--every": "keep running, with a batch at this interval, such as '10 minutes'",
+    "--extract": "the Parquet extract from which fleet-counts starts",
+    "--output": "write the result to this folder instead of showing it",
 }
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="starloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
+    forms = {
+        "job": {"choices": FEED_JOBS},
+        "name": {"choices": available_queries(), "metavar": "name"},
+        "--bad-records": {"choices": ("null", "drop", "fail"), "default": "null"},
+        "--null-keys": {"choices": ("drop", "match"), "default": "drop"},
+        "--check-header": {"action": "store_true"},
+        "--on-error": {"choices": LOADERS, "default": "null"},
+        "--keep-census-tract": {"action": "store_true"},
+    }
 
-    def command(name: str, run: Callable, *arguments: str) -> ArgumentParser:
+    def command(name: str, run: Callable, *arguments: str) -> None:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
         for argument in arguments:
-            subparser.add_argument(argument, help=_ARGUMENTS[argument])
-        return subparser
-
-    build = command("build", _build, "input", "star")
-    build.add_argument("--bad-records", choices=("null", "drop", "fail"), default="null")
-    build.add_argument("--null-keys", choices=("drop", "match"), default="drop")
-    build.add_argument("--check-header", action="store_true")
+            subparser.add_argument(argument, help=_ARGUMENTS[argument], **forms.get(argument, {}))
 
+    command("build", _build, "input", "star", "--bad-records", "--null-keys", "--check-header")
     command("audit", _audit, "input", "star")
     command("publish", _publish, "input", "root", "run_id")
-
-    load = command("load", _load, "star", "database", "location")
-    load.add_argument("--on-error", choices=LOADERS, default="null")
-    load.add_argument("--keep-census-tract", action="store_true")
-
+    command("check", _check, "star")
+    command("load", _load, "star", "database", "location", "--on-error", "--keep-census-tract")
     command("refresh", _refresh, "input", "star", "database", "location")
-
-    query = command("query", _query)
-    query.add_argument("name", choices=available_queries(), metavar="name")
-    query.add_argument("data_dir", help=_ARGUMENTS["data_dir"])
-    query.add_argument("--output", help="write the result to this folder instead of showing it")
-
+    command("watch", _watch, "landing", "root", "--every")
+    command("follow", _follow, "job", "landing", "root", "--every", "--extract")
+    command("query", _query, "name", "data_dir", "--output")
     commands.add_parser("list", help="List the queries.")
     return parser

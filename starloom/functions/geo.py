@@ -15,6 +15,17 @@ def parse_point(text: Column) -> Column:
     return F.when(x.between(-180, 180) & y.between(-90, 90), F.struct(x.alias("x"), y.alias("y")))
 
 
+def is_real_point(text: Column) -> Column:
+    """Whether the text is a point on the globe other than (0 0), which stands for unknown."""
+    origin = F.struct(F.lit(0.0).alias("x"), F.lit(0.0).alias("y"))
+    return F.coalesce(parse_point(text) != origin, F.lit(False))
+
+
+def with_axes_swapped(text: Column) -> Column:
+    """``POINT (x y)`` written as ``POINT (y x)``. Any other text stays as it is."""
+    return F.regexp_replace(text, _POINT, "POINT ($2 $1)")
+
+
 def grid_cell(cells_per_degree: Column | int) -> list[Column]:
     """The columns cell_x and cell_y of the square cell that holds the point in x and y."""
     return [

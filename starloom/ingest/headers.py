@@ -47,7 +47,8 @@ def read_by_header(spark: SparkSession, path: str, schema: StructType, report: s
     none. Files whose header names no column are left out and listed in a table at ``report``. Every
     record is joined to its file's field positions, so one scan serves any number of layouts.
     """
-    found_at = F.transform(expected_header(schema), lambda name: F.array_position("header", name) - 1)
+    names = expected_header(schema)
+    found_at = F.transform(names, lambda name: F.array_position("header", name) - 1)
     layouts = spool(read_headers(spark, path).withColumn("indexes", found_at.cast("array<int>")))
     usable = F.array_max("indexes") >= 0
     left_out = write_table(layouts.where(~usable).select("file_name", "header"), report)

@@ -43,7 +43,7 @@ def quarantine_bad_records(
     spark: SparkSession, path: str, schema: StructType, output: str
 ) -> Intake:
     """Write sound records to ``output/records``, and bad lines with reasons to ``/quarantine``."""
-    with scratch_scope(spark):
+    with scratch_scope():
         records = spool(inspect_records(spark, path, schema))
         sound = records.where(F.isnull("reason")).select(schema.fieldNames())
         bad = records.where(F.isnotnull("reason")).drop(*schema.fieldNames())
@@ -58,7 +58,7 @@ def accept_sound_files(spark: SparkSession, path: str, schema: StructType, outpu
 
     ``output/refused_files`` lists the other files with their number of malformed_records.
     """
-    with scratch_scope(spark):
+    with scratch_scope():
         records = spool(inspect_records(spark, path, schema).drop("line_text", "bad_column"))
         malformed = (
             records.where(F.isnotnull("reason"))

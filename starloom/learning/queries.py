@@ -21,7 +21,7 @@ def eligibility_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def utility_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A predicted utility for every address, to recover rows that the fact drops for lack of one."""
+    """A predicted utility for every address, to recover rows dropped for lack of one."""
     return impute_utility(Registry(spark, data_dir).extract())
 
 

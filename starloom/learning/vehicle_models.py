@@ -15,13 +15,11 @@ from pyspark.sql import functions as F
 
 from starloom.functions.rows import any_null
 from starloom.functions.text import standardized
-from starloom.registry import ELIGIBLE, NOT_ELIGIBLE, PLAUSIBLE_RANGE
+from starloom.registry import ELIGIBLE, NOT_ELIGIBLE, PLAUSIBLE_RANGE, PLAUSIBLE_YEARS
 from starloom.sources.scratch import spool
 
 IDENTITY = ("make", "model", "model_year", "vehicle_type")
 
-# Model years outside these bounds are slips, and are treated like the year in the middle.
-_PLAUSIBLE_YEARS = (1990, 2050)
 _HASHED_FEATURES = 2**16
 _RANGE_WITHOUT_EVIDENCE = 100.0
 
@@ -32,7 +30,9 @@ def impute_range(extract: DataFrame) -> DataFrame:
     A ridge regression on the logarithm of the range gives each model a level and all a yearly gain.
     """
     rated = F.when(F.col("electric_range").between(*PLAUSIBLE_RANGE), F.col("electric_range"))
-    groups = _groups(extract, F.count(rated).alias("rated_vehicles"), F.avg(rated).alias("known_range"))
+    groups = _groups(
+        extract, F.count(rated).alias("rated_vehicles"), F.avg(rated).alias("known_range")
+    )
     featured = _with_features(groups)
     training = featured.where(F.col("split") == "train").withColumns(
         {"label": F.log("known_range"), "weight": F.sqrt("rated_vehicles")}
@@ -68,7 +68,7 @@ def impute_eligibility(extract: DataFrame) -> DataFrame:
 
 
 def _groups(extract: DataFrame, *figures: Column) -> DataFrame:
-    """Each identity with its vehicles, ``figures`` and split. The last figure is the one to learn."""
+    """Each identity with its vehicles, ``figures`` and split. The last figure is the label."""
     identified = extract.where(~any_null(IDENTITY))
     groups = identified.groupBy(*IDENTITY).agg(F.count("*").alias("vehicles"), *figures)
     split = (
@@ -82,7 +82,8 @@ def _groups(extract: DataFrame, *figures: Column) -> DataFrame:
 def _with_features(groups: DataFrame) -> DataFrame:
     """Overlapping categories, so that a mistyped make or model leaves the others to go by.
 
-    Hashing them fixes the size of the model, however many names there are.
+    Hashing them fixes the size of the model, however many names there are. An implausible year
+    counts as the middle of the plausible ones.
     """
     make, model, drive = (standardized(F.col(name)) for name in ("make", "model", "vehicle_type"))
     year = F.col("model_year")
@@ -91,7 +92,7 @@ def _with_features(groups: DataFrame) -> DataFrame:
         "_make": F.concat_ws("|", drive, make),
         "_model": F.concat_ws("|", drive, model),
         "_make_and_model": F.concat_ws("|", drive, make, model),
-        "_year": F.when(year.between(*_PLAUSIBLE_YEARS), year - sum(_PLAUSIBLE_YEARS) / 2),
+        "_year": F.when(year.between(*PLAUSIBLE_YEARS), year - sum(PLAUSIBLE_YEARS) / 2),
     }
     hasher = FeatureHasher(
         inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import listed_names
 from starloom.model import Dimension
-from starloom.operators.dimensions import build_dimension
 from starloom.operators.facts import attach_ids
+from starloom.plans.star_build import write_dimensions
 from starloom.registry import UTILITY
 from starloom.sources.filesystem import child
 from starloom.sources.parquet import write_table
@@ -29,10 +29,9 @@ def write_provider_bridge(utilities: DataFrame, output: str) -> DataFrame:
 
     A utility's weights add up to 1, so a measure summed through the bridge keeps its total.
     """
-    with scratch_scope(utilities.sparkSession):
+    with scratch_scope():
         listed = explode_providers(utilities)
-        providers = write_table(build_dimension(listed, PROVIDER), child(output, "provider_details"))
-        bridge = attach_ids(listed, {PROVIDER: providers}).select(
+        bridge = attach_ids(listed, write_dimensions(listed, [PROVIDER], output)).select(
             UTILITY.id_column,
             PROVIDER.id_column,
             "provider",

@@ -12,7 +12,14 @@ from starloom.modelling.losses import lost_rows
 from starloom.operators.dimensions import build_dimension
 from starloom.operators.facts import derive_star, flatten, resolve_members
 from starloom.operators.numbering import assign_dense_id
-from starloom.registry import LOCATION, UTILITY, VEHICLE_STAR, VEHICLE_TYPE, Registry
+from starloom.registry import (
+    EXTRACT_COLUMNS,
+    LOCATION,
+    UTILITY,
+    VEHICLE_STAR,
+    VEHICLE_TYPE,
+    Registry,
+)
 from starloom.sources.scratch import scratch_folder
 
 
@@ -33,8 +40,9 @@ def dim_electric_utility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract numbered from 1 in VIN order, with the registry's own id kept for tracing."""
-    rows = Registry(spark, data_dir).extract().withColumn("source_vehicle_id", F.col("vehicle_id"))
-    return assign_dense_id(rows, "vehicle_id", ["vin_number"], on_conflict="replace")
+    rows = Registry(spark, data_dir).extract().withColumnRenamed("vehicle_id", "source_vehicle_id")
+    numbered = assign_dense_id(rows, "vehicle_id", VEHICLE_STAR.row_order)
+    return numbered.select(*EXTRACT_COLUMNS, "source_vehicle_id")
 
 
 def fact_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:

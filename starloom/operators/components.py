@@ -25,7 +25,8 @@ _BATCHES_IN_MEMORY = 200
 def label_components(nodes: DataFrame, node_column: str, edges: DataFrame, name: str) -> DataFrame:
     """Add the column ``name``: the smallest node to which each node is connected, maybe itself.
 
-    ``edges`` has two columns of nodes, which are numbers or text. Direction, repeats and loops don't matter.
+    ``edges`` has two columns of nodes, which are numbers or text. Direction, repeats and loops
+    don't matter.
     """
     ends = edges.columns
     downward = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
@@ -76,5 +77,5 @@ def _smallest_neighbour(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node is either a centre or linked to exactly one smaller node."""
     ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("links"))
-    return degrees.where((F.col("is_high") == 1) & (F.col("links") > 1)).isEmpty()
+    in_a_chain = (F.max("is_high") == 1) & (F.count("*") > 1)
+    return ends.groupBy("node").agg(in_a_chain.alias("in_a_chain")).where("in_a_chain").isEmpty()

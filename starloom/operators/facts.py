@@ -19,7 +19,7 @@ Members = Mapping[Dimension, DataFrame]
 def attach_ids(
     rows: DataFrame, members: Members, how: str = "inner", null_keys: NullKeys = "drop"
 ) -> DataFrame:
-    """Add each dimension's id to the rows. Without a member, "inner" loses a row, "left" doesn't."""
+    """Add each dimension's id. A row without a member is lost by "inner" and kept by "left"."""
     result = rows
     for dimension, table in members.items():
         result = lookup(
@@ -40,7 +40,7 @@ def swap_keys(rows: DataFrame, members: Members, null_keys: NullKeys = "drop") -
 
 
 def resolve_members(rows: DataFrame, members: Members) -> DataFrame:
-    """All rows with the ids they have; ``unresolved`` counts the dimensions where they have none."""
+    """All rows with the ids they have; ``unresolved`` counts the ids that a row lacks."""
     ids = [dimension.id_column for dimension in members]
     return attach_ids(rows, members, "left").withColumn("unresolved", null_count(ids))
 

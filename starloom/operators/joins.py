@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from starloom.operators.skew import hot_key_test
-from starloom.session import broadcast_bytes
+from starloom.functions.rows import total
+from starloom.operators.skew import HotKeys, find_hot_keys
+from starloom.session import broadcast_bytes, shuffle_partitions
 
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 _BYTES_PER_FIELD = 8
@@ -38,10 +39,10 @@ def lookup(
     left, right, on = rows, table, list(keys)
     sampled = rows if skewed_like is None else skewed_like
     if not _is_below_broadcast_threshold(table):
-        if size_in_bytes(table) <= broadcast_bytes(table.sparkSession):
+        if fits_in(table, broadcast_bytes(table.sparkSession)):
             right = F.broadcast(table)
-        elif (is_hot := hot_key_test(sampled, keys)) is not None:
-            left, right = _salted(rows, table, is_hot)
+        elif hot := find_hot_keys(sampled, keys):
+            left, right = _salted(rows, table, hot)
             on.append("_salt")
     theirs = {key: f"_their_{key}" for key in on}
     equal = [
@@ -51,13 +52,20 @@ def lookup(
     return left.join(right.withColumnsRenamed(theirs), equal, how).drop("_salt", *theirs.values())
 
 
-def size_in_bytes(table: DataFrame) -> int:
-    """The uncompressed size of a table's rows. The size of its files may be far smaller."""
-    row_bytes = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns)).cast("bigint")
-    for field in table.schema:
-        if isinstance(field.dataType, _VARIABLE_WIDTH):
-            row_bytes += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+def fits_in(table: DataFrame, limit_bytes: int) -> bool:
+    """Whether the rows take no more than that, uncompressed. Their files may be far smaller.
+
+    Counting reads no column, so a table with too many rows is turned down without a full scan.
+    """
+    size = table.count() * (_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns))
+    lengths = [
+        total(F.octet_length(F.col(field.name).cast("string")))
+        for field in table.schema
+        if isinstance(field.dataType, _VARIABLE_WIDTH)
+    ]
+    if lengths and size <= limit_bytes:
+        size += sum(table.agg(*lengths).first())
+    return size <= limit_bytes
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -71,13 +79,14 @@ def _is_below_broadcast_threshold(table: DataFrame) -> bool:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
-def _salted(rows: DataFrame, table: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
-    """Spread a hot key's rows over all partitions, and give each a copy of the table's row.
+def _salted(rows: DataFrame, table: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
+    """Split a hot key's rows into parts, and give each part a copy of the table's row.
 
-    A row's salt is the partition it comes from. That separates even identical rows and, unlike a
-    random number, is the same when a lost task runs again.
+    A row's salt follows from the partition it comes from. That separates even identical rows and,
+    unlike a random number, is the same when a lost task runs again.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    one_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return rows.withColumn("_salt", one_salt), table.withColumn("_salt", every_salt)
+    salts = hot.salts(most=shuffle_partitions(rows.sparkSession))
+    return (
+        rows.withColumn("_salt", F.spark_partition_id() % salts),
+        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+    )

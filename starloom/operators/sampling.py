@@ -41,7 +41,8 @@ def stratified_sample(
     drawn = lookup(copies, sizes, strata, null_safe=True).withColumn("_draw", bits / 2**_DRAW_BITS)
     while True:
         likely = F.col("_draw") * size < quota + margin * (F.sqrt(quota) + margin)
-        ranked = number_within(spool(drawn.where(likely)), strata, ["_draw", "_row", "_copy"], "_rank")
+        candidates = spool(drawn.where(likely))
+        ranked = number_within(candidates, strata, ["_draw", "_row", "_copy"], "_rank")
         sample = spool(
             ranked.where(F.col("_rank") <= quota).select(
                 *rows.columns, size, (size / quota).alias("weight")

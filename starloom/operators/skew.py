@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,28 +16,56 @@ MAX_HOT_KEYS = 2000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the hot keys of ``rows``, or None if it has none.
+@dataclass(frozen=True)
+class HotKeys:
+    """The hashes of the hot keys, each with the number of tasks that its rows would fill.
 
-    A key is hot if a sample puts it at ``spark.starloom.hotKeyRows`` rows or more, and among the
-    ``MAX_HOT_KEYS`` commonest. The answer only decides how work is spread, never what comes out.
-    It can be applied to any table with columns of these names.
+    The expressions apply to any table with the key's columns. They only decide how work is spread,
+    never what comes out.
     """
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_key_rows(rows.sparkSession))
+
+    key_hash: Column
+    tasks: Mapping[int, float]
+
+    def is_hot(self) -> Column:
+        return self.key_hash.isin(list(self.tasks))
+
+    def salts(self, most: int) -> Column:
+        """Into how many parts to split a key: 1, or a power of four that grows with its rows."""
+        hashes = defaultdict(list)
+        for key_hash, tasks in self.tasks.items():
+            hashes[min(4 ** (int(math.log(tasks, 4)) + 1), most)].append(key_hash)
+        salts = F.when(~self.is_hot(), 1)
+        for count, group in hashes.items():
+            salts = salts.when(self.key_hash.isin(group), count)
+        return salts
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The keys that a sample puts at ``spark.starloom.hotKeyRows`` rows or more, if there are any.
+
+    Beyond the ``MAX_HOT_KEYS`` commonest, keys have too small a share to need special treatment.
+    """
+    threshold = hot_key_rows(rows.sparkSession)
+    sampled = min(threshold, _SAMPLED_ROWS_PER_HOT_KEY)
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     hottest = (
         rows.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(key_hash.alias("key_hash"))
+        .sample(sampled / threshold, seed=0)
+        .groupBy(key_hash)
         .count()
-        .where(F.col("count") >= fraction * hot_key_rows(rows.sparkSession))
+        .where(F.col("count") >= sampled)
         .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS)
     )
-    return key_hash.isin([row.key_hash for row in hottest]) if hottest else None
+    if not hottest:
+        return None
+    return HotKeys(key_hash, {value: count / sampled for value, count in hottest})
 
 
 def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and those of hot keys if there are any."""
-    is_hot = hot_key_test(rows, keys)
-    return (rows, None) if is_hot is None else (rows.where(~is_hot), rows.where(is_hot))
+    hot = find_hot_keys(rows, keys)
+    if hot is None:
+        return rows, None
+    return rows.where(~hot.is_hot()), rows.where(hot.is_hot())

@@ -30,7 +30,7 @@ def build_audited_star(
     records that weren't loaded (set_aside), the returned counts (file_outcomes) and, once the
     star's keys are found sound, the row count of every table (run_report.json).
     """
-    with scratch_scope(spark):
+    with scratch_scope():
         wrong_header = (F.col("header") != expected_header(schema)).alias("_wrong_header")
         files = spool(read_headers(spark, input_path).select("file_name", wrong_header))
         inspected = lookup(inspect_records(spark, input_path, schema), files, ["file_name"])

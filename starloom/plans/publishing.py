@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,14 +51,14 @@ class PublishedStar:
         after a failure or a stop resumes the run. ``stop_after`` stops it once that many tables are
         written, to fit a maintenance window or to rehearse a restart.
         """
-        folder = self._run_folder(run_id)
-        tables = [*(dimension.name for dimension in self._spec.dimensions), self._spec.fact_name]
-        missing = [name for name in tables if not is_complete(self._spark, table_folder(folder, name))]
+        spark, spec, folder = self._spark, self._spec, self._run_folder(run_id)
+        tables = [*(dimension.name for dimension in spec.dimensions), spec.fact_name]
+        missing = [name for name in tables if not is_complete(spark, table_folder(folder, name))]
         due = missing[:stop_after]
 
-        write_dimensions(source, [each for each in self._spec.dimensions if each.name in due], folder)
-        if self._spec.fact_name in due:
-            write_fact(source, self._spec, read_dimensions(self._spark, self._spec, folder), folder)
+        write_dimensions(source, [each for each in spec.dimensions if each.name in due], folder)
+        if spec.fact_name in due:
+            write_fact(source, spec, read_dimensions(spark, spec, folder), folder)
         if due != missing:
             log.info("Stopped run %s before %s", run_id, missing[len(due)])
             return False
@@ -67,4 +68,6 @@ class PublishedStar:
         return True
 
     def _run_folder(self, run_id: str) -> str:
+        if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", run_id):
+            raise ValueError(f"a run id must be a plain folder name, not {run_id!r}")
         return child(self._root, "runs", run_id)

@@ -11,14 +11,13 @@ from starloom.operators.facts import flatten
 from starloom.plans.audited_build import build_audited_star
 from starloom.plans.order_lines import ORDER_LINE_STAR, flat_order_lines
 from starloom.plans.publishing import PublishedStar
-from starloom.plans.refresh import refresh_warehouse, star_stages
+from starloom.plans.refresh import refresh_warehouse, reload_warehouse, star_stages
 from starloom.plans.star_build import build_star_from_csv, write_star
 from starloom.registry import EXTRACT, LOCATION, VEHICLE_STAR, Registry
 from starloom.session import concurrently, local_rows
 from starloom.sources.parquet import read_table
 from starloom.sources.scratch import scratch_folder, scratch_scope, spool
 from starloom.warehouse.catalog import TableSpec, Warehouse
-from starloom.warehouse.loading import load_tables
 from starloom.warehouse.tables import VEHICLES
 
 
@@ -37,7 +36,7 @@ def star_build_audited(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_build_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the vehicle star from standardised text, and return its locations with their use."""
     output = scratch_folder(spark, "star")
-    with scratch_scope(spark):
+    with scratch_scope():
         clean = standardize_text(Registry(spark, data_dir).extract(), VEHICLE_STAR.key_columns)
         star = write_star(spool(clean), VEHICLE_STAR, output)
     use = star.fact.groupBy("location_id").agg(
@@ -51,7 +50,7 @@ def star_build_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a star of order lines from nothing but its declaration, and return the written fact."""
     tables = map(Registry(spark, data_dir).table, ("lineitem", "orders", "part", "supplier"))
     output = scratch_folder(spark, "star")
-    with scratch_scope(spark):
+    with scratch_scope():
         return write_star(spool(flat_order_lines(*tables)), ORDER_LINE_STAR, output).fact
 
 
@@ -77,7 +76,7 @@ def refresh_replaces_previous(spark: SparkSession, data_dir: str) -> DataFrame:
     report = []
     for run_no, extract in enumerate((registry.prior_extract(), registry.extract()), start=1):
         write_star(extract, VEHICLE_STAR, folder)
-        load_tables(warehouse, stages)
+        reload_warehouse(folder, warehouse)
         counts = concurrently(spark, count, stages)
         report += [(run_no, table.name, *counts[table]) for table in stages]
     return local_rows(

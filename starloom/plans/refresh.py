@@ -23,5 +23,11 @@ def star_stages(star_folder: str) -> dict[TableSpec, Stage]:
 def refresh_warehouse(input_path: str, star_folder: str, warehouse: Warehouse) -> Star:
     """Build the star of a CSV extract and, if that succeeds, recreate the warehouse from it."""
     build_star_from_csv(warehouse.spark, input_path, star_folder, EXTRACT, VEHICLE_STAR)
+    return reload_warehouse(star_folder, warehouse)
+
+
+def reload_warehouse(star_folder: str, warehouse: Warehouse) -> Star:
+    """Recreate the database and its four tables from a stored star, and return them."""
+    warehouse.recreate()
     load_tables(warehouse, star_stages(star_folder))
     return loaded_star(warehouse)

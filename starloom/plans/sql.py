@@ -18,7 +18,7 @@ from starloom.sql import (
 
 _COMPLETE = none_null(KEY_COLUMNS)
 _STANDARDIZED = each(
-    "nullif(upper(trim(regexp_replace({0}, '[ \t ]+', ' ', 'g'), ' ')), '') AS {0}",
+    "nullif(upper(trim(regexp_replace({0}, '[ \t\u00a0]+', ' ', 'g'), ' ')), '') AS {0}",
     "make, model, vehicle_type, cafv_eligibility, county, city, state, electric_utility",
 )
 

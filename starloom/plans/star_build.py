@@ -38,12 +38,12 @@ def write_dimensions(source: DataFrame, dimensions: Iterable[Dimension], output:
     def write(dimension: Dimension) -> DataFrame:
         return _write(build_dimension(source, dimension), table_folder(output, dimension.name))
 
-    with scratch_scope(source.sparkSession):
+    with scratch_scope():
         return concurrently(source.sparkSession, write, dimensions)
 
 
 def write_fact(source: DataFrame, spec: StarSpec, members: Members, output: str) -> DataFrame:
-    with scratch_scope(source.sparkSession):
+    with scratch_scope():
         return _write(build_fact(source, spec, members), table_folder(output, spec.fact_name))
 
 
@@ -69,7 +69,7 @@ def build_star_from_csv(
 
     ``reading`` holds further arguments of ``read_delimited``.
     """
-    with scratch_scope(spark):
+    with scratch_scope():
         landing = scratch_folder(spark, "records")
         records, count = land_records(spark, input_path, schema, landing, **reading)
         return CsvBuild(write_star(records, spec, output), count)

@@ -1 +1 @@
-"""Checks and profiles: keys, reconciliation, column statistics, drift and size estimates."""
+"""Checks and profiles: keys, reconciliation, value rules, statistics, drift and the feed."""

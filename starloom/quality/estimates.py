@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.rows import row_hash
@@ -18,15 +18,16 @@ def estimate_cardinalities(
 
     The relative standard error is 1.04 / sqrt(2 ** precision), 0.8% by default.
     """
-    estimates = [
-        F.struct(
+
+    def estimate(name: str) -> Column:
+        sketch = F.hll_sketch_agg(row_hash(keys[name]), precision)
+        return F.struct(
             F.lit(name).alias("key_name"),
             F.count("*").alias("row_count"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(row_hash(key), precision)).alias("approx_members"),
+            F.hll_sketch_estimate(sketch).alias("approx_members"),
         )
-        for name, key in keys.items()
-    ]
-    return rows.agg(F.array(*estimates).alias("keys")).select(F.inline("keys"))
+
+    return rows.agg(F.array(*map(estimate, keys)).alias("keys")).select(F.inline("keys"))
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
@@ -36,15 +37,13 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     them to stay within a tenth of ``share``.
     """
     most, counters = F.lit(ceil(2 / share)), F.lit(ceil(35 / share))
-    sketches = [
-        F.struct(
-            F.lit(column).alias("column_name"),
-            F.call_function("approx_top_k", F.col(column).cast("string"), most, counters).alias("top"),
-        )
-        for column in columns
-    ]
+
+    def sketch(column: str) -> Column:
+        top = F.call_function("approx_top_k", F.col(column).cast("string"), most, counters)
+        return F.struct(F.lit(column).alias("column_name"), top.alias("top"))
+
     return (
-        rows.agg(F.count("*").alias("row_count"), F.array(*sketches).alias("columns"))
+        rows.agg(F.count("*").alias("row_count"), F.array(*map(sketch, columns)).alias("columns"))
         .select("row_count", F.inline("columns"))
         .select("row_count", "column_name", F.inline("top").alias("hot_value", "approx_rows"))
         .where(F.isnotnull("hot_value") & (F.col("approx_rows") >= share * F.col("row_count")))

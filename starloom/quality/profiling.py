@@ -1,4 +1,8 @@
-"""Exact statistics about a table's columns. Each takes one scan, whatever the number of columns."""
+"""Exact statistics about a table's columns. Every column is read once.
+
+Columns with few distinct tuples, such as those of a dimension, can be named as a group. They are
+counted together, and only their tuples are taken apart into values.
+"""
 
 from __future__ import annotations
 
@@ -12,12 +16,20 @@ from starloom.functions.rows import commonest, constant, total
 from starloom.operators.joins import union_all
 from starloom.session import local_rows
 
+ColumnGroups = Sequence[Sequence[str]]
+
+
+def complete_groups(together: ColumnGroups, columns: Sequence[str]) -> ColumnGroups:
+    """The given groups, and a group of its own for every other column."""
+    grouped = {column for group in together for column in group}
+    return [*together, *([column] for column in columns if column not in grouped)]
 
-def profile_columns(rows: DataFrame) -> DataFrame:
-    """Per column, taken as text: nulls, blanks, distinct values, greatest length, commonest value."""
+
+def profile_columns(rows: DataFrame, together: ColumnGroups = ()) -> DataFrame:
+    """Per column, as text: nulls, blanks, distinct values, greatest length and commonest value."""
     value, size = F.col("value"), F.col("value_rows")
     return (
-        _value_counts(rows.columns, value_rows=rows)
+        _value_counts(complete_groups(together, rows.columns), value_rows=rows)
         .groupBy("column_name")
         .agg(
             total(size).alias("row_count"),
@@ -31,12 +43,12 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     )
 
 
-def distribution_drift(older: DataFrame, newer: DataFrame, columns: Sequence[str]) -> DataFrame:
+def distribution_drift(older: DataFrame, newer: DataFrame, groups: ColumnGroups) -> DataFrame:
     """Per column: the values that came and went, and the total variation distance of its shares."""
     before, now = F.col("before"), F.col("now")
     shift = F.try_divide(now, F.lit(newer.count())) - F.try_divide(before, F.lit(older.count()))
     return (
-        _value_counts(columns, before=older, now=newer)
+        _value_counts(groups, before=older, now=newer)
         .groupBy("column_name")
         .agg(
             F.count_if((before == 0) & (now > 0)).alias("new_values"),
@@ -84,15 +96,18 @@ def dependency_strengths(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return named.fillna(0, ["row_count", "ambiguous_values", "violating_rows"])
 
 
-def _value_counts(columns: Sequence[str], **tables: DataFrame) -> DataFrame:
+def _value_counts(groups: ColumnGroups, **tables: DataFrame) -> DataFrame:
     """Per column_name and value as text, its rows in each table. Null is always listed."""
-    as_text = [F.col(column).cast("string") for column in columns]
+    both = union_all(table.withColumn("_table", F.lit(name)) for name, table in tables.items())
+    counts = [F.count_if(F.col("_table") == name).alias(name) for name in tables]
     cells = [
-        table.select(*as_text, F.lit(number).alias("_table")).unpivot(
-            "_table", list(columns), "column_name", "value"
-        )
-        for number, table in enumerate(tables.values())
+        both.groupBy(*group)
+        .agg(*counts)
+        .select(*tables, *(F.col(column).cast("string") for column in group))
+        .unpivot(list(tables), list(group), "column_name", "value")
+        for group in groups
     ]
-    names = local_rows(cells[0].sparkSession, [(name,) for name in columns], "column_name string")
-    counts = [F.count_if(F.col("_table") == number).alias(name) for number, name in enumerate(tables)]
-    return union_all([*cells, names]).groupBy("column_name", "value").agg(*counts)
+    columns = [(column,) for group in groups for column in group]
+    nulls = local_rows(both.sparkSession, columns, "column_name string")
+    sums = [total(name).alias(name) for name in tables]
+    return union_all([*cells, nulls]).groupBy("column_name", "value").agg(*sums)

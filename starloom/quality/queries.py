@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from starloom.operators.joins import union_all
 from starloom.plans.star_build import write_star
 from starloom.quality.estimates import estimate_cardinalities, frequent_values
+from starloom.quality.feed import delivery_health, unexpected_changes
 from starloom.quality.keys import id_gaps, key_summary, key_violations, unmatched_ids
 from starloom.quality.profiling import dependency_strengths, distribution_drift, profile_columns
 from starloom.quality.reconciliation import reconcile
+from starloom.quality.rules import EXTRACT_RULES, rule_report
 from starloom.registry import STAGED_DIMENSIONS, STAGED_FACT, VEHICLE_STAR, Registry
 from starloom.sources.scratch import scratch_folder
 from starloom.warehouse.tables import VEHICLES
@@ -35,6 +37,13 @@ ORDER_AND_JOIN_COLUMNS = (
 )
 HOT_SHARE = 0.015
 
+NATURAL_KEYS = tuple(dimension.columns for dimension in VEHICLE_STAR.dimensions)
+RELATED_COLUMNS = (
+    *NATURAL_KEYS,
+    ("vin_number", "base_msrp"),
+    ("census_tract_2020", "vehicle_location", "legislative_district"),
+)
+
 
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and repeated VINs of the staged fact, for which the warehouse declares a key."""
@@ -83,18 +92,34 @@ def star_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every column of the extract."""
-    return profile_columns(Registry(spark, data_dir).extract())
+    return profile_columns(Registry(spark, data_dir).extract(), RELATED_COLUMNS)
+
+
+def source_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many values of the extract have the right type but can't be right, rule by rule."""
+    return rule_report(Registry(spark, data_dir).extract(), EXTRACT_RULES, RELATED_COLUMNS)
+
+
+def change_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How repetitive and how late the change feed was in each month of publication."""
+    return delivery_health(Registry(spark, data_dir).changes())
+
+
+def change_feed_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes that add a registered vehicle, or update or remove one that isn't registered."""
+    registry = Registry(spark, data_dir)
+    return unexpected_changes(registry.extract(), registry.changes())
 
 
 def location_dependency_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the extract's place columns determine each other, to shape the location hierarchy."""
+    """How well the place columns determine each other, to shape the location hierarchy."""
     return dependency_strengths(Registry(spark, data_dir).extract(), PLACE_COLUMNS)
 
 
 def extract_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each dimension column moved between the two extracts, to catch a bad delivery."""
     registry = Registry(spark, data_dir)
-    return distribution_drift(registry.prior_extract(), registry.extract(), VEHICLE_STAR.key_columns)
+    return distribution_drift(registry.prior_extract(), registry.extract(), NATURAL_KEYS)
 
 
 def approx_dimension_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from itertools import permutations
 
-from starloom.sql import KEY_COLUMNS, SOURCE_COLUMNS, names, none_null
+from starloom.sql import CHANGES, IS_REAL_POINT, KEY_COLUMNS, SOURCE_COLUMNS, names, none_null
 
 _COMPLETE = none_null(KEY_COLUMNS)
 _PLACE_COLUMNS = (
@@ -123,3 +123,70 @@ EXTRACT_DRIFT = " UNION ALL ".join(
     """
     for column in names(KEY_COLUMNS)
 )
+
+_TIDY = (
+    "tidy_name",
+    "regexp_full_match(v, '[^ \t\u00a0]+( [^ \t\u00a0]+)*') AND v NOT IN ('N/A', 'NULL')",
+)
+_PLAIN_NUMBER = ("plain_number", "regexp_full_match(v, '[1-9][0-9]*')")
+_RULES = {
+    "vin_number": ("ten_letters_or_digits", "regexp_full_match(v, '[A-Z0-9]{10}')"),
+    "county": _TIDY,
+    "city": _TIDY,
+    "state": ("two_letters", "regexp_full_match(v, '[A-Z]{2}')"),
+    "postal_code": ("five_digits", "v BETWEEN 1 AND 99999"),
+    "model_year": ("plausible", "v BETWEEN 1990 AND 2050"),
+    "make": _TIDY,
+    "model": _TIDY,
+    "vehicle_type": ("known_code", "v IN ('BEV', 'PHEV')"),
+    "cafv_eligibility": ("known_code", "v IN ('Eligible', 'Not eligible, short range', 'Unknown')"),
+    "electric_range": ("plausible_or_zero", "v BETWEEN 0 AND 700"),
+    "base_msrp": ("plausible_or_zero", "v = 0 OR v BETWEEN 1000 AND 500000"),
+    "legislative_district": _PLAIN_NUMBER,
+    "vehicle_id": _PLAIN_NUMBER,
+    "vehicle_location": ("real_point", IS_REAL_POINT),
+    "electric_utility": _TIDY,
+    "census_tract_2020": ("eleven_digits", "v BETWEEN 1000000000 AND 99999999999"),
+}
+
+SOURCE_RULE_VIOLATIONS = " UNION ALL ".join(
+    f"""
+    SELECT '{column}' AS column_name, '{rule}' AS rule, count(v) AS checked_rows,
+           count(v) FILTER (NOT ({holds})) AS failing_rows,
+           min(v::VARCHAR) FILTER (NOT ({holds})) AS first_bad_value
+    FROM (SELECT *, {column} AS v FROM registrations)
+    """
+    for column, (rule, holds) in _RULES.items()
+)
+
+CHANGE_FEED_HEALTH = """
+    SELECT date_trunc('month', published_at)::DATE AS month_start,
+           count(*) AS delivered_rows,
+           count(*) FILTER (copy_no = 1) AS changes,
+           count(*) FILTER (copy_no = 2) AS repeated_changes,
+           count(*) FILTER (copy_no = 1 AND delay < INTERVAL 0 DAY) AS early_changes,
+           count(*) FILTER (copy_no = 1 AND delay > INTERVAL 1 DAY) AS over_a_day_late,
+           count(*) FILTER (copy_no = 1 AND delay > INTERVAL 7 DAY) AS over_a_week_late,
+           max(published_at::DATE - changed_at::DATE)::INTEGER AS most_days_late
+    FROM (
+        SELECT *, published_at - changed_at AS delay,
+               row_number() OVER (PARTITION BY change_id) AS copy_no
+        FROM registration_changes
+    )
+    GROUP BY month_start
+"""
+
+CHANGE_FEED_ANOMALIES = f"""
+    SELECT change_id, vehicle_id, change_kind, changed_at,
+           CASE WHEN change_kind = 'add' THEN if(earlier <> 'remove', 'already_registered', NULL)
+                WHEN earlier IS NULL THEN 'never_registered'
+                WHEN earlier = 'remove' THEN 'already_removed' END AS problem
+    FROM (
+        SELECT *, coalesce(
+            lag(change_kind) OVER (PARTITION BY vehicle_id ORDER BY changed_at, change_id),
+            CASE WHEN vehicle_id IN (SELECT vehicle_id FROM registrations) THEN 'add' END
+        ) AS earlier
+        FROM {CHANGES} WHERE vehicle_id IS NOT NULL
+    )
+    WHERE problem IS NOT NULL
+"""

@@ -49,6 +49,8 @@ EXTRACT = schema_of(
 )
 EXTRACT_COLUMNS = tuple(EXTRACT.fieldNames())
 
+ARCHIVED_LINES = schema_of(file_name=TEXT, line_no=BIGINT, line_text=TEXT)
+
 CHANGE_FEED = StructType(
     schema_of(change_id=BIGINT, change_kind=TEXT, changed_at=MOMENT, published_at=MOMENT).fields
     + EXTRACT.fields
@@ -59,10 +61,16 @@ CHANGE_ORDER = ("changed_at", "change_id")
 # The codes used in change_kind, vehicle_type and cafv_eligibility.
 ADD, UPDATE, REMOVE = "add", "update", "remove"
 BATTERY, PLUG_IN_HYBRID = "BEV", "PHEV"
-ELIGIBLE, NOT_ELIGIBLE = "Eligible", "Not eligible, short range"
+ELIGIBLE, NOT_ELIGIBLE, ELIGIBILITY_UNKNOWN = "Eligible", "Not eligible, short range", "Unknown"
+
+# What the registry writes for a text or a vehicle_id that it doesn't know, besides nothing.
+PLACEHOLDER_TEXTS = ("N/A", "NULL")
+PLACEHOLDER_IDS = ("0", *PLACEHOLDER_TEXTS)
 
-# The least and the greatest electric_range, in miles, that isn't a placeholder or a slip.
+# The least and the greatest electric_range, base_msrp and model_year that isn't a slip.
 PLAUSIBLE_RANGE = (1, 700)
+PLAUSIBLE_PRICE = (1_000, 500_000)
+PLAUSIBLE_YEARS = (1990, 2050)
 
 VEHICLE_TYPE = Dimension(
     "vehicletype",
@@ -142,7 +150,7 @@ class Registry:
 
     def delivery_lines(self) -> DataFrame:
         """A delivery of CSV files, archived as one row per line."""
-        return self.table("extract_lines", schema_of(file_name=TEXT, line_no=BIGINT, line_text=TEXT))
+        return self.table("extract_lines", ARCHIVED_LINES)
 
     def restore_delivery(self) -> str:
         """Write the archived delivery out as files, and return their folder."""

@@ -20,13 +20,19 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def create_session(app_name: str = "starloom") -> SparkSession:
-    """A session for the command line. Master, memory and partitions come from spark-submit."""
+def session_builder(app_name: str = "starloom") -> SparkSession.Builder:
+    """The session that the command line uses. The library works in any other as well.
+
+    A build or a stream runs many queries of the same shape, so their compiled code is kept and
+    shared. Master, memory and partitions are left to spark-submit.
+    """
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
-        .getOrCreate()
     )
 
 
@@ -40,6 +46,10 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, "100000"))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def local_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
     """A few rows, such as a report, as a DataFrame. Passed as Arrow, they need no Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -63,7 +63,7 @@ def stream_delimited(spark: SparkSession, path: str, schema: StructType) -> Data
 
 def read_fields(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
     """Each record's file_name, its unchanged line_text and the array of its fields."""
-    # No line holds these characters, so the reader skips headers but leaves each record in one piece.
+    # No line holds these characters, so the reader skips headers but leaves each record whole.
     lines = spark.read.options(sep="\n", quote="\r", escape="\r").csv(
         path, "line_text string", header=header, recursiveFileLookup=True
     )
@@ -73,7 +73,7 @@ def read_fields(spark: SparkSession, path: str, header: bool = True) -> DataFram
 
 
 def typed_fields(schema: StructType, indexes: Sequence[Column | int]) -> list[Column]:
-    """The columns of ``schema``, each parsed from the element of ``fields`` at its index, from 0."""
+    """The columns of ``schema``, each parsed from the one of ``fields`` at its index, from 0."""
     fields, empty = F.col("fields"), F.lit("")
     return [
         parse(F.nullif(F.get(fields, index), empty), column.dataType).alias(column.name)

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
@@ -13,15 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.sources.filesystem import child, locate
 from starloom.sources.parquet import write_table
 
-_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path below ``spark.checkpoint.dir``."""
     folder = child(_shared_folder(spark), f"starloom-{purpose}-{uuid4().hex}")
-    made = _made_in_scope.get()
-    if made is not None:
-        made.append(folder)
+
+    def remove() -> None:
+        files, location = locate(spark, folder)
+        files.delete(location, True)
+
+    at_end_of_scope(remove)
     return folder
 
 
@@ -35,20 +38,20 @@ def spool(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends, and nothing else.
 
     DataFrames that still rest on them can't be used afterwards, so write results inside the block.
     """
-    made: list[str] = []
-    token = _made_in_scope.set(made)
-    try:
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
         yield
-    finally:
-        _made_in_scope.reset(token)
-        for folder in made:
-            files, location = locate(spark, folder)
-            files.delete(location, True)
+
+
+def at_end_of_scope(action: Callable[[], object]) -> None:
+    """Run ``action`` when the innermost ``scratch_scope`` ends. Outside of one, it never runs."""
+    if (scope := _scope.get()) is not None:
+        scope.callback(action)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Stage:
-    """The files below ``path`` whose names match ``pattern``, in a format that names its columns."""
+    """The files below ``path`` that match ``pattern``, in a format that names its columns."""
 
     path: str
     format: str = "parquet"
@@ -48,7 +48,8 @@ def _group_by_schema(uris: DataFrame) -> list[list[str]]:
         from pyarrow import fs, parquet
 
         files, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-        return str([(field.name, field.type) for field in parquet.read_schema(path, filesystem=files)])
+        schema = parquet.read_schema(path, filesystem=files)
+        return str([(field.name, field.type) for field in schema])
 
     groups = defaultdict(list)
     for uri, layout in uris.select("uri", F.xxhash64(footer_schema("uri"))).collect():

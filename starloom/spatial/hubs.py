@@ -51,7 +51,8 @@ def _k_means(
         .sortWithinPartitions("x", "y")
         .select(array_to_vector(F.array("x", "y")).alias("features"), "vehicles")
     )
-    model = KMeans(k=hubs, seed=seed, weightCol="vehicles", tol=tolerance, maxIter=100).fit(training)
+    k_means = KMeans(k=hubs, seed=seed, weightCol="vehicles", tol=tolerance, maxIter=100)
+    model = k_means.fit(training)
     # Rounding hides the last bits, which depend on the order in which partial sums arrive.
     return [tuple(centre.round(9).tolist()) for centre in model.clusterCenters()]
 

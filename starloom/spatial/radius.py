@@ -64,7 +64,8 @@ def _first_visits(points: DataFrame, side: float) -> DataFrame:
         (F.floor(F.col(axis) / side - 0.5) + F.col("corner")[index]).alias(axis)
         for index, axis in enumerate(_AXES)
     ]
-    return points.withColumn("corner", F.explode(corners)).select(*_POINT, F.struct(cube).alias("cube"))
+    cornered = points.withColumn("corner", F.explode(corners))
+    return cornered.select(*_POINT, F.struct(cube).alias("cube"))
 
 
 def _parts_of_cubes(points: DataFrame, side: float, most: float) -> tuple[DataFrame, DataFrame]:
@@ -87,7 +88,7 @@ def _parts_of_cubes(points: DataFrame, side: float, most: float) -> tuple[DataFr
 
 
 def _visit(visits: DataFrame, parts: DataFrame, reach: float) -> DataFrame:
-    """Per point, one row without a cube for all that is settled, and one per cube still to visit."""
+    """Per point, a row without a cube for what is settled, and one per cube still to visit."""
     nearest = farthest = F.lit(0.0)
     for axis in _AXES:
         below, above = F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}")

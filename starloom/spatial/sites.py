@@ -15,9 +15,10 @@ _CANDIDATES_AFFECTED = 5 * 5
 def choose_sites(cells: DataFrame, count: int) -> DataFrame:
     """Up to ``count`` of the ``occupied_cells``; a site serves its cell and the eight around it.
 
-    Ties go to the smallest cell_x, then cell_y. Spark ranks all candidates once. The earlier choices
-    can't affect more than 25 * (count - 1) of them, so one of that many plus one leaders always has
-    its first score, and beats every candidate behind them. Choosing among the leaders is exact.
+    Ties go to the smallest cell_x, then cell_y. Spark ranks all candidates once. The earlier
+    choices can't affect more than 25 * (count - 1) of them. So among one more leaders than that,
+    some leader always keeps its first score and beats every candidate behind them, and choosing
+    among the leaders is exact.
     """
     leaders = _ranked_candidates(cells).take(_CANDIDATES_AFFECTED * max(count - 1, 0) + 1)
     unserved = {(x, y): vehicles for leader in leaders for x, y, vehicles in leader.reach}

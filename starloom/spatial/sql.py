@@ -1,10 +1,9 @@
 """What the exact spatial queries return, in DuckDB SQL."""
 
-_POINT = r"^POINT \(([+-]?[0-9]+(?:\.[0-9]+)?) ([+-]?[0-9]+(?:\.[0-9]+)?)\)$"
+from starloom.sql import POINT_X, POINT_Y
+
 _LOCATED = f"""(
-    SELECT *, try_cast(regexp_extract(vehicle_location, '{_POINT}', 1) AS DOUBLE) AS x,
-           try_cast(regexp_extract(vehicle_location, '{_POINT}', 2) AS DOUBLE) AS y
-    FROM registrations WHERE abs(x) <= 180 AND abs(y) <= 90
+    SELECT *, {POINT_X} AS x, {POINT_Y} AS y FROM registrations WHERE abs(x) <= 180 AND abs(y) <= 90
 )"""
 
 MAP_GRID_DENSITY = f"""
@@ -20,7 +19,9 @@ MAP_GRID_DENSITY = f"""
 """
 
 VEHICLES_WITHIN_RADIUS = f"""
-    WITH points AS (SELECT vehicle_location, x, y, count(*) AS vehicles FROM {_LOCATED} GROUP BY ALL)
+    WITH points AS (
+        SELECT vehicle_location, x, y, count(*) AS vehicles FROM {_LOCATED} GROUP BY ALL
+    )
     SELECT a.vehicle_location, a.vehicles, sum(b.vehicles)::BIGINT AS nearby_vehicles,
            count(*) AS nearby_points
     FROM points a JOIN points b ON b.y BETWEEN a.y - 0.1 AND a.y + 0.1
@@ -51,3 +52,34 @@ DENSE_ZONES = f"""
            count(*) AS zone_cells, sum(other.vehicles)::BIGINT AS zone_vehicles
     FROM reached GROUP BY cell
 """
+
+_SITE_NUMBERS = range(1, 11)
+_CHOICES = ", ".join(
+    f"""
+    site_{number} AS MATERIALIZED (
+        SELECT {number} AS site_no, cell_x, cell_y, sum(vehicles)::BIGINT AS new_vehicles
+        FROM unserved_{number - 1} GROUP BY cell_x, cell_y
+        ORDER BY new_vehicles DESC, cell_x, cell_y LIMIT 1
+    ),
+    unserved_{number} AS MATERIALIZED (
+        SELECT * FROM unserved_{number - 1} u ANTI JOIN site_{number} s
+            ON abs(u.served_x - s.cell_x) <= 1 AND abs(u.served_y - s.cell_y) <= 1
+    )
+    """
+    for number in _SITE_NUMBERS
+)
+
+CHARGING_SITE_COVER = f"""
+    WITH cells AS (
+        SELECT floor(x * 16)::INTEGER AS cell_x, floor(y * 16)::INTEGER AS cell_y,
+               count(*) AS vehicles
+        FROM {_LOCATED} GROUP BY cell_x, cell_y
+    ),
+    unserved_0 AS MATERIALIZED (
+        SELECT a.cell_x, a.cell_y, b.cell_x AS served_x, b.cell_y AS served_y, b.vehicles
+        FROM cells a JOIN cells b ON abs(a.cell_x - b.cell_x) <= 1 AND abs(a.cell_y - b.cell_y) <= 1
+    ),
+    {_CHOICES}
+    SELECT *, (sum(new_vehicles) OVER (ORDER BY site_no))::BIGINT AS served_vehicles
+    FROM ({" UNION ALL ".join(f"FROM site_{number}" for number in _SITE_NUMBERS)})
+"""

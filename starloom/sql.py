@@ -61,7 +61,9 @@ def dimension(source: str, key: str, id_column: str) -> str:
 
 
 def numbered(source: str) -> str:
-    return f"(SELECT *, row_number() OVER (ORDER BY {ascending(SOURCE_COLUMNS)}) AS n FROM {source})"
+    return f"""(
+        SELECT *, row_number() OVER (ORDER BY {ascending(SOURCE_COLUMNS)}) AS n FROM {source}
+    )"""
 
 
 def fact(source: str, kept: str = none_null(KEY_COLUMNS)) -> str:
@@ -91,6 +93,13 @@ PROVIDERS = """list_distinct(
      IF trim(piece, ' ') <> '']
 )"""
 
+POINT = r"^POINT \(([+-]?[0-9]+(?:\.[0-9]+)?) ([+-]?[0-9]+(?:\.[0-9]+)?)\)$"
+POINT_X = f"try_cast(regexp_extract(vehicle_location, '{POINT}', 1) AS DOUBLE)"
+POINT_Y = f"try_cast(regexp_extract(vehicle_location, '{POINT}', 2) AS DOUBLE)"
+IS_REAL_POINT = f"""coalesce(
+    abs({POINT_X}) <= 180 AND abs({POINT_Y}) <= 90 AND ({POINT_X} <> 0 OR {POINT_Y} <> 0), false
+)"""
+
 CHANGES = "(SELECT DISTINCT * FROM registration_changes)"
 
 LATEST_CHANGES = """(

@@ -33,7 +33,7 @@ class DailyActivity(FeedJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         unseen = unseen_rows(batch, self._counted.read(before=batch_id), "change_id")
         fresh = self._counted.append(unseen, batch_id)
-        ones = {name: (F.col("change_kind") == kind).cast("bigint") for name, kind in _KINDS.items()}
+        ones = {name: (F.col("change_kind") == kind).cast(BIGINT) for name, kind in _KINDS.items()}
         self._days.upsert(fresh.withColumns({"changes": F.lit(1), **ones}).to(_DAYS), batch_id)
 
     def read(self) -> DataFrame:

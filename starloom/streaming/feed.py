@@ -59,5 +59,5 @@ class FeedJob(ABC):
         return writer.start(checkpointLocation=child(self.root, "progress"))
 
     def _apply_in_scope(self, batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(self.spark):
+        with scratch_scope():
             self.apply(batch, batch_id)

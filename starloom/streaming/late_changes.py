@@ -1,4 +1,4 @@
-"""Keeping closed days closed: changes that arrive far behind the stream go to a table of their own."""
+"""Keeping closed days closed: changes far behind the stream go to a table of their own."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ from starloom.streaming.feed import FeedJob, delivery_period
 
 
 class LateChangeRouter(FeedJob):
-    """Appends every change once, to either ``on_time`` or ``late``. A watermark would drop the late.
+    """Appends every change once, to ``on_time`` or to ``late``, where a watermark would drop it.
 
     A delivery is a calendar month of publication, and deliveries must arrive in order. A change is
     late if it took effect before its delivery's cutoff: the latest changed_at of all earlier
@@ -44,7 +44,7 @@ class LateChangeRouter(FeedJob):
         for delivery, moment in arrived.items():
             latest[delivery] = max(moment, latest.get(delivery, moment))
 
-        # Copies of a change share its delivery, so only one that is continued can repeat earlier rows.
+        # Copies of a change share its delivery, so only a continued one can repeat earlier rows.
         if arrived.keys() & noted.keys():
             routed = union_all(table.read(before=batch_id) for table in (self.on_time, self.late))
             fresh = unseen_rows(batch, routed, "change_id")

@@ -40,7 +40,8 @@ def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_live_fleet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicles per county, starting from the extract and following the feed."""
-    registry, job = Registry(spark, data_dir), LiveFleetCounts(spark, scratch_folder(spark, "fleet"))
+    registry = Registry(spark, data_dir)
+    job = LiveFleetCounts(spark, scratch_folder(spark, "fleet"))
     job.seed(registry.extract())
     return replay_changes(registry.changes(), job)
 
@@ -49,7 +50,9 @@ def stream_late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes that arrived more than a week behind the monthly deliveries before theirs."""
     job = LateChangeRouter(spark, scratch_folder(spark, "routed"))
     late = replay_changes(Registry(spark, data_dir).changes(), job, period="month")
-    return late.select("change_id", "vehicle_id", "change_kind", "changed_at", "published_at", "cutoff")
+    return late.select(
+        "change_id", "vehicle_id", "change_kind", "changed_at", "published_at", "cutoff"
+    )
 
 
 def stream_reregistrations(spark: SparkSession, data_dir: str) -> DataFrame:

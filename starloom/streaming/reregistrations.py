@@ -52,7 +52,8 @@ class Reregistrations(FeedJob):
         )
         start, end = (F.lit(moment).cast(MOMENT) for moment in span.first())
         recent = self._events.read().where(F.col("changed_at").between(start, end))
-        affected = lookup(recent, arrived.select("vehicle_id").distinct(), ["vehicle_id"], "left_semi")
+        named = arrived.select("vehicle_id").distinct()
+        affected = lookup(recent, named, ["vehicle_id"], "left_semi")
         self._matches.upsert(match_removals(affected, self._within), batch_id)
 
     def read(self) -> DataFrame:

@@ -18,7 +18,7 @@ _COLUMNS = ("change_id", "vin_number", "vehicle_id", *CHANGE_STAR.key_columns)
 
 
 class StarUpkeep(FeedJob):
-    """Makes one fact row of every add or update with a complete key; new members get the next ids."""
+    """Makes a fact row of each add or update with complete keys; new members get the next ids."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)

@@ -34,7 +34,7 @@ def side_by_side(
 
 
 def diff_extracts(older: DataFrame, newer: DataFrame, key: str, label: str) -> DataFrame:
-    """The keys that were added, removed or changed, with changed_columns and the latest ``label``."""
+    """The added, removed and changed keys, with changed_columns and the latest ``label``."""
     columns = [column for column in newer.columns if column != key]
     old, new = F.col("old"), F.col("new")
     status = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")

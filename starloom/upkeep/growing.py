@@ -36,7 +36,7 @@ class GrowingDimension:
 
     def extend(self, rows: DataFrame) -> None:
         """Give the next ids to the natural keys in ``rows`` that aren't members yet."""
-        with scratch_scope(rows.sparkSession):
+        with scratch_scope():
             self._table.append(new_members(rows, self._dimension, self.read()))
 
     def read(self) -> DataFrame:
@@ -51,7 +51,12 @@ class GrowingStar:
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, spec: StarSpec, source_schema: StructType, event_id: str
+        self,
+        spark: SparkSession,
+        root: str,
+        spec: StarSpec,
+        source_schema: StructType,
+        event_id: str,
     ):
         self._spark = spark
         self._spec = spec
@@ -79,7 +84,7 @@ class GrowingStar:
         If the star numbers its rows, the numbers continue in the order of the event ids.
         """
         spec, stored = self._spec, self._fact.read()
-        with scratch_scope(self._spark):
+        with scratch_scope():
             usable = rows.where(~any_null(spec.required_columns))
             fresh = spool(unseen_rows(usable, stored, self._event_id))
             if fresh.isEmpty():

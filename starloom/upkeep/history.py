@@ -15,7 +15,7 @@ from starloom.upkeep.comparison import representatives
 
 
 def validity_periods(changes: DataFrame, tracked: Sequence[str]) -> DataFrame:
-    """The numbered periods in which each vehicle had the same ``tracked`` values (a type 2 history).
+    """A type 2 history: the numbered periods in which a vehicle had the same ``tracked`` values.
 
     A removal ends a period; any other change begins one unless it repeats the present values. Of a
     vehicle's changes at one moment, only the last counts.

@@ -35,7 +35,7 @@ class MergedExtract:
         candidates = stored.where(F.isnotnull("change_id")).unionByName(
             changes.where(F.isnotnull("vehicle_id")).select(*stored.columns)
         )
-        with scratch_scope(self._spark):
+        with scratch_scope():
             deciding = spool(last_per_key(candidates, ["vehicle_id"], CHANGE_ORDER))
             untouched = lookup(stored, deciding.select("vehicle_id"), ["vehicle_id"], "left_anti")
             self._table.replace(untouched.unionByName(deciding))

@@ -44,7 +44,8 @@ def surrogate_id_remap(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feed's new registrations to the staged star, and return the new fact rows."""
     registry = Registry(spark, data_dir)
-    adds = registry.changes().where(F.col("change_kind") == ADD).select("change_id", *EXTRACT_COLUMNS)
+    is_add = F.col("change_kind") == ADD
+    adds = registry.changes().where(is_add).select("change_id", *EXTRACT_COLUMNS)
     star = GrowingStar(spark, scratch_folder(spark, "star"), VEHICLE_STAR, adds.schema, "change_id")
     star.seed(registry.staged_star())
     return star.append(adds)

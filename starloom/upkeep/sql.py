@@ -126,7 +126,8 @@ SUMMARY_INCREMENTAL_UPDATE = """
            coalesce(sum(sign * electric_range) FILTER (electric_range > 0), 0)::BIGINT
                AS range_delta
     FROM (
-        SELECT -1::BIGINT AS sign, * FROM registrations_prior UNION ALL SELECT 1, * FROM registrations
+        SELECT -1::BIGINT AS sign, * FROM registrations_prior
+        UNION ALL SELECT 1, * FROM registrations
     )
     GROUP BY state, county, make HAVING vehicles_delta <> 0 OR range_delta <> 0
 """

@@ -8,8 +8,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starloom.sources.filesystem import child, locate
-from starloom.sources.scratch import scratch_folder
+from starloom.sources.filesystem import absolute, child
+from starloom.sources.scratch import at_end_of_scope, scratch_folder
 
 
 @dataclass(frozen=True)
@@ -18,7 +18,7 @@ class TableSpec:
 
     name: str
     schema: StructType
-    primary_key: str
+    primary_key: str | None = None
 
 
 def quoted(name: str) -> str:
@@ -30,10 +30,9 @@ class Warehouse:
     """A database, created if need be, whose tables are Parquet folders below ``location``."""
 
     def __init__(self, spark: SparkSession, database: str, location: str):
-        files, path = locate(spark, location)
         self.spark = spark
         self.database = database
-        self.location = files.makeQualified(path).toString()
+        self.location = absolute(spark, location)
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION :location",
             {"location": self.location},
@@ -42,24 +41,42 @@ class Warehouse:
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Warehouse:
         """A new database in scratch space, for a trial that must not touch the real one."""
-        return cls(spark, f"starloom_{uuid4().hex}", scratch_folder(spark, "warehouse"))
+        warehouse = cls(spark, f"starloom_{uuid4().hex}", scratch_folder(spark, "warehouse"))
+        at_end_of_scope(lambda: spark.sql(f"DROP DATABASE {warehouse.database} CASCADE"))
+        return warehouse
+
+    def recreate(self) -> None:
+        """Start over with an empty database, without deleting any file.
+
+        The warehouse's own tables are external, so dropping one only takes it out of the catalog.
+        A managed table that someone else put here would lose its files, and therefore stays.
+        """
+        listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.database)}").collect()
+        for name in (self._qualified(row.tableName) for row in listed if not row.isTemporary):
+            if self.spark.catalog.getTable(name).tableType == "EXTERNAL":
+                self.spark.sql(f"DROP TABLE {name}")
 
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self._qualified(name))
 
-    def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Create the table anew with the columns, types and content of ``rows``, and return it."""
-        rows.write.saveAsTable(
-            self._qualified(name), "parquet", "overwrite", path=child(self.location, name)
-        )
-        return self.table(name)
+    def replace_table(self, table: TableSpec, rows: DataFrame) -> DataFrame:
+        """Create the table anew, fill it with ``rows`` in its column order, and return it."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(table.name)}")
+        return self._insert(table, rows, overwrite=True)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, table: TableSpec, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, creating it if there is none, and return it."""
-        rows.write.saveAsTable(
-            self._qualified(name), "parquet", "append", path=child(self.location, name)
+        return self._insert(table, rows, overwrite=False)
+
+    def _insert(self, table: TableSpec, rows: DataFrame, overwrite: bool) -> DataFrame:
+        name = self._qualified(table.name)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()}) USING parquet"
+            " LOCATION :location TBLPROPERTIES (primary_key = :key)",
+            {"location": child(self.location, table.name), "key": table.primary_key or ""},
         )
-        return self.table(name)
+        rows.write.insertInto(name, overwrite)
+        return self.table(table.name)
 
     def _qualified(self, name: str) -> str:
         return f"{quoted(self.database)}.{quoted(name)}"

@@ -34,7 +34,8 @@ class StagedRows:
     def accepted(self) -> DataFrame:
         """The rows whose values all convert, in the declared schema."""
         return union_all(
-            rows.where(match.failure.isNull()).select(match.columns) for rows, match in self._layouts
+            rows.where(match.failure.isNull()).select(match.columns)
+            for rows, match in self._layouts
         )
 
     def failures(self) -> DataFrame:
@@ -74,7 +75,7 @@ def load_table(
 ) -> DataFrame:
     """Recreate the table with every staged row, or add them to it. What doesn't convert is null."""
     rows = StagedRows(warehouse.spark, stage, table.schema, renames).converted()
-    return (warehouse.append if append else warehouse.replace_table)(table.name, rows)
+    return warehouse.append(table, rows) if append else warehouse.replace_table(table, rows)
 
 
 def load_with_rejects(
@@ -82,8 +83,9 @@ def load_with_rejects(
 ) -> DataFrame:
     """Recreate the table with the rows that convert, and ``<table>_rejects`` with the others."""
     staged = StagedRows(warehouse.spark, stage, table.schema, renames)
-    warehouse.replace_table(f"{table.name}_rejects", staged.rejected())
-    return warehouse.replace_table(table.name, staged.accepted())
+    rejected = staged.rejected()
+    warehouse.replace_table(TableSpec(f"{table.name}_rejects", rejected.schema), rejected)
+    return warehouse.replace_table(table, staged.accepted())
 
 
 def load_or_abort(
@@ -97,7 +99,7 @@ def load_or_abort(
     check = staged.failures().agg(F.count("*"), F.count("failing_column"), F.min("failing_value"))
     rows_staged, rows_failing, first_bad_value = check.first()
     rows = staged.converted()
-    loaded = warehouse.replace_table(table.name, rows.limit(0) if rows_failing else rows)
+    loaded = warehouse.replace_table(table, rows.limit(0) if rows_failing else rows)
     status = "aborted" if rows_failing else "loaded"
     return local_rows(
         warehouse.spark,

@@ -40,11 +40,14 @@ def match_columns(
 
     columns, failures = [], []
     for name, target in _by_name(declared).items():
-        names = [old for old, new in {**renames, name: renames.get(name, name)}.items() if new == name]
+        names = [old for old, new in renames.items() if new == name]
+        if name not in renames:
+            names.append(name)
         sources = [available[old] for old in names if old in available]
         values = [_converted(source, target) for source in sources]
-        columns.append(F.coalesce(*values, F.lit(None).cast(target.dataType)).alias(target.name))
-        failures += [_failure(source, target) for source in sources]
+        value = F.coalesce(*values) if values else F.lit(None).cast(target.dataType)
+        columns.append(value.alias(target.name))
+        failures += [_failure(each, target) for each in sources if each.dataType != target.dataType]
     no_failure = F.lit(None).cast("struct<failing_column: string, failing_value: string>")
     return Match(columns, F.coalesce(*failures, no_failure))
 

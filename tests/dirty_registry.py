@@ -41,7 +41,7 @@ USUAL = {
     "electric_utility": ["NORTH", "NORTH|SOUTH", "south || East", "WEST, LTD", "HILL|VALE|FEN"],
     "census_tract_2020": [70001000000, 70001000001, 70001000002],
 }
-ODD_TEXT = [None, None, "", " ", "N/A", "NULL", "a  b\t", "é", "～", "\U0001f697"]
+ODD_TEXT = [None, None, "", " ", "N/A", "NULL", "a\u00a0 b\t", "e\u0301", "\uff5e", "\U0001f697"]
 ODD_NUMBERS = [None, None, 0, -1, 9999, 2**31 - 1, -(2**31)]
 ODD = {
     "city": [" brook", "Brok", "Br\U0001f697ok", "rook", "Borok", "remark " * 60],
@@ -141,7 +141,7 @@ def _delivery(random):
     }
     files = {
         "spoiled.csv": ["", "  ", header, *records(names, 90, spoil=0.25), header, ",,,"],
-        "sound.csv": ["﻿" + header.upper(), *records(names, 40)],
+        "sound.csv": ["\ufeff" + header.upper(), *records(names, 40)],
         "quoted.csv": [csv_line(names, quoting=csv.QUOTE_ALL), *records(names, 5)],
         "headless.csv": records(names, 5),
         "header only.csv": [header],

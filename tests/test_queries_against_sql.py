@@ -4,7 +4,7 @@ from importlib import import_module
 
 import pytest
 
-from starloom.cli import available_queries
+from starloom.catalogue import available_queries
 from tests.dirty_registry import write_registry
 from tests.support import assert_matches_sql
 
@@ -19,7 +19,8 @@ def sql_of(name):
 
 def pytest_generate_tests(metafunc):
     if "tables" in metafunc.fixturenames:
-        metafunc.parametrize("tables", metafunc.config.getoption("tables").split(","), indirect=True)
+        chosen = metafunc.config.getoption("tables").split(",")
+        metafunc.parametrize("tables", chosen, indirect=True)
 
 
 @pytest.fixture(scope="module")
