@@ -40,8 +40,16 @@ class StarSpec:
     def __post_init__(self) -> None:
         if self.null_keys not in ("drop", "match"):
             raise ValueError(f"null_keys must be 'drop' or 'match', not {self.null_keys!r}")
-        if len(set(self.key_columns)) < len(self.key_columns):
-            raise ValueError("a column can belong to one dimension only")
+        if not all(dimension.columns for dimension in self.dimensions):
+            raise ValueError("a dimension needs at least one column")
+        for names in (self.table_names, [*self.key_columns, *self.id_columns, self.row_id]):
+            if repeated := {name for name in names if names.count(name) > 1}:
+                raise ValueError(f"a star can use each name once only: {sorted(repeated)}")
+
+    @property
+    def table_names(self) -> list[str]:
+        """The dimensions and then the fact, which is the order in which they are built."""
+        return [*(dimension.name for dimension in self.dimensions), self.fact_name]
 
     @property
     def key_columns(self) -> list[str]:

@@ -52,8 +52,9 @@ class PublishedStar:
         written, to fit a maintenance window or to rehearse a restart.
         """
         spark, spec, folder = self._spark, self._spec, self._run_folder(run_id)
-        tables = [*(dimension.name for dimension in spec.dimensions), spec.fact_name]
-        missing = [name for name in tables if not is_complete(spark, table_folder(folder, name))]
+        missing = [
+            name for name in spec.table_names if not is_complete(spark, table_folder(folder, name))
+        ]
         due = missing[:stop_after]
 
         write_dimensions(source, [each for each in spec.dimensions if each.name in due], folder)

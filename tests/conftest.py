@@ -2,10 +2,10 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starloom import session_builder
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import plan_of
 
 # Settings under which a few rows are handled like a huge table: nothing is broadcast, no
 # partitions are merged, and a key with a handful of rows is hot.
@@ -77,3 +77,16 @@ def as_large_tables(configure):
 def either_size(request, configure):
     if request.param == "large":
         configure(LARGE_TABLE_SETTINGS)
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of everything that the test writes as Parquet, intermediate results included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans

@@ -118,3 +118,8 @@ def largest_share(frame, part=None):
     parts = frame.select(F.spark_partition_id() if part is None else part)
     sizes = Counter(value for (value,) in parts.collect())
     return max(sizes.values()) / sizes.total()
+
+
+def data_files(folder):
+    """The Parquet files below a folder, with the times at which they were written."""
+    return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*.parquet")}
