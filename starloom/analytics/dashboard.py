@@ -1,4 +1,4 @@
-"""The dashboard's measures over the vehicle star.
+"""The dashboard's measures over the vehicle star, as built or as loaded into the warehouse.
 
 Each joins only the dimensions it needs, and leaves out fact rows with an id unknown to those.
 Windows run over counts per combination of dimension values, never over vehicles.
@@ -178,7 +178,12 @@ def district_mix(star: Star) -> DataFrame:
 
 
 def _vehicles(star: Star, *dimensions: Dimension) -> DataFrame:
-    return flatten(star.only(*dimensions), "inner")
+    """The fact joined to some dimensions. The warehouse's electric_range is text, so it is cast."""
+    members = {dimension: star.members[dimension] for dimension in dimensions}
+    if VEHICLE_TYPE in members:
+        miles = F.col("electric_range").cast("int")
+        members[VEHICLE_TYPE] = members[VEHICLE_TYPE].withColumn("electric_range", miles)
+    return flatten(Star(star.fact, members), "inner")
 
 
 def _count(column: str, code: str) -> Column:

@@ -8,7 +8,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from starloom.catalogue import available_queries
 from starloom.ingest.records import land_records
@@ -134,9 +134,17 @@ def _trigger(options: Namespace) -> dict[str, object]:
     return {"processingTime": options.every} if options.every else {"availableNow": True}
 
 
+def _result(spark: SparkSession, options: Namespace) -> None:
+    """Give the result of a job that follows the change feed, as of its last batch."""
+    _put_out(FEED_JOBS[options.job](spark, options.root).read(), options)
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run one of the listed queries on a folder of registry tables."""
-    result = available_queries()[options.name](spark, options.data_dir)
+    _put_out(available_queries()[options.name](spark, options.data_dir), options)
+
+
+def _put_out(result: DataFrame, options: Namespace) -> None:
     if options.output:
         write_table(result, options.output)
     else:
@@ -192,6 +200,7 @@ def _parser() -> ArgumentParser:
     command("refresh", _refresh, "input", "star", "database", "location")
     command("watch", _watch, "landing", "root", "--every")
     command("follow", _follow, "job", "landing", "root", "--every", "--extract")
+    command("result", _result, "job", "root", "--output")
     command("query", _query, "name", "data_dir", "--output")
     commands.add_parser("list", help="List the queries.")
     return parser

@@ -73,7 +73,3 @@ class Star:
 
     fact: DataFrame
     members: Mapping[Dimension, DataFrame]
-
-    def only(self, *dimensions: Dimension) -> Star:
-        """The same fact with fewer dimensions, for work that doesn't need the others."""
-        return Star(self.fact, {dimension: self.members[dimension] for dimension in dimensions})

@@ -37,7 +37,9 @@ class GrowingDimension:
     def extend(self, rows: DataFrame) -> None:
         """Give the next ids to the natural keys in ``rows`` that aren't members yet."""
         with scratch_scope():
-            self._table.append(new_members(rows, self._dimension, self.read()))
+            members = new_members(rows, self._dimension, self.read())
+            if not members.isEmpty():
+                self._table.append(members)
 
     def read(self) -> DataFrame:
         return self._table.read()

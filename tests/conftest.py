@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from starloom import session_builder
+from tests.dirty_registry import write_registry
 from tests.support import plan_of
 
 # Settings under which a few rows are handled like a huge table: nothing is broadcast, no
@@ -24,6 +25,11 @@ def pytest_addoption(parser):
         help="the tables on which all queries are compared with their SQL, separated by commas:"
         " dirty, dirty-as-large, empty, or a folder of TEST_DATA_DIR such as sf0.01",
     )
+    parser.addoption(
+        "--sample",
+        default="sf0.01",
+        help="the folder of TEST_DATA_DIR on which the accuracy of estimates and models is tested",
+    )
 
 
 @pytest.fixture(scope="session")
@@ -50,6 +56,17 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_dir(request, data_root):
+    """A registry that is large enough to measure the accuracy of estimates and models."""
+    return str(data_root / request.config.getoption("sample"))
+
+
+@pytest.fixture(scope="session")
+def dirty_dir(tmp_path_factory):
+    return write_registry(tmp_path_factory.mktemp("dirty"))
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -23,11 +23,6 @@ def pytest_generate_tests(metafunc):
         metafunc.parametrize("tables", chosen, indirect=True)
 
 
-@pytest.fixture(scope="module")
-def dirty_dir(tmp_path_factory):
-    return write_registry(tmp_path_factory.mktemp("dirty"))
-
-
 @pytest.fixture
 def tables(request, tmp_path):
     if request.param == "empty":
