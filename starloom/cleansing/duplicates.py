@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.rows import any_null, commonest, null_count
-from starloom.operators.joins import union_all
-from starloom.operators.skew import split_hot
+from starloom.operators.skew import find_hot_keys
 
 
 def most_complete_rows(rows: DataFrame, key: str) -> DataFrame:
@@ -18,9 +17,12 @@ def most_complete_rows(rows: DataFrame, key: str) -> DataFrame:
     Ties go to the first row in the order of all columns. Values of different rows are never mixed.
     Ordinary keys are shuffled once. Hot keys are reduced on each side of two shuffles instead.
     """
-    ordinary, hot = split_hot(rows.where(F.isnotnull(key)), [key])
-    parts = [ordinary.repartition(key)] if hot is None else [ordinary.repartition(key), hot]
-    return union_all(_most_complete(part, key) for part in parts)
+    keyed = rows.where(F.isnotnull(key))
+    hot_keys = find_hot_keys(keyed, [key])
+    if hot_keys is None:
+        return _most_complete(keyed.repartition(key), key)
+    ordinary, hot = keyed.where(~hot_keys.is_hot()), keyed.where(hot_keys.is_hot())
+    return _most_complete(ordinary.repartition(key), key).unionByName(_most_complete(hot, key))
 
 
 def _most_complete(rows: DataFrame, key: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Two texts are one edit apart exactly if both fit one pattern: a head, at most one character, a tail.
 So every spelling lists its patterns, and those that share one are linked to the first among them.
-The work grows with the total length of the spellings, not with the square of their number.
+The patterns grow with the total length of the spellings, not with the square of their number.
 """
 
 from __future__ import annotations
@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 from starloom.functions.rows import any_null, commonest
 from starloom.operators.components import label_components
 from starloom.operators.joins import lookup
+from starloom.session import shuffle_partitions
 from starloom.sources.scratch import spool
 
+# A pattern at least as long as its SHA-256 digest is shuffled as that digest.
+_DIGEST_LENGTH = 64
+
 
 def spelling_groups(rows: DataFrame, column: str, within: Sequence[str]) -> DataFrame:
     """Per ``within`` and spelling: its row_count, and the standard and group_size of its group.
@@ -42,11 +46,13 @@ def _single_edits(spellings: DataFrame, within: Sequence[str]) -> DataFrame:
     """Edges between nodes. A pattern fits at most one spelling per character of the alphabet."""
     text, head, skipped = F.col("spelling"), F.col("head"), F.col("skipped")
     rest = F.concat(F.left(text, head), F.substr(text, head + skipped + 1))
+    is_short = F.col("length") - skipped < _DIGEST_LENGTH
     patterns = (
         _with_a_similar_length(spellings, within)
+        .repartition(shuffle_partitions(spellings.sparkSession), "node")
         .withColumn("skipped", F.explode(F.lit([0, 1])))
         .withColumn("head", F.explode(F.sequence(F.lit(0), F.length(text) - skipped)))
-        .select(*within, "head", F.unhex(F.sha2(rest, 256)).alias("rest"), "node")
+        .withColumn("rest", F.when(is_short, rest).otherwise(F.sha2(rest, 256)))
     )
     first = F.min("node").over(Window.partitionBy("rest", "head", *within))
     return patterns.select("node", first.alias("first"))

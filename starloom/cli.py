@@ -64,7 +64,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _build(spark: SparkSession, options: Namespace) -> None:
     """Build the star of a CSV extract."""
-    build_star_from_csv(
+    build = build_star_from_csv(
         spark,
         options.input,
         options.star,
@@ -73,6 +73,8 @@ def _build(spark: SparkSession, options: Namespace) -> None:
         bad_records=options.bad_records,
         check_header=options.check_header,
     )
+    if dropped := build.count_dropped():
+        log.warning("Left %d records with a null in a natural key out of the fact", dropped)
 
 
 def _audit(spark: SparkSession, options: Namespace) -> None:

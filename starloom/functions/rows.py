@@ -53,5 +53,5 @@ def commonest(value: Column | str, weight: str) -> Column:
 
 
 def positive(column: str) -> Column:
-    """The value if it is above zero, else null. The registry writes 0 or -1 for unknown figures."""
+    """The value if it is above zero, else null, for figures where 0 or -1 means unknown."""
     return F.when(F.col(column) > 0, F.col(column))

@@ -1,4 +1,8 @@
-"""Exact ranks and quantiles from value counts, so that no group's rows are ever sorted together."""
+"""Exact ranks and quantiles from value counts, so that no group's rows are ever sorted together.
+
+A task sees one row per distinct value of a group. That suits whole numbers such as miles, prices
+and counts, which don't become more varied as the table grows.
+"""
 
 from __future__ import annotations
 

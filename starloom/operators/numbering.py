@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.rows import constant
+from starloom.session import shuffle_partitions
 from starloom.sources.scratch import spool
 
 SLICE = "_slice"
@@ -22,10 +23,47 @@ PLACE = "_place"
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
 _PLACE_BITS = 33
+_ROWS_WORTH_A_TASK = 20_000
+
+
+def assign_dense_id(
+    rows: DataFrame,
+    id_column: str,
+    order_by: Sequence[str] = (),
+    *,
+    first_id: int = 1,
+    on_conflict: Literal["replace", "fail"] = "fail",
+    slices: int | None = None,
+) -> DataFrame:
+    """Number the rows consecutively in a bigint column.
+
+    The order is ``order_by``, then the other columns from left to right, all ascending with nulls
+    first. So the ids depend on nothing but the rows' values. If there is a column ``id_column``
+    already, ``"replace"`` overwrites it where it stands, after its old values took part in the
+    order; otherwise the new column comes last.
+
+    Unless told the number of ``slices``, Spark merges those that are small in compressed bytes.
+    Copies of a row compress to almost nothing, so use ``slices_for`` if there may be many.
+    """
+    if id_column in rows.columns and on_conflict != "replace":
+        raise ValueError(f"there is a column {id_column} already")
+    others = [column for column in rows.columns if column != id_column]
+    sliced = ordered_slices(rows, total_order(order_by, rows.columns), slices, keep=others)
+    numbered = sliced.withColumn(id_column, _first_id_of_slice(sliced, first_id) + F.col(PLACE))
+    return numbered.select(*total_order(rows.columns, [id_column]))
+
+
+def slices_for(rows: DataFrame) -> int | None:
+    """Count the rows, and allow up to one slice per shuffle partition. A few are left to Spark."""
+    worthwhile = rows.count() // _ROWS_WORTH_A_TASK
+    return min(worthwhile, shuffle_partitions(rows.sparkSession)) if worthwhile > 1 else None
 
 
 def ordered_slices(
-    rows: DataFrame, order: Sequence[str], keep: Sequence[str] | None = None
+    rows: DataFrame,
+    order: Sequence[str],
+    slices: int | None = None,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """The columns in ``keep`` (all by default), each row's SLICE, and its PLACE in that, from 0.
 
@@ -33,9 +71,10 @@ def ordered_slices(
     rows come from. The result is spooled, since Spark finds the cuts by sampling and would find
     others each time.
     """
+    count = [] if slices is None else [slices]
     return spool(
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
+        .repartitionByRange(*count, *order, "_origin")
         .sortWithinPartitions(*order)
         .select(
             *(rows.columns if keep is None else keep),
@@ -50,29 +89,6 @@ def total_order(order_by: Sequence[str], columns: Sequence[str]) -> list[str]:
     return [*order_by, *(column for column in columns if column not in order_by)]
 
 
-def assign_dense_id(
-    rows: DataFrame,
-    id_column: str,
-    order_by: Sequence[str] = (),
-    *,
-    first_id: int = 1,
-    on_conflict: Literal["replace", "fail"] = "fail",
-) -> DataFrame:
-    """Number the rows consecutively in a bigint column.
-
-    The order is ``order_by``, then the other columns from left to right, all ascending with nulls
-    first. So the ids depend on nothing but the rows' values. If there is a column ``id_column``
-    already, ``"replace"`` overwrites it where it stands, after its old values took part in the
-    order; otherwise the new column comes last.
-    """
-    if id_column in rows.columns and on_conflict != "replace":
-        raise ValueError(f"there is a column {id_column} already")
-    others = [column for column in rows.columns if column != id_column]
-    sliced = ordered_slices(rows, total_order(order_by, rows.columns), keep=others)
-    numbered = sliced.withColumn(id_column, _first_id_of_slice(sliced, first_id) + F.col(PLACE))
-    return numbered.select(*total_order(rows.columns, [id_column]))
-
-
 def _first_id_of_slice(sliced: DataFrame, first_id: int) -> Column:
     """An array constant with one number per shuffle partition, indexed by the row's slice."""
     if len(sliced.inputFiles()) == 1:

@@ -1,10 +1,14 @@
-"""Stratified samples of exact size that depend only on the rows and a seed."""
+"""Stratified samples of exact size that depend only on the rows and a seed.
+
+Every row, and every copy of a repeated row, hashes to a draw between 0 and 1, and a stratum keeps
+its smallest draws. Only the rows that can be among those are shuffled; of all others, only a hash.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.rows import row_hash, total
@@ -13,6 +17,7 @@ from starloom.operators.timeline import number_within
 from starloom.sources.scratch import spool
 
 _DRAW_BITS = 53
+_FEW_COPIES = 3
 
 
 def stratified_sample(
@@ -20,13 +25,12 @@ def stratified_sample(
 ) -> DataFrame:
     """Draw n / ``one_in`` rows, rounded up, from each stratum of n; add stratum_rows and weight.
 
-    Every row, and every copy of a repeated row, hashes to a number between 0 and 1, and a stratum
-    keeps its smallest. Only rows that can be among those are ranked: the expected share, and
-    ``margin`` standard deviations more. Should a stratum still fall short, the margin is widened,
-    which gives the same sample as ranking all rows would.
+    The draws that are ranked are the expected share, and ``margin`` standard deviations more.
+    Should a stratum still fall short, the margin is widened, which gives the same sample as ranking
+    all rows would.
     """
-    if one_in < 1 or margin <= 0:
-        raise ValueError("one_in must be at least 1 and margin above 0")
+    if not strata or one_in < 1 or margin <= 0:
+        raise ValueError("a sample needs strata, one_in of at least 1 and a margin above 0")
     size, quota = F.col("stratum_rows"), F.col("_quota")
     sizes = spool(
         rows.groupBy(*strata)
@@ -34,20 +38,36 @@ def stratified_sample(
         .withColumn("_quota", F.ceil(size / one_in))
     )
     wanted = sizes.agg(total(quota)).first()[0]
-
-    hashed = rows.withColumn("_row", row_hash(rows.columns))
-    copies = number_within(hashed, ["_row"], rows.columns, "_copy")
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_row", "_copy"), 64 - _DRAW_BITS)
-    drawn = lookup(copies, sizes, strata, null_safe=True).withColumn("_draw", bits / 2**_DRAW_BITS)
+    described = lookup(_with_hashes(rows), sizes, strata, null_safe=True, skewed_like=rows)
     while True:
-        likely = F.col("_draw") * size < quota + margin * (F.sqrt(quota) + margin)
-        candidates = spool(drawn.where(likely))
-        ranked = number_within(candidates, strata, ["_draw", "_row", "_copy"], "_rank")
-        sample = spool(
-            ranked.where(F.col("_rank") <= quota).select(
-                *rows.columns, size, (size / quota).alias("weight")
-            )
-        )
+        limit = (quota + margin * (F.sqrt(quota) + margin)) / size
+        candidates = _draws_below(limit, described, rows.columns, seed)
+        ranked = number_within(candidates, strata, ["_draw", "_hash", "_copy"], "_rank")
+        chosen = ranked.where(F.col("_rank") <= quota)
+        sample = spool(chosen.select(*rows.columns, size, (size / quota).alias("weight")))
         if sample.count() >= wanted:
             return sample
         margin *= 4
+
+
+def _with_hashes(rows: DataFrame) -> DataFrame:
+    """Each row with its _hash and, if it has more than a few, its number of _copies."""
+    hashed = rows.withColumn("_hash", row_hash(rows.columns))
+    counts = hashed.groupBy("_hash").agg(F.count("*").alias("_copies"))
+    return lookup(hashed, spool(counts.where(F.col("_copies") > _FEW_COPIES)), ["_hash"], "left")
+
+
+def _draws_below(limit: Column, rows: DataFrame, columns: Sequence[str], seed: int) -> DataFrame:
+    """The rows whose _draw is below ``limit``, with the number of their _copy.
+
+    A row with few copies is ruled out where it lies if the draws of all it might have are too high.
+    """
+
+    def draw(copy: Column) -> Column:
+        bits = F.xxhash64(F.lit(seed), "_hash", copy.cast("bigint"))
+        return F.shiftrightunsigned(bits, 64 - _DRAW_BITS) / 2**_DRAW_BITS
+
+    lowest = F.least(*(draw(F.lit(copy)) for copy in range(1, _FEW_COPIES + 1)))
+    possible = spool(rows.where(F.isnotnull("_copies") | (lowest < limit)))
+    copies = number_within(possible, ["_hash"], columns, "_copy")
+    return spool(copies.withColumn("_draw", draw(F.col("_copy"))).where(F.col("_draw") < limit))

@@ -18,28 +18,31 @@ _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the hot keys, each with the number of tasks that its rows would fill.
+    """The hashes of the hot keys, each with a number of parts that grows with its rows.
 
     The expressions apply to any table with the key's columns. They only decide how work is spread,
     never what comes out.
     """
 
     key_hash: Column
-    tasks: Mapping[int, float]
+    parts: Mapping[int, int]
 
     def is_hot(self) -> Column:
-        return self.key_hash.isin(list(self.tasks))
+        return self.key_hash.isin(list(self.parts))
 
     def salts(self, most: int) -> Column:
-        """Into how many parts to split a key: 1, or a power of four that grows with its rows."""
+        """Into how many parts to split a row's key, which is 1 unless it is hot."""
         hashes = defaultdict(list)
-        for key_hash, tasks in self.tasks.items():
-            hashes[min(4 ** (int(math.log(tasks, 4)) + 1), most)].append(key_hash)
+        for key_hash, parts in self.parts.items():
+            hashes[min(parts, most)].append(key_hash)
         salts = F.when(~self.is_hot(), 1)
         for count, group in hashes.items():
             salts = salts.when(self.key_hash.isin(group), count)
         return salts
 
+    def parts_in_all(self, most: int) -> int:
+        return min(sum(self.parts.values()), most)
+
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """The keys that a sample puts at ``spark.starloom.hotKeyRows`` rows or more, if there are any.
@@ -60,12 +63,6 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     )
     if not hottest:
         return None
-    return HotKeys(key_hash, {value: count / sampled for value, count in hottest})
-
-
-def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary keys, and those of hot keys if there are any."""
-    hot = find_hot_keys(rows, keys)
-    if hot is None:
-        return rows, None
-    return rows.where(~hot.is_hot()), rows.where(hot.is_hot())
+    # Powers of four leave few different numbers, which keeps the expression for salts short.
+    parts = {value: 4 ** (int(math.log(count / sampled, 4)) + 1) for value, count in hottest}
+    return HotKeys(key_hash, parts)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
 from starloom.operators.numbering import PLACE, SLICE, ordered_slices
-from starloom.operators.skew import split_hot
+from starloom.operators.skew import find_hot_keys
+from starloom.session import shuffle_partitions
 from starloom.sources.scratch import spool
 
 
@@ -70,14 +71,19 @@ class Timeline:
     keys: Sequence[str]
     order: Sequence[str]
     ordinary: DataFrame
-    hot: DataFrame | None
+    hot: DataFrame | None = None
+    slices: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
         """``rows`` is read more than once, so it should be stored or cheap to compute."""
-        ordinary, hot = split_hot(rows, keys)
-        sliced = None if hot is None else ordered_slices(hot, [*keys, *order])
-        return cls(keys, order, ordinary, sliced)
+        hot_keys = find_hot_keys(rows, keys)
+        if hot_keys is None:
+            return cls(keys, order, rows)
+        is_hot = hot_keys.is_hot()
+        slices = hot_keys.parts_in_all(most=shuffle_partitions(rows.sparkSession))
+        sliced = ordered_slices(rows.where(is_hot), [*keys, *order], slices)
+        return cls(keys, order, rows.where(~is_hot), sliced, slices)
 
     def scan(self, **scans: Scan) -> Timeline:
         """Add a column for each ``Previous``, ``Next`` or ``SumBefore``."""
@@ -112,7 +118,8 @@ class Timeline:
             name: scan.combine(_fold(scan, scan.value, piece, [PLACE]), F.col(name))
             for name, scan in scans.items()
         }
-        return spool(lookup(self.hot, spool(carried), piece, null_safe=True).withColumns(combined))
+        joined = lookup(self.hot, spool(carried), piece, null_safe=True)
+        return spool(joined.repartitionById(self.slices, SLICE).withColumns(combined))
 
 
 def number_within(

@@ -23,9 +23,15 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class CsvBuild:
+    """A stored star, and the number of CSV records that it was built from."""
+
     star: Star
     records_read: int
 
+    def count_dropped(self) -> int:
+        """The records that the fact left out for a null in a natural key."""
+        return self.records_read - self.star.fact.count()
+
 
 def table_folder(output: str, name: str) -> str:
     """Where the fact or dimension of this name lies in a stored star."""

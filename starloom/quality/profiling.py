@@ -7,7 +7,7 @@ counted together, and only their tuples are taken apart into values.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import permutations
+from itertools import combinations, permutations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,35 +65,45 @@ def dependency_strengths(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     violating_rows is the least number of rows without which it would; strength is the share of the
     rest. The table is reduced to its distinct tuples before those are expanded into column pairs.
     """
-    pairs = list(permutations(range(len(columns)), 2))
-    tuples = rows.groupBy(*columns).count()
-    expanded = tuples.select(
-        "count",
-        F.array(*(F.col(column).cast("string") for column in columns)).alias("values"),
-        F.posexplode(constant(pairs, "array<array<int>>")).alias("pair", "indexes"),
-    )
-    given, found = (F.col("values")[F.col("indexes")[side]] for side in (0, 1))
     per_given_value = (
-        expanded.where(given.isNotNull() & found.isNotNull())
-        .groupBy("pair", given.alias("given"), found)
-        .agg(F.sum("count").alias("count"))
-        .groupBy("pair", "given")
+        _value_pairs(rows, columns)
+        .groupBy("determinant", "dependent", "given")
         .agg(F.sum("count").alias("all_rows"), F.max("count").alias("majority_rows"))
     )
     dissent = F.col("all_rows") - F.col("majority_rows")
-    per_pair = per_given_value.groupBy("pair").agg(
+    per_pair = per_given_value.groupBy("determinant", "dependent").agg(
         F.sum("all_rows").alias("row_count"),
         F.count_if(dissent > 0).alias("ambiguous_values"),
         F.sum(dissent).alias("violating_rows"),
         (F.sum("majority_rows") / F.sum("all_rows")).alias("strength"),
     )
-    names = local_rows(
-        rows.sparkSession,
-        [(pair, columns[first], columns[second]) for pair, (first, second) in enumerate(pairs)],
-        "pair int, determinant string, dependent string",
+    all_pairs = local_rows(
+        rows.sparkSession, permutations(columns, 2), "determinant string, dependent string"
+    )
+    listed = all_pairs.join(per_pair, all_pairs.columns, "left")
+    return listed.fillna(0, ["row_count", "ambiguous_values", "violating_rows"])
+
+
+def _value_pairs(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The count of rows for each pair of values in two columns, with the determinant's as given.
+
+    Two columns are counted once, and their counts then serve both directions.
+    """
+    pairs = constant(list(combinations(range(len(columns)), 2)), "array<array<int>>")
+    values, first, second = F.col("values"), F.col("pair")[0], F.col("pair")[1]
+    counts = (
+        rows.groupBy(*columns)
+        .count()
+        .select("count", F.array(*(F.col(name).cast("string") for name in columns)).alias("values"))
+        .withColumn("pair", F.explode(pairs))
+        .where(values[first].isNotNull() & values[second].isNotNull())
+        .groupBy(first, values[first], second, values[second])
+        .agg(F.sum("count"))
+        .toDF("a", "a_value", "b", "b_value", "count")
     )
-    named = names.join(per_pair, "pair", "left").drop("pair")
-    return named.fillna(0, ["row_count", "ambiguous_values", "violating_rows"])
+    a, b = (F.get(F.lit(list(columns)), index) for index in "ab")
+    directions = F.stack(F.lit(2), a, b, "a_value", b, a, "b_value")
+    return counts.select("count", directions.alias("determinant", "dependent", "given"))
 
 
 def _value_counts(groups: ColumnGroups, **tables: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from starloom.functions.text import parse
 BadRecords = Literal["null", "drop", "fail"]
 
 _PARTS_FOLDER = "/file_name="
+_EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_delimited(
@@ -151,6 +152,7 @@ def _by_position(
 def _file_name() -> Column:
     path = F.col("_metadata.file_path")
     folder = F.substring_index(F.substring_index(path, _PARTS_FOLDER, -1), "/", 1)
+    folder = F.replace(folder, F.lit(_EMPTY_PARTITION_VALUE))
     # Spark escapes a partition value to name its folder, and the folder's name again in a URI.
     name = F.when(path.contains(_PARTS_FOLDER), _unescaped(folder, times=2))
     return name.otherwise(_unescaped(F.col("_metadata.file_name"), times=1)).alias("file_name")

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from dataclasses import dataclass
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
+
 
 @dataclass(frozen=True)
 class Stage:
@@ -30,10 +33,13 @@ def read_stage(spark: SparkSession, stage: Stage) -> list[DataFrame]:
     wanted = {"pathGlobFilter": stage.pattern, "recursiveFileLookup": True}
     try:
         return [spark.read.load(stage.path, stage.format, mergeSchema=True, **wanted)]
-    except (PySparkException, Py4JJavaError) as error:
-        if "UNABLE_TO_INFER_SCHEMA" in str(error):
-            return []
-        if "CANNOT_MERGE" not in str(error) or stage.format != "parquet":
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return []
+    except Py4JJavaError as error:
+        # A clash found in a task arrives wrapped in the failure of its job.
+        if "CANNOT_MERGE_SCHEMAS" not in str(error) or stage.format != "parquet":
             raise
     files = spark.read.load(stage.path, "binaryFile", **wanted)
     uris = files.select(F.col("_metadata.file_path").alias("uri"))
@@ -47,11 +53,11 @@ def _group_by_schema(uris: DataFrame) -> list[list[str]]:
     def footer_schema(uri: str) -> str:
         from pyarrow import fs, parquet
 
-        files, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+        files, path = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
         schema = parquet.read_schema(path, filesystem=files)
         return str([(field.name, field.type) for field in schema])
 
     groups = defaultdict(list)
     for uri, layout in uris.select("uri", F.xxhash64(footer_schema("uri"))).collect():
-        groups[layout].append(unquote(uri))
+        groups[layout].append(_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)))
     return list(groups.values())

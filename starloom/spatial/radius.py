@@ -16,14 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.geo import unit_vector
-from starloom.functions.rows import constant
+from starloom.functions.rows import any_null, constant
 from starloom.operators.joins import lookup, union_all
 from starloom.sources.scratch import spool
 
 EARTH_RADIUS_KM = 6371.0
 
 _AXES = ("u", "v", "w")
-_POINT = ("vehicle_location", "vehicles", *_AXES)
+_POINT = ("point", *_AXES)
+_CUBE = tuple(f"cube_{axis}" for axis in _AXES)
+_TOTALS = ("nearby_vehicles", "nearby_points")
 _SUBDIVISIONS = 4
 _SMALLEST_SIDE = 1e-15
 
@@ -38,53 +40,55 @@ def counts_within(points: DataFrame, radius_km: float, sparse_points: int = 256)
     reach = 2 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2)
     side = 2.001 * reach
     position = dict(zip(_AXES, unit_vector(F.col("x"), F.col("y")), strict=True))
-    targets = spool(points.withColumns(position).select(*_POINT))
-    visits = _first_visits(targets, side)
+    points = spool(points.withColumns({"point": F.monotonically_increasing_id(), **position}))
 
-    settled = []
+    targets, visits, settled = points, _first_visits(points, side), []
     while True:
         most = sparse_points if side > _SMALLEST_SIDE else math.inf
         parts, targets = _parts_of_cubes(targets, side, most)
         seen = spool(_visit(visits, parts, reach))
-        settled.append(seen.where(F.isnull("cube")))
-        visits = seen.where(F.isnotnull("cube")).select(*_POINT, "cube")
+        settled.append(seen.where(any_null(_CUBE)))
+        visits = seen.where(~any_null(_CUBE)).select(*_POINT, *_CUBE)
         if visits.isEmpty():
             break
         side /= _SUBDIVISIONS
-    return union_all(settled).groupBy("vehicle_location", "vehicles").agg(*_sums())
+    nearby = union_all(settled).groupBy("point").agg(*_sums())
+    return points.join(nearby, "point").select("vehicle_location", "vehicles", *_TOTALS)
 
 
-def _cube(side: float) -> Column:
-    return F.struct(*(F.floor(F.col(axis) / side).alias(axis) for axis in _AXES))
+def _cube(side: float) -> dict[str, Column]:
+    return {f"cube_{axis}": F.floor(F.col(axis) / side) for axis in _AXES}
 
 
 def _first_visits(points: DataFrame, side: float) -> DataFrame:
     corners = constant(list(product((0, 1), repeat=3)), "array<array<int>>")
     cube = [
-        (F.floor(F.col(axis) / side - 0.5) + F.col("corner")[index]).alias(axis)
+        (F.floor(F.col(axis) / side - 0.5) + F.col("corner")[index]).alias(f"cube_{axis}")
         for index, axis in enumerate(_AXES)
     ]
-    cornered = points.withColumn("corner", F.explode(corners))
-    return cornered.select(*_POINT, F.struct(cube).alias("cube"))
+    return points.withColumn("corner", F.explode(corners)).select(*_POINT, *cube)
 
 
 def _parts_of_cubes(points: DataFrame, side: float, most: float) -> tuple[DataFrame, DataFrame]:
     """What each cube shows to its visitors, and the points of the crowded cubes."""
-    placed = points.withColumn("cube", _cube(side))
-    crowds = placed.groupBy("cube").count().where(F.col("count") > most)
-    marked = lookup(placed, spool(crowds), ["cube"], "left")
+    placed = points.withColumns(_cube(side))
+    crowds = placed.groupBy(*_CUBE).count().where(F.col("count") > most)
+    marked = lookup(placed, spool(crowds), _CUBE, "left")
     crowded = F.isnotnull("count")
-    parts = marked.groupBy(
-        "cube",
-        F.when(crowded, _cube(side / _SUBDIVISIONS)).alias("inner_cube"),
-        F.when(~crowded, F.struct(*_AXES)).alias("position"),
-    ).agg(
+    inner_cube = [
+        F.when(crowded, place).alias(f"inner_{name}")
+        for name, place in _cube(side / _SUBDIVISIONS).items()
+    ]
+    position = F.when(~crowded, F.struct(*_AXES)).alias("position")
+    parts = marked.groupBy(*_CUBE, *inner_cube, position).agg(
         F.sum("vehicles").alias("nearby_vehicles"),
         F.count("*").alias("nearby_points"),
         *(F.min(axis).alias(f"low_{axis}") for axis in _AXES),
         *(F.max(axis).alias(f"high_{axis}") for axis in _AXES),
     )
-    return spool(parts.drop("position")), marked.where(crowded).select(*_POINT)
+    # With a cube's parts side by side in the join's hash table, a visit reads them in one sweep.
+    shown = spool(parts.drop("position").sortWithinPartitions(*_CUBE))
+    return shown, marked.where(crowded).select("vehicles", *_AXES)
 
 
 def _visit(visits: DataFrame, parts: DataFrame, reach: float) -> DataFrame:
@@ -94,13 +98,10 @@ def _visit(visits: DataFrame, parts: DataFrame, reach: float) -> DataFrame:
         below, above = F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}")
         gap, span = F.greatest(below, above, F.lit(0.0)), F.least(below, above)
         nearest, farthest = nearest + gap * gap, farthest + span * span
-    return (
-        lookup(visits, parts, ["cube"])
-        .where(nearest <= reach**2)
-        .groupBy(*_POINT, F.when(farthest > reach**2, F.col("inner_cube")).alias("cube"))
-        .agg(*_sums())
-    )
+    onward = [F.when(farthest > reach**2, F.col(f"inner_{name}")).alias(name) for name in _CUBE]
+    in_reach = lookup(visits, parts, _CUBE).where(nearest <= reach**2)
+    return in_reach.groupBy(*_POINT, *onward).agg(*_sums())
 
 
 def _sums() -> list[Column]:
-    return [F.sum(name).alias(name) for name in ("nearby_vehicles", "nearby_points")]
+    return [F.sum(name).alias(name) for name in _TOTALS]

@@ -52,6 +52,8 @@ class LiveFleetCounts(FeedJob):
 
     def seed(self, extract: DataFrame) -> None:
         """Start from an extract. Call this before the first batch; a second call does nothing."""
+        if self._moves.versions() and not self._homes.versions():
+            raise RuntimeError(f"{self.root} has followed the feed without an extract so far")
         places = extract.where(F.isnotnull("vehicle_id")).select(*_HOMES.names).distinct()
         homes = self._homes.replace(places, version=0)
         self._counts.replace(_add_up(_count_as(homes, 1)), version=0)

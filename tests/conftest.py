@@ -38,6 +38,8 @@ def spark(tmp_path_factory):
         session_builder("tests")
         .master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.leafNodeDefaultParallelism", "2")
+        .config("spark.driver.memory", "4g")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("scratch")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.sql.session.timeZone", "America/New_York")

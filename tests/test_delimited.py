@@ -153,7 +153,7 @@ def test_each_file_can_be_read_by_its_own_header(spark, deliver, tmp_path):
 
 
 def test_archived_files_come_back_in_parts_under_their_own_names(spark, tmp_path):
-    names = ["plain.csv", "_hidden.csv", "a b/c=50%+:\xe9.csv"]
+    names = ["plain.csv", "_hidden.csv", "", "a b/c=50%+:\xe9.csv"]
     texts = ["", " ", "", "", HEADER, *(f"k,z,{number}" for number in range(9))]
     lines = [(name, number, text) for name in names for number, text in enumerate(texts, start=1)]
     folder = tmp_path / "restored"

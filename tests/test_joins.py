@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import fits_in, lookup
-from starloom.operators.skew import find_hot_keys, split_hot
+from starloom.operators.skew import find_hot_keys
 from starloom.session import local_rows
 from starloom.sources.scratch import spool
 from tests.support import in_order, largest_share, plan_of, rows_of
@@ -62,6 +62,8 @@ def test_salts_grow_with_the_rows_of_a_key(spark, as_large_tables):
     assert found == {"cold": 1, "warm": 4, "hot": 16, "hottest": 50}
 
 
-def test_rows_without_a_hot_key_are_not_split(spark, as_large_tables):
-    rows = spark.range(100)
-    assert split_hot(rows, ["id"]) == (rows, None)
+def test_a_sample_finds_the_hot_key_among_many_others(spark, configure):
+    configure({"spark.starloom.hotKeyRows": "10000"})
+    rows = spark.range(90_000).withColumn("key", F.greatest("id", F.lit(30_000)))
+    assert find_hot_keys(rows, ["id"]) is None
+    assert rows.where(find_hot_keys(rows, ["key"]).is_hot()).count() == 30_001

@@ -40,7 +40,8 @@ def test_scans_see_across_the_slices_of_a_hot_key(spark, either_size):
     assert rows_of(scanned.rows()) == expected
 
 
-def test_a_hot_key_is_cut_into_slices(spark, as_large_tables):
+def test_a_hot_key_is_cut_into_slices_that_spark_does_not_merge_again(spark, configure):
+    configure({"spark.starloom.hotKeyRows": "20"})
     timeline = Timeline.of(local_rows(spark, events(), EVENT), ["key"], ["time"])
     assert largest_share(timeline.hot, F.col(SLICE)) < 0.25
 

@@ -28,7 +28,7 @@ def test_a_build_replaces_four_folders_and_leaves_no_scratch_files(spark, tmp_pa
         spark, write_csv(tmp_path / "in.csv", records), str(output), EXTRACT, VEHICLE_STAR
     )
 
-    assert build.records_read == 3
+    assert (build.records_read, build.count_dropped()) == (3, 2)
     assert data_files(scratch) == before
     assert {folder.name for folder in output.iterdir()} == {
         "vehicletype_details",

@@ -118,6 +118,13 @@ def test_counts_follow_the_vehicles_after_every_batch(spark, root, deliver):
     assert rows_of(left) == [("XA", None, 1)]
 
 
+def test_counts_cannot_take_an_extract_once_they_have_begun_without_one(spark, root, deliver):
+    job = LiveFleetCounts(spark, root)
+    assert rows_of(deliver(job, [change(1, "add", "2025-01-01")])) == [("XA", "Alder", 1)]
+    with pytest.raises(RuntimeError, match="without an extract"):
+        job.seed(extract_of(spark, [vehicle()]))
+
+
 def test_a_late_add_replaces_the_match_of_a_removal(spark, root, deliver):
     job = Reregistrations(spark, root)
     arrived = [

@@ -26,7 +26,8 @@ def stage(tmp_path):
     """Add a file with these columns to the test's stage, and return the stage."""
 
     def add_file(**columns):
-        pq.write_table(pa.table(columns), tmp_path / f"{len(data_files(tmp_path))}.parquet")
+        awkward_name = f"part [{len(data_files(tmp_path))}] 50%.parquet"
+        pq.write_table(pa.table(columns), tmp_path / awkward_name)
         return Stage(str(tmp_path))
 
     return add_file
