@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,3 +35,13 @@ def available_queries() -> dict[str, Query]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def describe_queries() -> str:
+    """A Markdown page with each package's queries and what they return."""
+    lines = ["# Queries"]
+    for module, queries in groupby(available_queries().values(), lambda query: query.__module__):
+        package = import_module(module.removesuffix(".queries"))
+        lines += ["", f"## {package.__name__}", "", inspect.getdoc(package), ""]
+        lines += [f"- `{query.__name__}`: {inspect.getdoc(query)}" for query in queries]
+    return "\n".join(lines)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -10,7 +9,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.catalogue import available_queries
+from starloom.catalogue import available_queries, describe_queries
 from starloom.ingest.records import land_records
 from starloom.operators.joins import union_all
 from starloom.plans.audited_build import build_audited_star
@@ -50,8 +49,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser = _parser()
     options = parser.parse_args(argv)
     if options.command == "list":
-        for name, query in available_queries().items():
-            print(f"{name}: {inspect.getdoc(query)}")
+        print(describe_queries())
         return 0
     if options.command == "follow" and options.extract and options.job != "fleet-counts":
         parser.error("only fleet-counts starts from an --extract")

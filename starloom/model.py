@@ -66,6 +66,13 @@ class StarSpec:
         """The columns by which the fact points to its dimensions."""
         return [dimension.id_column for dimension in self.dimensions]
 
+    def check_source(self, source: DataFrame) -> None:
+        """Raise ``ValueError`` if the source lacks a column, or has one named like an id."""
+        if missing := {*self.key_columns, *self.row_order} - {*source.columns}:
+            raise ValueError(f"the source lacks the columns {sorted(missing)}")
+        if taken := {*self.id_columns} & {*source.columns}:
+            raise ValueError(f"the source has the id columns {sorted(taken)} already")
+
 
 @dataclass(frozen=True)
 class Star:

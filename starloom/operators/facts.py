@@ -64,6 +64,7 @@ def build_fact(source: DataFrame, spec: StarSpec, members: Members) -> DataFrame
 
 def derive_star(source: DataFrame, spec: StarSpec) -> Star:
     """The star of ``source`` as DataFrames, for use without storing it."""
+    spec.check_source(source)
     members = concurrently(
         source.sparkSession, lambda dimension: build_dimension(source, dimension), spec.dimensions
     )

@@ -7,8 +7,10 @@ the result across the cuts.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,12 +23,26 @@ from starloom.sources.scratch import spool
 
 
 @dataclass(frozen=True)
-class Previous:
-    """The nearest non-null value among the key's earlier rows."""
+class Scan(ABC):
+    """What a row learns about ``value`` from the key's rows on one side of it."""
 
     value: Column
-    backwards = False
+    backwards: ClassVar[bool] = False
+
+    @abstractmethod
+    def fold(self, value: Column) -> Column:
+        """The window aggregate over the rows passed so far, or over the summaries of slices."""
+
+    @abstractmethod
+    def summary(self) -> Column:
+        """The aggregate that gives what ``fold`` would at the end of a slice, in any row order."""
+
+    @abstractmethod
+    def combine(self, within: Column, carried: Column) -> Column:
+        """The result, from the folds within the row's own slice and over the slices passed."""
+
 
+class _Nearest(Scan):
     def fold(self, value: Column) -> Column:
         return F.last(value, ignorenulls=True)
 
@@ -38,19 +54,19 @@ class Previous:
         return F.coalesce(within, carried)
 
 
-class Next(Previous):
+class Previous(_Nearest):
+    """The nearest non-null value among the key's earlier rows."""
+
+
+class Next(_Nearest):
     """The nearest non-null value among the key's later rows."""
 
     backwards = True
 
 
-@dataclass(frozen=True)
-class SumBefore:
+class SumBefore(Scan):
     """The sum of a value over the key's earlier rows, 0 if there are none."""
 
-    value: Column
-    backwards = False
-
     def fold(self, value: Column) -> Column:
         return F.sum(value)
 
@@ -61,9 +77,6 @@ class SumBefore:
         return F.zeroifnull(within) + F.zeroifnull(carried)
 
 
-Scan = Previous | SumBefore
-
-
 @dataclass(frozen=True)
 class Timeline:
     """Rows in ascending ``order`` within each of their ``keys``. Make one with ``Timeline.of``."""

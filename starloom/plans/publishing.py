@@ -52,6 +52,7 @@ class PublishedStar:
         written, to fit a maintenance window or to rehearse a restart.
         """
         spark, spec, folder = self._spark, self._spec, self._run_folder(run_id)
+        spec.check_source(source)
         missing = [
             name for name in spec.table_names if not is_complete(spark, table_folder(folder, name))
         ]

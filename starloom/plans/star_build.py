@@ -49,6 +49,7 @@ def write_dimensions(source: DataFrame, dimensions: Iterable[Dimension], output:
 
 
 def write_fact(source: DataFrame, spec: StarSpec, members: Members, output: str) -> DataFrame:
+    """Store the fact that points to ``members``, and return it as stored."""
     with scratch_scope():
         return _write(build_fact(source, spec, members), table_folder(output, spec.fact_name))
 
@@ -59,6 +60,7 @@ def write_star(source: DataFrame, spec: StarSpec, output: str) -> Star:
     The fact takes its ids from the written dimensions, so the two can't disagree. ``source`` is
     read several times; spool it first if it is costly to compute.
     """
+    spec.check_source(source)
     members = write_dimensions(source, spec.dimensions, output)
     return Star(write_fact(source, spec, members, output), members)
 

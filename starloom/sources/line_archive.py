@@ -22,6 +22,7 @@ def restore_files(lines: DataFrame, folder: str, lines_per_part: int = 100_000)
         "line_text",
     )
     filled_line = F.when(~is_blank(F.col("line_text")), F.struct("line_no", "line_text", "part"))
+    # Each task reduces its lines of a file to the first filled one and a few part numbers.
     header_copies = (
         lines.groupBy("file_name")
         .agg(F.min(filled_line).alias("header"), F.collect_set("part").alias("parts"))

@@ -64,6 +64,9 @@ class AppendTable(_VersionedTable):
     def read(self, before: int | None = None) -> DataFrame:
         return self.read_versions(self.versions(before))
 
+    def last_append(self) -> DataFrame:
+        return self.read_versions(self.versions()[-1:])
+
 
 class SnapshotTable(_VersionedTable):
     """A table that holds the rows of its latest write."""

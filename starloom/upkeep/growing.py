@@ -94,7 +94,8 @@ class GrowingStar:
             concurrently(self._spark, lambda table: table.extend(fresh), self._dimensions.values())
             fact = swap_keys(fresh, self._members(), spec.null_keys)
             if spec.row_id:
-                first_id = next_id(stored, spec.row_id)
+                # No append is empty, so the last one holds the largest id.
+                first_id = next_id(self._fact.last_append(), spec.row_id)
                 fact = assign_dense_id(
                     fact, spec.row_id, [self._event_id], first_id=first_id, on_conflict="replace"
                 )

@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starloom.sources.filesystem import absolute, child
+from starloom.sources.filesystem import absolute, child, make_folder
 from starloom.sources.scratch import at_end_of_scope, scratch_folder
 
 
@@ -69,11 +69,12 @@ class Warehouse:
         return self._insert(table, rows, overwrite=False)
 
     def _insert(self, table: TableSpec, rows: DataFrame, overwrite: bool) -> DataFrame:
-        name = self._qualified(table.name)
+        name, folder = self._qualified(table.name), child(self.location, table.name)
+        make_folder(self.spark, folder)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()}) USING parquet"
             " LOCATION :location TBLPROPERTIES (primary_key = :key)",
-            {"location": child(self.location, table.name), "key": table.primary_key or ""},
+            {"location": folder, "key": table.primary_key or ""},
         )
         rows.write.insertInto(name, overwrite)
         return self.table(table.name)

@@ -17,11 +17,9 @@ def star(spark, extract, tmp_path_factory):
     return folder
 
 
-def test_list_describes_every_query(capsys):
+def test_the_documented_queries_are_those_that_list_prints(capsys, pytestconfig):
     assert main(["list"]) == 0
-    described = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
-    assert "full_refresh" in described
-    assert "None" not in described.values()
+    assert capsys.readouterr().out == (pytestconfig.rootpath / "docs/queries.md").read_text()
 
 
 def test_load_can_reject_rows_and_keep_the_census_tract(spark, star, tmp_path):

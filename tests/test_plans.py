@@ -40,6 +40,14 @@ def test_a_build_replaces_four_folders_and_leaves_no_scratch_files(spark, tmp_pa
     assert [row.asDict() for row in stored.collect()] == [vehicle(vin_number="B", vehicle_id=2)]
 
 
+@pytest.mark.parametrize("renamed", [("vin_number", "VIN"), ("base_msrp", "location_id")])
+def test_a_source_that_does_not_fit_is_refused_before_anything_is_written(spark, tmp_path, renamed):
+    source = extract_of(spark, [vehicle()]).withColumnRenamed(*renamed)
+    with pytest.raises(ValueError, match="the source"):
+        write_star(source, VEHICLE_STAR, str(tmp_path))
+    assert not data_files(tmp_path)
+
+
 def test_an_audited_build_accounts_for_every_record(spark, tmp_path):
     write_csv(tmp_path / "in/a.csv", [vehicle(), vehicle(), vehicle(city=None), "too,short"])
     write_csv(tmp_path / "in/b.csv", [vehicle()], header=reversed(VEHICLE))

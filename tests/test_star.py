@@ -99,6 +99,12 @@ def test_row_ids_follow_the_source_columns_however_keys_lie_among_them(spark, co
     assert by_id == [(number, *row) for number, row in enumerate(expected, start=1)]
 
 
+def test_column_names_need_not_be_sql_identifiers(spark):
+    source = local_rows(spark, [(7, "x")], "`2020 Tract` int, `Price (list)` string")
+    spec = StarSpec("fact", (Dimension("tract", ("2020 Tract",), "tract id"),), "row id")
+    assert rows_of(derive_star(source, spec).fact) == [("x", 1, 1)]
+
+
 def test_stored_dimensions_lose_or_mark_rows_without_a_member(spark, things, star):
     arriving = local_rows(spark, [("g", 20, "y", "u1"), ("h", None, "x", "u9")], things.schema)
     assert rows_of(swap_keys(arriving, star.members)) == [("g", 3, 2)]

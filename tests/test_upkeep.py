@@ -44,11 +44,13 @@ def test_an_append_can_be_cut_short_and_repeated(spark, tmp_path, monkeypatch):
 
     assert star.append(adds).count() == 2
     assert star.append(adds).isEmpty()
+    star.append(adds.replace(3, 1, "change_id"))
     flat = flatten(star.read(), keep_ids=True)
     assert rows_of(flat, "vehicle_id", "change_id", "city", "location_id") == [
         (1, None, "Brook", 1),
         (2, 3, "Brook", 1),
         (3, 8, "Later", 2),
+        (4, 1, "Brook", 1),
     ]
     assert seeded.items() < data_files(tmp_path).items()
 
