@@ -14,7 +14,7 @@ from starloom.ingest.records import land_records
 from starloom.operators.joins import union_all
 from starloom.plans.audited_build import build_audited_star
 from starloom.plans.publishing import PublishedStar
-from starloom.plans.refresh import refresh_warehouse, star_stages
+from starloom.plans.refresh import refresh_warehouse, reload_warehouse
 from starloom.plans.star_build import build_star_from_csv, read_star
 from starloom.quality.keys import BrokenStar, verify_star
 from starloom.registry import EXTRACT, VEHICLE_STAR
@@ -29,8 +29,7 @@ from starloom.streaming.late_changes import LateChangeRouter
 from starloom.streaming.reregistrations import Reregistrations
 from starloom.streaming.star_upkeep import StarUpkeep
 from starloom.warehouse.catalog import Warehouse
-from starloom.warehouse.loading import LOADERS, load_tables
-from starloom.warehouse.tables import KEEP_CENSUS_TRACT, VEHICLES
+from starloom.warehouse.loading import LOADERS
 
 log = logging.getLogger(__name__)
 
@@ -100,9 +99,7 @@ def _check(spark: SparkSession, options: Namespace) -> int:
 def _load(spark: SparkSession, options: Namespace) -> int:
     """Recreate the warehouse from a built star."""
     warehouse = Warehouse(spark, options.database, options.location)
-    warehouse.recreate()
-    renames = {VEHICLES: KEEP_CENSUS_TRACT} if options.keep_census_tract else None
-    results = load_tables(warehouse, star_stages(options.star), options.on_error, renames)
+    results = reload_warehouse(options.star, warehouse, options.on_error, options.keep_census_tract)
     if options.on_error != "abort":
         return 0
     report = union_all(results.values())

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from starloom.model import Star
 from starloom.plans.star_build import build_star_from_csv, table_folder
 from starloom.registry import EXTRACT, VEHICLE_STAR
+from starloom.sources.parquet import is_complete
 from starloom.sources.stage import Stage
 from starloom.warehouse.catalog import TableSpec, Warehouse
 from starloom.warehouse.loading import load_tables
-from starloom.warehouse.tables import DIMENSION_TABLES, VEHICLES, loaded_star
+from starloom.warehouse.tables import DIMENSION_TABLES, KEEP_CENSUS_TRACT, VEHICLES, loaded_star
 
 
 def star_stages(star_folder: str) -> dict[TableSpec, Stage]:
@@ -23,11 +26,21 @@ def star_stages(star_folder: str) -> dict[TableSpec, Stage]:
 def refresh_warehouse(input_path: str, star_folder: str, warehouse: Warehouse) -> Star:
     """Build the star of a CSV extract and, if that succeeds, recreate the warehouse from it."""
     build_star_from_csv(warehouse.spark, input_path, star_folder, EXTRACT, VEHICLE_STAR)
-    return reload_warehouse(star_folder, warehouse)
+    reload_warehouse(star_folder, warehouse)
+    return loaded_star(warehouse)
 
 
-def reload_warehouse(star_folder: str, warehouse: Warehouse) -> Star:
-    """Recreate the database and its four tables from a stored star, and return them."""
+def reload_warehouse(
+    star_folder: str, warehouse: Warehouse, on_error: str = "null", keep_census_tract: bool = False
+) -> dict[TableSpec, DataFrame]:
+    """Recreate the database and its tables from a stored star; return what ``load_tables`` does.
+
+    The warehouse isn't touched unless all four folders of the star were written to their end.
+    """
+    stages = star_stages(star_folder)
+    for stage in stages.values():
+        if not is_complete(warehouse.spark, stage.path):
+            raise FileNotFoundError(f"there is no complete table in {stage.path}")
     warehouse.recreate()
-    load_tables(warehouse, star_stages(star_folder))
-    return loaded_star(warehouse)
+    renames = {VEHICLES: KEEP_CENSUS_TRACT} if keep_census_tract else None
+    return load_tables(warehouse, stages, on_error, renames)

@@ -21,6 +21,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from starloom.functions.delimited import header_names, is_blank, split_fields
 from starloom.functions.rows import first_name_where
 from starloom.functions.text import parse
+from starloom.sources.arrivals import arriving_files
 
 BadRecords = Literal["null", "drop", "fail"]
 
@@ -59,7 +60,7 @@ def read_delimited(
 
 def stream_delimited(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The records of the files that arrive in a folder, read by position, with their file_name."""
-    return _by_position(spark.readStream, path, schema, True, _file_name())
+    return _by_position(arriving_files(spark), path, schema, True, _file_name())
 
 
 def read_fields(spark: SparkSession, path: str, header: bool = True) -> DataFrame:

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.registry import CHANGE_FEED
+from starloom.sources.arrivals import arriving_files
 from starloom.sources.filesystem import child
 from starloom.sources.scratch import scratch_scope
 
 
 def stream_changes(spark: SparkSession, landing: str) -> DataFrame:
     """The changes in the Parquet files that arrive anywhere below ``landing``."""
-    return spark.readStream.schema(CHANGE_FEED).parquet(landing, recursiveFileLookup=True)
+    return arriving_files(spark).schema(CHANGE_FEED).parquet(landing)
 
 
 def delivery_period(period: str) -> Column:

@@ -11,6 +11,7 @@ from starloom.plans.refresh import reload_warehouse
 from starloom.registry import VEHICLE_STAR, Registry
 from starloom.session import local_rows
 from starloom.warehouse.catalog import Warehouse
+from starloom.warehouse.tables import loaded_star
 from tests.support import extract_of, plan_of, rows_of, run_sql, vehicle
 
 
@@ -18,7 +19,9 @@ def test_the_dashboard_shows_the_same_from_the_warehouse_as_from_the_star(
     spark, dirty_dir, tmp_path
 ):
     stored = write_star(Registry(spark, dirty_dir).extract(), VEHICLE_STAR, str(tmp_path))
-    loaded = reload_warehouse(str(tmp_path), Warehouse.in_scratch(spark))
+    warehouse = Warehouse.in_scratch(spark)
+    reload_warehouse(str(tmp_path), warehouse)
+    loaded = loaded_star(warehouse)
     for report in (dashboard.overview, dashboard.filter_cube, dashboard.district_mix):
         assert rows_of(report(loaded)) == rows_of(report(stored))
     assert dict(dashboard.filter_cube(loaded).dtypes)["range_sum"] == "bigint"

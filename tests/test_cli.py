@@ -35,6 +35,13 @@ def test_an_aborted_load_shows_in_the_exit_status(spark, star, tmp_path):
     assert spark.table("aborting.location").count() == 2
 
 
+def test_loading_a_star_that_is_not_there_leaves_the_warehouse_as_it_was(spark, star, tmp_path):
+    assert main(["load", star, "kept", str(tmp_path)]) == 0
+    with pytest.raises(FileNotFoundError, match="mistyped"):
+        main(["load", f"{star}-mistyped", "kept", str(tmp_path)])
+    assert spark.table("kept.vehicles").count() == 3
+
+
 def test_check_passes_a_published_star_until_it_loses_members(spark, extract, tmp_path):
     assert main(["publish", extract, str(tmp_path), "2025-01"]) == 0
     run = f"{tmp_path}/runs/2025-01"

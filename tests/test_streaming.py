@@ -1,3 +1,4 @@
+import os
 from datetime import datetime
 
 import pytest
@@ -17,6 +18,7 @@ from starloom.streaming.star_upkeep import CHANGE_STAR, StarUpkeep
 from tests.support import (
     assert_matches_sql,
     change,
+    data_files,
     extract_of,
     feed_of,
     rows_of,
@@ -24,6 +26,8 @@ from tests.support import (
     write_csv,
 )
 
+LONG_AGO = datetime(2001, 1, 1).timestamp()
+
 
 @pytest.fixture
 def root(tmp_path):
@@ -158,6 +162,18 @@ def test_every_change_is_routed_once_whatever_the_batches(spark, root, deliver):
     assert rows_of(job.on_time.read(), "change_id") == [(1,), (2,), (4,), (5,)]
 
 
+def test_a_feed_file_counts_however_long_before_its_arrival_it_was_written(
+    spark, root, deliver, tmp_path
+):
+    job = LatestState(spark, root)
+    deliver(job, [change(1, "add", "2025-01-01")])
+    delayed = tmp_path / "landing/delayed"
+    feed_of(spark, [change(2, "remove", "2025-01-02")]).write.parquet(str(delayed))
+    for file in data_files(delayed):
+        os.utime(file, (LONG_AGO, LONG_AGO))
+    assert rows_of(deliver(job, []), "change_id", "is_active") == [(2, False)]
+
+
 def test_each_landed_file_is_ingested_once_across_restarts(spark, root, tmp_path):
     def ingest():
         job = LandingIngest(spark, root, EXTRACT)
@@ -166,5 +182,6 @@ def test_each_landed_file_is_ingested_once_across_restarts(spark, root, tmp_path
 
     write_csv(tmp_path / "landing/a.csv", [vehicle()] * 2)
     assert ingest() == [("a.csv", 10001)] * 2
-    write_csv(tmp_path / "landing/later/b 1%.csv", [vehicle(postal_code="unknown")])
+    written_long_ago = write_csv(tmp_path / "landing/later/b 1%.csv", [vehicle(postal_code="?")])
+    os.utime(written_long_ago, (LONG_AGO, LONG_AGO))
     assert ingest() == ingest() == [("a.csv", 10001), ("a.csv", 10001), ("b 1%.csv", None)]
