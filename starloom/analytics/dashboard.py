@@ -89,7 +89,7 @@ def make_shares(star: Star) -> DataFrame:
     )
 
 
-def top_models(star: Star, count: int) -> DataFrame:
+def top_models(star: Star, count: int = 5) -> DataFrame:
     """Each county's ``count`` most registered models, with their share of its vehicles."""
     county = Window.partitionBy("state", "county")
     by_size = county.orderBy(F.desc("vehicles"), "make", "model")

@@ -9,8 +9,11 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.analytics import dashboard
+from starloom.analytics.emissions import avoided_emissions
 from starloom.catalogue import available_queries, describe_queries
 from starloom.ingest.records import land_records
+from starloom.operators.facts import flatten
 from starloom.operators.joins import union_all
 from starloom.plans.audited_build import build_audited_star
 from starloom.plans.publishing import PublishedStar
@@ -33,6 +36,18 @@ from starloom.warehouse.loading import LOADERS
 
 log = logging.getLogger(__name__)
 
+REPORTS = {
+    "overview": dashboard.overview,
+    "adoption": dashboard.adoption,
+    "make-shares": dashboard.make_shares,
+    "top-models": dashboard.top_models,
+    "geography": dashboard.geography,
+    "cube": dashboard.filter_cube,
+    "districts": dashboard.district_mix,
+    "emissions": avoided_emissions,
+    "flat": flatten,
+}
+
 FEED_JOBS = {
     "star": StarUpkeep,
     "daily-activity": DailyActivity,
@@ -96,6 +111,11 @@ def _check(spark: SparkSession, options: Namespace) -> int:
     return 0
 
 
+def _report(spark: SparkSession, options: Namespace) -> None:
+    """Compute one of the dashboard's reports from a stored star."""
+    _put_out(REPORTS[options.report](read_star(spark, VEHICLE_STAR, options.star)), options)
+
+
 def _load(spark: SparkSession, options: Namespace) -> int:
     """Recreate the warehouse from a built star."""
     warehouse = Warehouse(spark, options.database, options.location)
@@ -156,6 +176,7 @@ _ARGUMENTS = {
     "database": "the warehouse's database in the catalog",
     "location": "the folder of the warehouse's tables",
     "landing": "the folder in which files arrive",
+    "report": "which figures to compute",
     "job": "what to keep up to date",
     "name": "a query, as the list command names it",
     "data_dir": "the folder of the registry's Parquet tables",
@@ -174,6 +195,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="starloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     forms = {
+        "report": {"choices": REPORTS},
         "job": {"choices": FEED_JOBS},
         "name": {"choices": available_queries(), "metavar": "name"},
         "--bad-records": {"choices": ("null", "drop", "fail"), "default": "null"},
@@ -193,6 +215,7 @@ def _parser() -> ArgumentParser:
     command("audit", _audit, "input", "star")
     command("publish", _publish, "input", "root", "run_id")
     command("check", _check, "star")
+    command("report", _report, "report", "star", "--output")
     command("load", _load, "star", "database", "location", "--on-error", "--keep-census-tract")
     command("refresh", _refresh, "input", "star", "database", "location")
     command("watch", _watch, "landing", "root", "--every")

@@ -27,8 +27,9 @@ def build_audited_star(
     """Store the star of the valid records, and return each file's number of records per outcome.
 
     A record has the first of the ``OUTCOMES`` that applies. Beside the star, ``output`` gets the
-    records that weren't loaded (set_aside), the returned counts (file_outcomes) and, once the
-    star's keys are found sound, the row count of every table (run_report.json).
+    records that weren't loaded (set_aside), the returned counts (file_outcomes) and
+    run_report.json. That says "incomplete" until the star's keys are found sound, and then gives
+    the row count of every table.
     """
     with scratch_scope():
         wrong_header = (F.col("header") != expected_header(schema)).alias("_wrong_header")
@@ -36,17 +37,22 @@ def build_audited_star(
         inspected = lookup(inspect_records(spark, input_path, schema), files, ["file_name"])
         records = spool(_with_outcome(inspected, spec))
 
+        _write_report(spark, output, status="incomplete")
         loaded = F.col("outcome") == "loaded"
         write_table(records.where(~loaded), child(output, "set_aside"))
         star = write_star(records.where(loaded).select(schema.fieldNames()), spec, output)
         outcomes = write_table(_count_outcomes(records, files), child(output, "file_outcomes"))
 
         totals = outcomes.agg(*(total(name).alias(name) for name in ("records", *OUTCOMES)))
-        report = {**totals.first().asDict(), "table_rows": verify_star(star, spec)}
-        write_text(spark, child(output, "run_report.json"), json.dumps(report, indent=2))
+        figures = {**totals.first().asDict(), "table_rows": verify_star(star, spec)}
+        _write_report(spark, output, status="complete", **figures)
         return outcomes
 
 
+def _write_report(spark: SparkSession, output: str, **report: object) -> None:
+    write_text(spark, child(output, "run_report.json"), json.dumps(report, indent=2))
+
+
 def _with_outcome(records: DataFrame, spec: StarSpec) -> DataFrame:
     conditions = (
         F.col("_wrong_header"),

@@ -48,8 +48,9 @@ class PublishedStar:
         """Write the tables that the run still lacks, then publish it. Return whether it is.
 
         ``run_id`` stands for the source, as an extract's date does. Calling again with the same id
-        after a failure or a stop resumes the run. ``stop_after`` stops it once that many tables are
-        written, to fit a maintenance window or to rehearse a restart.
+        after a failure or a stop resumes the run, and the id of an earlier run goes back to that.
+        ``stop_after`` stops once that many tables are written, to fit a maintenance window or to
+        rehearse a restart.
         """
         spark, spec, folder = self._spark, self._spec, self._run_folder(run_id)
         spec.check_source(source)

@@ -22,6 +22,12 @@ def test_the_documented_queries_are_those_that_list_prints(capsys, pytestconfig)
     assert capsys.readouterr().out == (pytestconfig.rootpath / "docs/queries.md").read_text()
 
 
+def test_a_report_reads_the_star_that_build_wrote(spark, star, tmp_path):
+    assert main(["report", "districts", star, "--output", str(tmp_path)]) == 0
+    districts = spark.read.parquet(str(tmp_path))
+    assert rows_of(districts, "district", "vehicles") == [(None, 1), (7, 2)]
+
+
 def test_load_can_reject_rows_and_keep_the_census_tract(spark, star, tmp_path):
     options = ["--on-error", "reject", "--keep-census-tract"]
     assert main(["load", star, "rejecting", str(tmp_path), *options]) == 0

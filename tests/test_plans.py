@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from starloom import build_star_from_csv, flatten, read_star, write_star
-from starloom.plans import publishing
+from starloom.plans import audited_build, publishing
 from starloom.plans.audited_build import build_audited_star
 from starloom.plans.publishing import PublishedStar
 from starloom.plans.refresh import refresh_warehouse
@@ -15,6 +15,10 @@ from starloom.warehouse.catalog import Warehouse
 from tests.support import VEHICLE, data_files, extract_of, rows_of, vehicle, write_csv
 
 
+def crash(*_):
+    raise OSError("a failure made up for the test")
+
+
 def cities(star):
     return [city for (city,) in rows_of(flatten(star), "city")]
 
@@ -66,10 +70,20 @@ def test_an_audited_build_accounts_for_every_record(spark, tmp_path):
         ("b.csv", "wrong_header"),
     ]
     report = json.loads((output / "run_report.json").read_text())
-    assert (report["records"], report["loaded"]) == (5, 2)
+    assert (report["status"], report["records"], report["loaded"]) == ("complete", 5, 2)
     assert report["table_rows"] == dict(vehicletype=1, location=1, electricutility=1, vehicle=2)
 
 
+def test_a_failed_audited_build_does_not_keep_the_earlier_report(spark, tmp_path, monkeypatch):
+    report = tmp_path / "run_report.json"
+    report.write_text('{"status": "complete"}')
+    monkeypatch.setattr(audited_build, "write_star", crash)
+    delivery = write_csv(tmp_path / "in.csv", [vehicle()])
+    with pytest.raises(OSError):
+        build_audited_star(spark, delivery, str(tmp_path), EXTRACT, VEHICLE_STAR)
+    assert json.loads(report.read_text()) == {"status": "incomplete"}
+
+
 def test_a_failed_build_leaves_the_warehouse_as_it_was(spark, tmp_path):
     warehouse, folder = Warehouse.in_scratch(spark), f"{tmp_path}/star"
     star = refresh_warehouse(write_csv(tmp_path / "in.csv", [vehicle()]), folder, warehouse)
@@ -81,9 +95,6 @@ def test_a_failed_build_leaves_the_warehouse_as_it_was(spark, tmp_path):
 def test_readers_see_the_earlier_run_until_a_restart_completes_the_next(
     spark, tmp_path, monkeypatch
 ):
-    def crash(*_):
-        raise OSError("a failure made up for the test")
-
     star = PublishedStar(spark, VEHICLE_STAR, str(tmp_path))
     star.refresh(extract_of(spark, [vehicle(city="Old")]), "2024")
     extract = extract_of(spark, [vehicle(city="New"), vehicle(city="Newer")])
