@@ -10,7 +10,7 @@ from starloom.functions.rows import any_null, null_count
 from starloom.model import Dimension, NullKeys, Star, StarSpec
 from starloom.operators.dimensions import build_dimension
 from starloom.operators.joins import lookup
-from starloom.operators.numbering import assign_dense_id, slices_for, total_order
+from starloom.operators.numbering import assign_dense_id, spread_out, total_order
 from starloom.session import concurrently
 
 Members = Mapping[Dimension, DataFrame]
@@ -55,8 +55,8 @@ def build_fact(source: DataFrame, spec: StarSpec, members: Members) -> DataFrame
         return swap_keys(source, members, spec.null_keys)
     order = _order_by_ids(total_order(spec.row_order, source.columns), spec.dimensions)
     kept = ~any_null(spec.required_columns)
-    narrow = attach_ids(source, members, null_keys="match").select(*order, kept.alias("_kept"))
-    slices = slices_for(source)
+    rows, slices = spread_out(source)
+    narrow = attach_ids(rows, members, null_keys="match").select(*order, kept.alias("_kept"))
     numbered = assign_dense_id(narrow, spec.row_id, on_conflict="replace", slices=slices)
     carried = [column for column in source.columns if column not in spec.key_columns]
     return numbered.where("_kept").select(*total_order(carried, [spec.row_id]), *spec.id_columns)

@@ -14,7 +14,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.rows import constant
+from starloom.functions.rows import constant, total
 from starloom.session import shuffle_partitions
 from starloom.sources.scratch import spool
 
@@ -43,7 +43,7 @@ def assign_dense_id(
     order; otherwise the new column comes last.
 
     Unless told the number of ``slices``, Spark merges those that are small in compressed bytes.
-    Copies of a row compress to almost nothing, so use ``slices_for`` if there may be many.
+    Copies of a row compress to almost nothing, so use ``spread_out`` if there may be many.
     """
     if id_column in rows.columns and on_conflict != "replace":
         raise ValueError(f"there is a column {id_column} already")
@@ -53,10 +53,19 @@ def assign_dense_id(
     return numbered.select(*total_order(rows.columns, [id_column]))
 
 
-def slices_for(rows: DataFrame) -> int | None:
-    """Count the rows, and allow up to one slice per shuffle partition. A few are left to Spark."""
-    worthwhile = rows.count() // _ROWS_WORTH_A_TASK
-    return min(worthwhile, shuffle_partitions(rows.sparkSession)) if worthwhile > 1 else None
+def spread_out(rows: DataFrame) -> tuple[DataFrame, int | None]:
+    """Count stored rows, and return them ready for numbering, with a number of slices to use.
+
+    If one partition, such as a file that can't be split, has over a quarter of the rows, they are
+    dealt out first. Otherwise one task would read it twice, and its copies would share a slice.
+    """
+    sizes = rows.groupBy(F.spark_partition_id()).count()
+    count, largest = sizes.agg(total("count"), F.max("count")).first()
+    slices = min(count // _ROWS_WORTH_A_TASK, shuffle_partitions(rows.sparkSession))
+    if slices < 2:
+        return rows, None
+    is_lopsided = slices > 4 and largest > count / 4
+    return (rows.repartition(slices) if is_lopsided else rows), slices
 
 
 def ordered_slices(

@@ -4,7 +4,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from starloom.operators.numbering import SLICE, assign_dense_id, ordered_slices, slices_for
+from starloom.operators.numbering import SLICE, assign_dense_id, ordered_slices, spread_out
 from starloom.session import local_rows
 from tests.support import in_order, largest_share, plan_of, rows_of
 
@@ -57,10 +57,12 @@ def test_an_empty_table_gets_an_empty_id_column(spark):
     assert numbered.isEmpty()
 
 
-def test_copies_of_one_row_stay_spread_however_well_they_compress(spark):
+@pytest.mark.parametrize("partitions", [1, 16])
+def test_copies_of_one_row_are_spread_however_well_they_compress(spark, partitions):
     value = F.when(F.col("id") % 2 == 0, F.xxhash64("id")).alias("value")
-    rows = spark.range(0, 160_000, numPartitions=16).select(value)
-    sliced = ordered_slices(rows, ["value"], slices_for(rows))
+    rows, slices = spread_out(spark.range(0, 160_000, numPartitions=partitions).select(value))
+    assert ("RoundRobin" in plan_of(rows)) == (partitions == 1)
+    sliced = ordered_slices(rows, ["value"], slices)
     assert largest_share(sliced, F.col(SLICE)) < 0.25
 
 
