@@ -1,8 +1,4 @@
-"""Exact ranks and quantiles from value counts, so that no group's rows are ever sorted together.
-
-A task sees one row per distinct value of a group. That suits whole numbers such as miles, prices
-and counts, which don't become more varied as the table grows.
-"""
+"""Exact ranks and quantiles from value counts, so that no group is ever sorted as a whole."""
 
 from __future__ import annotations
 
@@ -14,17 +10,30 @@ from pyspark.sql import functions as F
 from starloom.operators.joins import lookup
 from starloom.sources.scratch import spool
 
+_BLOCK_BITS = 12
+
 
 def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per group and value: its value_rows, the rows_below it, and the group_rows in all."""
-    group = Window.partitionBy(*keys)
-    up_to_value = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("value_rows"))
-    return counts.withColumns(
-        {
-            "rows_below": F.sum("value_rows").over(up_to_value) - F.col("value_rows"),
-            "group_rows": F.sum("value_rows").over(group),
-        }
+    """Per group and non-null integer: its value_rows, the rows_below it, and the group_rows in all.
+
+    Rows are added up within blocks of 4,096 consecutive integers, and then over the blocks' totals.
+    """
+    block = ["_group", "_block"]
+    counts = spool(
+        rows.where(F.isnotnull(value))
+        .groupBy(*keys, value)
+        .agg(F.count("*").alias("value_rows"))
+        .withColumns({"_group": F.struct(*keys), "_block": F.shiftright(value, _BLOCK_BITS)})
+    )
+    totals = counts.groupBy(*block).agg(F.sum("value_rows").alias("block_rows"))
+    blocks = totals.select(
+        *block,
+        _sum_before("block_rows", ["_group"], "_block").alias("below_block"),
+        F.sum("block_rows").over(Window.partitionBy("_group")).alias("group_rows"),
+    )
+    below = F.col("below_block") + _sum_before("value_rows", block, value)
+    return counts.join(blocks, block).select(
+        *keys, value, "value_rows", below.alias("rows_below"), "group_rows"
     )
 
 
@@ -40,8 +49,13 @@ def quantile(value: Column, q: float) -> Column:
 
 
 def rank_descending(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add ``name``: 1 plus the number of the group's rows with a larger value."""
+    """Add ``name``: 1 plus the number of the group's rows with a larger value; null for null."""
     rows = spool(rows)
     rank = F.col("group_rows") - F.col("rows_below") - F.col("value_rows") + 1
     ranks = histogram(rows, keys, value).select(*keys, value, rank.alias(name))
-    return lookup(rows, spool(ranks), [*keys, value], null_safe=True)
+    return lookup(rows, spool(ranks), [*keys, value], "left", null_safe=True)
+
+
+def _sum_before(amount: str, keys: Sequence[str], order: str) -> Column:
+    earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.zeroifnull(F.sum(amount).over(earlier))

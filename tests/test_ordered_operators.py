@@ -75,8 +75,9 @@ def test_unseen_rows_reads_only_the_ids_in_question(spark):
 
 def test_quantiles_from_a_histogram_are_exact(spark):
     random, shares = Random(3), [0, 0.1, 0.5, 0.9, 1]
-    groups = {size: random.choices([1, 2, 7, 50, 2**31 - 1], k=size) for size in (1, 2, 11, 100)}
-    rows = [(size, value) for size, values in groups.items() for value in values]
+    values = [-5000, -1, 1, 2, 7, 50, 4095, 4096, 2**31 - 1]
+    groups = {size: random.choices(values, k=size) for size in (1, 2, 11, 100)}
+    rows = [(size, value) for size, drawn in groups.items() for value in drawn]
     counts = histogram(local_rows(spark, rows, "size int, value int"), ["size"], "value")
     found = counts.groupBy("size").agg(*(quantile(F.col("value"), share) for share in shares))
     for size, *quantiles in found.collect():
