@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from operator import add, or_
 
@@ -16,6 +16,11 @@ def constant(value: list | dict, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), kind)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often ``body`` refers to it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def any_null(columns: Iterable[str]) -> Column:
     return reduce(or_, map(F.isnull, columns), F.lit(False))
 

@@ -38,6 +38,16 @@ def label_components(nodes: DataFrame, node_column: str, edges: DataFrame, name:
     return labelled.withColumn(name, F.coalesce(name, node_column))
 
 
+def smallest_connected(nodes: int, one_end: np.ndarray, other_end: np.ndarray) -> np.ndarray:
+    """For a graph within one task, with nodes numbered from 0: the smallest that each reaches."""
+    root = np.arange(nodes)
+    while ((a := root[one_end]) != (b := root[other_end])).any():
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _stars_within_partitions(links: DataFrame) -> DataFrame:
     """Resolve the chains that lie inside one partition at once, which saves most of the passes."""
 
@@ -46,11 +56,7 @@ def _stars_within_partitions(links: DataFrame) -> DataFrame:
             ends = pa.Table.from_batches(portion).columns
             nodes = pc.unique(pa.chunked_array(ends[0].chunks + ends[1].chunks)).sort()
             high, low = (pc.index_in(end, nodes).to_numpy() for end in ends)
-            root = np.arange(len(nodes))
-            while ((a := root[high]) != (b := root[low])).any():
-                np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-                while (root[root] != root).any():
-                    root = root[root]
+            root = smallest_connected(len(nodes), high, low)
             linked = np.flatnonzero(root != np.arange(len(nodes)))
             yield pa.record_batch([nodes.take(linked), nodes.take(root[linked])], ["high", "low"])
 

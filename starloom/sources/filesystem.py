@@ -63,6 +63,10 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     files, location = locate(spark, path)
     with closing(files.create(location, True)) as stream:
-        stream.write(text.encode())
+        stream.write(content)

@@ -18,7 +18,7 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path below ``spark.checkpoint.dir``."""
-    folder = child(_shared_folder(spark), f"starloom-{purpose}-{uuid4().hex}")
+    folder = child(shared_folder(spark), f"starloom-{purpose}-{uuid4().hex}")
 
     def remove() -> None:
         files, location = locate(spark, folder)
@@ -54,7 +54,8 @@ def at_end_of_scope(action: Callable[[], object]) -> None:
         scope.callback(action)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """``spark.checkpoint.dir``. Only a local session may go without, and gets a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
