@@ -1,4 +1,4 @@
-"""Taking a raw CSV line apart, for checks that need more than Spark's CSV reader tells."""
+"""Taking a CSV line apart. Unlike Spark's CSV reader, this has no limit on the number of fields."""
 
 from __future__ import annotations
 
@@ -11,8 +11,8 @@ _FIELD = rf'(?:"(?={_IN_QUOTES}",))?+((?<="){_IN_QUOTES}|[^,]*+)"?,'
 
 
 def is_blank(line: Column) -> Column:
-    """Whether Spark's CSV reader skips the line: it holds only spaces and control characters."""
-    return ~line.rlike(r"[^\x00-\x20]")
+    """Whether the line is empty or only spaces. Tabs and other control characters are content."""
+    return F.ltrim(line) == ""
 
 
 def split_fields(line: Column) -> Column:

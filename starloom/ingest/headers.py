@@ -37,6 +37,7 @@ def check_headers(spark: SparkSession, path: str, schema: StructType) -> DataFra
         F.nullifzero(F.array_position(agreement, False).cast("int")).alias("first_mismatch"),
         F.array_join(F.array_except(expected, header), ",").alias("missing_columns"),
         F.size(unknown).alias("unknown_fields"),
+        "file_path",
     )
 
 
@@ -51,9 +52,10 @@ def read_by_header(spark: SparkSession, path: str, schema: StructType, report: s
     found_at = F.transform(names, lambda name: F.array_position("header", name) - 1)
     layouts = spool(read_headers(spark, path).withColumn("indexes", found_at.cast("array<int>")))
     usable = F.array_max("indexes") >= 0
-    left_out = write_table(layouts.where(~usable).select("file_name", "header"), report)
+    left_out = write_table(layouts.where(~usable).drop("indexes"), report)
     log.info("Left out %d files of %s, listed in %s", left_out.count(), path, report)
 
-    records = lookup(read_fields(spark, path), layouts.where(usable).drop("header"), ["file_name"])
+    positions = layouts.where(usable).select("file_path", "indexes")
+    records = lookup(read_fields(spark, path), positions, ["file_path"])
     indexes = [F.get("indexes", column) for column in range(len(schema))]
     return Intake(records.select("file_name", *typed_fields(schema, indexes)), left_out)

@@ -25,7 +25,7 @@ def csv_quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the delivery's sound records, and return its bad lines with their reasons."""
     delivery = Registry(spark, data_dir).restore_delivery()
     intake = quarantine_bad_records(spark, delivery, EXTRACT, scratch_folder(spark, "intake"))
-    return intake.rejected
+    return intake.rejected.drop("file_path")
 
 
 def csv_strict_file_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,8 @@ def csv_strict_file_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each file's header differs from the extract's columns."""
-    return check_headers(spark, Registry(spark, data_dir).restore_delivery(), EXTRACT)
+    delivery = Registry(spark, data_dir).restore_delivery()
+    return check_headers(spark, delivery, EXTRACT).drop("file_path")
 
 
 def csv_read_by_header(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,8 +33,9 @@ def land_records(
 
     ``reading`` holds further arguments of ``read_delimited``.
     """
-    records = write_table(read_delimited(spark, path, schema, **reading), output)
-    count = records.count()
+    seen = Observation()
+    counted = read_delimited(spark, path, schema, **reading).observe(seen, F.count("*").alias("n"))
+    records, count = write_table(counted, output), seen.get["n"]
     log.info("Read %d records from %s", count, path)
     return records, count
 
@@ -62,11 +63,12 @@ def accept_sound_files(spark: SparkSession, path: str, schema: StructType, outpu
         records = spool(inspect_records(spark, path, schema).drop("line_text", "bad_column"))
         malformed = (
             records.where(F.isnotnull("reason"))
-            .groupBy("file_name")
+            .groupBy("file_name", "file_path")
             .agg(F.count("*").alias("malformed_records"))
         )
         report = child(output, "refused_files")
         refused = write_table(malformed, report)
         log.info("Refused %d files of %s, listed in %s", refused.count(), path, report)
-        accepted = lookup(records.drop("reason"), refused, ["file_name"], "left_anti")
+        sound = lookup(records, refused.select("file_path"), ["file_path"], "left_anti")
+        accepted = sound.drop("reason", "file_path")
         return Intake(write_table(accepted, child(output, "records")), refused)

@@ -20,6 +20,8 @@ from starloom.sources.scratch import scratch_scope, spool
 
 OUTCOMES = ("wrong_header", "malformed", "null_key", "loaded")
 
+_FILE = ("file_name", "file_path")
+
 
 def build_audited_star(
     spark: SparkSession, input_path: str, output: str, schema: StructType, spec: StarSpec
@@ -33,9 +35,10 @@ def build_audited_star(
     """
     with scratch_scope():
         wrong_header = (F.col("header") != expected_header(schema)).alias("_wrong_header")
-        files = spool(read_headers(spark, input_path).select("file_name", wrong_header))
-        inspected = lookup(inspect_records(spark, input_path, schema), files, ["file_name"])
-        records = spool(_with_outcome(inspected, spec))
+        files = spool(read_headers(spark, input_path).select(*_FILE, wrong_header))
+        inspected = inspect_records(spark, input_path, schema)
+        with_header = lookup(inspected, files.drop("file_name"), ["file_path"])
+        records = spool(_with_outcome(with_header, spec))
 
         _write_report(spark, output, status="incomplete")
         loaded = F.col("outcome") == "loaded"
@@ -66,8 +69,8 @@ def _with_outcome(records: DataFrame, spec: StarSpec) -> DataFrame:
 
 def _count_outcomes(records: DataFrame, files: DataFrame) -> DataFrame:
     """A row without an outcome stands for each file, so that one without records shows too."""
-    rows = union_all([records.select("file_name", "outcome"), files.select("file_name")])
-    return rows.groupBy("file_name").agg(
+    rows = union_all([records.select(*_FILE, "outcome"), files.select(*_FILE)])
+    return rows.groupBy(*_FILE).agg(
         F.count("outcome").alias("records"),
         *(F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES),
     )

@@ -30,7 +30,7 @@ def star_build_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_build_audited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the vehicle star from the valid records, and say per file what became of each."""
     delivery, output = Registry(spark, data_dir).restore_delivery(), scratch_folder(spark, "star")
-    return build_audited_star(spark, delivery, output, EXTRACT, VEHICLE_STAR)
+    return build_audited_star(spark, delivery, output, EXTRACT, VEHICLE_STAR).drop("file_path")
 
 
 def star_build_standardized(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """CSV files with a declared schema.
 
 Commas separate fields, double quotes around a field protect its commas, nothing is trimmed, and no
-record spans lines. So Spark can split a file of any size among tasks. Blank lines are skipped, and
-a file's first other line is its header.
+record spans lines. So Spark can split a file of any size among tasks. Lines that are empty or only
+spaces are skipped, and a file's first other line is its header.
 
 A path names one file or a folder of them. A folder ``file_name=<name>`` counts as one file of that
-name, stored in parts that each begin with the header.
+name, stored in parts that each begin with the header. Files are told apart by their file_path; the
+file_name is only for people to read, and may recur in another folder.
 """
 
 from __future__ import annotations
@@ -13,15 +14,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 from starloom.functions.delimited import header_names, is_blank, split_fields
 from starloom.functions.rows import first_name_where
 from starloom.functions.text import parse
 from starloom.sources.arrivals import arriving_files
+from starloom.sources.header_lines import filled_lines, header_lines
 
 BadRecords = Literal["null", "drop", "fail"]
 
@@ -50,43 +51,38 @@ def read_delimited(
     if check_header:
         _require_headers(spark, path, schema)
     if bad_records == "null":
-        return _by_position(spark.read, path, schema, header)
+        return read_fields(spark, path, header).select(typed_fields(schema))
     sound = F.isnull("reason")
     if bad_records == "fail":
-        complaint = F.concat_ws(": ", "reason", "file_name", "line_text")
+        complaint = F.concat_ws(": ", "reason", "file_name", "line_text", "file_path")
         sound = F.when(sound, True).otherwise(F.raise_error(complaint))
     return inspect_records(spark, path, schema, header).where(sound).select(schema.fieldNames())
 
 
 def stream_delimited(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The records of the files that arrive in a folder, read by position, with their file_name."""
-    return _by_position(arriving_files(spark), path, schema, True, _file_name())
+    records = _records(arriving_files(spark).text(path), header=True)
+    return records.select("file_name", *typed_fields(schema))
 
 
 def read_fields(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
-    """Each record's file_name, its unchanged line_text and the array of its fields."""
-    # No line holds these characters, so the reader skips headers but leaves each record whole.
-    lines = spark.read.options(sep="\n", quote="\r", escape="\r").csv(
-        path, "line_text string", header=header, recursiveFileLookup=True
-    )
-    # Spark copies a plain expression into every filter on it. A generator is evaluated once.
-    fields = F.explode(F.array(split_fields(F.col("line_text"))))
-    return lines.select(_file_name(), "line_text", fields.alias("fields"))
+    """Each record's file_name and file_path, its unchanged line_text and its array of fields."""
+    return _records(spark.read.text(path, recursiveFileLookup=True), header)
 
 
-def typed_fields(schema: StructType, indexes: Sequence[Column | int]) -> list[Column]:
-    """The columns of ``schema``, each parsed from the one of ``fields`` at its index, from 0."""
+def typed_fields(schema: StructType, indexes: Sequence[Column] | None = None) -> list[Column]:
+    """The columns of ``schema``, parsed from ``fields`` by position or at the ``indexes`` from 0."""
     fields, empty = F.col("fields"), F.lit("")
     return [
         parse(F.nullif(F.get(fields, index), empty), column.dataType).alias(column.name)
-        for column, index in zip(schema, indexes, strict=True)
+        for column, index in zip(schema, indexes or range(len(schema)), strict=True)
     ]
 
 
 def inspect_records(
     spark: SparkSession, path: str, schema: StructType, header: bool = True
 ) -> DataFrame:
-    """Each record's file_name and typed columns, read by position, and what is wrong with it.
+    """Each record's file and typed columns, read by position, and what is wrong with it.
 
     reason is too_few_fields, too_many_fields or bad_number; bad_column names the first column that
     doesn't parse; line_text is the unchanged line. All three are null for a sound record.
@@ -104,26 +100,19 @@ def inspect_records(
     }
     return (
         read_fields(spark, path, header)
-        .select("*", *typed_fields(schema, range(len(schema))))
+        .select("*", *typed_fields(schema))
         .withColumn("bad_column", F.when(count == len(schema), first_name_where(unparsed)))
         .withColumn("reason", first_name_where(reasons))
         .withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
-        .select("file_name", *schema.fieldNames(), "line_text", "reason", "bad_column")
+        .select("file_name", *schema.fieldNames(), "line_text", "reason", "bad_column", "file_path")
     )
 
 
 def read_headers(spark: SparkSession, path: str) -> DataFrame:
-    """Each file_name with the names in its header; a file of blank lines has none."""
-    lines = spark.read.text(path, recursiveFileLookup=True)
-    opening = lines.where(F.col("_metadata.file_block_start") == 0).select(
-        _file_name(),
-        "value",
-        F.when(~is_blank(F.col("value")), F.monotonically_increasing_id()).alias("position"),
-    )
-    first = opening.groupBy("file_name").agg(F.min_by("value", "position").alias("line"))
-    return first.select(
-        "file_name", F.coalesce(header_names(F.col("line")), F.array()).alias("header")
-    )
+    """Each file_name, the names in its header, and its file_path. A blank file has no names."""
+    files = header_lines(spark, path).groupBy(_file_name(), _file_path())
+    names = F.coalesce(header_names(F.max("line_text")), F.array())
+    return files.agg(names.alias("header")).select("file_name", "header", "file_path")
 
 
 def expected_header(schema: StructType) -> Column:
@@ -134,29 +123,28 @@ def expected_header(schema: StructType) -> Column:
 def _require_headers(spark: SparkSession, path: str, schema: StructType) -> None:
     wrong = read_headers(spark, path).where(F.col("header") != expected_header(schema)).first()
     if wrong:
-        raise ValueError(f"{wrong.file_name} has the header {wrong.header}, not {schema.names}")
+        raise ValueError(f"{wrong.file_path} has the header {wrong.header}, not {schema.names}")
 
 
-def _by_position(
-    reader: DataFrameReader | DataStreamReader,
-    path: str,
-    schema: StructType,
-    header: bool,
-    *leading: Column,
-) -> DataFrame:
-    as_text = StructType([StructField(name, StringType()) for name in schema.fieldNames()])
-    records = reader.csv(path, as_text, header=header, escape='"', recursiveFileLookup=True)
-    typed = [parse(F.col(column.name), column.dataType).alias(column.name) for column in schema]
-    return records.select(*leading, *typed)
+def _records(text: DataFrame, header: bool) -> DataFrame:
+    lines = filled_lines(text)
+    records = lines.where(~F.col("is_header")) if header else lines
+    # Spark copies a plain expression into every filter on it. A generator is evaluated once.
+    fields = F.explode(F.array(split_fields(F.col("line_text"))))
+    return records.select(_file_name(), _file_path(), "line_text", fields.alias("fields"))
+
+
+def _file_path() -> Column:
+    return F.regexp_replace("uri", f"({_PARTS_FOLDER}[^/]*)/.*", "$1").alias("file_path")
 
 
 def _file_name() -> Column:
-    path = F.col("_metadata.file_path")
-    folder = F.substring_index(F.substring_index(path, _PARTS_FOLDER, -1), "/", 1)
+    uri = F.col("uri")
+    folder = F.substring_index(F.substring_index(uri, _PARTS_FOLDER, -1), "/", 1)
     folder = F.replace(folder, F.lit(_EMPTY_PARTITION_VALUE))
     # Spark escapes a partition value to name its folder, and the folder's name again in a URI.
-    name = F.when(path.contains(_PARTS_FOLDER), _unescaped(folder, times=2))
-    return name.otherwise(_unescaped(F.col("_metadata.file_name"), times=1)).alias("file_name")
+    name = F.when(uri.contains(_PARTS_FOLDER), _unescaped(folder, times=2))
+    return name.otherwise(_unescaped(F.substring_index(uri, "/", -1), times=1)).alias("file_name")
 
 
 def _unescaped(name: Column, times: int) -> Column:

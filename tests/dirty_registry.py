@@ -144,6 +144,9 @@ def _delivery(random):
         "sound.csv": ["\ufeff" + header.upper(), *records(names, 40)],
         "quoted.csv": [csv_line(names, quoting=csv.QUOTE_ALL), *records(names, 5)],
         "headless.csv": records(names, 5),
+        "tabs.csv": [header, *records(names, 2), "\t", " \x01"],
+        "tab first.csv": ["\t", header, *records(names, 2)],
+        "wide.csv": [header, record(names, 0) + "," * 21_000],
         "header only.csv": [header],
         "_blank.csv": ["", " "],
         **{name: [",".join(columns), *records(columns, 5)] for name, columns in layouts.items()},

@@ -15,7 +15,7 @@ from starloom.registry import ARCHIVED_LINES
 from starloom.session import local_rows
 from starloom.sources.delimited import inspect_records, read_delimited, read_headers
 from starloom.sources.line_archive import restore_files
-from tests.support import csv_line, in_order, rows_of
+from tests.support import csv_line, in_order, plan_of, rows_of
 
 SCHEMA = StructType().add("key", StringType()).add("zone", StringType()).add("zip", IntegerType())
 HEADER = "key,zone,zip"
@@ -28,8 +28,8 @@ def deliver(tmp_path):
 
     def write(**files):
         folder = tmp_path / "delivery"
-        folder.mkdir()
         for name, lines in files.items():
+            (folder / name).parent.mkdir(parents=True, exist_ok=True)
             (folder / f"{name}.csv").write_text("\n".join(lines) + "\n", encoding="utf-8")
         return str(folder)
 
@@ -73,7 +73,7 @@ def test_a_large_file_is_split_among_tasks_and_has_one_header(spark, deliver, co
         records = read_delimited(spark, folder, SCHEMA, bad_records=bad_records)
         assert records.select(F.spark_partition_id()).distinct().count() > 5
         assert rows_of(records, "zip") == [(number,) for number in range(1000)]
-    assert rows_of(read_headers(spark, folder)) == [("a.csv", SCHEMA.names)]
+    assert rows_of(read_headers(spark, folder), "file_name", "header") == [("a.csv", SCHEMA.names)]
 
 
 def test_bad_records_can_be_dropped_whichever_columns_are_used(spark, deliver):
@@ -114,7 +114,7 @@ def test_landing_reports_the_number_of_records(spark, deliver, tmp_path):
 def test_each_record_is_either_stored_or_quarantined(spark, deliver, tmp_path):
     quarantine_bad_records(spark, deliver(a=MIXED), SCHEMA, f"{tmp_path}/out")
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/records")) == [("1", "a", 2)]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/out/quarantine")) == [
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/quarantine").drop("file_path")) == [
         ("a.csv", "2,b,x", "bad_number", "zip"),
         ("a.csv", "3,c,4,", "too_many_fields", None),
         ("a.csv", "4", "too_few_fields", None),
@@ -125,7 +125,7 @@ def test_one_bad_record_refuses_its_whole_file(spark, deliver, tmp_path):
     folder = deliver(a=MIXED, b=[HEADER, "5,,", "5,,"])
     intake = accept_sound_files(spark, folder, SCHEMA, f"{tmp_path}/out")
     assert rows_of(intake.accepted) == [("b.csv", "5", None, None)] * 2
-    assert rows_of(intake.rejected) == [("a.csv", 3)]
+    assert rows_of(intake.rejected) == [("a.csv", f"file:{folder}/a.csv", 3)]
 
 
 def test_headers_are_compared_with_the_schema(spark, deliver):
@@ -136,7 +136,7 @@ def test_headers_are_compared_with_the_schema(spark, deliver):
         d=["key, zone"],
         e=[" "],
     )
-    assert rows_of(check_headers(spark, folder, SCHEMA)) == [
+    assert rows_of(check_headers(spark, folder, SCHEMA).drop("file_path")) == [
         ("a.csv", 3, "match", None, "", 0),
         ("b.csv", 3, "reordered", 2, "", 0),
         ("c.csv", 4, "different", 4, "", 1),
@@ -149,7 +149,7 @@ def test_each_file_can_be_read_by_its_own_header(spark, deliver, tmp_path):
     folder = deliver(a=["ZIP,extra,key,key", "1,x,first,second", "2"], b=["no,header", "1,2"])
     intake = read_by_header(spark, folder, SCHEMA, f"{tmp_path}/left-out")
     assert rows_of(intake.accepted) == [("a.csv", None, None, 2), ("a.csv", "first", None, 1)]
-    assert rows_of(intake.rejected) == [("b.csv", ["no", "header"])]
+    assert rows_of(intake.rejected) == [("b.csv", ["no", "header"], f"file:{folder}/b.csv")]
 
 
 def test_archived_files_come_back_in_parts_under_their_own_names(spark, tmp_path):
@@ -162,4 +162,48 @@ def test_archived_files_come_back_in_parts_under_their_own_names(spark, tmp_path
     assert len(list(folder.glob("file_name=plain.csv/*/part-*"))) == 4
     records = rows_of(inspect_records(spark, str(folder), SCHEMA), "file_name", "zip")
     assert records == in_order((name, number) for name in names for number in range(9))
-    assert rows_of(read_headers(spark, str(folder))) == [(n, SCHEMA.names) for n in sorted(names)]
+    headers = rows_of(read_headers(spark, str(folder)), "file_name", "header")
+    assert headers == [(name, SCHEMA.names) for name in sorted(names)]
+
+
+def test_a_record_may_have_any_number_of_fields(spark, deliver):
+    folder = deliver(a=[HEADER, "1,a,2" + "," * 50_000, '2,"b,",3' + ',""' * 50_000])
+    assert rows_of(read_delimited(spark, folder, SCHEMA)) == [("1", "a", 2), ("2", "b,", 3)]
+
+
+def test_a_line_of_tabs_or_control_characters_is_not_blank(spark, deliver):
+    folder = deliver(a=[HEADER, "\t", "\x01 "], b=["\t", HEADER])
+    assert rows_of(read_delimited(spark, folder, SCHEMA), "key") == [("\x01 ",), ("\t",), ("key",)]
+    statuses = rows_of(check_headers(spark, folder, SCHEMA), "file_name", "status")
+    assert statuses == [("a.csv", "match"), ("b.csv", "different")]
+
+
+def test_a_header_is_found_behind_splits_that_are_all_blank(spark, deliver, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "100"})
+    files = {f"f{blanks}": [*[""] * blanks, HEADER, *["k,z,1"] * 30] for blanks in (99, 100, 101, 200)}
+    assert rows_of(read_delimited(spark, deliver(**files), SCHEMA)) == [("k", "z", 1)] * 120
+
+
+def test_files_of_the_same_name_in_different_folders_are_kept_apart(spark, deliver, tmp_path):
+    folder = deliver(**{"2024/x": [HEADER, "1,a,2"], "2025/x": ["zone,key,zip", "b,2,3", "c"]})
+    by_header = read_by_header(spark, folder, SCHEMA, f"{tmp_path}/left-out").accepted
+    assert rows_of(by_header, "key", "zone") == [(None, "c"), ("1", "a"), ("2", "b")]
+    assert rows_of(check_headers(spark, folder, SCHEMA), "status") == [("match",), ("reordered",)]
+    gated = accept_sound_files(spark, folder, SCHEMA, f"{tmp_path}/out")
+    assert rows_of(gated.accepted) == [("x.csv", "1", "a", 2)]
+    with pytest.raises(ValueError, match="2025/x.csv"):
+        read_delimited(spark, folder, SCHEMA, check_header=True)
+
+
+def test_reading_headers_stops_at_the_header(spark, tmp_path):
+    lines = "".join(f"{number},a,2\n" for number in range(300_000))
+    (tmp_path / "cut off.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{lines}".encode())[:-500])
+    assert rows_of(read_headers(spark, str(tmp_path)), "header") == [(SCHEMA.names,)]
+
+
+def test_headers_of_files_that_only_spark_can_open_are_scanned_for(spark, tmp_path):
+    records = local_rows(spark, [("1", "a", 2)], SCHEMA)
+    records.write.csv(f"{tmp_path}/in", header=True, compression="deflate")
+    headers = read_headers(spark, f"{tmp_path}/in")
+    assert "Scan text" in plan_of(headers)
+    assert rows_of(headers, "header") == [(SCHEMA.names,)]

@@ -56,10 +56,12 @@ def test_an_audited_build_accounts_for_every_record(spark, tmp_path):
     write_csv(tmp_path / "in/a.csv", [vehicle(), vehicle(), vehicle(city=None), "too,short"])
     write_csv(tmp_path / "in/b.csv", [vehicle()], header=reversed(VEHICLE))
     write_csv(tmp_path / "in/c.csv", [])
+    write_csv(tmp_path / "in/later/a.csv", [vehicle()], header=reversed(VEHICLE))
     output = tmp_path / "star"
     outcomes = build_audited_star(spark, f"{tmp_path}/in", str(output), EXTRACT, VEHICLE_STAR)
 
-    assert rows_of(outcomes) == [
+    assert rows_of(outcomes.drop("file_path")) == [
+        ("a.csv", 1, 1, 0, 0, 0),
         ("a.csv", 4, 0, 1, 1, 2),
         ("b.csv", 1, 1, 0, 0, 0),
         ("c.csv", 0, 0, 0, 0, 0),
@@ -67,10 +69,11 @@ def test_an_audited_build_accounts_for_every_record(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{output}/set_aside"), "file_name", "outcome") == [
         ("a.csv", "malformed"),
         ("a.csv", "null_key"),
+        ("a.csv", "wrong_header"),
         ("b.csv", "wrong_header"),
     ]
     report = json.loads((output / "run_report.json").read_text())
-    assert (report["status"], report["records"], report["loaded"]) == ("complete", 5, 2)
+    assert (report["status"], report["records"], report["loaded"]) == ("complete", 6, 2)
     assert report["table_rows"] == dict(vehicletype=1, location=1, electricutility=1, vehicle=2)
 
 
