@@ -2,23 +2,14 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
-from pathlib import Path
-from uuid import uuid4
-from weakref import WeakSet
-
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.sources.filesystem import absolute, child, write_bytes
-from starloom.sources.scratch import shared_folder, spool
+from starloom.sources.scratch import spool
+from starloom.workers import ship_library
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_supplied: WeakSet[SparkContext] = WeakSet()
-
 
 def prepare_workers(spark: SparkSession) -> None:
     """Send the library to the Python workers, and keep the batches that they get small.
@@ -27,11 +18,7 @@ def prepare_workers(spark: SparkSession) -> None:
     """
     if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
         spark.conf.set(_ARROW_BATCH_BYTES, "4m")
-    if spark.sparkContext not in _supplied:
-        archive = absolute(spark, child(shared_folder(spark), f"starloom-{uuid4().hex}.zip"))
-        write_bytes(spark, archive, _zipped_library())
-        spark.sparkContext.addPyFile(archive)
-        _supplied.add(spark.sparkContext)
+    ship_library(spark)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -47,12 +34,3 @@ def materialize(rows: DataFrame) -> DataFrame:
         return spool(rows)
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
-
-
-def _zipped_library() -> bytes:
-    """An archive of the package's modules. It is empty if they came in an archive already."""
-    package, content = Path(__file__).parents[1], io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
-        for module in package.rglob("*.py"):
-            archive.write(module, module.relative_to(package.parent))
-    return content.getvalue()
