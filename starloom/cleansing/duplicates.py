@@ -21,7 +21,7 @@ def most_complete_rows(rows: DataFrame, key: str) -> DataFrame:
     hot_keys = find_hot_keys(keyed, [key])
     if hot_keys is None:
         return _most_complete(keyed.repartition(key), key)
-    ordinary, hot = keyed.where(~hot_keys.is_hot()), keyed.where(hot_keys.is_hot())
+    ordinary, hot = hot_keys.split(keyed)
     return _most_complete(ordinary.repartition(key), key).unionByName(_most_complete(hot, key))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from starloom.functions.rows import total
-from starloom.operators.skew import HotKeys, find_hot_keys
+from starloom.operators.skew import ORIGIN, PARTS, HotKeys, find_hot_keys
 from starloom.session import broadcast_bytes, shuffle_partitions
 
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
@@ -85,8 +85,9 @@ def _salted(rows: DataFrame, table: DataFrame, hot: HotKeys) -> tuple[DataFrame,
     A row's salt follows from the partition it comes from. That separates even identical rows and,
     unlike a random number, is the same when a lost task runs again.
     """
-    salts = hot.salts(most=shuffle_partitions(rows.sparkSession))
+    salts = F.least(PARTS, F.lit(shuffle_partitions(rows.sparkSession)))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     return (
-        rows.withColumn("_salt", F.spark_partition_id() % salts),
-        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+        hot.mark(rows).withColumn("_salt", F.col(ORIGIN) % salts).drop(PARTS, ORIGIN),
+        hot.mark(table).withColumn("_salt", every_salt).drop(PARTS, ORIGIN),
     )

@@ -2,67 +2,83 @@
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.session import hot_key_rows
+from starloom.session import broadcast_bytes, hot_key_rows
+from starloom.sources.scratch import spool
+
+PARTS = "_parts"
+ORIGIN = "_origin"
 
-MAX_HOT_KEYS = 2000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+_BYTES_PER_HOT_KEY = 32
+_ALWAYS_BROADCAST_KEYS = 1000
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the hot keys, each with a number of parts that grows with its rows.
+    """A stored ``table`` of the hot keys' hashes, each with parts that grow with its rows.
 
-    The expressions apply to any table with the key's columns. They only decide how work is spread,
-    never what comes out.
+    It applies to any rows with the key's columns, and only decides how work is spread, never what
+    comes out. Parts are powers of four, so ``keys_by_parts`` has a handful of entries.
     """
 
     key_hash: Column
-    parts: Mapping[int, int]
+    table: DataFrame
+    keys_by_parts: Mapping[int, int]
+
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add the PARTS of each row's key, which are 1 unless it is hot, and the row's ORIGIN.
 
-    def is_hot(self) -> Column:
-        return self.key_hash.isin(list(self.parts))
+        The hottest keys are broadcast, as many as fit. If there are more, they are joined by a
+        shuffle, in which the rows of the hottest go by their partition of origin instead.
+        """
+        least = self._least_parts_to_broadcast()
+        hottest = self.table.where(F.col("parts") >= least).toDF("_hottest", PARTS)
+        marked = rows.withColumn(ORIGIN, F.spark_partition_id()).join(
+            F.broadcast(hottest), self.key_hash == F.col("_hottest"), "left"
+        )
+        if least > min(self.keys_by_parts):
+            others = self.table.where(F.col("parts") < least).toDF("_other", "_other_parts")
+            route = F.when(F.isnull(PARTS), self.key_hash).otherwise(F.col(ORIGIN))
+            marked = marked.join(others, route == F.col("_other"), "left")
+            marked = marked.withColumn(PARTS, F.coalesce(PARTS, "_other_parts"))
+        return marked.fillna({PARTS: 1}).drop("_hottest", "_other", "_other_parts")
 
-    def salts(self, most: int) -> Column:
-        """Into how many parts to split a row's key, which is 1 unless it is hot."""
-        hashes = defaultdict(list)
-        for key_hash, parts in self.parts.items():
-            hashes[min(parts, most)].append(key_hash)
-        salts = F.when(~self.is_hot(), 1)
-        for count, group in hashes.items():
-            salts = salts.when(self.key_hash.isin(group), count)
-        return salts
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, and those of hot ones."""
+        marked, is_hot = self.mark(rows).drop(ORIGIN), F.col(PARTS) > 1
+        return marked.where(~is_hot).drop(PARTS), marked.where(is_hot).drop(PARTS)
 
     def parts_in_all(self, most: int) -> int:
-        return min(sum(self.parts.values()), most)
+        return min(sum(parts * keys for parts, keys in self.keys_by_parts.items()), most)
 
+    def _least_parts_to_broadcast(self) -> int:
+        room = broadcast_bytes(self.table.sparkSession) // _BYTES_PER_HOT_KEY
+        levels = sorted(self.keys_by_parts, reverse=True)
+        counts = accumulate(self.keys_by_parts[parts] for parts in levels)
+        fitting = (n for n, keys in zip(levels, counts) if keys <= max(room, _ALWAYS_BROADCAST_KEYS))
+        return min(fitting, default=levels[0] + 1)
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """The keys that a sample puts at ``spark.starloom.hotKeyRows`` rows or more, if there are any.
 
-    Beyond the ``MAX_HOT_KEYS`` commonest, keys have too small a share to need special treatment.
-    """
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """All keys that a sample puts at ``spark.starloom.hotKeyRows`` rows or more, if any."""
     threshold = hot_key_rows(rows.sparkSession)
     sampled = min(threshold, _SAMPLED_ROWS_PER_HOT_KEY)
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    hottest = (
+    parts = F.pow(4, F.floor(F.log2(F.col("count") / sampled) / 2) + 1).cast("long")
+    table = spool(
         rows.select(*keys)
         .sample(sampled / threshold, seed=0)
-        .groupBy(key_hash)
+        .groupBy(key_hash.alias("key_hash"))
         .count()
         .where(F.col("count") >= sampled)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
+        .select("key_hash", parts.alias("parts"))
     )
-    if not hottest:
-        return None
-    # Powers of four leave few different numbers, which keeps the expression for salts short.
-    parts = {value: 4 ** (int(math.log(count / sampled, 4)) + 1) for value, count in hottest}
-    return HotKeys(key_hash, parts)
+    keys_by_parts = dict(table.groupBy("parts").count().collect())
+    return HotKeys(key_hash, table, keys_by_parts) if keys_by_parts else None

@@ -93,10 +93,9 @@ class Timeline:
         hot_keys = find_hot_keys(rows, keys)
         if hot_keys is None:
             return cls(keys, order, rows)
-        is_hot = hot_keys.is_hot()
+        ordinary, hot = hot_keys.split(rows)
         slices = hot_keys.parts_in_all(most=shuffle_partitions(rows.sparkSession))
-        sliced = ordered_slices(rows.where(is_hot), [*keys, *order], slices)
-        return cls(keys, order, rows.where(~is_hot), sliced, slices)
+        return cls(keys, order, ordinary, ordered_slices(hot, [*keys, *order], slices), slices)
 
     def scan(self, **scans: Scan) -> Timeline:
         """Add a column for each ``Previous``, ``Next`` or ``SumBefore``."""

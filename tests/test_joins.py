@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import fits_in, lookup
-from starloom.operators.skew import find_hot_keys
+from starloom.operators.skew import PARTS, find_hot_keys
 from starloom.session import local_rows
 from starloom.sources.scratch import spool
 from tests.support import in_order, largest_share, plan_of, rows_of
@@ -57,13 +57,23 @@ def test_a_hot_key_is_joined_in_many_tasks(spark, as_large_tables, configure):
 def test_salts_grow_with_the_rows_of_a_key(spark, as_large_tables):
     sizes = {"cold": 19, "warm": 30, "hot": 100, "hottest": 2000}
     rows = local_rows(spark, [(key,) for key, n in sizes.items() for _ in range(n)], "key string")
-    salts = find_hot_keys(rows, ["key"]).salts(most=50)
-    found = dict(rows_of(rows.distinct(), "key", salts))
-    assert found == {"cold": 1, "warm": 4, "hot": 16, "hottest": 50}
+    found = dict(rows_of(find_hot_keys(rows, ["key"]).mark(rows.distinct()), "key", PARTS))
+    assert found == {"cold": 1, "warm": 4, "hot": 16, "hottest": 256}
 
 
 def test_a_sample_finds_the_hot_key_among_many_others(spark, configure):
     configure({"spark.starloom.hotKeyRows": "10000"})
     rows = spark.range(90_000).withColumn("key", F.greatest("id", F.lit(30_000)))
     assert find_hot_keys(rows, ["id"]) is None
-    assert rows.where(find_hot_keys(rows, ["key"]).is_hot()).count() == 30_001
+    assert [part.count() for part in find_hot_keys(rows, ["key"]).split(rows)] == [59_999, 30_001]
+
+
+def test_every_hot_key_is_split_even_if_they_are_too_many_to_broadcast(spark, as_large_tables):
+    key = F.when(F.col("id") < 60_000, F.col("id") % 3000).when(F.col("id") < 90_000, -1)
+    rows = spark.range(0, 90_050, numPartitions=8).select(F.coalesce(key, "id").alias("id"))
+    ordinary, hot = find_hot_keys(rows, ["id"]).split(rows)
+    assert (ordinary.count(), hot.distinct().count()) == (50, 3001)
+
+    joined = lookup(rows, spark.range(-1, 3000), ["id"]).withColumn("task", F.spark_partition_id())
+    tasks = joined.groupBy("id").agg(F.count("*").alias("n"), F.count_distinct("task").alias("tasks"))
+    assert tasks.agg(F.sum("n"), F.avg("tasks") > 3).first() == (90_000, True)
