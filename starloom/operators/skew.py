@@ -62,7 +62,9 @@ class HotKeys:
         room = broadcast_bytes(self.table.sparkSession) // _BYTES_PER_HOT_KEY
         levels = sorted(self.keys_by_parts, reverse=True)
         counts = accumulate(self.keys_by_parts[parts] for parts in levels)
-        fitting = (n for n, keys in zip(levels, counts) if keys <= max(room, _ALWAYS_BROADCAST_KEYS))
+        fitting = (
+            n for n, keys in zip(levels, counts) if keys <= max(room, _ALWAYS_BROADCAST_KEYS)
+        )
         return min(fitting, default=levels[0] + 1)
 
 

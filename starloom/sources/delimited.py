@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from starloom.functions.delimited import header_names, is_blank, split_fields
+from starloom.functions.delimited import header_names, split_fields
 from starloom.functions.rows import first_name_where
 from starloom.functions.text import parse
 from starloom.sources.arrivals import arriving_files
@@ -71,7 +71,7 @@ def read_fields(spark: SparkSession, path: str, header: bool = True) -> DataFram
 
 
 def typed_fields(schema: StructType, indexes: Sequence[Column] | None = None) -> list[Column]:
-    """The columns of ``schema``, parsed from ``fields`` by position or at the ``indexes`` from 0."""
+    """The columns of ``schema``, parsed from ``fields`` by position or at ``indexes`` from 0."""
     fields, empty = F.col("fields"), F.lit("")
     return [
         parse(F.nullif(F.get(fields, index), empty), column.dataType).alias(column.name)

@@ -1,4 +1,5 @@
 import os
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 
 import pytest
@@ -9,19 +10,20 @@ from tests.dirty_registry import write_registry
 from tests.support import plan_of
 
 # Settings under which a few rows are handled like a huge table: nothing is broadcast, no
-# partitions are merged, and a key with a handful of rows is hot.
+# partitions are merged, a key with a handful of rows is hot, and numbering takes many slices.
 LARGE_TABLE_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.starloom.broadcastBytes": "-1",
     "spark.starloom.hotKeyRows": "20",
+    "spark.starloom.sliceRows": "30",
 }
 
 
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        default="dirty",
+        default="dirty,dirty-as-large,empty",
         help="the tables on which all queries are compared with their SQL, separated by commas:"
         " dirty, dirty-as-large, empty, or a folder of TEST_DATA_DIR such as sf0.01",
     )
@@ -55,6 +57,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -69,22 +73,26 @@ def dirty_dir(tmp_path_factory):
     return write_registry(tmp_path_factory.mktemp("dirty"))
 
 
+@contextmanager
+def settings_changed(spark, settings):
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def change(settings):
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(settings_changed(spark, settings))
 
 
 @pytest.fixture

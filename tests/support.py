@@ -34,6 +34,24 @@ VEHICLE = {
     "census_tract_2020": 70001000001,
 }
 
+# DuckDB's types in Spark's terms. It widens every sum of integers to 128 bits.
+SPARK_TYPES = {
+    "VARCHAR": "string",
+    "INTEGER": "int",
+    "HUGEINT": "bigint",
+    "TIMESTAMP": "timestamp_ntz",
+}
+
+
+class Collected:
+    """A DataFrame's columns and rows, for comparing later."""
+
+    def __init__(self, frame):
+        self.dtypes, self._rows = frame.dtypes, frame.collect()
+
+    def collect(self):
+        return self._rows
+
 
 def vehicle(**values):
     return {**VEHICLE, **values}
@@ -81,18 +99,19 @@ def in_order(rows):
 
 
 def run_sql(data_dir, sql):
-    """The column names and rows that DuckDB finds in a folder of tables."""
+    """The columns, as (name, type), and the rows that DuckDB finds in a folder of tables."""
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{files}')")
         result = connection.sql(sql)
-        return list(result.columns), result.fetchall()
+        kinds = [SPARK_TYPES.get(kind, kind.lower()) for kind in map(str, result.types)]
+        return list(zip(result.columns, kinds)), result.fetchall()
 
 
 def assert_matches_sql(frame, data_dir, sql):
     columns, expected = run_sql(data_dir, sql)
-    assert frame.columns == columns
+    assert frame.dtypes == columns
     actual = [tuple(row) for row in frame.collect()]
     if Counter(actual) == Counter(expected):
         return

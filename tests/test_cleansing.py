@@ -7,7 +7,7 @@ from starloom.cleansing.linkage import link_unidentified
 from starloom.cleansing.recovery import recover_lost_rows, repair_points
 from starloom.cleansing.spelling import spelling_groups
 from starloom.cleansing.standardizing import standardize_text
-from starloom.registry import Registry
+from starloom.registry import PLACEHOLDER_IDS, Registry
 from starloom.session import local_rows
 from tests.support import extract_of, rows_of, vehicle
 
@@ -88,7 +88,11 @@ def test_linkage_finds_most_of_the_ids_that_were_held_out(spark, sample_dir):
         }
     )
     links = link_unidentified(older, masked).where(F.isnotnull("current_county"))
-    correct = [link.prior_vehicle_id == link.current_county for link in links.collect()]
+    links = links.collect()
+    # Where the older row has no id either, nobody can say whether the link is right.
+    known = [link for link in links if link.prior_vehicle_id not in (None, *PLACEHOLDER_IDS)]
+    correct = [link.prior_vehicle_id == link.current_county for link in known]
+    assert len(known) > 0.95 * len(links)
     findable = newer.where(held_out).select("vehicle_id").intersect(older.select("vehicle_id"))
     assert sum(correct) > 0.98 * len(correct)
     assert sum(correct) > 0.85 * findable.count()

@@ -180,7 +180,9 @@ def test_a_line_of_tabs_or_control_characters_is_not_blank(spark, deliver):
 
 def test_a_header_is_found_behind_splits_that_are_all_blank(spark, deliver, configure):
     configure({"spark.sql.files.maxPartitionBytes": "100"})
-    files = {f"f{blanks}": [*[""] * blanks, HEADER, *["k,z,1"] * 30] for blanks in (99, 100, 101, 200)}
+    files = {
+        f"f{blanks}": [*[""] * blanks, HEADER, *["k,z,1"] * 30] for blanks in (99, 100, 101, 200)
+    }
     assert rows_of(read_delimited(spark, deliver(**files), SCHEMA)) == [("k", "z", 1)] * 120
 
 

@@ -75,5 +75,7 @@ def test_every_hot_key_is_split_even_if_they_are_too_many_to_broadcast(spark, as
     assert (ordinary.count(), hot.distinct().count()) == (50, 3001)
 
     joined = lookup(rows, spark.range(-1, 3000), ["id"]).withColumn("task", F.spark_partition_id())
-    tasks = joined.groupBy("id").agg(F.count("*").alias("n"), F.count_distinct("task").alias("tasks"))
+    tasks = joined.groupBy("id").agg(
+        F.count("*").alias("n"), F.count_distinct("task").alias("tasks")
+    )
     assert tasks.agg(F.sum("n"), F.avg("tasks") > 3).first() == (90_000, True)

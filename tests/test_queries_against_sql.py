@@ -1,12 +1,14 @@
-"""Every query whose result SQL can state must give exactly that result."""
+"""Every query whose result SQL can state must give exactly that result, on every set of tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from starloom.catalogue import available_queries
+from tests.conftest import LARGE_TABLE_SETTINGS, settings_changed
 from tests.dirty_registry import write_registry
-from tests.support import assert_matches_sql
+from tests.support import Collected, assert_matches_sql
 
 QUERIES = available_queries()
 MAIN_JOBS = ("full_refresh", "fact_vehicles", "warehouse_load", "fleet_overview", "merge_changes")
@@ -18,30 +20,49 @@ def sql_of(name):
 
 
 def pytest_generate_tests(metafunc):
-    if "tables" in metafunc.fixturenames:
+    if "table_set" in metafunc.fixturenames:
         chosen = metafunc.config.getoption("tables").split(",")
-        metafunc.parametrize("tables", chosen, indirect=True)
+        metafunc.parametrize("table_set", chosen, scope="module")
 
 
-@pytest.fixture
-def tables(request, tmp_path):
-    if request.param == "empty":
-        return write_registry(tmp_path, keep_rows=False)
-    if request.param == "dirty-as-large":
-        request.getfixturevalue("as_large_tables")
-    if request.param.startswith("dirty"):
+@pytest.fixture(scope="module")
+def tables(request, table_set, tmp_path_factory):
+    if table_set == "empty":
+        return write_registry(tmp_path_factory.mktemp("empty"), keep_rows=False)
+    if table_set.startswith("dirty"):
         return request.getfixturevalue("dirty_dir")
-    return str(request.getfixturevalue("data_root") / request.param)
+    return str(request.getfixturevalue("data_root") / table_set)
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, table_set, tables):
+    """The selected queries' results. On small tables most of their time is spent waiting, so they
+    run side by side."""
+    cases = (
+        item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames
+    )
+    names = [case["name"] for case in cases if case["table_set"] == table_set]
+    settings = LARGE_TABLE_SETTINGS if table_set == "dirty-as-large" else {}
+
+    def run(name):
+        return Collected(QUERIES[name](spark, tables))
+
+    with settings_changed(spark, settings), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in reversed(names)}
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-def test_query_matches_its_sql(spark, tables, name):
-    assert_matches_sql(QUERIES[name](spark, tables), tables, sql_of(name))
+def test_query_matches_its_sql(outcomes, tables, name):
+    assert_matches_sql(outcomes[name].result(), tables, sql_of(name))
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if not sql_of(name)])
-def test_query_without_sql_copes_with_the_tables(spark, tables, name):
-    QUERIES[name](spark, tables).collect()
+def test_query_without_sql_has_rows_if_the_tables_do(outcomes, table_set, name):
+    rows = outcomes[name].result().collect()
+    if table_set == "empty":
+        assert not any(value for row in rows for value in row if not isinstance(value, str))
+    else:
+        assert rows and not any(value != value for row in rows for value in row)
 
 
 @pytest.mark.parametrize("name", MAIN_JOBS)
