@@ -9,9 +9,10 @@ from operator import add, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 
-def constant(value: list | dict, kind: str) -> Column:
+def constant(value: list | dict, kind: DataType | str) -> Column:
     """A nested constant of the SQL type ``kind``, sent in one piece and not element by element."""
     return F.from_json(F.lit(json.dumps(value)), kind)
 

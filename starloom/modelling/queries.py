@@ -11,7 +11,8 @@ from starloom.modelling.bridge import write_provider_bridge
 from starloom.modelling.losses import lost_rows
 from starloom.operators.dimensions import build_dimension
 from starloom.operators.facts import derive_star, flatten, resolve_members
-from starloom.operators.numbering import assign_dense_id, spread_out
+from starloom.operators.numbering import total_order
+from starloom.operators.slicing import number_stored_rows
 from starloom.registry import (
     EXTRACT_COLUMNS,
     LOCATION,
@@ -40,9 +41,10 @@ def dim_electric_utility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract numbered from 1 in VIN order, with the registry's own id kept for tracing."""
-    rows, slices = spread_out(Registry(spark, data_dir).extract())
-    traced = rows.withColumnRenamed("vehicle_id", "source_vehicle_id")
-    numbered = assign_dense_id(traced, "vehicle_id", VEHICLE_STAR.row_order, slices=slices)
+    extract = Registry(spark, data_dir).extract()
+    traced = extract.withColumnRenamed("vehicle_id", "source_vehicle_id")
+    order = total_order(VEHICLE_STAR.row_order, traced.columns)
+    numbered = number_stored_rows(traced, order, "vehicle_id")
     return numbered.select(*EXTRACT_COLUMNS, "source_vehicle_id")
 
 

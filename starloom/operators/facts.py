@@ -10,7 +10,8 @@ from starloom.functions.rows import any_null, null_count
 from starloom.model import Dimension, NullKeys, Star, StarSpec
 from starloom.operators.dimensions import build_dimension
 from starloom.operators.joins import lookup
-from starloom.operators.numbering import assign_dense_id, spread_out, total_order
+from starloom.operators.numbering import total_order
+from starloom.operators.slicing import number_stored_rows
 from starloom.session import concurrently
 
 Members = Mapping[Dimension, DataFrame]
@@ -45,25 +46,36 @@ def resolve_members(rows: DataFrame, members: Members) -> DataFrame:
     return attach_ids(rows, members, "left").withColumn("unresolved", null_count(ids))
 
 
-def build_fact(source: DataFrame, spec: StarSpec, members: Members) -> DataFrame:
+def build_fact(
+    source: DataFrame, spec: StarSpec, members: Members, count: int | None = None
+) -> DataFrame:
     """The fact of ``source``, given the dimensions that ``build_dimension`` derived from it.
 
     Rows are numbered before any is dropped, so the gaps in the row ids show what was lost. The keys
-    are swapped even earlier, which keeps their text out of the sort.
+    are swapped even earlier, which keeps their text out of the sort. ``source`` must give the same
+    rows each time it is read. Passing their ``count`` saves a pass.
     """
     if spec.row_id is None:
         return swap_keys(source, members, spec.null_keys)
-    order = _order_by_ids(total_order(spec.row_order, source.columns), spec.dimensions)
-    kept = ~any_null(spec.required_columns)
-    rows, slices = spread_out(source)
-    narrow = attach_ids(rows, members, null_keys="match").select(*order, kept.alias("_kept"))
-    numbered = assign_dense_id(narrow, spec.row_id, on_conflict="replace", slices=slices)
+    order = total_order(spec.row_order, source.columns)
+
+    def with_ids(rows: DataFrame) -> DataFrame:
+        marked = rows.withColumn("_kept", ~any_null(spec.required_columns))
+        return attach_ids(marked, members, null_keys="match")
+
+    by_ids = _order_by_ids(order, spec.dimensions)
+    numbered = number_stored_rows(
+        source, order, spec.row_id, count=count, slim=with_ids, slim_order=by_ids
+    )
     carried = [column for column in source.columns if column not in spec.key_columns]
     return numbered.where("_kept").select(*total_order(carried, [spec.row_id]), *spec.id_columns)
 
 
 def derive_star(source: DataFrame, spec: StarSpec) -> Star:
-    """The star of ``source`` as DataFrames, for use without storing it."""
+    """The star of ``source`` as DataFrames, for use without storing it.
+
+    The fact is computed from ``source`` whenever it is used, so that must not change meanwhile.
+    """
     spec.check_source(source)
     members = concurrently(
         source.sparkSession, lambda dimension: build_dimension(source, dimension), spec.dimensions

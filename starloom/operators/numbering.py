@@ -2,7 +2,8 @@
 
 ``row_number()`` over an unpartitioned window sorts the whole table in one task. Here the table is
 cut into consecutive slices of the order, each task numbers one slice, and a row's id is its number
-in the slice plus the size of all earlier slices.
+in the slice plus the size of all earlier slices. That takes a sorted copy, which makes it safe for
+any DataFrame. For a table that is stored already, ``slicing`` does without the copy.
 """
 
 from __future__ import annotations
@@ -14,8 +15,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.rows import constant, total
-from starloom.session import shuffle_partitions
+from starloom.functions.rows import constant
 from starloom.sources.scratch import spool
 
 SLICE = "_slice"
@@ -23,7 +23,6 @@ PLACE = "_place"
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
 _PLACE_BITS = 33
-_ROWS_WORTH_A_TASK = 20_000
 
 
 def assign_dense_id(
@@ -43,7 +42,7 @@ def assign_dense_id(
     order; otherwise the new column comes last.
 
     Unless told the number of ``slices``, Spark merges those that are small in compressed bytes.
-    Copies of a row compress to almost nothing, so use ``spread_out`` if there may be many.
+    Copies of a row compress to almost nothing, so name a number if there may be many.
     """
     if id_column in rows.columns and on_conflict != "replace":
         raise ValueError(f"there is a column {id_column} already")
@@ -53,21 +52,6 @@ def assign_dense_id(
     return numbered.select(*total_order(rows.columns, [id_column]))
 
 
-def spread_out(rows: DataFrame) -> tuple[DataFrame, int | None]:
-    """Count stored rows, and return them ready for numbering, with a number of slices to use.
-
-    If one partition, such as a file that can't be split, has over a quarter of the rows, they are
-    dealt out first. Otherwise one task would read it twice, and its copies would share a slice.
-    """
-    sizes = rows.groupBy(F.spark_partition_id()).count()
-    count, largest = sizes.agg(total("count"), F.max("count")).first()
-    slices = min(count // _ROWS_WORTH_A_TASK, shuffle_partitions(rows.sparkSession))
-    if slices < 2:
-        return rows, None
-    is_lopsided = slices > 4 and largest > count / 4
-    return (rows.repartition(slices) if is_lopsided else rows), slices
-
-
 def ordered_slices(
     rows: DataFrame,
     order: Sequence[str],
@@ -88,11 +72,16 @@ def ordered_slices(
         .select(
             *(rows.columns if keep is None else keep),
             F.spark_partition_id().alias(SLICE),
-            F.monotonically_increasing_id().bitwiseAND(2**_PLACE_BITS - 1).alias(PLACE),
+            place_in_partition().alias(PLACE),
         )
     )
 
 
+def place_in_partition() -> Column:
+    """Each row's number within its partition, from 0."""
+    return F.monotonically_increasing_id().bitwiseAND(2**_PLACE_BITS - 1)
+
+
 def total_order(order_by: Sequence[str], columns: Sequence[str]) -> list[str]:
     """``order_by`` followed by the other columns, so that only identical rows tie."""
     return [*order_by, *(column for column in columns if column not in order_by)]

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 BROADCAST_BYTES = "spark.starloom.broadcastBytes"
 HOT_KEY_ROWS = "spark.starloom.hotKeyRows"
+SLICE_ROWS = "spark.starloom.sliceRows"
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -46,6 +47,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, "100000"))
 
 
+def slice_rows(spark: SparkSession) -> int:
+    """About the most rows that one task sorts when a stored table is numbered."""
+    return int(spark.conf.get(SLICE_ROWS, "2000000"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -1,10 +1,13 @@
+from datetime import datetime
+from decimal import Decimal
 from random import Random
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from starloom.operators.numbering import SLICE, assign_dense_id, ordered_slices, spread_out
+from starloom.operators.numbering import SLICE, assign_dense_id, ordered_slices
+from starloom.operators.slicing import number_stored_rows
 from starloom.session import local_rows
 from tests.support import in_order, largest_share, plan_of, rows_of
 
@@ -60,12 +63,38 @@ def test_an_empty_table_gets_an_empty_id_column(spark):
 @pytest.mark.parametrize("partitions", [1, 16])
 def test_copies_of_one_row_are_spread_however_well_they_compress(spark, partitions):
     value = F.when(F.col("id") % 2 == 0, F.xxhash64("id")).alias("value")
-    rows, slices = spread_out(spark.range(0, 160_000, numPartitions=partitions).select(value))
-    assert ("RoundRobin" in plan_of(rows)) == (partitions == 1)
-    sliced = ordered_slices(rows, ["value"], slices)
+    rows = spark.range(0, 160_000, numPartitions=partitions).select(value)
+    assert largest_share(number_stored_rows(rows, ["value"], "id")) < 0.25
+
+
+def test_a_sorted_copy_cuts_a_run_of_copies_too(spark):
+    value = F.when(F.col("id") % 2 == 0, F.xxhash64("id")).alias("value")
+    sliced = ordered_slices(spark.range(0, 16_000, numPartitions=16).select(value), ["value"], 8)
     assert largest_share(sliced, F.col(SLICE)) < 0.25
 
 
+@pytest.mark.parametrize("slice_rows", [1, 7, 25, 100, 1000])
+def test_a_stored_table_is_numbered_in_slices_that_follow_its_size(
+    spark, configure, written_plans, slice_rows
+):
+    configure({"spark.starloom.sliceRows": str(slice_rows), "spark.sql.shuffle.partitions": "1"})
+    rows = random_rows(300)
+    table = local_rows(spark, rows, "text string, number int")
+    numbered = number_stored_rows(table, table.columns, "id")
+    assert rows_of(numbered) == [(*row, number) for number, row in enumerate(in_order(rows), 1)]
+    assert largest_share(numbered) * len(rows) <= 2 * slice_rows
+    assert not written_plans
+
+
+def test_cuts_may_have_any_orderable_type(spark, configure):
+    configure({"spark.starloom.sliceRows": "5"})
+    kinds = [(datetime(2025, 1, 1, microsecond=n), Decimal(n) / 7, bytes([n])) for n in range(4)]
+    rows = [(moment, round(share, 20), code) for moment, share, code in kinds] * 12
+    table = local_rows(spark, rows, "`a b` timestamp_ntz, share decimal(30, 20), code binary")
+    numbered = number_stored_rows(table, table.columns, "id")
+    assert rows_of(numbered) == [(*row, number) for number, row in enumerate(sorted(rows), 1)]
+
+
 def test_no_step_gathers_the_rows_in_one_task(spark, written_plans):
     numbered = assign_dense_id(spark.range(100), "number")
     plans = "".join([*written_plans, plan_of(numbered)])
@@ -73,7 +102,7 @@ def test_no_step_gathers_the_rows_in_one_task(spark, written_plans):
     assert "SinglePartition" not in plans
 
 
-def test_ids_are_the_same_when_tasks_fail_and_run_again(spark, as_large_tables):
+def test_ids_are_the_same_when_tasks_fail_and_run_again(spark, as_large_tables, configure):
     def fail_on_first_attempt(batches):
         yield from batches
         task = TaskContext.get()
@@ -82,5 +111,10 @@ def test_ids_are_the_same_when_tasks_fail_and_run_again(spark, as_large_tables):
 
     rows = random_rows(200)
     table = local_rows(spark, rows, "text string, number int").coalesce(3)
-    numbered = assign_dense_id(table.mapInArrow(fail_on_first_attempt, table.schema), "id")
-    assert rows_of(numbered) == [(*row, number) for number, row in enumerate(in_order(rows), 1)]
+    failing = table.mapInArrow(fail_on_first_attempt, table.schema)
+    expected = [(*row, number) for number, row in enumerate(in_order(rows), 1)]
+    assert rows_of(assign_dense_id(failing, "id")) == expected
+
+    configure({"spark.starloom.sliceRows": "40"})
+    stored = number_stored_rows(failing, table.columns, "id")
+    assert rows_of(stored.mapInArrow(fail_on_first_attempt, stored.schema)) == expected
