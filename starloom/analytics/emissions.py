@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.text import standardized
+from starloom.functions.text import listed_names, standardized
 from starloom.model import Star
 from starloom.operators.facts import flatten
 from starloom.operators.joins import lookup
-from starloom.registry import BATTERY, PLAUSIBLE_RANGE, PLUG_IN_HYBRID, VEHICLE_TYPE
+from starloom.registry import (
+    BATTERY,
+    PLAUSIBLE_INTENSITY,
+    PLAUSIBLE_RANGE,
+    PLUG_IN_HYBRID,
+    VEHICLE_TYPE,
+)
 
 
 @dataclass(frozen=True)
@@ -29,15 +36,18 @@ class Assumptions:
 def avoided_emissions(
     star: Star, assumptions: Assumptions = Assumptions(), grid: DataFrame | None = None
 ) -> DataFrame:
-    """Per state, county and utility: electric miles, the fuel they replace, and the net CO2 saved.
+    """Per state, county and provider: electric miles, the fuel they replace, and the net CO2 saved.
 
     A battery vehicle drives all its miles on electricity. A hybrid is charged every night and its
     daily distance is exponentially distributed, so it drives 1 - exp(-range / mean distance) of
     them so. Vehicles of an unknown drive type count in vehicles, but not in estimated_vehicles, and
-    save nothing. ``grid`` may give an electric_utility its own co2_kg_per_kwh.
+    save nothing.
+
+    Names are standardised, and a vehicle with several providers is shared equally among them.
+    ``grid`` may give a provider its own co2_kg_per_kwh; intensity_reported says where it did.
     """
     driven = _electric_miles(star.members[VEHICLE_TYPE], assumptions)
-    areas = (
+    lists = (
         flatten(Star(star.fact, {**star.members, VEHICLE_TYPE: driven}))
         .groupBy("state", "county", "electric_utility")
         .agg(
@@ -46,11 +56,12 @@ def avoided_emissions(
             F.zeroifnull(F.sum("electric_miles")).alias("electric_miles"),
         )
     )
-    intensity = F.lit(assumptions.co2_kg_per_kwh)
-    if grid is not None:
-        known = grid.select("electric_utility", "co2_kg_per_kwh")
-        areas = lookup(areas, known, ["electric_utility"], "left")
-        intensity = F.coalesce("co2_kg_per_kwh", intensity)
+    areas = _shared_among_providers(lists, ("vehicles", "estimated_vehicles", "electric_miles"))
+    if grid is None:
+        areas = areas.withColumn("co2_kg_per_kwh", F.lit(None).cast("double"))
+    else:
+        areas = lookup(areas, grid.select("provider", "co2_kg_per_kwh"), ["provider"], "left")
+    intensity = F.coalesce("co2_kg_per_kwh", F.lit(assumptions.co2_kg_per_kwh))
 
     gallons = F.col("electric_miles") / assumptions.gasoline_miles_per_gallon
     mwh = F.col("electric_miles") * assumptions.kwh_per_mile / 1000
@@ -61,10 +72,31 @@ def avoided_emissions(
         "tailpipe_co2_tonnes": tailpipe,
         "grid_co2_tonnes": generation,
         "net_co2_tonnes_avoided": tailpipe - generation,
+        "intensity_reported": F.isnotnull("co2_kg_per_kwh"),
     }
     return areas.withColumns(figures).drop("co2_kg_per_kwh")
 
 
+def latest_intensities(reports: DataFrame) -> DataFrame:
+    """Each provider's co2_kg_per_kwh, from its last plausible report on its latest year."""
+    plausible = reports.where(F.col("co2_grams_per_kwh").between(*PLAUSIBLE_INTENSITY))
+    latest = F.max_by("co2_grams_per_kwh", F.struct("report_year", "report_id"))
+    providers = plausible.groupBy(standardized(F.col("provider")).alias("provider"))
+    return providers.agg((latest / 1000).alias("co2_kg_per_kwh"))
+
+
+def _shared_among_providers(lists: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Vehicles without any provider stay, under a null one."""
+    listed = lists.withColumn("providers", listed_names(standardized(F.col("electric_utility"))))
+    shares = F.greatest(F.array_size("providers"), F.lit(1))
+    places = (standardized(F.col(name)).alias(name) for name in ("state", "county"))
+    return (
+        listed.withColumn("provider", F.explode_outer("providers"))
+        .groupBy(*places, "provider")
+        .agg(*(F.sum(F.col(name) / shares).alias(name) for name in measures))
+    )
+
+
 def _electric_miles(vehicle_types: DataFrame, assumptions: Assumptions) -> DataFrame:
     drive, rated = standardized(F.col("vehicle_type")), F.col("electric_range")
     is_rated = rated.between(*PLAUSIBLE_RANGE)

@@ -5,17 +5,20 @@ The extract is reduced to its distinct lists of providers before any list is spl
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.rows import total
 from starloom.functions.text import listed_names
 from starloom.modelling.bridge import explode_providers
 from starloom.operators.components import label_components
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, union_all
 from starloom.registry import BATTERY
+from starloom.session import shuffle_partitions
 from starloom.sources.scratch import spool
 
+_SHORT_LIST = 8
+
 
 def provider_load(extract: DataFrame) -> DataFrame:
     """Each provider's vehicles; allocated_vehicles shares out those with several providers."""
@@ -59,29 +62,55 @@ def networks(extract: DataFrame) -> DataFrame:
 
 
 def _partner_counts(listings: DataFrame) -> DataFrame:
-    """Count each provider's partners without pairing up the providers of a list.
+    """Each provider's partners: the size of the union of its lists, less itself.
 
-    A provider's longest list, its home, counts by its size alone. Only the names that its other
-    lists have beyond that are spelled out, and those once for all providers of the same home.
+    Long lists are counted by groups of providers. A short one has at most ``_SHORT_LIST`` names to
+    add to each of its providers, so no step has more rows than a fixed multiple of the listings.
     """
-    homes = spool(
-        listings.groupBy("provider").agg(
-            F.max_by("list", F.struct("list_size", "list")).alias("home"),
-            F.max("list_size").alias("home_size"),
-        )
+    is_long = F.col("list_size") > _SHORT_LIST
+    longest_first = F.sort_array(
+        F.collect_list(F.when(is_long, F.struct("list_size", "list"))), False
+    )
+    providers = spool(listings.groupBy("provider").agg(longest_first["list"].alias("long_lists")))
+    counts = [
+        providers.select("provider", (-(F.size("long_lists") > 0).cast("long")).alias("gain")),
+        _gains_from_long_lists(providers),
+        _gains_from_short_lists(lookup(listings.where(~is_long), providers, ["provider"])),
+    ]
+    return union_all(counts).groupBy("provider").agg(F.sum("gain").alias("partners"))
+
+
+def _gains_from_long_lists(providers: DataFrame) -> DataFrame:
+    """Per provider and long list, how many of the list's providers are in none of its longer ones.
+
+    That depends only on the longer lists. So a list's providers are grouped by those, and groups
+    are compared, not providers. The comparisons are spread over tasks and summed up on the spot.
+    """
+    steps = providers.select("*", F.posexplode("long_lists").alias("place", "list")).select(
+        "provider", "list", F.slice("long_lists", 1, F.col("place")).alias("longer")
     )
-    names = listings.select("list", F.col("provider").alias("partner"))
-    elsewhere = (
-        lookup(listings, homes, ["provider"])
-        .where(F.col("list") != F.col("home"))
-        .select("provider", "home", "list")
+    groups = spool(steps.groupBy("list", "longer").count())
+    tasks = shuffle_partitions(groups.sparkSession)
+    spread = groups.drop("count").repartition(tasks, "list", "longer")
+    gains = (
+        lookup(spread, groups.withColumnRenamed("longer", "their_longer"), ["list"])
+        .where(~F.arrays_overlap("longer", "their_longer"))
+        .groupBy("list", "longer")
+        .agg(F.sum("count").alias("gain"))
     )
-    met = lookup(elsewhere.select("home", "list").distinct(), names, ["list"])
-    beyond_home = lookup(met, names.toDF("home", "partner"), ["home", "partner"], "left_anti")
-    further = (
-        elsewhere.join(beyond_home, ["home", "list"])
-        .groupBy("provider")
-        .agg(F.count_distinct("partner").alias("further"))
+    return lookup(steps, spool(gains), ["list", "longer"]).select("provider", "gain")
+
+
+def _gains_from_short_lists(listings: DataFrame) -> DataFrame:
+    """Per provider, how many others share a short list with it, but no long one."""
+    members = F.collect_list(F.struct("provider", "long_lists")).alias("members")
+    own = listings.groupBy("list").agg(members).select(F.inline("members"), "members")
+
+    def is_new(other: Column) -> Column:
+        counted = F.arrays_overlap("long_lists", other["long_lists"])
+        return (other["provider"] != F.col("provider")) & ~counted
+
+    met = own.select(
+        "provider", F.explode(F.filter("members", is_new)["provider"]).alias("partner")
     )
-    partners = F.col("home_size") - 1 + F.zeroifnull("further")
-    return homes.join(further, "provider", "left").select("provider", partners.alias("partners"))
+    return met.groupBy("provider").agg(F.count_distinct("partner").alias("gain"))

@@ -48,8 +48,10 @@ def district_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def emissions_avoided_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fuel and emissions that the fleet avoids in a year, per county and utility."""
-    return emissions.avoided_emissions(Registry(spark, data_dir).staged_star())
+    """The fuel and emissions that the fleet avoids in a year, per county and provider."""
+    registry = Registry(spark, data_dir)
+    grid = emissions.latest_intensities(registry.grid_reports())
+    return emissions.avoided_emissions(registry.staged_star(), grid=grid)
 
 
 def range_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the exact reports return, in DuckDB SQL."""
 
-from starloom.sql import DISTRICT, PROVIDERS, first_rows, none_null
+from starloom.sql import DISTRICT, PROVIDERS, each, first_rows, none_null
 
 _VEHICLES = """
     stage_vehicles
@@ -90,9 +90,11 @@ DISTRICT_TYPE_MIX = f"""
     FROM {_VEHICLES} GROUP BY state, district
 """
 
-EMISSIONS_AVOIDED_ESTIMATE = """
+_STANDARDIZED = "nullif(upper(trim(regexp_replace({0}, '[ \t\u00a0]+', ' ', 'g'), ' ')), '') AS {0}"
+
+EMISSIONS_AVOIDED_ESTIMATE = f"""
     WITH driven AS (
-        SELECT state, county, electric_utility,
+        SELECT {each(_STANDARDIZED, "state, county, electric_utility")},
                11500 * CASE upper(trim(vehicle_type, ' \t\u00a0'))
                    WHEN 'BEV' THEN 1
                    WHEN 'PHEV' THEN 1 - exp(
@@ -102,16 +104,30 @@ EMISSIONS_AVOIDED_ESTIMATE = """
         LEFT JOIN stage_vehicle_types USING (vehicletype_id)
         LEFT JOIN stage_locations USING (location_id)
         LEFT JOIN stage_utilities USING (electric_utility_id)
+    ),
+    shared AS (
+        SELECT state, county, miles, 1 / greatest(len(providers), 1) AS share,
+               unnest(if(len(providers) > 0, providers, [NULL])) AS provider
+        FROM (SELECT *, {PROVIDERS} AS providers FROM driven)
+    ),
+    grid AS (
+        SELECT provider, co2_grams_per_kwh / 1000 AS intensity
+        FROM (SELECT * REPLACE ({each(_STANDARDIZED, "provider")}) FROM grid_intensity)
+        WHERE co2_grams_per_kwh BETWEEN 0 AND 2000
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY provider ORDER BY report_year DESC NULLS LAST, report_id DESC
+        )
     )
-    SELECT state, county, electric_utility, count(*) AS vehicles,
-           count(miles) AS estimated_vehicles,
-           coalesce(sum(miles), 0) AS electric_miles,
+    SELECT state, county, provider, sum(share) AS vehicles,
+           coalesce(sum(share) FILTER (miles IS NOT NULL), 0) AS estimated_vehicles,
+           coalesce(sum(miles * share), 0) AS electric_miles,
            electric_miles / 25 AS gallons_avoided,
            electric_miles * 0.32 / 1000 AS electricity_mwh,
            gallons_avoided * 8.887 / 1000 AS tailpipe_co2_tonnes,
-           electricity_mwh * 0.37 AS grid_co2_tonnes,
-           tailpipe_co2_tonnes - grid_co2_tonnes AS net_co2_tonnes_avoided
-    FROM driven GROUP BY state, county, electric_utility
+           electricity_mwh * coalesce(max(intensity), 0.37) AS grid_co2_tonnes,
+           tailpipe_co2_tonnes - grid_co2_tonnes AS net_co2_tonnes_avoided,
+           max(intensity) IS NOT NULL AS intensity_reported
+    FROM shared LEFT JOIN grid USING (provider) GROUP BY state, county, provider
 """
 
 RANGE_PRICE_STATS = """

@@ -51,6 +51,8 @@ EXTRACT_COLUMNS = tuple(EXTRACT.fieldNames())
 
 ARCHIVED_LINES = schema_of(file_name=TEXT, line_no=BIGINT, line_text=TEXT)
 
+GRID_REPORTS = schema_of(report_id=BIGINT, provider=TEXT, report_year=INT, co2_grams_per_kwh=INT)
+
 CHANGE_FEED = StructType(
     schema_of(change_id=BIGINT, change_kind=TEXT, changed_at=MOMENT, published_at=MOMENT).fields
     + EXTRACT.fields
@@ -67,10 +69,12 @@ ELIGIBLE, NOT_ELIGIBLE, ELIGIBILITY_UNKNOWN = "Eligible", "Not eligible, short r
 PLACEHOLDER_TEXTS = ("N/A", "NULL")
 PLACEHOLDER_IDS = ("0", *PLACEHOLDER_TEXTS)
 
-# The least and the greatest electric_range, base_msrp and model_year that isn't a slip.
+# The least and the greatest electric_range, base_msrp, model_year and co2_grams_per_kwh that isn't
+# a slip.
 PLAUSIBLE_RANGE = (1, 700)
 PLAUSIBLE_PRICE = (1_000, 500_000)
 PLAUSIBLE_YEARS = (1990, 2050)
+PLAUSIBLE_INTENSITY = (0, 2000)
 
 VEHICLE_TYPE = Dimension(
     "vehicletype",
@@ -148,6 +152,10 @@ class Registry:
         }
         return Star(self.table(STAGED_FACT, VEHICLE_FACT), members)
 
+    def grid_reports(self) -> DataFrame:
+        """The carbon dioxide per kilowatt hour that single providers reported, year by year."""
+        return self.table("grid_intensity", GRID_REPORTS)
+
     def delivery_lines(self) -> DataFrame:
         """A delivery of CSV files, archived as one row per line."""
         return self.table("extract_lines", ARCHIVED_LINES)

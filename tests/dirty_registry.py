@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from starloom.registry import (
     CHANGE_FEED,
     EXTRACT,
+    GRID_REPORTS,
     STAGED_DIMENSIONS,
     STAGED_FACT,
     VEHICLE_FACT,
@@ -85,6 +86,7 @@ def _tables(random):
         "extract_lines": _delivery(random),
         **_staged_star(random, prior),
         **_order_tables(random),
+        "grid_intensity": _table([_grid_report(random, n) for n in range(30)], GRID_REPORTS),
     }
 
 
@@ -178,6 +180,15 @@ def _staged_star(random, vehicles):
     return {**tables, STAGED_FACT: _table(facts, VEHICLE_FACT)}
 
 
+def _grid_report(random, report_id):
+    return {
+        "report_id": report_id,
+        "provider": random.choice(["NORTH", " north", "SOUTH", "East", "HILL", "IDLE", None]),
+        "report_year": random.choice([2022, 2023, 2024, None]),
+        "co2_grams_per_kwh": random.choice([0, 20, 400, 950, -1, 99999, None]),
+    }
+
+
 def _order_tables(random):
     def some(count, *values):
         return [None if random.random() < 0.08 else random.choice(values) for _ in range(count)]

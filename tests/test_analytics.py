@@ -5,10 +5,10 @@ import pytest
 
 from starloom import derive_star, write_star
 from starloom.analytics import dashboard, queries
-from starloom.analytics.emissions import Assumptions, avoided_emissions
+from starloom.analytics.emissions import Assumptions, avoided_emissions, latest_intensities
 from starloom.analytics.providers import networks
 from starloom.plans.refresh import reload_warehouse
-from starloom.registry import VEHICLE_STAR, Registry
+from starloom.registry import GRID_REPORTS, VEHICLE_STAR, Registry
 from starloom.session import local_rows
 from starloom.warehouse.catalog import Warehouse
 from starloom.warehouse.tables import loaded_star
@@ -33,28 +33,32 @@ def test_a_report_reads_only_the_ids_it_needs_from_the_fact(spark, dirty_dir):
     assert "stage_locations" not in plan
 
 
-def test_emissions_follow_the_assumptions_and_each_utilitys_grid(spark):
+def test_emissions_follow_the_assumptions_and_each_providers_grid(spark):
     vehicles = [
         vehicle(electric_utility="CLEAN"),
         vehicle(electric_utility="USUAL", vehicle_type=" bev"),
         vehicle(electric_utility="USUAL", vehicle_type="steam"),
         vehicle(electric_utility="HYBRID", vehicle_type="PHEV", electric_range=10),
+        vehicle(electric_utility="Clean || other"),
     ]
     assumptions = Assumptions(3650, 36.5, co2_kg_per_gallon=10, kwh_per_mile=0.2, co2_kg_per_kwh=1)
-    grid = local_rows(spark, [("CLEAN", 0.0)], "electric_utility string, co2_kg_per_kwh double")
+    reports = [(1, "CLEAN", 2024, 500), (2, " clean", 2024, 0), (3, "CLEAN", 2023, 900)]
+    grid = latest_intensities(local_rows(spark, [*reports, (4, "CLEAN", 2024, -1)], GRID_REPORTS))
     star = derive_star(extract_of(spark, vehicles), VEHICLE_STAR)
     saved = avoided_emissions(star, assumptions, grid)
-    assert rows_of(saved, "electric_utility", "estimated_vehicles", "net_co2_tonnes_avoided") == [
-        ("CLEAN", 1, pytest.approx(1.0)),
+    assert rows_of(saved, "provider", "estimated_vehicles", "net_co2_tonnes_avoided") == [
+        ("CLEAN", 1.5, pytest.approx(1.5)),
         ("HYBRID", 1, pytest.approx(0.27 * 0.6321206)),
+        ("OTHER", 0.5, pytest.approx(0.135)),
         ("USUAL", 1, pytest.approx(0.27)),
     ]
 
 
-def test_partners_are_counted_once_however_many_lists_they_share(spark):
+@pytest.mark.parametrize("longest", [5, 14])
+def test_partners_are_counted_once_however_many_lists_they_share(spark, longest):
     random = Random(8)
     names = [f"P{number}" for number in range(60)]
-    lists = [names[:25], *(random.sample(names, random.randint(1, 5)) for _ in range(40))]
+    lists = [names[:25], *(random.sample(names, random.randint(1, longest)) for _ in range(40))]
     expected = {
         name: len({other for listed in lists if name in listed for other in listed}) - 1
         for name in set().union(*lists)
@@ -63,6 +67,18 @@ def test_partners_are_counted_once_however_many_lists_they_share(spark):
     assert dict(rows_of(networks(extract), "provider", "partners")) == expected
 
 
+def test_very_long_lists_are_counted_without_pairing_their_providers(spark):
+    size = 30_000
+    shared, left, right = ([f"{side}{number}" for number in range(size)] for side in "SLR")
+    lists = [shared + left, shared + right, *([name, f"OWN {name}"] for name in shared)]
+    extract = local_rows(spark, [("|".join(names),) for names in lists], "electric_utility string")
+    assert rows_of(networks(extract).groupBy("partners").count()) == [
+        (1, size),
+        (2 * size - 1, 2 * size),
+        (3 * size, size),
+    ]
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "dirty_dir"])
 def test_approximate_quantiles_are_within_a_percent_of_their_rank(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
