@@ -1,107 +1,142 @@
 """Exact counts within a radius of every point, without pairing up the points of a dense area.
 
-Points are placed on the unit sphere, where great-circle distance grows with straight distance, and
-space is cut into cubes. A point visits the eight cubes that its circle can touch. A sparse cube
-shows it its few points. A crowded cube shows it up to 64 smaller ones instead, each with its totals
-and the box around its points: a box inside the circle counts whole, one outside not at all, and
-only one that the circle's edge cuts is visited in the next pass.
+Points are placed on the unit sphere, where great-circle distance grows with straight distance. They
+are ordered along a space-filling curve and cut into blocks, each with the box around its points.
+Boxes are compared first: a block wholly within reach of another adds its totals to all of that
+one's points at once, and one wholly out of reach adds nothing. Only blocks that the edge of the
+reach runs through meet in a task, which does the same with smaller boxes before it measures single
+points, and hands back one sum per point.
 """
 
 from __future__ import annotations
 
 import math
-from itertools import product
+from collections.abc import Iterator
+from itertools import groupby, product
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.geo import unit_vector
-from starloom.functions.rows import any_null, constant
-from starloom.operators.joins import lookup, union_all
+from starloom.functions.rows import constant
+from starloom.operators.joins import lookup
+from starloom.operators.numbering import assign_dense_id
+from starloom.session import shuffle_partitions
 from starloom.sources.scratch import spool
+from starloom.workers import ship_library
 
 EARTH_RADIUS_KM = 6371.0
 
 _AXES = ("u", "v", "w")
-_POINT = ("point", *_AXES)
-_CUBE = tuple(f"cube_{axis}" for axis in _AXES)
 _TOTALS = ("nearby_vehicles", "nearby_points")
-_SUBDIVISIONS = 4
-_SMALLEST_SIDE = 1e-15
+_POINTS_PER_SMALL_BOX = 64
+_CURVE_STEPS = 2**30
 
 
-def counts_within(points: DataFrame, radius_km: float, sparse_points: int = 256) -> DataFrame:
+def counts_within(points: DataFrame, radius_km: float, block_points: int = 2048) -> DataFrame:
     """For each of the ``weighted_points``, the nearby_vehicles and nearby_points, itself included.
 
-    A cube is crowded if it has more than ``sparse_points``, which affects only the work done.
+    ``block_points`` is the size of a block, which affects only the work done.
     """
     if radius_km <= 0:
         raise ValueError("the radius must be above 0")
+    ship_library(points.sparkSession)
     reach = 2 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2)
-    side = 2.001 * reach
     position = dict(zip(_AXES, unit_vector(F.col("x"), F.col("y")), strict=True))
-    points = spool(points.withColumns({"point": F.monotonically_increasing_id(), **position}))
-
-    targets, visits, settled = points, _first_visits(points, side), []
-    while True:
-        most = sparse_points if side > _SMALLEST_SIDE else math.inf
-        parts, targets = _parts_of_cubes(targets, side, most)
-        seen = spool(_visit(visits, parts, reach))
-        settled.append(seen.where(any_null(_CUBE)))
-        visits = seen.where(~any_null(_CUBE)).select(*_POINT, *_CUBE)
-        if visits.isEmpty():
-            break
-        side /= _SUBDIVISIONS
-    nearby = union_all(settled).groupBy("point").agg(*_sums())
+    placed = points.withColumns({"curve": _place_on_curve(), **position})
+    points = assign_dense_id(placed, "point", ["curve"], first_id=0)
+    points = points.withColumn("block", F.floor(F.col("point") / block_points))
+
+    blocks = spool(_blocks(points, side=1.001 * reach))
+    pairs = spool(_blocks_in_reach(blocks, reach))
+    per_block = pairs.where("is_whole").groupBy("block").agg(*(F.sum(n).alias(n) for n in _TOTALS))
+    whole = lookup(points.select("point", "block"), per_block, ["block"]).drop("block")
+    along_edges = _count_along_edges(pairs.where(~F.col("is_whole")), blocks, reach)
+    nearby = whole.union(along_edges).groupBy("point").agg(*(F.sum(n).alias(n) for n in _TOTALS))
     return points.join(nearby, "point").select("vehicle_location", "vehicles", *_TOTALS)
 
 
-def _cube(side: float) -> dict[str, Column]:
-    return {f"cube_{axis}": F.floor(F.col(axis) / side) for axis in _AXES}
+def _place_on_curve() -> Column:
+    """The bits of longitude and latitude in turn. Reading binary digits in base 4 spreads them."""
+    steps = (F.floor((F.col(axis) + 180) / 360 * _CURVE_STEPS) for axis in "xy")
+    x, y = (F.conv(F.bin(step), 4, 10).cast("long") for step in steps)
+    return 2 * x + y
 
 
-def _first_visits(points: DataFrame, side: float) -> DataFrame:
-    corners = constant(list(product((0, 1), repeat=3)), "array<array<int>>")
-    cube = [
-        (F.floor(F.col(axis) / side - 0.5) + F.col("corner")[index]).alias(f"cube_{axis}")
-        for index, axis in enumerate(_AXES)
-    ]
-    return points.withColumn("corner", F.explode(corners)).select(*_POINT, *cube)
-
-
-def _parts_of_cubes(points: DataFrame, side: float, most: float) -> tuple[DataFrame, DataFrame]:
-    """What each cube shows to its visitors, and the points of the crowded cubes."""
-    placed = points.withColumns(_cube(side))
-    crowds = placed.groupBy(*_CUBE).count().where(F.col("count") > most)
-    marked = lookup(placed, spool(crowds), _CUBE, "left")
-    crowded = F.isnotnull("count")
-    inner_cube = [
-        F.when(crowded, place).alias(f"inner_{name}")
-        for name, place in _cube(side / _SUBDIVISIONS).items()
-    ]
-    position = F.when(~crowded, F.struct(*_AXES)).alias("position")
-    parts = marked.groupBy(*_CUBE, *inner_cube, position).agg(
+def _blocks(points: DataFrame, side: float) -> DataFrame:
+    """Each block's box, totals and points, and the ``cubes`` of space in which it has any."""
+    return points.groupBy("block").agg(
+        F.array(*map(F.min, _AXES)).alias("low"),
+        F.array(*map(F.max, _AXES)).alias("high"),
         F.sum("vehicles").alias("nearby_vehicles"),
         F.count("*").alias("nearby_points"),
-        *(F.min(axis).alias(f"low_{axis}") for axis in _AXES),
-        *(F.max(axis).alias(f"high_{axis}") for axis in _AXES),
+        F.collect_set(F.array(*(F.floor(F.col(axis) / side) for axis in _AXES))).alias("cubes"),
+        F.sort_array(F.collect_list(F.struct("point", "vehicles", *_AXES))).alias("points"),
     )
-    # With a cube's parts side by side in the join's hash table, a visit reads them in one sweep.
-    shown = spool(parts.drop("position").sortWithinPartitions(*_CUBE))
-    return shown, marked.where(crowded).select("vehicles", *_AXES)
 
 
-def _visit(visits: DataFrame, parts: DataFrame, reach: float) -> DataFrame:
-    """Per point, a row without a cube for what is settled, and one per cube still to visit."""
+def _blocks_in_reach(blocks: DataFrame, reach: float) -> DataFrame:
+    """Each block with each ``other`` that it reaches, that one's totals, and if it ``is_whole``."""
+    occupied = blocks.select("block", "low", "high", *_TOTALS, F.explode("cubes").alias("cube"))
+    steps = F.explode(constant(list(product((-1, 0, 1), repeat=3)), "array<array<bigint>>"))
+    visits = occupied.withColumn("step", steps).select(
+        "block", "low", "high", F.zip_with("cube", "step", lambda at, step: at + step).alias("cube")
+    )
+    others = occupied.toDF("other", "other_low", "other_high", *_TOTALS, "cube")
     nearest = farthest = F.lit(0.0)
-    for axis in _AXES:
-        below, above = F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}")
-        gap, span = F.greatest(below, above, F.lit(0.0)), F.least(below, above)
+    for axis in range(len(_AXES)):
+        before = F.col("other_low")[axis] - F.col("high")[axis]
+        behind = F.col("low")[axis] - F.col("other_high")[axis]
+        gap, span = F.greatest(before, behind, F.lit(0.0)), F.least(before, behind)
         nearest, farthest = nearest + gap * gap, farthest + span * span
-    onward = [F.when(farthest > reach**2, F.col(f"inner_{name}")).alias(name) for name in _CUBE]
-    in_reach = lookup(visits, parts, _CUBE).where(nearest <= reach**2)
-    return in_reach.groupBy(*_POINT, *onward).agg(*_sums())
+    met = lookup(spool(visits.distinct()), others, ["cube"]).where(nearest <= reach**2)
+    is_whole = (farthest <= reach**2).alias("is_whole")
+    return met.select("block", "other", *_TOTALS, is_whole).distinct()
+
+
+def _count_along_edges(pairs: DataFrame, blocks: DataFrame, reach: float) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.columns))
+        for _, meetings in groupby(rows, lambda row: row[0].as_py()):
+            totals = 0
+            for _, own, others in meetings:
+                totals += _count_between(own.values, others.values, reach)
+            columns = [own.values.field("point"), *totals.T.astype(np.int64)]
+            yield pa.record_batch(columns, ["point", *_TOTALS])
+
+    contents = blocks.select("block", "points")
+    by_block = pairs.repartition(shuffle_partitions(pairs.sparkSession), "block").groupBy("block")
+    # Gathered by block first, the pairs come out of the joins side by side, with no sort of points.
+    partners = by_block.agg(F.collect_list("other").alias("all"))
+    in_order = partners.select("block", F.explode("all").alias("other"))
+    with_others = lookup(in_order, contents.toDF("other", "other_points"), ["other"])
+    loaded = lookup(with_others, contents, ["block"], skewed_like=pairs)
+    return loaded.select("block", "points", "other_points").mapInArrow(
+        count, "point long, nearby_vehicles long, nearby_points long"
+    )
 
 
-def _sums() -> list[Column]:
-    return [F.sum(name).alias(name) for name in _TOTALS]
+def _count_between(visitors: pa.StructArray, targets: pa.StructArray, reach: float) -> np.ndarray:
+    """For each visitor, the vehicles and the number of the targets within reach."""
+    here, there = (np.column_stack([side.field(a) for a in _AXES]) for side in (visitors, targets))
+    weights = np.column_stack([targets.field("vehicles"), np.ones(len(there))])
+    boxes = np.arange(0, len(there), _POINTS_PER_SMALL_BOX)
+    low, high, box_weights = (
+        fold.reduceat(values, boxes)
+        for fold, values in ((np.minimum, there), (np.maximum, there), (np.add, weights))
+    )
+    totals = []
+    for first in range(0, len(here), _POINTS_PER_SMALL_BOX):
+        some = here[first : first + _POINTS_PER_SMALL_BOX]
+        before, behind = low - some.max(axis=0), some.min(axis=0) - high
+        is_whole = np.square(np.minimum(before, behind)).sum(axis=1) <= reach**2
+        is_reached = np.square(np.maximum(before, behind).clip(0)).sum(axis=1) <= reach**2
+        cut = np.flatnonzero(np.repeat(is_reached & ~is_whole, _POINTS_PER_SMALL_BOX)[: len(there)])
+        # Measured from a nearby origin, the squares lose no precision when they are subtracted.
+        ours, theirs = some - some[0], there[cut] - some[0]
+        partial_squares = np.square(theirs).sum(axis=1) - 2 * ours @ theirs.T
+        is_near = partial_squares <= reach**2 - np.square(ours).sum(axis=1, keepdims=True)
+        totals.append(is_near.astype(float) @ weights[cut] + box_weights[is_whole].sum(axis=0))
+    return np.vstack(totals)

@@ -2,6 +2,7 @@ import math
 from random import Random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from starloom.session import local_rows
@@ -10,7 +11,7 @@ from starloom.spatial.grid import dense_zones, weighted_points
 from starloom.spatial.hubs import catchment_areas
 from starloom.spatial.radius import counts_within
 from starloom.spatial.sites import choose_sites
-from tests.support import rows_of
+from tests.support import data_files, rows_of
 
 
 def points_of(spark, texts):
@@ -35,8 +36,8 @@ def test_only_the_exact_form_is_a_point(spark):
     assert rows_of(points) == [("POINT (-180 0.5)", 2, -180.0, 0.5)]
 
 
-@pytest.mark.parametrize("sparse_points", [256, 3])
-def test_counts_within_a_radius_equal_those_of_all_pairs(spark, sparse_points):
+@pytest.mark.parametrize("block_points", [256, 70, 3])
+def test_counts_within_a_radius_equal_those_of_all_pairs(spark, block_points):
     random = Random(9)
     town = [(random.gauss(10, 0.08), random.gauss(50, 0.05)) for _ in range(150)]
     date_line = [(random.choice([-1, 1]) * random.uniform(179.9, 180), 0) for _ in range(25)]
@@ -50,7 +51,22 @@ def test_counts_within_a_radius_equal_those_of_all_pairs(spark, sparse_points):
         near = [vehicles[other] for other in points if kilometres(point, points[other]) <= 10]
         expected.append((text, vehicles[text], sum(near), len(near)))
     texts = [text for text, count in vehicles.items() for _ in range(count)]
-    assert rows_of(counts_within(points_of(spark, texts), 10, sparse_points)) == sorted(expected)
+    assert rows_of(counts_within(points_of(spark, texts), 10, block_points)) == sorted(expected)
+
+
+def test_a_dense_town_writes_few_rows_per_point(spark):
+    random, scratch = Random(3), spark.conf.get("spark.checkpoint.dir")
+    town = [
+        (round(random.gauss(10, 0.1), 9), round(random.gauss(50, 0.06), 9)) for _ in range(20_000)
+    ]
+    texts, before = [f"POINT ({x} {y})" for x, y in town], data_files(scratch)
+    nearby = dict(
+        rows_of(counts_within(points_of(spark, texts), 10), "vehicle_location", "nearby_points")
+    )
+    for text, point in zip(texts[:20], town):
+        assert nearby[text] == sum(kilometres(point, other) <= 10 for other in town)
+    written = data_files(scratch).keys() - before.keys()
+    assert sum(pq.read_metadata(file).num_rows for file in written) < 1.5 * len(town)
 
 
 def test_dense_cells_form_zones_across_corners_but_not_through_thin_cells(spark):
