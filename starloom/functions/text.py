@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StringType
+from pyspark.sql.types import DataType, IntegralType, NumericType, StringType
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _SPACING = "[ \t\u00a0]+"
@@ -24,12 +24,18 @@ def parse(text: Column, kind: DataType) -> Column:
 
 
 def convert(value: Column, source: DataType, target: DataType) -> Column:
-    """A value in the type a table declares, or null if it has none. Outer spaces don't matter."""
+    """A value in the type a table declares, or null if it has none. Outer spaces don't matter.
+
+    A number converts only if it comes back as itself, so 7.9 is no integer.
+    """
     if source == target:
         return value
     if isinstance(source, StringType):
         return parse(F.trim(value), target)
-    return value.try_cast(target)
+    converted = value.try_cast(target)
+    if isinstance(source, NumericType) and not isinstance(target, StringType):
+        return F.when(converted.try_cast(source) == value, converted)
+    return converted
 
 
 def standardized(text: Column) -> Column:

@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.model import Star, StarSpec
 from starloom.plans.star_build import (
+    is_marked_complete,
+    mark_star,
+    publications,
     read_dimensions,
     read_star,
+    run_folder,
     table_folder,
     write_dimensions,
     write_fact,
 )
-from starloom.sources.filesystem import child
 from starloom.sources.parquet import is_complete
-from starloom.sources.versioned import Journal
 
 log = logging.getLogger(__name__)
 
@@ -33,16 +35,13 @@ class PublishedStar:
         self._spark = spark
         self._spec = spec
         self._root = root
-        self._journal = Journal(spark, child(root, "published"))
+        self._journal = publications(spark, root)
 
     def published_run(self) -> str | None:
         return self._journal.latest().get("run_id")
 
     def read(self) -> Star:
-        run_id = self.published_run()
-        if run_id is None:
-            raise FileNotFoundError(f"no run is published in {self._root}")
-        return read_star(self._spark, self._spec, self._run_folder(run_id))
+        return read_star(self._spark, self._spec, self._root)
 
     def refresh(self, source: DataFrame, run_id: str, stop_after: int | None = None) -> bool:
         """Write the tables that the run still lacks, then publish it. Return whether it is.
@@ -65,6 +64,8 @@ class PublishedStar:
         if due != missing:
             log.info("Stopped run %s before %s", run_id, missing[len(due)])
             return False
+        if not is_marked_complete(spark, folder):
+            mark_star(spark, folder, complete=True)
         if self.published_run() != run_id:
             self._journal.record({"run_id": run_id})
             log.info("Published run %s", run_id)
@@ -73,4 +74,4 @@ class PublishedStar:
     def _run_folder(self, run_id: str) -> str:
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", run_id):
             raise ValueError(f"a run id must be a plain folder name, not {run_id!r}")
-        return child(self._root, "runs", run_id)
+        return run_folder(self._root, run_id)

@@ -11,14 +11,14 @@ from starloom.operators.facts import flatten
 from starloom.plans.audited_build import build_audited_star
 from starloom.plans.order_lines import ORDER_LINE_STAR, flat_order_lines
 from starloom.plans.publishing import PublishedStar
-from starloom.plans.refresh import refresh_warehouse, reload_warehouse, star_stages
+from starloom.plans.refresh import LoadedStar, refresh_warehouse, reload_warehouse, star_stages
 from starloom.plans.star_build import build_star_from_csv, write_star
 from starloom.registry import EXTRACT, LOCATION, VEHICLE_STAR, Registry
 from starloom.session import concurrently, local_rows
 from starloom.sources.parquet import read_table
 from starloom.sources.scratch import scratch_folder, scratch_scope, spool
 from starloom.warehouse.catalog import TableSpec, Warehouse
-from starloom.warehouse.tables import VEHICLES
+from starloom.warehouse.tables import KEEP_CENSUS_TRACT, VEHICLES
 
 
 def star_build_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +62,33 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat.select("vehicle_id", *flat.drop("vehicle_id").columns)
 
 
+def refresh_with_error_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh under the abort rule, load again with failing rows set aside, and report on both."""
+    delivery = Registry(spark, data_dir).restore_delivery()
+    folder, warehouse = scratch_folder(spark, "star"), Warehouse.in_scratch(spark)
+
+    def count(table: TableSpec) -> tuple[int, int]:
+        with_tract = F.count("census_tract") if table == VEHICLES else F.lit(0)
+        return warehouse.table(table.name).agg(F.count("*"), with_tract).first()
+
+    def account(rule: str, star: LoadedStar) -> list[tuple]:
+        counts = concurrently(spark, count, star.reports)
+        return [
+            (rule, table.name, load.rows_staged, load.rows_failing, load.status, *counts[table])
+            for table, load in star.reports.items()
+        ]
+
+    strict = refresh_warehouse(delivery, folder, warehouse, "abort", KEEP_CENSUS_TRACT)
+    report = account("abort", strict)
+    report += account("reject", reload_warehouse(folder, warehouse, "reject", KEEP_CENSUS_TRACT))
+    return local_rows(
+        spark,
+        report,
+        "error_rule string, table_name string, rows_staged bigint, rows_failing bigint,"
+        " status string, rows_loaded bigint, rows_with_tract bigint",
+    )
+
+
 def refresh_replaces_previous(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the same folders and tables from two extracts in turn, counting after each."""
     registry = Registry(spark, data_dir)

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
-from starloom.model import Star
-from starloom.plans.star_build import build_star_from_csv, table_folder
+from starloom.model import NullKeys, Star
+from starloom.plans.star_build import build_star_from_csv, locate_star, table_folder
 from starloom.registry import EXTRACT, VEHICLE_STAR
-from starloom.sources.parquet import is_complete
 from starloom.sources.stage import Stage
 from starloom.warehouse.catalog import TableSpec, Warehouse
-from starloom.warehouse.loading import load_tables
-from starloom.warehouse.tables import DIMENSION_TABLES, KEEP_CENSUS_TRACT, VEHICLES, loaded_star
+from starloom.warehouse.loading import LoadReport, Renames, check_error_rule, load_tables
+from starloom.warehouse.tables import DIMENSION_TABLES, VEHICLES, loaded_star
+
+
+@dataclass(frozen=True)
+class LoadedStar(Star):
+    """The star as the warehouse holds it, and the report of each table's load."""
+
+    reports: Mapping[TableSpec, LoadReport]
 
 
 def star_stages(star_folder: str) -> dict[TableSpec, Stage]:
@@ -23,24 +30,36 @@ def star_stages(star_folder: str) -> dict[TableSpec, Stage]:
     }
 
 
-def refresh_warehouse(input_path: str, star_folder: str, warehouse: Warehouse) -> Star:
-    """Build the star of a CSV extract and, if that succeeds, recreate the warehouse from it."""
-    build_star_from_csv(warehouse.spark, input_path, star_folder, EXTRACT, VEHICLE_STAR)
-    reload_warehouse(star_folder, warehouse)
-    return loaded_star(warehouse)
+def refresh_warehouse(
+    input_path: str,
+    star_folder: str,
+    warehouse: Warehouse,
+    on_error: str = "null",
+    renames: Renames = None,
+    null_keys: NullKeys = "drop",
+    **reading: object,
+) -> LoadedStar:
+    """Build the star of a CSV extract and, if that succeeds, recreate the warehouse from it.
+
+    ``reading`` holds further arguments of ``read_delimited``.
+    """
+    check_error_rule(on_error)
+    spec = replace(VEHICLE_STAR, null_keys=null_keys)
+    build_star_from_csv(warehouse.spark, input_path, star_folder, EXTRACT, spec, **reading)
+    return reload_warehouse(star_folder, warehouse, on_error, renames)
 
 
 def reload_warehouse(
-    star_folder: str, warehouse: Warehouse, on_error: str = "null", keep_census_tract: bool = False
-) -> dict[TableSpec, DataFrame]:
-    """Recreate the database and its tables from a stored star; return what ``load_tables`` does.
+    star_path: str, warehouse: Warehouse, on_error: str = "null", renames: Renames = None
+) -> LoadedStar:
+    """Recreate the database and its tables from a stored or published star.
 
-    The warehouse isn't touched unless all four folders of the star were written to their end.
+    ``on_error`` is a rule of ``load``, and ``renames`` maps the fact's staged names to declared
+    ones. The warehouse isn't touched unless all four folders stem from one finished build.
     """
-    stages = star_stages(star_folder)
-    for stage in stages.values():
-        if not is_complete(warehouse.spark, stage.path):
-            raise FileNotFoundError(f"there is no complete table in {stage.path}")
+    check_error_rule(on_error)
+    stages = star_stages(locate_star(warehouse.spark, VEHICLE_STAR, star_path))
     warehouse.recreate()
-    renames = {VEHICLES: KEEP_CENSUS_TRACT} if keep_census_tract else None
-    return load_tables(warehouse, stages, on_error, renames)
+    reports = load_tables(warehouse, stages, on_error, {VEHICLES: renames})
+    star = loaded_star(warehouse)
+    return LoadedStar(star.fact, star.members, reports)

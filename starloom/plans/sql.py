@@ -80,6 +80,27 @@ FULL_REFRESH = f"""
     FROM {numbered("records")} WHERE {_COMPLETE}
 """
 
+REFRESH_WITH_ERROR_RULE = f"""
+    WITH {DELIVERY},
+    staged AS (
+        SELECT 'vehicles' AS table_name, count(*) AS rows_staged,
+               count(*) FILTER (fails) AS rows_failing,
+               count(census_tract_2020) FILTER (NOT fails) AS tracts
+        FROM (
+            SELECT *, legislative_district IS NOT NULL AND {DISTRICT} IS NULL AS fails
+            FROM records WHERE {_COMPLETE}
+        )
+        UNION ALL SELECT 'vehicletype', count(DISTINCT row({TYPE_KEY})), 0, 0 FROM records
+        UNION ALL SELECT 'location', count(DISTINCT row({LOCATION_KEY})), 0, 0 FROM records
+        UNION ALL SELECT 'electricutility', count(DISTINCT row({UTILITY_KEY})), 0, 0 FROM records
+    )
+    SELECT error_rule, table_name, rows_staged, rows_failing,
+           if(error_rule = 'abort' AND rows_failing > 0, 'aborted', 'loaded') AS status,
+           if(status = 'aborted', 0, rows_staged - rows_failing) AS rows_loaded,
+           if(status = 'aborted', 0, tracts) AS rows_with_tract
+    FROM (SELECT *, unnest(['abort', 'reject']) AS error_rule FROM staged)
+"""
+
 REFRESH_REPLACES_PREVIOUS = f"""
     WITH sizes AS (
         SELECT run_no,

@@ -1,4 +1,8 @@
-"""Building a star and storing it as one Parquet folder per table."""
+"""Building a star and storing it as one Parquet folder per table.
+
+The folders are replaced one by one. So a mark beside them says "incomplete" from before the first
+write until after the last, and no reader takes a star whose tables might stem from two runs.
+"""
 
 from __future__ import annotations
 
@@ -14,12 +18,20 @@ from starloom.model import Dimension, Star, StarSpec
 from starloom.operators.dimensions import build_dimension
 from starloom.operators.facts import Members, build_fact
 from starloom.session import concurrently
-from starloom.sources.filesystem import child
-from starloom.sources.parquet import read_table, write_table
+from starloom.sources.filesystem import child, exists, read_text, write_text
+from starloom.sources.parquet import is_complete, read_table, write_table
 from starloom.sources.scratch import scratch_folder, scratch_scope
+from starloom.sources.versioned import Journal
 
 log = logging.getLogger(__name__)
 
+_MARK = "_STAR"
+_COMPLETE = "complete"
+
+
+class IncompleteStar(FileNotFoundError):
+    """A folder holds no star whose build ran to its end."""
+
 
 @dataclass(frozen=True)
 class CsvBuild:
@@ -38,6 +50,35 @@ def table_folder(output: str, name: str) -> str:
     return child(output, f"{name}_details")
 
 
+def run_folder(root: str, run_id: str) -> str:
+    """Where one run of a published star lies."""
+    return child(root, "runs", run_id)
+
+
+def publications(spark: SparkSession, root: str) -> Journal:
+    """The notes that say which run of a published star to read."""
+    return Journal(spark, child(root, "published"))
+
+
+def mark_star(spark: SparkSession, folder: str, *, complete: bool) -> None:
+    write_text(spark, child(folder, _MARK), _COMPLETE if complete else "incomplete")
+
+
+def is_marked_complete(spark: SparkSession, folder: str) -> bool:
+    mark = child(folder, _MARK)
+    return exists(spark, mark) and read_text(spark, mark) == _COMPLETE
+
+
+def locate_star(spark: SparkSession, spec: StarSpec, path: str) -> str:
+    """The folder of the finished star at ``path``, which may be the root of a published one."""
+    run_id = publications(spark, path).latest().get("run_id")
+    folder = path if run_id is None else run_folder(path, run_id)
+    tables = (is_complete(spark, table_folder(folder, name)) for name in spec.table_names)
+    if not (is_marked_complete(spark, folder) and all(tables)):
+        raise IncompleteStar(f"there is no complete star in {folder}")
+    return folder
+
+
 def write_dimensions(source: DataFrame, dimensions: Iterable[Dimension], output: str) -> Members:
     """Derive and store the dimensions side by side, and return them as stored."""
 
@@ -48,21 +89,28 @@ def write_dimensions(source: DataFrame, dimensions: Iterable[Dimension], output:
         return concurrently(source.sparkSession, write, dimensions)
 
 
-def write_fact(source: DataFrame, spec: StarSpec, members: Members, output: str) -> DataFrame:
+def write_fact(
+    source: DataFrame, spec: StarSpec, members: Members, output: str, count: int | None = None
+) -> DataFrame:
     """Store the fact that points to ``members``, and return it as stored."""
     with scratch_scope():
-        return _write(build_fact(source, spec, members), table_folder(output, spec.fact_name))
+        fact = build_fact(source, spec, members, count)
+        return _write(fact, table_folder(output, spec.fact_name))
 
 
-def write_star(source: DataFrame, spec: StarSpec, output: str) -> Star:
+def write_star(source: DataFrame, spec: StarSpec, output: str, count: int | None = None) -> Star:
     """Store the star of ``source``, replacing what its folders held, and return it as stored.
 
     The fact takes its ids from the written dimensions, so the two can't disagree. ``source`` is
-    read several times; spool it first if it is costly to compute.
+    read several times; spool it first if it is costly to compute or may change. Passing its
+    ``count`` of rows saves a pass.
     """
     spec.check_source(source)
+    mark_star(source.sparkSession, output, complete=False)
     members = write_dimensions(source, spec.dimensions, output)
-    return Star(write_fact(source, spec, members, output), members)
+    fact = write_fact(source, spec, members, output, count)
+    mark_star(source.sparkSession, output, complete=True)
+    return Star(fact, members)
 
 
 def build_star_from_csv(
@@ -80,7 +128,7 @@ def build_star_from_csv(
     with scratch_scope():
         landing = scratch_folder(spark, "records")
         records, count = land_records(spark, input_path, schema, landing, **reading)
-        return CsvBuild(write_star(records, spec, output), count)
+        return CsvBuild(write_star(records, spec, output, count), count)
 
 
 def read_dimensions(spark: SparkSession, spec: StarSpec, output: str) -> Members:
@@ -90,10 +138,11 @@ def read_dimensions(spark: SparkSession, spec: StarSpec, output: str) -> Members
     }
 
 
-def read_star(spark: SparkSession, spec: StarSpec, output: str) -> Star:
-    """The star that ``write_star`` stored."""
-    fact = read_table(spark, table_folder(output, spec.fact_name))
-    return Star(fact, read_dimensions(spark, spec, output))
+def read_star(spark: SparkSession, spec: StarSpec, path: str) -> Star:
+    """The star that was stored or published at ``path``. An unfinished one is refused."""
+    folder = locate_star(spark, spec, path)
+    fact = read_table(spark, table_folder(folder, spec.fact_name))
+    return Star(fact, read_dimensions(spark, spec, folder))
 
 
 def _write(rows: DataFrame, folder: str) -> DataFrame:

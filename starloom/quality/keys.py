@@ -15,7 +15,7 @@ from starloom.sources.scratch import spool
 
 
 class BrokenStar(Exception):
-    """A star's ids aren't unique, or its fact points to members that don't exist."""
+    """A star repeats an id or a natural key, or its fact points to members that don't exist."""
 
 
 def key_violations(rows: DataFrame, key: Sequence[str], *details: Column) -> DataFrame:
@@ -63,7 +63,10 @@ def unmatched_ids(star: Star) -> DataFrame:
 
 
 def verify_star(star: Star, spec: StarSpec) -> dict[str, int]:
-    """Raise ``BrokenStar`` unless all ids are unique and known; return each table's row count."""
+    """Raise ``BrokenStar`` unless all keys are unique and all ids known; return the row counts.
+
+    A natural key that occurs twice would double the rows that are joined to it. Null equals null.
+    """
     summaries = [
         key_summary(members, dimension.name, [dimension.id_column])
         for dimension, members in star.members.items()
@@ -75,6 +78,8 @@ def verify_star(star: Star, spec: StarSpec) -> dict[str, int]:
         raise BrokenStar(f"ids are null or repeated in {broken}")
     if orphan := unmatched_ids(star).where(F.col("problem") == "orphan").first():
         raise BrokenStar(f"{orphan.dimension} has no member {orphan.member_id}")
+    if broken := _with_repeated_members(star):
+        raise BrokenStar(f"natural keys are repeated in {broken}")
     counts = {table.table_name: table.row_count for table in tables}
     return counts if spec.row_id else {**counts, spec.fact_name: star.fact.count()}
 
@@ -113,5 +118,14 @@ def id_gaps(rows: DataFrame, id_column: str, label: str, block_bits: int = 16) -
     )
 
 
+def _with_repeated_members(star: Star) -> list[str]:
+    sizes = union_all(
+        _rows_per_key(members, each.columns).select(F.lit(each.name).alias("name"), "row_count")
+        for each, members in star.members.items()
+    )
+    repeating = sizes.where("row_count > 1").select("name").distinct()
+    return sorted(name for (name,) in repeating.collect())
+
+
 def _rows_per_key(rows: DataFrame, key: Sequence[str], *details: Column) -> DataFrame:
     return rows.groupBy(*key).agg(F.count("*").alias("row_count"), *details)

@@ -3,16 +3,25 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from starloom.operators.joins import lookup
+from starloom.sources.listing import arrow_location, list_files
+from starloom.sources.scratch import spool
+from starloom.workers import ship_library
 
 _GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
+_BYTES_PER_TASK = 128 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -23,16 +32,20 @@ class Stage:
     format: str = "parquet"
     pattern: str = "*.parquet"
 
+    def files(self, spark: SparkSession) -> DataFrame:
+        return list_files(spark, self.path, self.pattern)
+
 
-def read_stage(spark: SparkSession, stage: Stage) -> list[DataFrame]:
+def read_stage(spark: SparkSession, stage: Stage, only: DataFrame | None = None) -> list[DataFrame]:
     """The staged rows, as one DataFrame for each set of files that can be read together.
 
-    Files that only differ in the case, order or presence of columns are read as one set. Parquet
-    files that disagree on a column's type are told apart by their footers.
+    Files that only differ in the case, order or presence of columns are read as one set, by Spark.
+    Parquet files that disagree on a column's type are told apart by their footers, and read by
+    Arrow in the tasks. ``only`` may hold some stored rows of ``stage.files``, to read just those.
     """
     wanted = {"pathGlobFilter": stage.pattern, "recursiveFileLookup": True}
     try:
-        return [spark.read.load(stage.path, stage.format, mergeSchema=True, **wanted)]
+        rows = spark.read.load(stage.path, stage.format, mergeSchema=True, **wanted)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
@@ -41,23 +54,54 @@ def read_stage(spark: SparkSession, stage: Stage) -> list[DataFrame]:
         # A clash found in a task arrives wrapped in the failure of its job.
         if "CANNOT_MERGE_SCHEMAS" not in str(error) or stage.format != "parquet":
             raise
-    files = spark.read.load(stage.path, "binaryFile", **wanted)
-    uris = files.select(F.col("_metadata.file_path").alias("uri"))
-    return [spark.read.parquet(*paths) for paths in _group_by_schema(uris)]
+        return _read_by_layout(stage.files(spark) if only is None else only)
+    return [rows if only is None else _from_files(rows, only)]
+
+
+def _from_files(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Files older than all that are wanted aren't opened, which spares most of a growing stage."""
+    oldest = files.agg(F.unix_micros(F.min("modified"))).first()[0] or 0
+    recent = rows.where(F.unix_micros("_metadata.file_modification_time") >= oldest)
+    traced = recent.withColumn("_uri", F.col("_metadata.file_path"))
+    return lookup(traced, files.select("uri").toDF("_uri"), ["_uri"], "left_semi").drop("_uri")
+
+
+def _read_by_layout(files: DataFrame) -> list[DataFrame]:
+    """The listing stays in Spark. Only one row per distinct layout is collected."""
+    spark = files.sparkSession
+    ship_library(spark)
+    row_groups = spool(
+        files.mapInArrow(_list_row_groups, "uri string, layout string, number bigint, size bigint")
+    )
+    layouts = row_groups.groupBy("layout").agg(F.min("uri"), F.count("*"), F.sum("size")).collect()
+
+    def read(layout: str, example: str, count: int, size: int) -> DataFrame:
+        schema = spark.read.parquet(_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(example))).schema
+        arrow_schema = to_arrow_schema(schema)
+
+        def read_row_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for group in (group for batch in batches for group in batch.to_pylist()):
+                with _open_parquet(group["uri"]) as file:
+                    for rows in file.iter_batches(10_000, [group["number"]], use_threads=False):
+                        yield rows.cast(arrow_schema)
+
+        tasks = min(count, max(size // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism))
+        own = row_groups.where(F.col("layout") == layout).select("uri", "number")
+        return own.repartition(tasks).mapInArrow(read_row_groups, schema)
 
+    return [read(*layout) for layout in sorted(layouts)]
 
-def _group_by_schema(uris: DataFrame) -> list[list[str]]:
-    """Read the footers in tasks. What comes back is the file listing, with a number per file."""
 
-    @F.udf("string", useArrow=True)
-    def footer_schema(uri: str) -> str:
-        from pyarrow import fs, parquet
+def _list_row_groups(listing: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for uri in (uri for files in listing for uri in files["uri"].to_pylist()):
+        with _open_parquet(uri) as file:
+            layout = str([(field.name, field.type) for field in file.schema_arrow])
+            sizes = [file.metadata.row_group(n).total_byte_size for n in range(file.num_row_groups)]
+        groups = [dict(uri=uri, layout=layout, number=n, size=size) for n, size in enumerate(sizes)]
+        if groups:
+            yield pa.RecordBatch.from_pylist(groups)
 
-        files, path = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-        schema = parquet.read_schema(path, filesystem=files)
-        return str([(field.name, field.type) for field in schema])
 
-    groups = defaultdict(list)
-    for uri, layout in uris.select("uri", F.xxhash64(footer_schema("uri"))).collect():
-        groups[layout].append(_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)))
-    return list(groups.values())
+def _open_parquet(uri: str) -> pq.ParquetFile:
+    files, path = arrow_location(uri)
+    return pq.ParquetFile(path, filesystem=files, coerce_int96_timestamp_unit="us")

@@ -1,4 +1,4 @@
-"""A database of typed tables in Spark's catalog."""
+"""A database of typed tables in Spark's catalog, which know the files they were loaded from."""
 
 from __future__ import annotations
 
@@ -8,9 +8,17 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starloom.sources.filesystem import absolute, child, make_folder
+from starloom.session import local_rows
+from starloom.sources.filesystem import absolute, child, glob, make_folder, move
+from starloom.sources.listing import LISTING
+from starloom.sources.parquet import write_table
 from starloom.sources.scratch import at_end_of_scope, scratch_folder
 
+_OWNER_PROPERTY = "loaded_by"
+_OWNER = "starloom"
+# Readers of a table pass over the folders in it whose names begin with an underscore.
+_SOURCES = "_sources/files"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -46,38 +54,92 @@ class Warehouse:
         return warehouse
 
     def recreate(self) -> None:
-        """Start over with an empty database, without deleting any file.
+        """Forget the warehouse's own tables with their rows and loads, without deleting any file.
 
-        The warehouse's own tables are external, so dropping one only takes it out of the catalog.
-        A managed table that someone else put here would lose its files, and therefore stays.
+        They are external, so dropping one only takes it out of the catalog. Tables that someone
+        else put in the database stay.
         """
         listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.database)}").collect()
-        for name in (self._qualified(row.tableName) for row in listed if not row.isTemporary):
-            if self.spark.catalog.getTable(name).tableType == "EXTERNAL":
-                self.spark.sql(f"DROP TABLE {name}")
+        for name in (row.tableName for row in listed if not row.isTemporary):
+            if self._properties(name).get(_OWNER_PROPERTY) == _OWNER:
+                self.spark.sql(f"DROP TABLE {self._qualified(name)}")
 
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self._qualified(name))
 
-    def replace_table(self, table: TableSpec, rows: DataFrame) -> DataFrame:
-        """Create the table anew, fill it with ``rows`` in its column order, and return it."""
+    def loaded_files(self, name: str) -> DataFrame:
+        """The listing of the files whose rows the table holds. It is empty if there is no table."""
+        folder = self._folder_of(name)
+        places = [child(folder, _SOURCES), child(folder, "load-*", _SOURCES)] if folder else []
+        if found := [place for place in places if glob(self.spark, place)]:
+            return self.spark.read.schema(LISTING).parquet(*found)
+        return local_rows(self.spark, [], LISTING)
+
+    def replace_table(
+        self, table: TableSpec, rows: DataFrame, files: DataFrame | None = None
+    ) -> DataFrame:
+        """Create the table anew from ``rows``, which come from ``files``, and return it."""
+        folder = child(self.location, table.name)
         self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(table.name)}")
-        return self._insert(table, rows, overwrite=True)
+        _write(table, rows, files, folder)
+        self._declare(table, folder)
+        return self.table(table.name)
 
-    def append(self, table: TableSpec, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table, creating it if there is none, and return it."""
-        return self._insert(table, rows, overwrite=False)
+    def ensure_table(self, table: TableSpec) -> str:
+        """The table's folder. If the catalog has no such table, it is created in a new one.
 
-    def _insert(self, table: TableSpec, rows: DataFrame, overwrite: bool) -> DataFrame:
-        name, folder = self._qualified(table.name), child(self.location, table.name)
-        make_folder(self.spark, folder)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()}) USING parquet"
-            " LOCATION :location TBLPROPERTIES (primary_key = :key)",
-            {"location": folder, "key": table.primary_key or ""},
+        So it starts empty, whatever an earlier table of its name has left behind.
+        """
+        folder = self._folder_of(table.name)
+        if folder is None:
+            folder = child(self.location, f"{table.name}-{uuid4().hex}")
+            make_folder(self.spark, folder)
+            self._declare(table, folder)
+        return folder
+
+    def accepts(self, table: TableSpec) -> bool:
+        """Whether rows of this schema can be appended: the table has it, or doesn't exist yet."""
+        return (
+            not self.spark.catalog.tableExists(self._qualified(table.name))
+            or self.table(table.name).schema.simpleString() == table.schema.simpleString()
         )
-        rows.write.insertInto(name, overwrite)
+
+    def append(
+        self, table: TableSpec, rows: DataFrame, files: DataFrame | None = None
+    ) -> DataFrame:
+        """Add ``rows``, which come from ``files``, and return the table.
+
+        Both are written out of sight and appear together, by one rename.
+        """
+        if not self.accepts(table):
+            raise ValueError(f"{table.name} has other columns than {table.schema.simpleString()}")
+        folder = self.ensure_table(table)
+        load = f"load-{uuid4().hex}"
+        _write(table, rows, files, child(folder, f"_{load}"))
+        move(self.spark, child(folder, f"_{load}"), child(folder, load))
+        self.spark.catalog.refreshTable(self._qualified(table.name))
         return self.table(table.name)
 
+    def _declare(self, table: TableSpec, folder: str) -> None:
+        self.spark.sql(
+            f"CREATE TABLE {self._qualified(table.name)} ({table.schema.toDDL()}) USING parquet"
+            " OPTIONS (recursiveFileLookup true) LOCATION :folder"
+            f" TBLPROPERTIES (primary_key = :key, folder = :folder, {_OWNER_PROPERTY} = :owner)",
+            {"folder": folder, "key": table.primary_key or "", "owner": _OWNER},
+        )
+
+    def _folder_of(self, name: str) -> str | None:
+        exists = self.spark.catalog.tableExists(self._qualified(name))
+        return self._properties(name).get("folder") if exists else None
+
+    def _properties(self, name: str) -> dict[str, str]:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._qualified(name)}").collect())
+
     def _qualified(self, name: str) -> str:
         return f"{quoted(self.database)}.{quoted(name)}"
+
+
+def _write(table: TableSpec, rows: DataFrame, files: DataFrame | None, folder: str) -> None:
+    write_table(rows.toDF(*table.schema.names).to(table.schema.toNullable()), folder)
+    if files is not None:
+        write_table(files, child(folder, _SOURCES))

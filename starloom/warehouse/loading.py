@@ -2,49 +2,56 @@
 
 from __future__ import annotations
 
+import logging
+import zlib
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.operators.joins import union_all
 from starloom.session import concurrently, local_rows
+from starloom.sources.scratch import scratch_scope, spool
 from starloom.sources.stage import Stage, read_stage
 from starloom.warehouse.catalog import TableSpec, Warehouse, quoted
 from starloom.warehouse.matching import match_columns
 
+log = logging.getLogger(__name__)
+
 Renames = Mapping[str, str] | None
 
+ERROR_RULES = ("null", "reject", "abort")
+
+
+class LoadReport(NamedTuple):
+    """What one attempt did. Its status is loaded, aborted or skipped."""
+
+    table_name: str
+    rows_staged: int
+    rows_failing: int
+    status: str
+    rows_loaded: int
+    first_bad_value: str | None
+
 
 class StagedRows:
     """The rows of a stage, seen through a declared schema."""
 
-    def __init__(
-        self, spark: SparkSession, stage: Stage, declared: StructType, renames: Renames = None
-    ):
-        layouts = read_stage(spark, stage) or [local_rows(spark, [], declared)]
+    def __init__(self, layouts: Iterable[DataFrame], declared: StructType, renames: Renames = None):
         self._layouts = [(rows, match_columns(rows.schema, declared, renames)) for rows in layouts]
 
     def converted(self) -> DataFrame:
-        """All rows in the declared schema, with null for each value that doesn't convert."""
-        return union_all(rows.select(match.columns) for rows, match in self._layouts)
-
-    def accepted(self) -> DataFrame:
-        """The rows whose values all convert, in the declared schema."""
+        """All rows in the declared schema, and their ``_failure`` as ``Match`` describes it."""
         return union_all(
-            rows.where(match.failure.isNull()).select(match.columns)
+            rows.select(*match.columns, match.failure.alias("_failure"))
             for rows, match in self._layouts
         )
 
-    def failures(self) -> DataFrame:
-        """The failing_column and failing_value of every row, null where it converts."""
-        marked = (rows.select(match.failure.alias("failure")) for rows, match in self._layouts)
-        return union_all(marked).select("failure.*")
-
     def rejected(self) -> DataFrame:
-        """The other rows as staged, with failing_column and failing_value.
+        """The rows with a failure as they were staged, with failing_column and failing_value.
 
         A column whose type differs between files is given as text.
         """
@@ -65,51 +72,66 @@ class StagedRows:
         )
 
 
-def load_table(
+def load(
     warehouse: Warehouse,
     table: TableSpec,
     stage: Stage,
+    on_error: str = "null",
     renames: Renames = None,
     *,
     append: bool = False,
+) -> LoadReport:
+    """Recreate the table from the stage, or ``append`` the files that it doesn't hold yet.
+
+    Under ``"null"``, a value that doesn't convert is loaded as null. Under ``"reject"``, its row
+    goes to ``<table>_rejects`` instead. Under ``"abort"``, no row is loaded: a recreated table is
+    empty, and one that is appended to stays as it was. A file is known by its path, size and time.
+    """
+    check_error_rule(on_error)
+    spark = warehouse.spark
+    with scratch_scope():
+        files = stage.files(spark)
+        if append:
+            warehouse.ensure_table(table)
+            loaded = warehouse.loaded_files(table.name)
+            files = spool(files.join(loaded, files.columns, "left_anti"))
+        if append and files.isEmpty():
+            report = LoadReport(table.name, 0, 0, "skipped", 0, None)
+        else:
+            layouts = read_stage(spark, stage, files if append else None)
+            layouts = layouts or [local_rows(spark, [], table.schema)]
+            staged = StagedRows(layouts, table.schema, renames)
+            report = _fill(warehouse, table, staged, files, on_error, append)
+    log.log(logging.WARNING if report.rows_failing else logging.INFO, "%s: %s", stage.path, report)
+    return report
+
+
+def check_error_rule(on_error: str) -> None:
+    if on_error not in ERROR_RULES:
+        raise ValueError(f"on_error must be one of {ERROR_RULES}, not {on_error!r}")
+
+
+def load_table(
+    warehouse: Warehouse, table: TableSpec, stage: Stage, renames: Renames = None, **how: bool
 ) -> DataFrame:
-    """Recreate the table with every staged row, or add them to it. What doesn't convert is null."""
-    rows = StagedRows(warehouse.spark, stage, table.schema, renames).converted()
-    return warehouse.append(table, rows) if append else warehouse.replace_table(table, rows)
+    """``load`` with nulls for what doesn't convert, and return the table."""
+    load(warehouse, table, stage, "null", renames, **how)
+    return warehouse.table(table.name)
 
 
 def load_with_rejects(
-    warehouse: Warehouse, table: TableSpec, stage: Stage, renames: Renames = None
+    warehouse: Warehouse, table: TableSpec, stage: Stage, renames: Renames = None, **how: bool
 ) -> DataFrame:
-    """Recreate the table with the rows that convert, and ``<table>_rejects`` with the others."""
-    staged = StagedRows(warehouse.spark, stage, table.schema, renames)
-    rejected = staged.rejected()
-    warehouse.replace_table(TableSpec(f"{table.name}_rejects", rejected.schema), rejected)
-    return warehouse.replace_table(table, staged.accepted())
+    """``load`` the rows that convert, set the others aside, and return the table."""
+    load(warehouse, table, stage, "reject", renames, **how)
+    return warehouse.table(table.name)
 
 
 def load_or_abort(
-    warehouse: Warehouse, table: TableSpec, stage: Stage, renames: Renames = None
+    warehouse: Warehouse, table: TableSpec, stage: Stage, renames: Renames = None, **how: bool
 ) -> DataFrame:
-    """Recreate the table with every staged row if all convert, else empty. Return a report row.
-
-    The check beforehand reads only the columns whose type changes.
-    """
-    staged = StagedRows(warehouse.spark, stage, table.schema, renames)
-    check = staged.failures().agg(F.count("*"), F.count("failing_column"), F.min("failing_value"))
-    rows_staged, rows_failing, first_bad_value = check.first()
-    rows = staged.converted()
-    loaded = warehouse.replace_table(table, rows.limit(0) if rows_failing else rows)
-    status = "aborted" if rows_failing else "loaded"
-    return local_rows(
-        warehouse.spark,
-        [(table.name, rows_staged, rows_failing, status, loaded.count(), first_bad_value)],
-        "table_name string, rows_staged bigint, rows_failing bigint, status string,"
-        " rows_loaded bigint, first_bad_value string",
-    )
-
-
-LOADERS = {"null": load_table, "reject": load_with_rejects, "abort": load_or_abort}
+    """``load`` all rows or none, and return the report as a row."""
+    return report_table(warehouse.spark, [load(warehouse, table, stage, "abort", renames, **how)])
 
 
 def load_tables(
@@ -117,11 +139,62 @@ def load_tables(
     stages: Mapping[TableSpec, Stage],
     on_error: str = "null",
     renames: Mapping[TableSpec, Renames] | None = None,
-) -> dict[TableSpec, DataFrame]:
-    """Load several tables at once by one of the ``LOADERS``; return what that gives for each."""
-    load, renames = LOADERS[on_error], renames or {}
+) -> dict[TableSpec, LoadReport]:
+    """Recreate several tables at once, each from its stage."""
+    renames = renames or {}
     return concurrently(
         warehouse.spark,
-        lambda table: load(warehouse, table, stages[table], renames.get(table)),
+        lambda table: load(warehouse, table, stages[table], on_error, renames.get(table)),
         stages,
     )
+
+
+def report_table(spark: SparkSession, reports: Iterable[LoadReport]) -> DataFrame:
+    return local_rows(
+        spark,
+        reports,
+        "table_name string, rows_staged bigint, rows_failing bigint, status string,"
+        " rows_loaded bigint, first_bad_value string",
+    )
+
+
+def _fill(
+    warehouse: Warehouse,
+    table: TableSpec,
+    staged: StagedRows,
+    files: DataFrame,
+    on_error: str,
+    append: bool,
+) -> LoadReport:
+    """Failures are counted as the rows are written, or beforehand if the rule has to know.
+
+    That check reads only the columns whose type changes.
+    """
+    rows, store = staged.converted(), warehouse.append if append else warehouse.replace_table
+    measures = (F.count("*"), F.count("_failure"), F.min("_failure.failing_value"))
+    if on_error == "null":
+        seen = Observation()
+        store(table, rows.observe(seen, *measures).drop("_failure"), files)
+        count, failing, first_bad = seen.get.values()
+        return LoadReport(table.name, count, failing, "loaded", count, first_bad)
+
+    count, failing, first_bad = rows.agg(*measures).first()
+    if on_error == "abort" and failing:
+        if not append:
+            store(table, local_rows(warehouse.spark, [], table.schema))
+        return LoadReport(table.name, count, failing, "aborted", 0, first_bad)
+    if on_error == "reject":
+        rejected = staged.rejected()
+        store(_table_for_rejects(warehouse, table, rejected.schema, append), rejected)
+    store(table, rows.where(F.isnull("_failure")).drop("_failure"), files)
+    return LoadReport(table.name, count, failing, "loaded", count - failing, first_bad)
+
+
+def _table_for_rejects(
+    warehouse: Warehouse, table: TableSpec, schema: StructType, append: bool
+) -> TableSpec:
+    """Rejects are kept as staged, so those of a delivery with other columns get a table apart."""
+    usual = TableSpec(f"{table.name}_rejects", schema)
+    if not append or warehouse.accepts(usual):
+        return usual
+    return TableSpec(f"{usual.name}_{zlib.crc32(schema.simpleString().encode()):08x}", schema)

@@ -4,24 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators.joins import union_all
 from starloom.registry import STAGED_DIMENSIONS, STAGED_FACT, Registry
 from starloom.sources.stage import Stage
 from starloom.warehouse.catalog import TableSpec, Warehouse
-from starloom.warehouse.loading import load_tables, load_with_rejects
+from starloom.warehouse.loading import load_tables, load_with_rejects, report_table
 from starloom.warehouse.matching import schema_drift
 from starloom.warehouse.tables import DIMENSION_TABLES, KEEP_CENSUS_TRACT, VEHICLES
 
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recreate the four typed tables from their stages, keeping every row; return vehicles."""
-    return load_tables(Warehouse.in_scratch(spark), _stages(Registry(spark, data_dir)))[VEHICLES]
+    warehouse = Warehouse.in_scratch(spark)
+    load_tables(warehouse, _stages(Registry(spark, data_dir)))
+    return warehouse.table(VEHICLES.name)
 
 
 def warehouse_load_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each of the four tables only if all its values convert, and report on each."""
     stages = _stages(Registry(spark, data_dir))
-    return union_all(load_tables(Warehouse.in_scratch(spark), stages, on_error="abort").values())
+    return report_table(spark, load_tables(Warehouse.in_scratch(spark), stages, "abort").values())
 
 
 def load_with_renames_and_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

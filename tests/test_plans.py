@@ -34,7 +34,7 @@ def test_a_build_replaces_four_folders_and_leaves_no_scratch_files(spark, tmp_pa
 
     assert (build.records_read, build.count_dropped()) == (3, 2)
     assert data_files(scratch) == before
-    assert {folder.name for folder in output.iterdir()} == {
+    assert {folder.name for folder in output.iterdir() if folder.is_dir()} == {
         "vehicletype_details",
         "location_details",
         "electricutility_details",

@@ -7,7 +7,13 @@ from starloom.session import local_rows
 from starloom.sources.scratch import scratch_scope
 from starloom.sources.stage import Stage
 from starloom.warehouse.catalog import TableSpec, Warehouse
-from starloom.warehouse.loading import load_or_abort, load_table, load_with_rejects
+from starloom.warehouse.loading import (
+    ERROR_RULES,
+    load,
+    load_or_abort,
+    load_table,
+    load_with_rejects,
+)
 from starloom.warehouse.matching import match_columns, schema_drift
 from tests.support import data_files, rows_of
 
@@ -79,7 +85,56 @@ def test_a_second_load_replaces_the_table_unless_it_appends(warehouse, stage):
     staged = stage(key=[1])
     load_table(warehouse, TableSpec("parts", schema_of(key=TEXT)), staged)
     assert rows_of(load_table(warehouse, PARTS, staged)) == [(1, None, None)]
-    assert load_table(warehouse, PARTS, staged, append=True).count() == 2
+    assert load_table(warehouse, PARTS, stage(key=[1]), append=True).count() == 2
+
+
+@pytest.mark.parametrize("on_error", ERROR_RULES)
+def test_every_rule_can_append_and_takes_no_file_twice(warehouse, stage, on_error):
+    def append(staged):
+        report = load(warehouse, PARTS, staged, on_error, append=True)
+        return report.status, report.rows_failing, rows_of(warehouse.table("parts"), "key")
+
+    first = stage(key=[1], size=["1"])
+    load(warehouse, PARTS, first, on_error)
+    earlier = data_files(warehouse.location.removeprefix("file:"))
+    assert append(first) == ("skipped", 0, [(1,)])
+    assert append(stage(key=[2], size=["2"])) == ("loaded", 0, [(1,), (2,)])
+    assert append(stage(key=[3, 4], size=[3.0, 7.9])) == {
+        "null": ("loaded", 1, [(1,), (2,), (3,), (4,)]),
+        "reject": ("loaded", 1, [(1,), (2,), (3,)]),
+        "abort": ("aborted", 1, [(1,), (2,)]),
+    }[on_error]
+    assert earlier.items() < data_files(warehouse.location.removeprefix("file:")).items()
+
+
+def test_an_append_that_is_cut_short_adds_nothing_and_can_be_repeated(
+    warehouse, stage, monkeypatch
+):
+    def crash(*_):
+        raise OSError("a failure made up for the test")
+
+    staged = stage(key=[1])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr("starloom.warehouse.catalog.move", crash)
+        load(warehouse, PARTS, staged, append=True)
+    assert warehouse.table("parts").isEmpty()
+    assert load_table(warehouse, PARTS, staged, append=True).count() == 1
+
+
+def test_rows_and_loads_do_not_return_after_recreating(spark, warehouse, stage, tmp_path):
+    load_table(warehouse, PARTS, first := stage(key=[1]))
+    spark.range(1).write.saveAsTable(f"{warehouse.database}.foreign", path=f"{tmp_path}-foreign")
+    warehouse.recreate()
+    spark.range(2, 3).toDF("key").write.parquet(second := f"{tmp_path}-second")
+    assert rows_of(load_table(warehouse, PARTS, Stage(second), append=True), "key") == [(2,)]
+    assert rows_of(load_table(warehouse, PARTS, first, append=True), "key") == [(1,), (2,)]
+    assert warehouse.table("foreign").count() == 1
+
+
+def test_a_number_that_would_change_does_not_convert(warehouse, stage):
+    staged = stage(size=[7.0, 7.9, float("nan"), 1e30])
+    assert load(warehouse, PARTS, staged).rows_failing == 3
+    assert rows_of(warehouse.table("parts"), "size") == [(None,)] * 3 + [(7,)]
 
 
 def test_an_empty_stage_gives_an_empty_table(warehouse, tmp_path):
