@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,16 +14,17 @@ from starloom.analytics.emissions import avoided_emissions
 from starloom.catalogue import available_queries, describe_queries
 from starloom.ingest.records import land_records
 from starloom.operators.facts import flatten
-from starloom.operators.joins import union_all
 from starloom.plans.audited_build import build_audited_star
 from starloom.plans.publishing import PublishedStar
 from starloom.plans.refresh import refresh_warehouse, reload_warehouse
-from starloom.plans.star_build import build_star_from_csv, read_star
+from starloom.plans.star_build import IncompleteStar, build_star_from_csv, read_star
 from starloom.quality.keys import BrokenStar, verify_star
 from starloom.registry import EXTRACT, VEHICLE_STAR
 from starloom.session import session_builder
 from starloom.sources.parquet import read_table, write_table
 from starloom.sources.scratch import scratch_folder, scratch_scope
+from starloom.sources.stage import Stage
+from starloom.sources.versioned import TARGET_FILE_BYTES
 from starloom.streaming.daily_activity import DailyActivity
 from starloom.streaming.feed import stream_changes
 from starloom.streaming.fleet_state import LatestState, LiveFleetCounts
@@ -31,8 +32,10 @@ from starloom.streaming.landing import LandingIngest
 from starloom.streaming.late_changes import LateChangeRouter
 from starloom.streaming.reregistrations import Reregistrations
 from starloom.streaming.star_upkeep import StarUpkeep
+from starloom.upkeep.repair import repair_star
 from starloom.warehouse.catalog import Warehouse
-from starloom.warehouse.loading import LOADERS
+from starloom.warehouse.loading import ERROR_RULES, LoadReport, Renames, load, report_table
+from starloom.warehouse.tables import DIMENSION_TABLES, KEEP_CENSUS_TRACT, VEHICLES
 
 log = logging.getLogger(__name__)
 
@@ -48,6 +51,8 @@ REPORTS = {
     "flat": flatten,
 }
 
+TABLES = {table.name: table for table in (VEHICLES, *DIMENSION_TABLES.values())}
+
 FEED_JOBS = {
     "star": StarUpkeep,
     "daily-activity": DailyActivity,
@@ -101,10 +106,10 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
 
 
 def _check(spark: SparkSession, options: Namespace) -> int:
-    """Check that a stored star's ids are unique and that its fact points only to members."""
+    """Check that a star is complete, repeats no key, and that its fact points only to members."""
     try:
         counts = verify_star(read_star(spark, VEHICLE_STAR, options.star), VEHICLE_STAR)
-    except BrokenStar as problem:
+    except (BrokenStar, IncompleteStar) as problem:
         log.error("The star in %s is broken: %s", options.star, problem)
         return 1
     log.info("The star in %s is sound; rows per table: %s", options.star, counts)
@@ -116,21 +121,48 @@ def _report(spark: SparkSession, options: Namespace) -> None:
     _put_out(REPORTS[options.report](read_star(spark, VEHICLE_STAR, options.star)), options)
 
 
+def _repair(spark: SparkSession, options: Namespace) -> None:
+    """Write a copy of a star with duplicate members merged and a member for every orphan id."""
+    repair_star(read_star(spark, VEHICLE_STAR, options.star), VEHICLE_STAR, options.copy)
+
+
 def _load(spark: SparkSession, options: Namespace) -> int:
     """Recreate the warehouse from a built star."""
     warehouse = Warehouse(spark, options.database, options.location)
-    results = reload_warehouse(options.star, warehouse, options.on_error, options.keep_census_tract)
-    if options.on_error != "abort":
-        return 0
-    report = union_all(results.values())
-    report.show()
-    return 0 if report.where("status = 'aborted'").isEmpty() else 1
+    star = reload_warehouse(options.star, warehouse, options.on_error, _renames(options))
+    return _show_loads(spark, star.reports.values())
+
 
+def _append(spark: SparkSession, options: Namespace) -> int:
+    """Add the staged files that a warehouse table doesn't hold yet, all at once or not at all."""
+    warehouse, table = Warehouse(spark, options.database, options.location), TABLES[options.table]
+    stage, renames = Stage(options.stage), _renames(options)
+    report = load(warehouse, table, stage, options.on_error, renames, append=True)
+    return _show_loads(spark, [report])
 
-def _refresh(spark: SparkSession, options: Namespace) -> None:
+
+def _refresh(spark: SparkSession, options: Namespace) -> int:
     """Build the star of a CSV extract, then recreate the warehouse from it."""
-    warehouse = Warehouse(spark, options.database, options.location)
-    refresh_warehouse(options.input, options.star, warehouse)
+    star = refresh_warehouse(
+        options.input,
+        options.star,
+        Warehouse(spark, options.database, options.location),
+        options.on_error,
+        _renames(options),
+        options.null_keys,
+        bad_records=options.bad_records,
+        check_header=options.check_header,
+    )
+    return _show_loads(spark, star.reports.values())
+
+
+def _renames(options: Namespace) -> Renames:
+    return KEEP_CENSUS_TRACT if options.keep_census_tract else None
+
+
+def _show_loads(spark: SparkSession, reports: Collection[LoadReport]) -> int:
+    report_table(spark, reports).show()
+    return int(any(report.status == "aborted" for report in reports))
 
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
@@ -145,6 +177,19 @@ def _follow(spark: SparkSession, options: Namespace) -> None:
     if options.extract:
         job.seed(read_table(spark, options.extract, EXTRACT))
     job.start(stream_changes(spark, options.landing), **_trigger(options)).awaitTermination()
+    if options.compact:
+        _list_superseded(job.compact())
+
+
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small files of a stopped feed job, and list the folders that it no longer needs."""
+    _list_superseded(FEED_JOBS[options.job](spark, options.root).compact(options.file_mb << 20))
+
+
+def _list_superseded(folders: Sequence[str]) -> None:
+    log.info("%d superseded folders stem from earlier runs, and are left in place", len(folders))
+    for folder in folders:
+        print(folder)
 
 
 def _trigger(options: Namespace) -> dict[str, object]:
@@ -170,7 +215,10 @@ def _put_out(result: DataFrame, options: Namespace) -> None:
 
 _ARGUMENTS = {
     "input": "a CSV file, or a folder of them",
-    "star": "the folder of the star's four tables",
+    "star": "the folder of the star's four tables; for reading, also the root of a published star",
+    "copy": "a new folder for the mended star",
+    "stage": "a folder of Parquet files",
+    "table": "the warehouse table to add to",
     "root": "the folder in which the job keeps its tables and its progress",
     "run_id": "a name for the extract, such as its date",
     "database": "the warehouse's database in the catalog",
@@ -187,6 +235,8 @@ _ARGUMENTS = {
     "--keep-census-tract": "fill census_tract from the staged census_tract_2020",
     "--every": "keep running, with a batch at this interval, such as '10 minutes'",
     "--extract": "the Parquet extract from which fleet-counts starts",
+    "--compact": "at the end, merge small files and remove those of this run that are superseded",
+    "--file-mb": "the size of file to aim for, in MiB",
     "--output": "write the result to this folder instead of showing it",
 }
 
@@ -197,12 +247,15 @@ def _parser() -> ArgumentParser:
     forms = {
         "report": {"choices": REPORTS},
         "job": {"choices": FEED_JOBS},
+        "table": {"choices": TABLES},
         "name": {"choices": available_queries(), "metavar": "name"},
         "--bad-records": {"choices": ("null", "drop", "fail"), "default": "null"},
         "--null-keys": {"choices": ("drop", "match"), "default": "drop"},
         "--check-header": {"action": "store_true"},
-        "--on-error": {"choices": LOADERS, "default": "null"},
+        "--on-error": {"choices": ERROR_RULES, "default": "null"},
         "--keep-census-tract": {"action": "store_true"},
+        "--compact": {"action": "store_true"},
+        "--file-mb": {"type": int, "default": TARGET_FILE_BYTES >> 20},
     }
 
     def command(name: str, run: Callable, *arguments: str) -> None:
@@ -211,15 +264,20 @@ def _parser() -> ArgumentParser:
         for argument in arguments:
             subparser.add_argument(argument, help=_ARGUMENTS[argument], **forms.get(argument, {}))
 
-    command("build", _build, "input", "star", "--bad-records", "--null-keys", "--check-header")
+    building = ("--bad-records", "--null-keys", "--check-header")
+    loading = ("database", "location", "--on-error", "--keep-census-tract")
+    command("build", _build, "input", "star", *building)
     command("audit", _audit, "input", "star")
     command("publish", _publish, "input", "root", "run_id")
     command("check", _check, "star")
     command("report", _report, "report", "star", "--output")
-    command("load", _load, "star", "database", "location", "--on-error", "--keep-census-tract")
-    command("refresh", _refresh, "input", "star", "database", "location")
+    command("repair", _repair, "star", "copy")
+    command("load", _load, "star", *loading)
+    command("append", _append, "stage", "table", *loading)
+    command("refresh", _refresh, "input", "star", *loading, *building)
     command("watch", _watch, "landing", "root", "--every")
-    command("follow", _follow, "job", "landing", "root", "--every", "--extract")
+    command("follow", _follow, "job", "landing", "root", "--every", "--extract", "--compact")
+    command("compact", _compact, "job", "root", "--file-mb")
     command("result", _result, "job", "root", "--output")
     command("query", _query, "name", "data_dir", "--output")
     commands.add_parser("list", help="List the queries.")

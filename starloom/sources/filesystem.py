@@ -36,9 +36,10 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in files.globStatus(location) or [])
 
 
-def stored_bytes(spark: SparkSession, folder: str) -> int:
-    files, location = locate(spark, folder)
-    return files.getContentSummary(location).getLength()
+def file_sizes(spark: SparkSession, pattern: str) -> list[int]:
+    """The bytes of each file that matches a pattern."""
+    files, location = locate(spark, pattern)
+    return [status.getLen() for status in files.globStatus(location) or []]
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -4,43 +4,57 @@ Every write goes to a numbered folder of its own and counts once Spark has marke
 write that was cut short is invisible, and the next attempt replaces it. Streaming jobs pass the
 batch id as the version and read what came ``before`` it, so a replayed batch changes nothing.
 
-A table has one writer at a time. Superseded versions are left in place for readers that still use
-them.
+A table has one writer at a time. Superseded folders stay, for readers that still use them, until
+``retire`` is called. That removes only what the same table object wrote, and lists the rest.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starloom.session import local_rows
+from starloom.session import concurrently, local_rows
 from starloom.sources import filesystem
 from starloom.sources.filesystem import child
 from starloom.sources.parquet import SUCCESS_MARKER, write_table
 
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+
 
 class _VersionedTable:
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    """Its methods name folders relative to ``path``."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._partition_by = [partition_by] if partition_by else []
+        # Spark reads partitions from several folders only if those look like partitions too.
+        self._prefix = "write_id=" if partition_by else ""
+        self._written: set[str] = set()
 
     def versions(self, before: int | None = None) -> list[int]:
         """The numbers of the complete writes, in ascending order."""
-        markers = filesystem.glob(self.spark, child(self.path, "v[0-9]*", SUCCESS_MARKER))
-        numbers = sorted(int(marker.split("/")[-2][1:]) for marker in markers)
+        markers = self._find(f"{self._prefix}v[0-9]*", SUCCESS_MARKER)
+        numbers = sorted(int(marker.split("/")[0][len(self._prefix) + 1 :]) for marker in markers)
         return [number for number in numbers if before is None or number < before]
 
     def read_versions(self, versions: Sequence[int]) -> DataFrame:
-        if not versions:
-            return local_rows(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, versions))
+        return self._read([*map(self._folder, versions)])
 
     def stored_bytes(self, versions: Sequence[int]) -> int:
-        return sum(filesystem.stored_bytes(self.spark, self._folder(number)) for number in versions)
+        return sum(self._file_sizes(map(self._folder, versions)))
+
+    def retire_before(self, version: int) -> list[str]:
+        """Remove the earlier versions that this object wrote, and return the others' paths."""
+        return self._remove_own(map(self._folder, self.versions(version)))
 
     def _write(self, rows: DataFrame, version: int | None) -> DataFrame:
         complete = self.versions()
@@ -48,25 +62,128 @@ class _VersionedTable:
             version = max(complete, default=-1) + 1
         if version in complete:
             return self.read_versions([version])
-        return write_table(rows.to(self.schema), self._folder(version))
+        folder = self._folder(version)
+        self._written.add(folder)
+        return write_table(rows.to(self.schema), child(self.path, folder), self._partition_by)
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return local_rows(self.spark, [], self.schema)
+        reader = self.spark.read.schema(self.schema)
+        if self._partition_by:
+            reader = reader.option("basePath", self.path)
+        paths = (child(self.path, folder) for folder in folders)
+        return reader.parquet(*paths).select(self.schema.names)
 
     def _folder(self, version: int) -> str:
-        return child(self.path, f"v{version:08d}")
+        return f"{self._prefix}v{version:08d}"
+
+    def _find(self, *pattern: str) -> list[str]:
+        found = filesystem.glob(self.spark, child(self.path, *pattern))
+        return ["/".join(path.split("/")[-len(pattern) :]) for path in found]
+
+    def _file_sizes(self, folders: Iterable[str]) -> list[int]:
+        patterns = (child(self.path, folder, "*.parquet") for folder in folders)
+        return [size for pattern in patterns for size in filesystem.file_sizes(self.spark, pattern)]
+
+    def _remove_own(self, folders: Iterable[str]) -> list[str]:
+        others = []
+        for folder in folders:
+            if folder.partition("/")[0] in self._written:
+                files, location = filesystem.locate(self.spark, child(self.path, folder))
+                files.delete(location, True)
+            else:
+                others.append(child(self.path, folder))
+        return others
 
 
 class AppendTable(_VersionedTable):
-    """A table that holds the rows of all its writes."""
+    """A table that holds the rows of all its writes, which may be partitioned by a column.
+
+    A compaction counts once a note says which folders now stand for the versions up to its last.
+    """
 
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Add ``rows``, all or none, and return them as they are stored."""
-        return self._write(rows, version)
+        """Add ``rows``, all or none, and return them as stored, unless they're compacted by now."""
+        through, _ = self._compacted()
+        version = max([through, *self.versions()]) + 1 if version is None else version
+        return self._write(rows, version) if version > through else self._read([])
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self.read_versions(self.versions(before))
+        return self._read(self._live(before))
 
     def last_append(self) -> DataFrame:
         return self.read_versions(self.versions()[-1:])
 
+    def file_sizes(self) -> dict[str, list[int]]:
+        """The bytes of the files in use, by the name of their partition's folder, if any."""
+        return {name: self._file_sizes(folders) for name, folders in self._partitions().items()}
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES, keep_latest: bool = False) -> int:
+        """Merge the small files of each partition, and return how many partitions needed that.
+
+        A partition is in order if it has at most one file more than its size calls for at half the
+        target. ``keep_latest`` leaves the last append apart, for a job that may have to repeat it.
+        """
+        through, _ = self._compacted()
+        last = max([through, *self.versions()[: -1 if keep_latest else None]])
+        partitions = self._partitions(before=last + 1)
+        merged = concurrently(
+            self.spark, lambda name: self._merge(name, partitions[name], target_bytes), partitions
+        )
+        if rewritten := sum(merged[name] != partitions[name] for name in partitions):
+            folders = [folder for name in merged for folder in merged[name]]
+            self._compactions().record({"through": last, "folders": folders})
+        return rewritten
+
+    def retire(self) -> list[str]:
+        """Remove the superseded folders that this object wrote, and return the others' paths."""
+        through, live = self._compacted()
+        merged = self._find(f"{self._prefix}merged-*")
+        old = [*map(self._folder, self.versions(through + 1)), *merged]
+        in_use = {folder.partition("/")[0] for folder in live}
+        dead_parts = set(self._parts(sorted(in_use))) - set(live)
+        return self._remove_own(sorted(set(old) - in_use | dead_parts))
+
+    def _merge(self, partition: str, folders: list[str], target_bytes: int) -> list[str]:
+        """Merged files may shrink so much that they are too many still, so this looks again."""
+        half = max(1, target_bytes // 2)
+        sizes = {folder: self._file_sizes([folder]) for folder in folders}
+        if sum(map(len, sizes.values())) <= 1 + sum(map(sum, sizes.values())) // half:
+            return folders
+        small = [folder for folder in folders if sum(sizes[folder]) < half * len(sizes[folder])]
+        files = max(1, sum(sum(sizes[folder]) for folder in small) // target_bytes)
+        rows = self._read(small).drop(*self._partition_by).coalesce(files)
+        self._written.add(merged := f"{self._prefix}merged-{uuid4().hex}")
+        merged = child(merged, partition).rstrip("/")
+        write_table(rows, child(self.path, merged))
+        return self._merge(partition, [*sorted(sizes.keys() - small), merged], target_bytes)
+
+    def _partitions(self, before: int | None = None) -> dict[str, list[str]]:
+        partitions = defaultdict(list)
+        for folder in self._live(before):
+            partitions[folder.partition("/")[2]].append(folder)
+        return partitions
+
+    def _live(self, before: int | None) -> list[str]:
+        through, folders = self._compacted()
+        if before is not None and before <= through:
+            raise ValueError(f"version {before} of {self.path} is merged with earlier ones")
+        later = [self._folder(number) for number in self.versions(before) if number > through]
+        return [*folders, *self._parts(later)]
+
+    def _parts(self, folders: list[str]) -> list[str]:
+        if not self._partition_by:
+            return folders
+        return [part for folder in folders for part in self._find(folder, "*=*")]
+
+    def _compacted(self) -> tuple[int, list[str]]:
+        note = self._compactions().latest()
+        return note.get("through", -1), note.get("folders", [])
+
+    def _compactions(self) -> Journal:
+        return Journal(self.spark, child(self.path, "compactions"))
+
 
 class SnapshotTable(_VersionedTable):
     """A table that holds the rows of its latest write."""
@@ -78,6 +195,10 @@ class SnapshotTable(_VersionedTable):
     def read(self, before: int | None = None) -> DataFrame:
         return self.read_versions(self.versions(before)[-1:])
 
+    def retire(self) -> list[str]:
+        """As for an ``AppendTable``. The version before the latest stays, for a repeated batch."""
+        return self.retire_before(min(self.versions()[-2:], default=0))
+
 
 class UpsertTable:
     """A table with one row per key, where an upsert costs as much as its rows, not as the table.
@@ -85,6 +206,9 @@ class UpsertTable:
     ``merge`` reduces rows to one per key, and must give the same whether it sees them all at once
     or in parts. Upserts are stored as deltas that readers merge with the base. They are folded into
     a new base once they are as large as it, or ``max_deltas`` in number.
+
+    ``overlay`` may apply deltas to the base more cheaply than by merging both. ``arrange`` may
+    order the rows for writing.
     """
 
     def __init__(
@@ -94,35 +218,64 @@ class UpsertTable:
         schema: StructType,
         merge: Callable[[DataFrame], DataFrame],
         max_deltas: int = 100,
+        overlay: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+        arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         self._base = SnapshotTable(spark, child(path, "base"), schema)
         self._deltas = AppendTable(spark, child(path, "deltas"), schema)
         self._merge = merge
         self._max_deltas = max_deltas
+        self._overlay = overlay or (lambda base, deltas: merge(base.unionByName(deltas)))
+        self._arrange = arrange
+
+    def reset(self, rows: DataFrame, version: int | None = None) -> None:
+        """Make ``rows`` the whole content, as they are."""
+        if (version := self._unused(version)) is not None:
+            self._base.replace(self._arrange(rows), version)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        base, deltas = self._current()
-        next_version = max(base + deltas, default=-1) + 1
-        version = next_version if version is None else version
-        if version < next_version:
+        if (version := self._unused(version)) is None:
             return
+        base, deltas = self._current()
         outgrown = self._deltas.stored_bytes(deltas) >= self._base.stored_bytes(base)
         if outgrown or len(deltas) >= self._max_deltas:
-            self._base.replace(self._merge(self._stored(base, deltas).unionByName(rows)), version)
+            pending = self._deltas.read_versions(deltas).unionByName(rows)
+            self.reset(self._overlay(self._base.read_versions(base), pending), version)
         else:
-            self._deltas.append(self._merge(rows), version)
+            self._deltas.append(self._arrange(self._merge(rows)), version)
 
     def read(self) -> DataFrame:
         base, deltas = self._current()
-        return self._merge(self._stored(base, deltas)) if deltas else self._base.read_versions(base)
-
-    def _current(self) -> tuple[list[int], list[int]]:
-        base = self._base.versions()[-1:]
-        return base, [delta for delta in self._deltas.versions() if delta > max(base, default=-1)]
+        rows = self._base.read_versions(base)
+        return self._overlay(rows, self._deltas.read_versions(deltas)) if deltas else rows
 
-    def _stored(self, base: list[int], deltas: list[int]) -> DataFrame:
+    def read_unmerged(self, before: int | None = None) -> DataFrame:
+        """The rows of base and deltas, from which a few keys can be picked before merging."""
+        base, deltas = self._current(before)
         return self._base.read_versions(base).unionByName(self._deltas.read_versions(deltas))
 
+    def latest_version(self) -> int:
+        """The number of the last write, or -1."""
+        return max([-1, *self._base.versions(), *self._deltas.versions()])
+
+    def retire(self) -> list[str]:
+        """As for an ``AppendTable``. What the last write started from stays, to repeat it."""
+        needed = max(self._base.versions(before=self.latest_version()), default=0)
+        return self._base.retire_before(needed) + self._deltas.retire_before(needed)
+
+    def _unused(self, version: int | None) -> int | None:
+        latest = self.latest_version()
+        if version is None:
+            return latest + 1
+        return version if version > latest else None
+
+    def _current(self, before: int | None = None) -> tuple[list[int], list[int]]:
+        base, deltas = self._base.versions(before)[-1:], self._deltas.versions(before)
+        return base, [delta for delta in deltas if delta > max(base, default=-1)]
+
+
+Table = AppendTable | SnapshotTable | UpsertTable
+
 
 class Journal:
     """Numbered JSON notes of a job's progress. A note appears whole or not at all."""

@@ -9,7 +9,7 @@ from pyspark.sql.types import DateType
 from starloom.operators.selection import unseen_rows
 from starloom.registry import ADD, BIGINT, REMOVE, TEXT, UPDATE, schema_of
 from starloom.sources.filesystem import child
-from starloom.sources.versioned import AppendTable, UpsertTable
+from starloom.sources.versioned import AppendTable, Table, UpsertTable
 from starloom.streaming.feed import FeedJob
 
 _KINDS = {"adds": ADD, "updates": UPDATE, "removes": REMOVE}
@@ -39,6 +39,9 @@ class DailyActivity(FeedJob):
     def read(self) -> DataFrame:
         return self._days.read().withColumn("net_change", F.col("adds") - F.col("removes"))
 
+    def tables(self) -> list[Table]:
+        return [self._counted, self._days]
+
 
 def _add_up(days: DataFrame) -> DataFrame:
     return days.groupBy("change_day", "state").agg(*(F.sum(name).alias(name) for name in _COUNTS))

@@ -17,6 +17,7 @@ from starloom.registry import CHANGE_FEED
 from starloom.sources.arrivals import arriving_files
 from starloom.sources.filesystem import child
 from starloom.sources.scratch import scratch_scope
+from starloom.sources.versioned import TARGET_FILE_BYTES, AppendTable, Table
 
 
 def stream_changes(spark: SparkSession, landing: str) -> DataFrame:
@@ -52,6 +53,21 @@ class FeedJob(ABC):
     def read(self) -> DataFrame:
         """The job's result as of the last finished batch."""
 
+    @abstractmethod
+    def tables(self) -> list[Table]:
+        """All tables that the job writes."""
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
+        """Merge the small files of past batches, and retire what is superseded.
+
+        Call this while the job is stopped and nobody reads its tables. Only folders that this job
+        object wrote are removed. Those of earlier runs are returned, and can be deleted by hand.
+        """
+        for table in self.tables():
+            if isinstance(table, AppendTable):
+                table.compact(target_bytes, keep_latest=True)
+        return [folder for table in self.tables() for folder in table.retire()]
+
     def start(self, changes: DataFrame, **trigger: object) -> StreamingQuery:
         """Follow a stream from where the job last stopped. ``trigger`` is passed on to Spark."""
         writer = self.select(changes).writeStream.foreachBatch(self._apply_in_scope)

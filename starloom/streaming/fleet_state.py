@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from starloom.operators.joins import lookup, union_all
 from starloom.operators.selection import last_per_key
 from starloom.registry import BIGINT, CHANGE_ORDER, EXTRACT_COLUMNS, REMOVE, feed_columns
 from starloom.sources.filesystem import child
 from starloom.sources.scratch import spool
-from starloom.sources.versioned import AppendTable, SnapshotTable, UpsertTable
+from starloom.sources.versioned import Journal, SnapshotTable, Table, UpsertTable
 from starloom.streaming.feed import FeedJob
 
 _PLACE = ("state", "county")
 _VEHICLES = feed_columns(*EXTRACT_COLUMNS, "change_id", "changed_at").add("is_active", "boolean")
-_MOVES = feed_columns("vehicle_id", *CHANGE_ORDER, *_PLACE).add("is_active", "boolean")
-_HOMES = feed_columns("vehicle_id", *_PLACE)
+_WHEREABOUTS = (
+    feed_columns("vehicle_id", *CHANGE_ORDER)
+    .add("places", ArrayType(feed_columns(*_PLACE)))
+    .add("bucket", "integer")
+)
 _COUNTS = feed_columns(*_PLACE).add("vehicles", BIGINT)
+_BUCKETS = 1 << 16
 
 
 class LatestState(FeedJob):
@@ -36,49 +41,83 @@ class LatestState(FeedJob):
     def read(self) -> DataFrame:
         return self._vehicles.read()
 
+    def tables(self) -> list[Table]:
+        return [self._vehicles]
+
 
 class LiveFleetCounts(FeedJob):
     """Keeps the vehicles per county, by moving only those that a batch names.
 
     A vehicle counts wherever the extract has it until its first change, and from then on where its
-    latest change puts it.
+    latest change puts it. The job keeps one row per vehicle, stored in the order of a hash bucket.
+    So a batch reads only the row groups that hold its vehicles' buckets, and writes only their
+    rows.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._homes = SnapshotTable(spark, child(root, "homes"), _HOMES)
-        self._moves = AppendTable(spark, child(root, "moves"), _MOVES)
+        self._vehicles = UpsertTable(
+            spark, child(root, "vehicles"), _WHEREABOUTS, _latest, arrange=_by_bucket
+        )
         self._counts = SnapshotTable(spark, child(root, "counts"), _COUNTS)
+        self._seeding = Journal(spark, child(root, "seeding"))
 
     def seed(self, extract: DataFrame) -> None:
         """Start from an extract. Call this before the first batch; a second call does nothing."""
-        if self._moves.versions() and not self._homes.versions():
+        if self._seeding.latest():
+            return
+        if max(self._counts.versions(), default=0) > 0:
             raise RuntimeError(f"{self.root} has followed the feed without an extract so far")
-        places = extract.where(F.isnotnull("vehicle_id")).select(*_HOMES.names).distinct()
-        homes = self._homes.replace(places, version=0)
-        self._counts.replace(_add_up(_count_as(homes, 1)), version=0)
+        homes = (
+            extract.where(F.isnotnull("vehicle_id"))
+            .groupBy("vehicle_id")
+            .agg(F.collect_set(F.struct(*_PLACE)).alias("places"))
+            .withColumns({"bucket": _bucket(), **dict.fromkeys(CHANGE_ORDER, F.lit(None))})
+        )
+        self._vehicles.reset(homes, version=0)
+        self._counts.replace(_add_up(_count_as(self._vehicles.read(), 1)), version=0)
+        self._seeding.record({"seeded": True})
 
     def select(self, changes: DataFrame) -> DataFrame:
-        return _of_vehicles(changes).select(*_MOVES.names)
+        places = F.when(F.col("is_active"), F.array(F.struct(*_PLACE)))
+        moves = _of_vehicles(changes).withColumns({"places": places, "bucket": _bucket()})
+        return moves.select(_WHEREABOUTS.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        named = self._moves.append(_latest(batch), batch_id)
-        vehicles = named.select("vehicle_id")
-        earlier = lookup(self._moves.read(before=batch_id), vehicles, ["vehicle_id"], "left_semi")
-        before = spool(_latest(earlier))
-        first_changed = vehicles.join(before, "vehicle_id", "left_anti")
-        version = batch_id + 1
+        version, named = batch_id + 1, spool(_latest(batch))
+        nearby = _in_buckets_of(named, self._vehicles.read_unmerged(before=version))
+        stored = lookup(nearby, named.select("vehicle_id"), ["vehicle_id"], "left_semi")
+        before = spool(_latest(stored))
         entries = [
             self._counts.read(before=version),
-            _count_as(lookup(self._homes.read(), first_changed, ["vehicle_id"], "left_semi"), -1),
-            _count_as(before.where("is_active"), -1),
-            _count_as(_latest(before.unionByName(named)).where("is_active"), 1),
+            _count_as(before, -1),
+            _count_as(_latest(before.unionByName(named)), 1),
         ]
         self._counts.replace(_add_up(union_all(entries)), version)
+        self._vehicles.upsert(named, version)
 
     def read(self) -> DataFrame:
         return self._counts.read()
 
+    def tables(self) -> list[Table]:
+        return [self._vehicles, self._counts]
+
+
+def _bucket() -> Column:
+    return F.pmod(F.hash("vehicle_id"), _BUCKETS)
+
+
+def _by_bucket(vehicles: DataFrame) -> DataFrame:
+    return vehicles.repartitionByRange("bucket").sortWithinPartitions("bucket")
+
+
+def _in_buckets_of(named: DataFrame, stored: DataFrame) -> DataFrame:
+    """Once a batch touches a quarter of the buckets, hardly a row group could be skipped."""
+    buckets = [str(bucket) for (bucket,) in named.select("bucket").distinct().collect()]
+    if len(buckets) > _BUCKETS // 4:
+        return stored
+    return stored.where(f"bucket IN ({', '.join(buckets or ['NULL'])})")
+
 
 def _of_vehicles(changes: DataFrame) -> DataFrame:
     named = changes.where(F.isnotnull("vehicle_id"))
@@ -90,7 +129,7 @@ def _latest(changes: DataFrame) -> DataFrame:
 
 
 def _count_as(rows: DataFrame, vehicles: int) -> DataFrame:
-    return rows.select(*_PLACE, F.lit(vehicles).alias("vehicles"))
+    return rows.select(F.inline("places"), F.lit(vehicles).alias("vehicles"))
 
 
 def _add_up(entries: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from starloom.operators.selection import unseen_rows
 from starloom.registry import CHANGE_FEED, MOMENT, feed_columns
 from starloom.session import concurrently
 from starloom.sources.filesystem import child
-from starloom.sources.versioned import AppendTable, Journal
+from starloom.sources.versioned import AppendTable, Journal, Table
 from starloom.streaming.feed import FeedJob, delivery_period
 
 
@@ -62,6 +62,9 @@ class LateChangeRouter(FeedJob):
     def read(self) -> DataFrame:
         return self.late.read()
 
+    def tables(self) -> list[Table]:
+        return [self.on_time, self.late]
+
     def _cutoffs(self, latest: dict[str, datetime]) -> dict[str, str]:
         deliveries = sorted(latest)
         so_far = accumulate((latest[delivery] for delivery in deliveries), max)

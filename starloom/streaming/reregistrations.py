@@ -13,7 +13,7 @@ from starloom.operators.selection import first_per_key
 from starloom.operators.timeline import Next, Timeline
 from starloom.registry import ADD, BIGINT, MOMENT, REMOVE, TEXT, feed_columns, schema_of
 from starloom.sources.filesystem import child
-from starloom.sources.versioned import AppendTable, UpsertTable
+from starloom.sources.versioned import AppendTable, Table, UpsertTable
 from starloom.streaming.feed import FeedJob
 
 _EVENTS = feed_columns("vehicle_id", "changed_at", "change_kind", "change_id", "state", "county")
@@ -59,6 +59,9 @@ class Reregistrations(FeedJob):
     def read(self) -> DataFrame:
         return self._matches.read()
 
+    def tables(self) -> list[Table]:
+        return [self._events, self._matches]
+
 
 def match_removals(events: DataFrame, within: timedelta) -> DataFrame:
     """Each removal with the next add of its vehicle, found by one ordered scan and not by pairing.

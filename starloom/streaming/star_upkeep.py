@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.facts import flatten
 from starloom.registry import REMOVE, VEHICLE_STAR, feed_columns
+from starloom.sources.versioned import Table
 from starloom.streaming.feed import FeedJob
 from starloom.upkeep.growing import GrowingStar
 
@@ -33,3 +34,6 @@ class StarUpkeep(FeedJob):
     def read(self) -> DataFrame:
         flat = flatten(self.star.read(), "inner", keep_ids=True)
         return flat.select(*_COLUMNS, *CHANGE_STAR.id_columns)
+
+    def tables(self) -> list[Table]:
+        return self.star.tables()

@@ -26,23 +26,23 @@ class GrowingDimension:
     ):
         schema = StructType([source_schema[column] for column in dimension.columns])
         self._dimension = dimension
-        self._table = AppendTable(
+        self.table = AppendTable(
             spark, table_folder(root, dimension.name), schema.add(dimension.id_column, LongType())
         )
 
     def seed(self, members: DataFrame) -> None:
         """Take over existing members with their ids, unless the table has content already."""
-        self._table.append(members, version=0)
+        self.table.append(members, version=0)
 
     def extend(self, rows: DataFrame) -> None:
         """Give the next ids to the natural keys in ``rows`` that aren't members yet."""
         with scratch_scope():
             members = new_members(rows, self._dimension, self.read())
             if not members.isEmpty():
-                self._table.append(members)
+                self.table.append(members)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self.table.read()
 
 
 class GrowingStar:
@@ -104,6 +104,9 @@ class GrowingStar:
     def read(self) -> Star:
         return Star(self._fact.read(), self._members())
 
+    def tables(self) -> list[AppendTable]:
+        return [self._fact, *(dimension.table for dimension in self._dimensions.values())]
+
     def _members(self) -> Members:
         return {dimension: table.read() for dimension, table in self._dimensions.items()}
 

@@ -9,38 +9,44 @@ from starloom.operators.joins import lookup
 from starloom.operators.selection import last_per_key
 from starloom.registry import CHANGE_ORDER, EXTRACT_COLUMNS, REMOVE, feed_columns
 from starloom.sources.scratch import scratch_scope, spool
-from starloom.sources.versioned import SnapshotTable
+from starloom.sources.versioned import UpsertTable
 
 _CHANGE_COLUMNS = (*CHANGE_ORDER, "change_kind")
+_STORED = feed_columns(*EXTRACT_COLUMNS, *_CHANGE_COLUMNS)
 
 
 class MergedExtract:
     """The extract with each changed vehicle's rows replaced by its latest change.
 
     The table remembers that change's time, also for a removed vehicle. So changes may be merged in
-    any order, in any portions and any number of times.
+    any order, in any portions and any number of times. A merge stores only its deciding changes.
+    The extract is rewritten when those have grown as large as it, or after a hundred merges.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._table = SnapshotTable(spark, path, feed_columns(*EXTRACT_COLUMNS, *_CHANGE_COLUMNS))
+        self._table = UpsertTable(spark, path, _STORED, _deciding, overlay=_applied)
 
     def reset(self, extract: DataFrame) -> None:
         """Start over from a full extract."""
-        self._table.replace(extract.withColumns(dict.fromkeys(_CHANGE_COLUMNS, F.lit(None))))
+        self._table.reset(extract.withColumns(dict.fromkeys(_CHANGE_COLUMNS, F.lit(None))))
 
     def merge(self, changes: DataFrame) -> None:
-        """Apply the changes that name a vehicle. Untouched rows pass through as they are."""
-        stored = self._table.read()
-        candidates = stored.where(F.isnotnull("change_id")).unionByName(
-            changes.where(F.isnotnull("vehicle_id")).select(*stored.columns)
-        )
+        """Apply the changes that name a vehicle."""
         with scratch_scope():
-            deciding = spool(last_per_key(candidates, ["vehicle_id"], CHANGE_ORDER))
-            untouched = lookup(stored, deciding.select("vehicle_id"), ["vehicle_id"], "left_anti")
-            self._table.replace(untouched.unionByName(deciding))
+            self._table.upsert(changes.where(F.isnotnull("vehicle_id")).select(_STORED.names))
 
     def read(self) -> DataFrame:
         """The registered vehicles, each with the last_change_id that gave it its row, if any."""
         present = self._table.read().where(~F.col("change_kind").eqNullSafe(REMOVE))
         return present.select(*EXTRACT_COLUMNS, F.col("change_id").alias("last_change_id"))
+
+
+def _deciding(changes: DataFrame) -> DataFrame:
+    return last_per_key(changes, ["vehicle_id"], CHANGE_ORDER)
+
+
+def _applied(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Untouched rows pass through as they are, repeats included."""
+    deciding = spool(_deciding(stored.where(F.isnotnull("change_id")).unionByName(changes)))
+    untouched = lookup(stored, deciding.select("vehicle_id"), ["vehicle_id"], "left_anti")
+    return untouched.unionByName(deciding)

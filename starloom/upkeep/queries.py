@@ -17,10 +17,12 @@ from starloom.registry import (
 )
 from starloom.sources.parquet import write_table
 from starloom.sources.scratch import scratch_folder
+from starloom.upkeep.archive import ChangeArchive
 from starloom.upkeep.comparison import diff_extracts, remap_ids
 from starloom.upkeep.growing import GrowingDimension, GrowingStar
 from starloom.upkeep.history import month_end_counts, validity_periods
 from starloom.upkeep.merging import MergedExtract
+from starloom.upkeep.repair import repair_star
 from starloom.upkeep.summary import StoredSummary
 
 
@@ -84,3 +86,17 @@ def summary_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = StoredSummary(spark, scratch_folder(spark, "summary"))
     summary.update(registry.prior_extract())
     return summary.update(registry.extract())
+
+
+def stored_star_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged fact after duplicate members were merged and every orphan id got a member."""
+    staged = Registry(spark, data_dir).staged_star()
+    fact = repair_star(staged, VEHICLE_STAR, scratch_folder(spark, "repaired")).fact
+    return fact.select("vehicle_id", *fact.drop("vehicle_id").columns)
+
+
+def table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the feed delivery by delivery, merge its small files, and measure each month."""
+    archive = ChangeArchive(spark, scratch_folder(spark, "archive"))
+    archive.append_by_month(Registry(spark, data_dir).changes())
+    return archive.compact()

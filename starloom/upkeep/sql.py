@@ -131,3 +131,28 @@ SUMMARY_INCREMENTAL_UPDATE = """
     )
     GROUP BY state, county, make HAVING vehicles_delta <> 0 OR range_delta <> 0
 """
+
+
+def _survivors(members: str, own_id: str, key: str) -> str:
+    return f"""(
+        SELECT {own_id}, first({own_id}) OVER (
+                   PARTITION BY {each("upper(trim({0}::VARCHAR, ' '))", key)}
+                   ORDER BY coalesce(fact_rows, 0) DESC, {own_id}
+               ) AS new_{own_id}
+        FROM {members}
+        FULL JOIN (SELECT {own_id}, count(*) AS fact_rows FROM stage_vehicles GROUP BY ALL)
+            USING ({own_id})
+    ) USING ({own_id})"""
+
+
+_IDS = "vehicletype_id, location_id, electric_utility_id"
+
+STORED_STAR_REPAIR = f"""
+    SELECT vehicle_id, vin_number, base_msrp, legislative_district, vehicle_location,
+           census_tract_2020, {each("new_{0} AS {0}", _IDS)},
+           {each("(new_{0} <> v.{0})::INTEGER", _IDS, " + ")} AS ids_changed
+    FROM stage_vehicles v
+    JOIN {_survivors("stage_vehicle_types", "vehicletype_id", TYPE_KEY)}
+    JOIN {_survivors("stage_locations", "location_id", LOCATION_KEY)}
+    JOIN {_survivors("stage_utilities", "electric_utility_id", UTILITY_KEY)}
+"""

@@ -48,10 +48,39 @@ def test_loading_a_star_that_is_not_there_leaves_the_warehouse_as_it_was(spark,
     assert spark.table("kept.vehicles").count() == 3
 
 
+def test_a_star_whose_rebuild_died_halfway_is_refused(spark, extract, tmp_path, monkeypatch):
+    def crash(*_):
+        raise OSError("a failure made up for the test")
+
+    folder = f"{tmp_path}/star"
+    assert main(["build", extract, folder]) == 0
+    monkeypatch.setattr("starloom.plans.star_build.build_fact", crash)
+    with pytest.raises(OSError, match="made up"):
+        main(["build", write_csv(tmp_path / "new.csv", [vehicle(city="New")]), folder])
+    assert main(["check", folder]) == 1
+    for command in (["load", folder, "mixed", f"{tmp_path}/warehouse"], ["report", "flat", folder]):
+        with pytest.raises(FileNotFoundError, match="no complete star"):
+            main(command)
+
+
+def test_refresh_takes_the_options_of_build_and_load(spark, extract, tmp_path):
+    options = ["--null-keys", "match", "--on-error", "reject", "--keep-census-tract"]
+    assert main(["refresh", extract, f"{tmp_path}/star", "fresh", f"{tmp_path}/dw", *options]) == 0
+    assert rows_of(spark.table("fresh.vehicles"), "census_tract") == [(70001000001,)] * 2
+
+
+def test_a_repaired_copy_can_be_appended_once(spark, star, tmp_path):
+    assert main(["repair", star, f"{tmp_path}/copy"]) == 0
+    append = ["append", f"{tmp_path}/copy/vehicle_details", "vehicles", "grown", f"{tmp_path}/dw"]
+    assert [main([*append, "--on-error", rule]) for rule in ("abort", "null", "null")] == [1, 0, 0]
+    assert spark.table("grown.vehicles").count() == 3
+
+
 def test_check_passes_a_published_star_until_it_loses_members(spark, extract, tmp_path):
     assert main(["publish", extract, str(tmp_path), "2025-01"]) == 0
     run = f"{tmp_path}/runs/2025-01"
-    assert main(["check", run]) == 0
+    assert main(["check", run]) == main(["check", str(tmp_path)]) == 0
+    assert main(["load", str(tmp_path), "published", f"{tmp_path}-warehouse"]) == 0
     spark.range(0).toDF("location_id").write.parquet(f"{run}/location_details", "overwrite")
     assert main(["check", run]) == 1
 
@@ -60,7 +89,8 @@ def test_follow_takes_in_what_has_landed_and_ends(spark, tmp_path):
     extract, landing, root = (f"{tmp_path}/{name}" for name in ("extract", "landing", "job"))
     extract_of(spark, [vehicle()]).write.parquet(extract)
     feed_of(spark, [change(1, "add", "2025-01-01", vehicle_id="2")]).write.parquet(landing)
-    assert main(["follow", "fleet-counts", landing, root, "--extract", extract]) == 0
+    assert main(["follow", "fleet-counts", landing, root, "--extract", extract, "--compact"]) == 0
+    assert main(["compact", "fleet-counts", root]) == 0
     assert main(["result", "fleet-counts", root, "--output", f"{tmp_path}/counts"]) == 0
     assert rows_of(spark.read.parquet(f"{tmp_path}/counts")) == [("XA", "Alder", 2)]
 

@@ -89,6 +89,59 @@ def test_an_append_counts_once_and_only_when_complete(spark, tmp_path, counts):
     assert rows_of(table.read(before=1)) == [("a", 1)]
 
 
+@pytest.mark.parametrize("partition_by", [None, "key"])
+def test_compaction_keeps_every_row_whenever_it_stops(
+    spark, tmp_path, counts, monkeypatch, partition_by
+):
+    def crash(*_):
+        raise OSError("a failure made up for the test")
+
+    table = AppendTable(spark, str(tmp_path), COUNTS, partition_by)
+    for delivery in (counts(a=1, b=1), counts(a=1), counts(a=2, c=3)):
+        table.append(delivery)
+    (tmp_path / "notes.txt").write_text("not the table's own")
+    rows = rows_of(table.read())
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Journal, "record", crash)
+        table.compact()
+    assert rows_of(table.read()) == rows
+
+    assert table.compact() == 1 and rows_of(table.read()) == rows
+    assert table.retire() == [] and rows_of(table.read()) == rows
+    files = data_files(tmp_path)
+    assert len(files) == (3 if partition_by else 1) and (tmp_path / "notes.txt").exists()
+    assert table.compact() == 0 and data_files(tmp_path) == files
+    table.append(counts(repeated=1), version=1)
+    table.append(counts(d=4))
+    assert rows_of(table.read()) == [*rows, ("d", 4)]
+
+
+def test_compaction_aims_at_the_target_size_and_spares_files_that_have_it(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), COUNTS)
+    rows = spark.range(20_000).select(
+        F.md5(F.col("id").cast("string")).alias("key"), F.lit(1).alias("count")
+    )
+    table.append(rows.limit(4000).coalesce(1))
+    large = data_files(tmp_path)
+    table.append(rows.repartition(40))
+    table.compact(target_bytes=100_000)
+    table.retire()
+    (sizes,) = table.file_sizes().values()
+    assert 2 < len(sizes) <= 1 + sum(sizes) // 50_000 and table.read().count() == 24_000
+    assert large.items() < data_files(tmp_path).items()
+
+
+def test_folders_from_an_earlier_run_are_listed_but_never_removed(spark, tmp_path, counts):
+    for number in range(3):
+        AppendTable(spark, str(tmp_path), COUNTS).append(counts(a=number))
+    files, table = data_files(tmp_path), AppendTable(spark, str(tmp_path), COUNTS)
+    table.compact(keep_latest=True)
+    assert table.retire() == [f"{tmp_path}/v00000000", f"{tmp_path}/v00000001"]
+    assert files.items() < data_files(tmp_path).items()
+    assert rows_of(table.read(before=2)) == [("a", 0), ("a", 1)]
+    assert rows_of(table.last_append()) == [("a", 2)]
+
+
 def test_a_snapshot_can_be_derived_from_itself_while_it_is_read(spark, tmp_path, counts):
     table = SnapshotTable(spark, str(tmp_path), COUNTS)
     earlier = table.replace(counts(a=1))

@@ -1,6 +1,7 @@
 import os
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -88,6 +89,37 @@ def test_disorder_repeats_and_a_crash_change_nothing(
     assert_matches_sql(deliver(job_type(spark, root), []), dirty_dir, expected)
 
 
+def test_a_compacted_job_can_still_repeat_its_last_batch(spark, root):
+    job = DailyActivity(spark, root)
+    batches = [
+        feed_of(spark, [change(n, "add", "2025-01-01") for n in (0, batch)]) for batch in range(5)
+    ]
+    for batch_id, batch in enumerate(batches):
+        job.apply(job.select(batch), batch_id)
+    before = data_files(root)
+    assert job.compact() == [] and len(data_files(root)) < len(before)
+    job.apply(job.select(batches[4]), 4)
+    job.apply(job.select(batches[2]), 5)
+    assert rows_of(job.read(), "adds") == [(5,)]
+
+
+def test_a_small_batch_reads_only_its_buckets_of_the_fleet_and_rewrites_none(
+    spark, root, deliver, written_plans
+):
+    job = LiveFleetCounts(spark, root)
+    job.seed(extract_of(spark, [vehicle(vehicle_id=str(number)) for number in range(5000)]))
+    seeded = data_files(root)
+    written_plans.clear()
+    moves = [
+        change(n, "update", "2025-01-01", vehicle_id=str(n), county="Birch") for n in range(10)
+    ]
+    assert rows_of(deliver(job, moves), "vehicles") == [(10,), (4990,)]
+    written = data_files(root).keys() - seeded.keys()
+    assert sum(pq.read_metadata(file).num_rows for file in written) == 10 + 2
+    (fleet_scan,) = (plan for plan in written_plans if "vehicles/base" in plan)
+    assert "PushedFilters: [In(bucket" in fleet_scan and "SortMergeJoin" not in fleet_scan
+
+
 def test_a_growing_star_keeps_its_ids_dense_and_fixed_across_a_crash(
     spark, dirty_dir, root, deliver
 ):

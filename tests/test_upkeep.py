@@ -1,17 +1,20 @@
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
-from starloom import derive_star, flatten
+from starloom import Star, StarSpec, derive_star, flatten, read_star
+from starloom.quality.keys import BrokenStar, verify_star
 from starloom.registry import EXTRACT, EXTRACT_COLUMNS, UTILITY, VEHICLE_STAR, member_schema
 from starloom.session import local_rows
-from starloom.upkeep import growing
+from starloom.upkeep import growing, queries
 from starloom.upkeep.comparison import diff_extracts
 from starloom.upkeep.growing import GrowingDimension, GrowingStar
 from starloom.upkeep.history import month_end_counts, validity_periods
 from starloom.upkeep.merging import MergedExtract
+from starloom.upkeep.repair import repair_star
 from starloom.upkeep.summary import StoredSummary, summarize
-from tests.support import change, data_files, extract_of, feed_of, rows_of, vehicle
+from tests.support import change, data_files, extract_of, feed_of, rows_of, run_sql, vehicle
 
 
 def test_merging_the_same_rows_again_leaves_a_dimension_as_it_is(spark, tmp_path):
@@ -73,6 +76,53 @@ def test_changes_can_be_merged_in_any_order_and_again(spark, tmp_path):
         ]
 
 
+def test_a_small_merge_writes_only_its_changes(spark, tmp_path):
+    table = MergedExtract(spark, str(tmp_path))
+    table.reset(extract_of(spark, [vehicle(vehicle_id=str(number)) for number in range(9000)]))
+    stored = data_files(tmp_path)
+    for number in range(3):
+        table.merge(
+            feed_of(spark, [change(number, "remove", "2025-01-01", vehicle_id=str(number))])
+        )
+    assert sum(
+        pq.read_metadata(file).num_rows for file in data_files(tmp_path).keys() - stored
+    ) == 3
+    assert table.read().count() == 8997
+
+
+def test_a_repair_merges_duplicates_adopts_orphans_and_needs_no_second(spark, tmp_path):
+    spec = StarSpec("use", (UTILITY,))
+    members = [("West", 1), (" WEST ", 2), ("West", 3), (None, 4), ("", 5), ("unused", 6)]
+    fact = local_rows(spark, zip([1, 2, 2, 3, 3, 4, 9, 9]), "electric_utility_id long")
+    broken = Star(fact, {UTILITY: local_rows(spark, members, member_schema(UTILITY))})
+    with pytest.raises(BrokenStar, match="natural keys"):
+        verify_star(Star(fact.limit(0), broken.members), spec)
+
+    mended = repair_star(broken, spec, f"{tmp_path}/once")
+    assert rows_of(mended.members[UTILITY]) == [(None, 9), ("", 5), (" WEST ", 2), ("unused", 6)]
+    assert rows_of(mended.fact) == [(2, 0)] * 2 + [(2, 1)] * 3 + [(9, 0)] * 2 + [(9, 1)]
+    id_map = spark.read.parquet(f"{tmp_path}/once/id_map")
+    assert rows_of(id_map.drop("dimension")) == [(1, 2), (3, 2), (4, 9)]
+    again = repair_star(read_star(spark, spec, f"{tmp_path}/once"), spec, f"{tmp_path}/twice")
+    assert rows_of(again.fact, "ids_changed") == [(0,)] * 8
+    with pytest.raises(FileExistsError):
+        repair_star(mended, spec, f"{tmp_path}/once")
+
+
+def test_the_compacted_archive_has_every_change_in_a_file_per_month(spark, dirty_dir):
+    _, expected = run_sql(
+        dirty_dir,
+        """SELECT date_trunc('month', changed_at)::DATE, count(*), count(DISTINCT change_id),
+                  count(DISTINCT date_trunc('month', published_at))
+           FROM registration_changes GROUP BY 1 ORDER BY 1""",
+    )
+    months = sorted(queries.table_compaction(spark, dirty_dir).collect())
+    assert [month[:4] for month in months] == expected
+    assert all(
+        m.files_before >= m.deliveries and m.files_after == 1 < m.bytes_after for m in months
+    )
+
+
 def test_a_diff_compares_each_vehicles_first_rows(spark):
     older = [vehicle(), vehicle(city="Zed"), vehicle(vehicle_id="2"), vehicle(vehicle_id="3")]
     newer = [vehicle(), vehicle(vehicle_id="2", make=None, city=""), vehicle(vehicle_id="4")]
