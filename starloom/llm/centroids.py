@@ -50,7 +50,9 @@ class CentroidGraph:
             places = self.centroids[nearest]
             for rank in range(1, nearest.shape[1]):
                 apart = np.square(places[:, :rank] - places[:, rank, None]).sum(axis=2)
-                taken[:, rank] &= ~(taken[:, :rank] & (apart < distances[:, rank, None])).any(axis=1)
+                taken[:, rank] &= ~(
+                    taken[:, :rank] & (apart < distances[:, rank, None])
+                ).any(axis=1)
             assigned += [lists[mask] for lists, mask in zip(nearest.astype(np.int32), taken)]
         return assigned
 

@@ -48,7 +48,7 @@ class ChatFormat:
         return ChatTemplate(self.source, constants)
 
     def escape(self, text: str) -> str:
-        """Put a backslash after each backslash, and after the first character of a control string."""
+        """Double each backslash, and put one after the first character of a control string."""
         return self._to_escape.sub(r"\g<0>\\", text)
 
     def unescape(self, text: str) -> str:
@@ -134,22 +134,31 @@ def format_conversations(
         rendered = []
         for part, first, total in zip(parts.to_pylist(), firsts.to_pylist(), totals.to_pylist()):
             messages = [
-                {"role": chat_format.escape(turn["role"]), "content": chat_format.escape(turn["text"])}
+                {
+                    "role": chat_format.escape(turn["role"]),
+                    "content": chat_format.escape(turn["text"]),
+                }
                 for turn in part
             ]
             rendering = template.render(messages, first, total)
             rendered.append({"text": rendering.text, "loss_spans": rendering.generated})
         return rendered
 
-    render = batch_function(render_parts, "text string, loss_spans array<struct<start: int, end: int>>")
+    render = batch_function(
+        render_parts, "text string, loss_spans array<struct<start: int, end: int>>"
+    )
     parts = _gather(turns, turns_per_part)
     rendering = render("turns", F.col("part_no") * turns_per_part, "n_turns")
-    return with_fields(parts, rendering).select("conv_id", "part_no", "n_parts", "text", "loss_spans")
+    return with_fields(parts, rendering).select(
+        "conv_id", "part_no", "n_parts", "text", "loss_spans"
+    )
 
 
 def _gather(turns: DataFrame, turns_per_part: int) -> DataFrame:
     """A row per part, with its ``turns`` in order and the conversation's ``n_turns``."""
-    turns = turns.select("conv_id", "turn", *(text_of(name).alias(name) for name in ("role", "text")))
+    turns = turns.select(
+        "conv_id", "turn", *(text_of(name).alias(name) for name in ("role", "text"))
+    )
     sizes = turns.groupBy("conv_id").count()
     long = materialize(sizes.where(F.col("count") > turns_per_part).select("conv_id"))
     whole = (
@@ -160,7 +169,9 @@ def _gather(turns: DataFrame, turns_per_part: int) -> DataFrame:
     )
     if long.isEmpty():
         return whole
-    numbered = assign_dense_id(lookup(turns, long, ["conv_id"], "left_semi", null_safe=True), "number")
+    numbered = assign_dense_id(
+        lookup(turns, long, ["conv_id"], "left_semi", null_safe=True), "number"
+    )
     extents = numbered.groupBy("conv_id").agg(
         F.min("number").alias("first"), F.count("*").alias("n_turns")
     )

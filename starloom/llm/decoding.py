@@ -56,7 +56,8 @@ def unwrap(data: bytes, room: Callable[[], int]) -> Iterator[Decoded]:
         ("unicode", _UNICODE_ESCAPE, _unicode_bytes),
     ):
         for start, end in _lines_with(escape, data):
-            yield _substituted(encoding, escape.finditer(data, start, end), decode, data, start, end)
+            escapes = escape.finditer(data, start, end)
+            yield _substituted(encoding, escapes, decode, data, start, end)
     for block in _WRAPPED_BASE64.finditer(data):
         line_ends = _LINE_END.finditer(data, *block.span())
         yield _substituted("line_wrap", line_ends, lambda _: b"", data, *block.span())
@@ -122,7 +123,7 @@ def _substituted(
 
 
 def _from_base64(data: bytes, start: int, end: int) -> Decoded:
-    """Spans map to whole groups of four characters. Both alphabets are read; padding is optional."""
+    """Spans map to whole groups of four characters. Both alphabets are read, padded or not."""
     end -= (end - start) % 4 == 1
     content = base64.urlsafe_b64decode(data[start:end] + b"=" * ((start - end) % 4))
     return Decoded(

@@ -84,8 +84,7 @@ class VectorIndex:
             return graph.assign(_matrix(vectors), settings.closure_ratio, settings.max_replicas)
 
         postings = _stored_with_lists(vectors, lists_of)
-        ratio = _calibrate(postings, graph, sample[: settings.calibration_queries], settings)
-        return cls(postings, graph, ratio, settings)
+        return cls(postings, graph, _calibrate(postings, graph, sample, settings), settings)
 
     def search(
         self,
@@ -132,11 +131,13 @@ def _stored_with_lists(
 ) -> DataFrame:
     """Add the chosen ``lists``, and a ``row`` number by which even identical rows can be spread."""
     lists = batch_function(choose, "array<int>")("vector")
-    return materialize(vectors.withColumns({"lists": lists, "row": F.monotonically_increasing_id()}))
+    return materialize(
+        vectors.withColumns({"lists": lists, "row": F.monotonically_increasing_id()})
+    )
 
 
 def _sample(vectors: DataFrame, count: int, size: int) -> pa.Table:
-    """The ``size`` rows of smallest hash. A coarse filter first spares each task sending as many."""
+    """The ``size`` rows of smallest hash. A filter first spares each task sending as many."""
     lot = F.xxhash64("vec_id", "vector")
     one_in = max(1, count // (2 * size))
     drawn = vectors.where(F.pmod(lot, one_in) == 0).orderBy(lot).limit(size).toArrow()
@@ -144,10 +145,10 @@ def _sample(vectors: DataFrame, count: int, size: int) -> pa.Table:
 
 
 def _calibrate(
-    postings: DataFrame, graph: CentroidGraph, queries: pa.Table, settings: IndexSettings
+    postings: DataFrame, graph: CentroidGraph, sample: pa.Table, settings: IndexSettings
 ) -> float:
-    """The least ratio at which the target share of the queries' true neighbours is in a list read."""
-    queries = queries.take(np.arange(len(queries)))
+    """The least ratio at which the queries find the target share of their true neighbours."""
+    queries = sample.take(np.arange(min(len(sample), settings.calibration_queries)))
 
     def scan_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,8 +162,9 @@ def _calibrate(
     distances = np.sqrt(squared_distances(_matrix(queries["vector"]), graph.centroids))
     always_read = np.sort(distances, axis=1)[:, : settings.min_lists]
     ratios = distances / np.maximum(always_read[:, :1], 1e-6 * always_read[:, -1:] + 1e-300)
-    ratios = dict(zip(queries["vec_id"].to_pylist(), np.where(distances > always_read[:, -1:], ratios, 1)))
-    needed = [ratios[query][lists].min() for query, _, lists in truths]
+    ratios[distances <= always_read[:, -1:]] = 1
+    ratios_of = dict(zip(queries["vec_id"].to_pylist(), ratios))
+    needed = [ratios_of[query][lists].min() for query, _, lists in truths]
     return float(np.quantile(needed, settings.target_recall, method="higher")) * (1 + 1e-9)
 
 
@@ -185,13 +187,14 @@ def _in_blocks(
         every = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1))
         rows = lookup(sides[side], blocks, ["list"]).withColumn(f"{side}_block", own)
         keys = ["list", "query_block", "stored_block"]
-        return rows.withColumn(f"{other}_block", every).select(*keys, "vec_id", "vector").groupBy(keys)
+        copies = rows.withColumn(f"{other}_block", every)
+        return copies.select(*keys, "vec_id", "vector").groupBy(keys)
 
     return grouped("query", "stored"), grouped("stored", "query")
 
 
 def _nearest(queries: pa.Table, stored: pa.Table | pa.RecordBatch, count: int) -> pa.Table:
-    """A matrix product shortlists, with room for its rounding. The shortlist is measured exactly."""
+    """A matrix product shortlists, with room for rounding. The shortlist is measured exactly."""
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     if len(queries) and len(stored):
         points, vectors = _matrix(queries["vector"]), _matrix(stored["vector"])

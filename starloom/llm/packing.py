@@ -85,7 +85,9 @@ def pack_documents(
     return dealt.groupBy("shard").applyInArrow(pack_shard, unplaced.schema).unionByName(unplaced)
 
 
-def best_fit(sizes: Sequence[int], costs: Mapping[int, float], first_id: int = 0) -> list[Placement]:
+def best_fit(
+    sizes: Sequence[int], costs: Mapping[int, float], first_id: int = 0
+) -> list[Placement]:
     """Place pieces in the order given, which should be from the largest down."""
     contents, places, rooms = [], [], []
     waiting, open_room = sum(sizes), 0
@@ -130,7 +132,9 @@ def assemble_sequences(
         .groupBy("sequence_id", "sequence_length")
         .agg(F.sort_array(F.collect_list(piece)).alias("pieces"), F.sum("n_tokens").alias("used"))
     )
-    padding = F.array_repeat(F.lit(padding_id), (F.col("sequence_length") - F.col("used")).cast("int"))
+    padding = F.array_repeat(
+        F.lit(padding_id), (F.col("sequence_length") - F.col("used")).cast("int")
+    )
     return sequences.select(
         "sequence_id",
         F.concat(F.flatten("pieces.ids"), padding).alias("token_ids"),
@@ -151,6 +155,6 @@ def _cut(sizes: DataFrame, longest: int) -> DataFrame:
 
 
 def _cheapest(costs: Mapping[int, float], needed: int, available: int) -> int:
-    """The length that holds ``needed`` tokens and costs least per token, if ``available`` may go in."""
+    """The length that holds ``needed`` tokens and costs least per token of those ``available``."""
     fitting = (length for length in costs if length >= needed)
     return min(fitting, key=lambda length: (costs[length] / min(length, available), length))

@@ -25,7 +25,9 @@ class PairMerger:
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self._ranks = ranks
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
-        self._byte_pair_ranks = np.array([ranks.get(n.to_bytes(2), _NO_RANK) for n in range(1 << 16)])
+        self._byte_pair_ranks = np.array(
+            [ranks.get(n.to_bytes(2), _NO_RANK) for n in range(1 << 16)]
+        )
         splits = sorted(
             (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
             for token, rank in ranks.items()
@@ -85,7 +87,9 @@ class PairMerger:
             stays[at + 1] = False
             live, sizes = live[stays], sizes[merges] - 1
         is_token = ids >= 0
-        return pa.ListArray.from_arrays(offsets_of(is_token)[offsets], ids[is_token].astype(np.int32))
+        return pa.ListArray.from_arrays(
+            offsets_of(is_token)[offsets], ids[is_token].astype(np.int32)
+        )
 
     def _rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = left << 32 | right

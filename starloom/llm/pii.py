@@ -60,8 +60,8 @@ class Recognizer:
                 yield Span(self.kind, *match.span(), self._score_in_context(text, *match.span()))
 
     def _score_in_context(self, text: str, start: int, end: int) -> float:
-        around = f"{text[max(0, start - _CONTEXT_CHARS) : start]} {text[end : end + _CONTEXT_CHARS]}"
-        words = set(_WORD.findall(around.lower()))
+        before = text[max(0, start - _CONTEXT_CHARS) : start]
+        words = set(_WORD.findall(f"{before} {text[end : end + _CONTEXT_CHARS]}".lower()))
         balance = words.isdisjoint(_DOUBTFUL_WORDS) - words.isdisjoint(self.context)
         return round(min(1.0, max(0.0, self.score + _CONTEXT_WEIGHT * balance)), 2)
 
@@ -205,7 +205,7 @@ def redact_pii(
     recognizers: Sequence[Recognizer] = RECOGNIZERS,
     text_column: str = "text",
 ) -> DataFrame:
-    """Replace what ``find_pii`` reports by ``[KIND]``. Other texts, null ones too, are unchanged."""
+    """Replace what ``find_pii`` reports by ``[KIND]``. Clean and null texts are unchanged."""
 
     def redact(text: str) -> str | None:
         spans = [(start, end, kind) for kind, start, end, _ in _spans(text, recognizers, min_score)]

@@ -4,9 +4,10 @@ The pieces are the matches of the usual pattern of byte-level BPE:
 
     's|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+
 
-Each code point gets a class, which takes in what the pattern sees ahead of it. A class is a function
-from one state of a small automaton to the next. Composing functions is associative, so the states
-at all places come from a prefix scan in a few dozen array operations, with no loop over characters.
+Each code point gets a class, which takes in what the pattern sees ahead of it. A class is a
+function from one state of a small automaton to the next. Composing functions is associative, so the
+states at all places come from a prefix scan in a few dozen array operations, with no loop over
+characters.
 """
 
 from __future__ import annotations
@@ -83,7 +84,7 @@ class _Automaton(NamedTuple):
 
 
 def piece_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Where each piece starts in the UTF-8 bytes of texts laid end to end, and the last one ends."""
+    """Where each piece starts in the UTF-8 bytes of texts laid end to end, and the last ends."""
     if not len(data):
         return np.zeros(1, np.int64)
     automaton, char_offsets = _automaton(), _char_offsets(data)

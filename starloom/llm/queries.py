@@ -51,7 +51,7 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the counts and a digest of the four base kinds of personal data, and all spans."""
+    """Per document, the counts and a digest of the base kinds of personal data, and all spans."""
     found = find_pii(corpus_table(spark, data_dir, "documents"))
     base = F.filter("pii", lambda span: span["kind"].isin(*BASE_PII))
     return found.select("doc_id", *_span_report(F.col("pii"), base, BASE_PII))
@@ -90,7 +90,8 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest of all other embeddings, for each one whose id is divisible by 100."""
     embeddings = corpus_table(spark, data_dir, "embeddings")
-    return VectorIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % QUERY_EVERY == 0))
+    asking = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return VectorIndex.build(embeddings).search(asking)
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +126,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's fingerprint, and the smallest id linked to it by steps of up to three bits."""
+    """Each document's fingerprint, and the smallest id within steps of up to three bits of it."""
     groups = simhash_groups(corpus_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
@@ -137,8 +138,8 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     and their parts are streamed, not gathered.
     """
     parts = format_conversations(turns, INSTRUCTION_FORMAT)
-    cut = parts.where(F.col("n_parts") > 1).repartition("conv_id")
-    in_order = parts.where(F.col("n_parts") == 1).union(cut.sortWithinPartitions("conv_id", "part_no"))
+    whole, cut = parts.where(F.col("n_parts") == 1), parts.where(F.col("n_parts") > 1)
+    in_order = whole.union(cut.repartition("conv_id").sortWithinPartitions("conv_id", "part_no"))
     return in_order.mapInArrow(_digest_batches, from_arrow_schema(_CONVERSATION_DIGESTS))
 
 

@@ -25,7 +25,7 @@ from starloom.llm.spans import mask, scan_hinted
 
 OPAQUE = "opaque"
 
-# Each kind of secret with its pattern, whose group is the secret itself, and that group's least size.
+# Each kind of secret with its pattern, whose group is the secret, and that group's least size.
 DETECTORS = {
     "assign": (
         rb"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
@@ -74,9 +74,7 @@ class _Layer:
         return Secret(kind, *self.to_text(*match), *self.to_text(*value), encodings)
 
 
-def find_secrets(
-    docs: DataFrame, max_expansion: int = 64, text_column: str = "text"
-) -> DataFrame:
+def find_secrets(docs: DataFrame, max_expansion: int = 64, text_column: str = "text") -> DataFrame:
     """Add ``secrets``, with the fields of ``Secret``, ordered by start and then as in ``KINDS``.
 
     Per kind and layer, these are the leftmost matches that don't overlap, less those that are too

@@ -54,7 +54,8 @@ def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
     """
     if shingle_words < 1:
         raise ValueError("a shingle has at least one word")
-    return batch_function(partial(_fingerprints, shingle_words=shingle_words), "long")(text_of(text))
+    compute = batch_function(partial(_fingerprints, shingle_words=shingle_words), "long")
+    return compute(text_of(text))
 
 
 def simhash_groups(
@@ -84,7 +85,7 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Exactly one row of each of the ``simhash_groups``, the first by ``document_key``, unchanged."""
+    """One row of each of the ``simhash_groups``, the first by ``document_key``, unchanged."""
     _, leaders = _find_leaders(docs, shingle_words, max_distance, id_column, text_column)
     name = unused_name(docs, "leader")
     staying = materialize(leaders.select(F.col("leader").alias(name)).distinct())
@@ -105,7 +106,9 @@ def link_fingerprints(
         raise ValueError(f"the distance must be from 0 to {MAX_DISTANCE} bits")
     prepare_workers(prints.sparkSession)
     radius = math.ceil(max_distance / 2)
-    members = prints.select("fingerprint", F.lit(0).cast("long").alias("cell"), F.lit(0).alias("flips"))
+    members = prints.select(
+        "fingerprint", F.lit(0).cast("long").alias("cell"), F.lit(0).alias("flips")
+    )
     links = []
     for spelled in range(8, _BITS + 1, 8):
         members = _spell_byte(members, spelled - 8, radius)
@@ -113,7 +116,8 @@ def link_fingerprints(
         load = F.sum(F.get(constant(variants, "array<bigint>"), "flips"))
         cells = members.groupBy("cell").agg((load > variants_per_cell).alias("is_crowded"))
         crowded = materialize(cells.where(F.col("is_crowded") & (spelled < _BITS)).select("cell"))
-        links.append(_collide(lookup(members, crowded, ["cell"], "left_anti"), spelled, max_distance))
+        ready = lookup(members, crowded, ["cell"], "left_anti")
+        links.append(_collide(ready, spelled, max_distance))
         if crowded.isEmpty():
             break
         members = lookup(members, crowded, ["cell"], "left_semi")
@@ -151,7 +155,8 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     for done in range(0, len(first_words), _VALUES_AT_ONCE):
         firsts = first_words[done : done + _VALUES_AT_ONCE]
         voters = owners[firsts]
-        bounds = zip(word_offsets[firsts].tolist(), (word_offsets[firsts + widths[voters]] - 1).tolist())
+        starts, ends = word_offsets[firsts], word_offsets[firsts + widths[voters]] - 1
+        bounds = zip(starts.tolist(), ends.tolist())
         hashes = np.array([xxh64_intdigest(spaced[a:b], HASH_SEED) for a, b in bounds], "<u8")
         # Four 16-bit counters are added up in each 64-bit word.
         bits = np.unpackbits(hashes.view(np.uint8)).astype(np.uint16).view(np.uint64)
@@ -161,7 +166,7 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
 
 
 def _spell_byte(members: DataFrame, lowest_bit: int, radius: int) -> DataFrame:
-    """Extend each member's cell by every value that the flips it has left can give its next byte."""
+    """Extend each member's cell by every value that its remaining flips can give its next byte."""
     masks = [_flip_masks(0, 8, radius - flips).tolist() for flips in range(radius + 1)]
     flipped = members.withColumn(
         "mask", F.explode(F.get(constant(masks, "array<array<bigint>>"), "flips"))
@@ -179,12 +184,13 @@ def _collide(members: DataFrame, spelled: int, max_distance: int) -> DataFrame:
         prints = cell["fingerprint"].to_numpy()
         low_bits = np.uint64((1 << spelled) - 1)
         centres = prints.view(np.uint64) & ~low_bits | np.int64(key[0].as_py()).view(np.uint64)
-        everyone = roots = np.arange(len(prints))
+        roots = np.arange(len(prints))
         for ones, others in _collisions(centres, cell["flips"].to_numpy(), spelled, max_distance):
             ones, others = np.divmod(np.unique(ones * len(prints) + others), len(prints))
             near = np.bitwise_count((prints[ones] ^ prints[others]).view(np.uint64)) <= max_distance
             roots = smallest_connected(len(prints), roots[ones[near]], roots[others[near]])[roots]
-        return pa.table({"one": prints[roots != everyone], "other": prints[roots[roots != everyone]]})
+        linked = np.flatnonzero(roots != np.arange(len(prints)))
+        return pa.table({"one": prints[linked], "other": prints[roots[linked]]})
 
     return members.groupBy("cell").applyInArrow(links_in_cell, "one long, other long")
 
@@ -197,7 +203,8 @@ def _collisions(
     Of an odd distance, one side need only go the smaller half. Those few variants are sorted, and
     a sieve of their hashes turns away nearly all of the others before they are searched for.
     """
-    stored, holders = map(np.concatenate, zip(*_variants(centres, max_distance // 2 - flips, spelled)))
+    inner_ball = _variants(centres, max_distance // 2 - flips, spelled)
+    stored, holders = map(np.concatenate, zip(*inner_ball))
     order = np.argsort(stored)
     stored, holders = stored[order], holders[order]
     sieve = np.zeros(1 << _SIEVE_BITS, bool)

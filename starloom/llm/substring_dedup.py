@@ -113,7 +113,9 @@ def _cut_passages(texts: DataFrame, suspects: DataFrame, min_bytes: int) -> Data
             starts = offsets[runs["text"].to_numpy()] + runs["start"].to_numpy()
             sizes = runs["windows"].to_numpy() + (min_bytes - 1)
             for some in portions(sizes, _BYTES_AT_ONCE):
-                cut = cut_bytes(data[spell_ranges(starts[some], sizes[some])], offsets_of(sizes[some]))
+                cut = cut_bytes(
+                    data[spell_ranges(starts[some], sizes[some])], offsets_of(sizes[some])
+                )
                 columns = [batch["doc"].take(runs["text"][some]), *runs[some].columns[:-1]]
                 yield pa.record_batch([*columns, cut.cast(batch["content"].type)], names)
 
@@ -160,7 +162,7 @@ def _first_occurrences(passages: DataFrame, min_bytes: int, batch_suffixes: int)
 
 
 def _with_hot_seeds_dissolved(passages: DataFrame, min_bytes: int, most_windows: int) -> DataFrame:
-    """A phrase in countless contexts would swell its shard. Its windows go alone, by their hashes."""
+    """A phrase in countless contexts would swell its shard. Its windows go alone, by hash."""
     sizes = passages.groupBy("seed").agg(F.sum("windows").alias("windows"))
     hot = materialize(sizes.where(F.col("windows") > most_windows).select("seed"))
     shifted = passages.join(hot, "seed", "left_semi").withColumn(

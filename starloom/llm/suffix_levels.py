@@ -1,8 +1,8 @@
 """A growing index of byte strings as a logarithmic family of suffix arrays.
 
-A suffix array can't take in more text cheaply. So each batch gets an array of its own, and arrays of
-about equal size are merged, like the carries of a binary counter (Bentley and Saxe, 1980). There are
-never more than log n levels to scan, and a suffix is moved log n times in all.
+A suffix array can't take in more text cheaply. So each batch gets an array of its own, and arrays
+of about equal size are merged, like the carries of a binary counter (Bentley and Saxe, 1980). There
+are never more than log n levels to scan, and a suffix is moved log n times in all.
 """
 
 from __future__ import annotations
@@ -80,5 +80,7 @@ class SuffixLevels:
             rest = _Level(older.text, older.suffixes[passed:])
             ranks.append(passed + self._merge_scan(rest, ascending)[0])
             passed = ranks[-1][-1]
-        suffixes = np.insert(older.suffixes, np.concatenate(ranks), newer.suffixes + len(older.text))
+        suffixes = np.insert(
+            older.suffixes, np.concatenate(ranks), newer.suffixes + len(older.text)
+        )
         return _Level(np.concatenate([older.text, newer.text]), suffixes)

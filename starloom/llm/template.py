@@ -47,11 +47,13 @@ class ChatTemplate:
         tree = syntax.fold(syntax.parse(source), constants or {})
         loops = [at for at, statement in enumerate(tree) if isinstance(statement, syntax.For)]
         if [tree[at].items for at in loops] != ["messages"]:
-            raise TemplateError("the top level must have one loop over messages, and no unknown list")
+            raise TemplateError("the top level needs one loop over messages, and no unknown list")
         loop = tree[loops[0]]
         self._variable = loop.variable
         self._head = _block(tree[: loops[0]], {})
-        self._turn = _block(loop.body, {loop.variable: _MESSAGE_KEYS, "loop": syntax.loop_state(0, 1)})
+        self._turn = _block(
+            loop.body, {loop.variable: _MESSAGE_KEYS, "loop": syntax.loop_state(0, 1)}
+        )
         self._tail = _block(tree[loops[0] + 1 :], {})
 
     def render(
@@ -63,7 +65,9 @@ class ChatTemplate:
         if first == 0:
             self._head({}, rendering)
         for index, message in enumerate(messages, first):
-            self._turn({self._variable: message, "loop": syntax.loop_state(index, total)}, rendering)
+            self._turn(
+                {self._variable: message, "loop": syntax.loop_state(index, total)}, rendering
+            )
         if first + len(messages) == total:
             self._tail({}, rendering)
         return rendering

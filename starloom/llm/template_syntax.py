@@ -8,8 +8,9 @@
     {# a comment #}
 
 A ``-`` just inside a tag removes the white space on that side of it. Expressions are written as in
-Python, with text, whole numbers, ``true``, ``false``, ``none``, lists, names, ``a.key``, ``a[key]``,
-``+ - %``, comparisons, ``in``, ``and or not``, ``a if b else c``, ``trim(a)`` and ``length(a)``.
+Python, with text, whole numbers, ``true``, ``false``, ``none``, lists, names, ``a.key``,
+``a[key]``, ``+ - %``, comparisons, ``in``, ``and or not``, ``a if b else c``, ``trim(a)`` and
+``length(a)``.
 
 That is all there is, which makes it a sandbox: a template is never executed as Python, and a dot
 looks up a key of the data, never an attribute.
@@ -222,7 +223,9 @@ def _admitted(node: ast.expr) -> Expression:
         case ast.IfExp(test, then, otherwise):
             return Choice(_admitted(test), _admitted(then), _admitted(otherwise))
         case ast.BoolOp(sign, [head, *tail]):
-            first, rest = _admitted(head), _admitted(ast.BoolOp(sign, tail) if tail[1:] else tail[0])
+            first, rest = _admitted(head), _admitted(
+                ast.BoolOp(sign, tail) if tail[1:] else tail[0]
+            )
             return Choice(first, *((rest, first) if isinstance(sign, ast.And) else (first, rest)))
     raise TemplateError(f"not allowed in a template: {ast.unparse(node)}")
 

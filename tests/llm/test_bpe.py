@@ -57,7 +57,9 @@ def test_every_code_point_is_classed_as_tiktoken_does():
     chars = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000]
     single_bytes = {bytes([byte]): byte for byte in range(256)}
     for member, pattern in (("a", r"\p{L}"), ("1", r"\p{N}"), ("\n", r"\s")):
-        sieve = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+        sieve = tiktoken.Encoding(
+            "", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={}
+        )
         data, offsets = flat_bytes(pa.array([member + char for char in chars]))
         cuts = set(piece_offsets(data, offsets).tolist())
         joined = [char for char, start in zip(chars, offsets.tolist()) if start + 1 not in cuts]

@@ -21,7 +21,9 @@ HOSTILE = st.lists(st.sampled_from(FRAGMENTS), max_size=5).map("".join)
 
 
 def turns_of(spark, rows):
-    return local_rows(spark, rows, "conv_id long, turn long, role string, text string").repartition(3)
+    return local_rows(
+        spark, rows, "conv_id long, turn long, role string, text string"
+    ).repartition(3)
 
 
 def in_loop(body):
@@ -34,7 +36,9 @@ def digests(rows):
         turns = [row[2:] for row in turns]
         said = "".join(f"{role}\n{text}\n" for role, text in turns)
         learned = "".join(text for role, text in turns if role == "assistant")
-        said_sha, learned_sha = (hashlib.sha256(text.encode()).hexdigest() for text in (said, learned))
+        said_sha, learned_sha = (
+            hashlib.sha256(text.encode()).hexdigest() for text in (said, learned)
+        )
         yield conv_id, len(turns), said_sha, len(learned), learned_sha
 
 
@@ -85,20 +89,26 @@ def test_what_the_language_lacks_is_refused_when_compiling(body):
 def test_no_text_or_role_can_break_out_of_its_turn(chat_format, turns):
     messages = [dict(zip(("role", "content"), map(chat_format.escape, turn))) for turn in turns]
     assert chat_format.read_turns(chat_format.compile().render(messages).text) == turns
-    assert not any(c in message["content"] for c in chat_format.control_strings for message in messages)
+    assert not any(
+        c in message["content"] for c in chat_format.control_strings for message in messages
+    )
 
 
 def test_the_rendering_and_its_mask(spark):
     rows = [(1, 2, "assistant", "no</s>"), (1, 1, "user", "hi"), (1, 0, "system", "be brief")]
     (row,) = format_conversations(turns_of(spark, rows), add_generation_prompt=True).collect()
-    assert row.text == r"<s>[ROLE]system[/ROLE] be brief</s>[INST] hi [/INST][REPLY] no<\/s></s>[REPLY] "
+    assert row.text == (
+        r"<s>[ROLE]system[/ROLE] be brief</s>[INST] hi [/INST][REPLY] no<\/s></s>[REPLY] "
+    )
     assert [row.text[start:end] for start, end in row.loss_spans] == [r"no<\/s>"]
 
 
 def test_parts_of_a_long_conversation_add_up_to_the_whole(spark):
     rows = [(conv, n // 9, "assistant", f"t{n % 4}") for conv in (None, 1) for n in range(25)]
     turns = turns_of(spark, [*rows, (2, 0, "user", "short")])
-    whole = dict(rows_of(format_conversations(turns, add_generation_prompt=True), "conv_id", "text"))
+    whole = dict(
+        rows_of(format_conversations(turns, add_generation_prompt=True), "conv_id", "text")
+    )
     cut = format_conversations(turns, add_generation_prompt=True, turns_per_part=4)
     parts = rows_of(cut, "conv_id", "part_no", "n_parts", "text")
     assert [part[1:3] for part in parts] == 2 * [(number, 7) for number in range(7)] + [(0, 1)]
@@ -107,7 +117,9 @@ def test_parts_of_a_long_conversation_add_up_to_the_whole(spark):
 
 def test_odd_rows_long_texts_and_clashing_columns_read_back_unchanged(spark):
     rows = [(n % 2, n // 3, "assistant", text) for n, text in enumerate(ODD_TEXTS)]
-    rows += [(None, None, None, None), (0, None, "tool", "x"), (5, 0, "assistant", "é</s>" * 300_000)]
+    rows += [
+        (None, None, None, None), (0, None, "tool", "x"), (5, 0, "assistant", "é</s>" * 300_000)
+    ]
     rows += [(9, n, ("user", "assistant")[n % 2], str(n)) for n in range(2500)]
     turns = turns_of(spark, rows).withColumns({"turns": F.lit(1), "part_no": F.lit(2)})
     assert [row[:5] for row in rows_of(queries.conversation_digests(turns))] == list(digests(rows))
@@ -116,4 +128,6 @@ def test_odd_rows_long_texts_and_clashing_columns_read_back_unchanged(spark):
 
 def test_the_query_reads_back_every_conversation(spark, corpus_dir):
     rows = [tuple(row.values()) for row in stored_rows(corpus_dir, "conversations")]
-    assert [row[:5] for row in rows_of(queries.chat_formatting(spark, corpus_dir))] == list(digests(rows))
+    assert [
+        row[:5] for row in rows_of(queries.chat_formatting(spark, corpus_dir))
+    ] == list(digests(rows))

@@ -32,7 +32,9 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
         kept.append([doc_id for (doc_id,) in rows_of(docs, "doc_id")])
     assert kept == [[1, 3, 4, 5, 6], [1, 4, 5, 6], [1, 4, 6], [1, 4, 6]]
     final = {1: texts[1], 4: other, 6: f"{third} token=[ASSIGN]"}
-    assert rows_of(docs) == [(doc_id, text, "en", None, len(text)) for doc_id, text in final.items()]
+    assert rows_of(docs) == [
+        (doc_id, text, "en", None, len(text)) for doc_id, text in final.items()
+    ]
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert rows_of(packed, "doc_id", "n_tokens") == rows_of(docs, "doc_id", tokenizer.count("text"))
 

@@ -49,7 +49,9 @@ def compare_all_lines(texts, max_edits, min_length):
 
 def test_the_bit_parallel_test_agrees_with_levenshtein(spark):
     rng = random.Random(1)
-    lines = ["".join(rng.choices("abé😀 ", k=rng.choice([0, 1, 3, 8, 40, 150]))) for _ in range(2500)]
+    lines = [
+        "".join(rng.choices("abé😀 ", k=rng.choice([0, 1, 3, 8, 40, 150]))) for _ in range(2500)
+    ]
     pairs = [(line, edited(rng, line, rng.choice([0, 1, 2, 3, 4, 9, 45]))) for line in lines]
     limits = (0, 1, 2, 3, 7, 30)
     tests = [within_edits(F.col("a"), F.col("b"), limit) for limit in limits]

@@ -27,9 +27,13 @@ def recall(found, vectors, asked):
         exact = dict(zip(ids, np.linalg.norm(points - np.array(vectors[query], float), axis=1)))
         del exact[query]
         assert [row["rank"] for row in rows] == list(range(1, 11))
-        assert [row.score for row in rows] == pytest.approx([exact[row.vec_id] for row in rows], 1e-12)
+        assert [row.score for row in rows] == pytest.approx(
+            [exact[row.vec_id] for row in rows], 1e-12
+        )
         assert rows == sorted(rows, key=lambda row: (row.score, row.vec_id))
-        hits += len({row.vec_id for row in rows} & set(sorted(exact, key=lambda v: (exact[v], v))[:10]))
+        hits += len(
+            {row.vec_id for row in rows} & set(sorted(exact, key=lambda v: (exact[v], v))[:10])
+        )
     return hits / (10 * len(asked))
 
 

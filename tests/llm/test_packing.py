@@ -4,7 +4,13 @@ from itertools import accumulate
 
 from pyspark.sql import functions as F
 
-from starloom.llm import assemble_sequences, encode_documents, pack_documents, queries, sequence_costs
+from starloom.llm import (
+    assemble_sequences,
+    encode_documents,
+    pack_documents,
+    queries,
+    sequence_costs,
+)
 from starloom.llm.packing import SEQUENCE_LENGTHS, best_fit
 from starloom.session import local_rows
 from tests.llm.support import ODD_TEXTS, documents, prose
@@ -21,7 +27,9 @@ def assert_sound(layout, sizes, lengths):
     for row in layout:
         pieces[row.doc_id].append((row.token_start, row.n_tokens))
         if row.n_tokens:
-            sequences[row.sequence_id, row.sequence_length].append((row.sequence_offset, row.n_tokens))
+            sequences[
+                row.sequence_id, row.sequence_length
+            ].append((row.sequence_offset, row.n_tokens))
 
     def total(spans):
         starts, counts = zip(*sorted(spans))

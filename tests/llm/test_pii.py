@@ -14,7 +14,9 @@ from tests.llm.support import ODD_TEXTS, by_id, documents, stored_texts
 
 def passes_luhn(value):
     digits = [int(digit) for digit in re.findall("[0-9]", value)][::-1]
-    terms = (digit if at % 2 == 0 else 2 * digit - 9 * (digit > 4) for at, digit in enumerate(digits))
+    terms = (
+        digit if at % 2 == 0 else 2 * digit - 9 * (digit > 4) for at, digit in enumerate(digits)
+    )
     return 13 <= len(digits) <= 19 and sum(terms) % 10 == 0
 
 
@@ -61,7 +63,9 @@ def test_base_kinds_equal_a_plain_search_in_any_context(spark):
 
 
 def test_context_raises_and_lowers_scores(spark):
-    texts = ["10.1.2.3", "the Server at 10.1.2.3", "version 10.1.2.3", "078-05-1120", "SSN 078-05-1120"]
+    texts = [
+        "10.1.2.3", "the Server at 10.1.2.3", "version 10.1.2.3", "078-05-1120", "SSN 078-05-1120"
+    ]
     scores = [[(span.kind, span.score) for span in spans] for spans in found_in(spark, texts)]
     assert scores == [[("ip", 0.7)], [("ip", 1.0)], [("ip", 0.4)], [], [("ssn", 0.6)]]
     assert found_in(spark, texts[2:3], min_score=0.5) == [[]]

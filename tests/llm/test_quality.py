@@ -58,7 +58,9 @@ def test_suffixes_are_sorted_and_their_common_prefixes_measured(symbols):
 
 
 def test_measures_equal_those_from_counting_windows(spark):
-    texts = [*ODD_TEXTS, "a | b\n \n \na | b\na | b\r", *(prose(n, 40 * n, n + 1) for n in range(12))]
+    texts = [
+        *ODD_TEXTS, "a | b\n \n \na | b\na | b\r", *(prose(n, 40 * n, n + 1) for n in range(12))
+    ]
     assert_measured(by_id(assess_quality(documents(spark, texts))), dict(enumerate(texts)))
 
 
@@ -96,7 +98,9 @@ def test_clashing_columns_repeated_rows_and_an_empty_table(spark):
         {"KEPT": F.lit("old"), "result": F.lit(1), "a.b": F.lit(2)}
     )
     rows = assess_quality(docs).collect()
-    assert [(row.doc_id, row.kept, row.result, row["a.b"]) for row in rows] == [(None, True, 1, 2)] * 2
+    assert [
+        (row.doc_id, row.kept, row.result, row["a.b"]) for row in rows
+    ] == [(None, True, 1, 2)] * 2
     assert assess_quality(docs.limit(0)).collect() == []
 
 

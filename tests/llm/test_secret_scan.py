@@ -21,7 +21,9 @@ from tests.llm.support import ODD_TEXTS, by_id, documents, stored_texts
 
 SECRET = b"password = MadeUpForTheTest42"
 BASE = {
-    "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 12),
+    "assign": (
+        r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 12
+    ),
     "access": (r"(AKIA[A-Z0-9]+)", 18),
     "hex": (r"([0-9a-f]+)", 16),
 }
@@ -68,7 +70,10 @@ def test_every_encoding_is_noticed_in_a_table(spark):
     texts = [f"é {wrap(SECRET).decode()} end" for wrap in WRAPPERS.values()]
     for text, secrets in zip(texts, found_in(spark, texts)):
         assert {secret.kind for secret in secrets} == {"assign"}
-        assert all(secret.encodings and 2 <= secret.start < secret.end <= len(text) - 4 for secret in secrets)
+        assert all(
+            secret.encodings and 2 <= secret.start < secret.end <= len(text) - 4
+            for secret in secrets
+        )
 
 
 @given(st.lists(st.sampled_from(sorted(WRAPPERS.keys() - {"wide", "invisible"})), max_size=3))
@@ -90,7 +95,9 @@ def test_spans_are_exact_through_escapes_and_name_their_layers():
 
 @pytest.mark.parametrize("path", ["a/", "ab/", "abc/", "abcd/"])
 def test_base64_is_found_where_a_path_runs_into_it(path):
-    assert [secret.kind for secret in scan_text(path + base64.b64encode(SECRET).decode())] == ["assign"]
+    assert [
+        secret.kind for secret in scan_text(path + base64.b64encode(SECRET).decode())
+    ] == ["assign"]
 
 
 def test_depth_has_no_limit():
@@ -128,7 +135,9 @@ def test_keys_and_passwords_in_addresses_are_found():
 def test_long_texts_clashing_columns_repeated_rows_and_an_empty_table(spark):
     text = "z" * 1_200_000 + " " + SECRET.decode()
     docs = documents(spark, [(None, text)] * 2).withColumn("Secrets", F.lit(0))
-    assert [[s.end for s in row.secrets] for row in find_secrets(docs).collect()] == [[len(text)]] * 2
+    assert [
+        [s.end for s in row.secrets] for row in find_secrets(docs).collect()
+    ] == [[len(text)]] * 2
     assert find_secrets(docs.limit(0)).collect() == []
 
 

@@ -16,7 +16,9 @@ def simhash(text, width=3):
     words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
     starts = range(max(1, len(words) - width + 1) if words else 0)
     bits = [f"{xxh64_intdigest(b' '.join(words[at : at + width]), 42):064b}" for at in starts]
-    return sum((2 * votes.count("1") > len(bits)) << 63 - bit for bit, votes in enumerate(zip(*bits)))
+    return sum(
+        (2 * votes.count("1") > len(bits)) << 63 - bit for bit, votes in enumerate(zip(*bits))
+    )
 
 
 def smallest_reached(nodes, links):
@@ -28,7 +30,9 @@ def smallest_reached(nodes, links):
 
 
 def all_links(prints, distance):
-    return [(a, b) for a in prints for b in prints if (prints[a] ^ prints[b]).bit_count() <= distance]
+    return [
+        (a, b) for a in prints for b in prints if (prints[a] ^ prints[b]).bit_count() <= distance
+    ]
 
 
 def signed(value):
@@ -39,7 +43,9 @@ def signed(value):
 def test_fingerprints_follow_the_majority_of_shingles(spark, width):
     texts = [*ODD_TEXTS, "Two WORDS", "two\twords ", "ÉA éa b c", prose(1, 70_000)]
     result = by_id(simhash_groups(documents(spark, texts, 1), shingle_words=width))
-    assert [result[n].fingerprint for n in range(len(texts))] == [signed(simhash(t, width)) for t in texts]
+    assert [
+        result[n].fingerprint for n in range(len(texts))
+    ] == [signed(simhash(t, width)) for t in texts]
     assert [result[n].component_id for n in (1, 2, 7, 9)] == [0, 0, 6, 8]
 
 
@@ -50,7 +56,9 @@ def test_links_connect_what_comparing_all_pairs_does(spark, distance, variants_p
     rng, values = random.Random(distance), {0, 2**64 - 1}
     for flips, size in [(1, 40), *((rng.randint(1, 5), 2) for _ in range(60))]:
         centre = rng.getrandbits(64)
-        others = (centre ^ sum(1 << bit for bit in rng.sample(range(64), flips)) for _ in range(size))
+        others = (
+            centre ^ sum(1 << bit for bit in rng.sample(range(64), flips)) for _ in range(size)
+        )
         values |= {centre, *others}
     prints = {signed(value): value for value in values}
     table = local_rows(spark, [(value,) for value in prints], "fingerprint long")

@@ -26,7 +26,9 @@ def remember_every_string(texts, size):
             if data[start : start + size] in seen:
                 stays[start : start + size] = bytes(size)
             seen.add(data[start : start + size])
-        results[doc_id] = ([m.span() for m in re.finditer(b"\0+", stays)], bytes(compress(data, stays)))
+        results[doc_id] = (
+            [m.span() for m in re.finditer(b"\0+", stays)], bytes(compress(data, stays))
+        )
     return results
 
 
@@ -51,7 +53,9 @@ def test_every_window_is_in_one_run_and_equal_windows_share_a_seed(texts, size):
         assert [start for start, _ in places] == list(range(len(text) - size + 1))
         for start, seed in places:
             window = text[start : start + size]
-            assert text.find(window) < start if seed is None else seeds.setdefault(window, seed) == seed
+            assert text.find(window) < start if seed is None else seeds.setdefault(
+                window, seed
+            ) == seed
 
 
 @pytest.mark.parametrize(("size", "batch_suffixes"), [(8, 1 << 17), (24, 40), (100, 300)])
@@ -64,7 +68,9 @@ def test_removal_equals_remembering_every_string(spark, as_large_tables, size, b
         start = rng.randrange(len(source) // 2)
         return source[start : start + rng.choice([size - 1, size, size + 1, 3 * size])]
 
-    texts = [*ODD_TEXTS, *("".join(excerpt() for _ in range(rng.randint(1, 4))) for _ in range(120))]
+    texts = [
+        *ODD_TEXTS, *("".join(excerpt() for _ in range(rng.randint(1, 4))) for _ in range(120))
+    ]
     result = by_id(dedup_substrings(documents(spark, texts), size, batch_suffixes))
     found = {doc_id: (row.removed_spans, row.kept_bytes) for doc_id, row in result.items()}
     assert found == remember_every_string(dict(enumerate(texts)), size)
