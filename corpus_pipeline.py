@@ -2,8 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
 All but the last return ``DOCUMENT_COLUMNS`` and no others; a stage that changes a text recounts its
-``n_chars``. Every stage accepts nulls in any column, texts of any length, repeated rows and an empty
-table, with the results that its operator states.
+``n_chars``. Every stage accepts nulls in any column, texts of any length, repeated rows and an
+empty table, with the results that its operator states.
 """
 
 from __future__ import annotations
