@@ -8,10 +8,12 @@ import lzma
 import re
 import unicodedata
 import zlib
+from array import array
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from functools import partial
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 _PERCENT_ESCAPE = re.compile(rb"%([0-9A-Fa-f]{2})")
 _UNICODE_ESCAPE = re.compile(
@@ -32,6 +34,7 @@ _COMPRESSIONS = {
     "bzip2": (re.compile(rb"BZh[1-9]1AY&SY"), bz2.BZ2Decompressor),
     "xz": (re.compile(rb"\xfd7zXZ\x00"), partial(lzma.LZMADecompressor, memlimit=1 << 27)),
 }
+_INFLATED_AT_ONCE = 1024
 
 ENCODING_HINT = b"|".join(
     pattern.pattern for pattern in (_PERCENT_ESCAPE, _UNICODE_ESCAPE, _BASE64_RUN)
@@ -103,21 +106,22 @@ def _substituted(
     end: int,
 ) -> Decoded:
     """``data[start:end]`` with each of the escapes in it decoded."""
-    content, inner, outer = bytearray(), [(0, 0)], [(start, start)]
+    # Per escape, after an empty one at the start: where it ends in the content, and its own span.
+    content, inner_ends = bytearray(), array("q", [0])
+    starts, ends = array("q", [start]), array("q", [start])
     for escape in escapes:
-        content += data[outer[-1][1] : escape.start()]
-        decoded = decode(escape)
-        inner.append((len(content), len(content) + len(decoded)))
-        outer.append(escape.span())
-        content += decoded
-    content += data[outer[-1][1] : end]
+        content += data[ends[-1] : escape.start()] + decode(escape)
+        inner_ends.append(len(content))
+        starts.append(escape.start())
+        ends.append(escape.end())
+    content += data[ends[-1] : end]
 
     def source_of(place: int) -> tuple[int, int]:
-        last = bisect_right(inner, place, key=lambda span: span[0]) - 1
-        beyond = place - inner[last][1]
-        if beyond < 0:
-            return outer[last]
-        return outer[last][1] + beyond, outer[last][1] + beyond + 1
+        following = bisect_right(inner_ends, place)
+        if_plain = ends[following - 1] + place - inner_ends[following - 1]
+        if following < len(starts) and if_plain >= starts[following]:
+            return starts[following], ends[following]
+        return if_plain, if_plain + 1
 
     return Decoded(encoding, bytes(content), lambda a, b: (source_of(a)[0], source_of(b - 1)[1]))
 
@@ -136,11 +140,17 @@ def _inflated(data: bytes, room: Callable[[], int]) -> Iterator[Decoded]:
     for encoding, (magic, new_decompressor) in _COMPRESSIONS.items():
         end = 0
         while header := magic.search(data, end):
-            decompressor = new_decompressor()
-            try:
-                content = decompressor.decompress(memoryview(data)[header.start() :], room() + 1)
-            except (zlib.error, lzma.LZMAError, OSError):
-                end = header.end()
-                continue
-            end = len(data) - len(decompressor.unused_data) if content else header.end()
+            content, end = _inflate(new_decompressor(), data, header.start(), room())
+            end = end if content else header.end()
             yield Decoded(encoding, content, lambda *_, stream=(header.start(), end): stream)
+
+
+def _inflate(decompressor: Any, data: bytes, start: int, room: int) -> tuple[bytes, int]:
+    """A stream's content and end. One that is damaged or cut off gives what came before that."""
+    content, end = bytearray(), start
+    with suppress(zlib.error, lzma.LZMAError, OSError):
+        while end < len(data) and len(content) <= room and not decompressor.eof:
+            chunk = data[end : end + _INFLATED_AT_ONCE]
+            content += decompressor.decompress(chunk, room + 1 - len(content))
+            end += len(chunk) - len(decompressor.unused_data)
+    return bytes(content), end

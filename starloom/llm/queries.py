@@ -53,8 +53,7 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the counts and a digest of the base kinds of personal data, and all spans."""
     found = find_pii(corpus_table(spark, data_dir, "documents"))
-    base = F.filter("pii", lambda span: span["kind"].isin(*BASE_PII))
-    return found.select("doc_id", *_span_report(F.col("pii"), base, BASE_PII))
+    return found.select("doc_id", *_span_report(F.col("pii"), BASE_PII))
 
 
 def chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,11 +117,14 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the counts and a digest of the base secrets in plain text, and all spans."""
+
+    def with_encoding_named(secret: Column) -> Column:
+        prefix = F.when(F.size(secret["encodings"]) > 0, "encoded")
+        return secret.withField("kind", F.concat_ws("_", prefix, secret["kind"]))
+
     found = find_secrets(corpus_table(spark, data_dir, "documents"))
-    base = F.filter(
-        "secrets", lambda span: span["kind"].isin(*BASE_SECRETS) & (F.size(span["encodings"]) == 0)
-    )
-    return found.select("doc_id", *_span_report(F.col("secrets"), base, BASE_SECRETS))
+    spans = F.transform("secrets", with_encoding_named)
+    return found.select("doc_id", *_span_report(spans, BASE_SECRETS))
 
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +167,9 @@ def _digest(conv_id: int | None, parts: Iterable[dict[str, Any]]) -> tuple:
     return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
 
 
-def _span_report(spans: Column, base: Column, kinds: Sequence[str]) -> list[Column]:
+def _span_report(spans: Column, kinds: Sequence[str]) -> list[Column]:
+    base = F.filter(spans, lambda span: span["kind"].isin(*kinds))
+
     def count(kind: str) -> Column:
         return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long")
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starloom.llm import find_secrets, queries, redact_secrets, secret_scan
 from starloom.llm.decoding import Decoded
 from starloom.llm.secret_scan import scan_text
-from tests.llm.support import ODD_TEXTS, by_id, documents, stored_texts
+from tests.llm.support import ODD_TEXTS, by_id, documents, prose, stored_texts
 
 SECRET = b"password = MadeUpForTheTest42"
 BASE = {
@@ -113,6 +113,12 @@ def test_layers_that_lead_back_to_themselves_end(monkeypatch):
     assert [secret.encodings for secret in scan_text(SECRET[::-1].decode())] == [("reverse",)]
 
 
+def test_a_compressed_stream_that_is_cut_off_is_read_as_far_as_it_goes():
+    stream = gzip.compress(SECRET + b" " + prose(1, 5000).encode(), mtime=0)
+    (secret,) = scan_text(base64.b64encode(stream[:3000]).decode())
+    assert (secret.kind, secret.encodings) == ("assign", ("base64", "gzip"))
+
+
 def test_a_decompression_bomb_is_reported_instead_of_inflated():
     bomb = WRAPPERS["gzip"](b" " * 20_000_000).decode()
     assert {secret.kind for secret in scan_text(bomb)} == {"opaque"}
@@ -150,3 +156,9 @@ def test_the_query_digests_the_base_spans(spark, corpus_dir):
         assert row.base_sha256 == hashlib.sha256(",".join(labels).encode()).hexdigest()
         assert set(labels) <= set(row.spans.split(","))
         assert list(row[1:4]) == [sum(span[0] == kind for span in spans) for kind in BASE]
+
+
+def test_the_query_lists_encoded_secrets_apart_from_the_base_ones(spark, tmp_path):
+    documents(spark, ["token%3DMadeUpValue42"]).write.parquet(f"{tmp_path}/documents.parquet")
+    (row,) = queries.secret_scan(spark, str(tmp_path)).collect()
+    assert (row.n_assign, row.spans) == (0, "encoded_assign:0:21")
