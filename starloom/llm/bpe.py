@@ -28,7 +28,7 @@ class Tokenizer:
     """Column functions for one vocabulary. There are no special tokens: all text is ordinary.
 
     ``ranks`` is the content of a rank file, whose lines hold a token in base64 and its rank, which
-    is also its id. Tasks get it from the Spark driver, so only that needs the file.
+    is also its id. It is sent along with the tasks, so the executors don't need the file.
     """
 
     def __init__(self, ranks: bytes):

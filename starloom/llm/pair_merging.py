@@ -35,9 +35,12 @@ class PairMerger:
             if token[:cut] in ranks and token[cut:] in ranks
         )
         self._pairs, self._pair_ranks = np.array([*splits, (2**63 - 1, _NO_RANK)]).T.copy()
-        self._cached = pa.array([], pa.large_binary())
-        self._cached_ids = pa.array([], _ID_LISTS)
-        self._recent_uses = np.zeros(0)
+
+        # A piece that is a token stays whole, even if merging wouldn't arrive at it.
+        tokens = pa.array(ranks, pa.large_binary())
+        self._cached = tokens.filter(pc.greater(self._merge(tokens).value_lengths(), 1))
+        self._cached_ids = pa.array([[ranks[t]] for t in self._cached.to_pylist()], _ID_LISTS)
+        self._recent_uses = np.full(len(self._cached), np.inf)
 
     def encode(self, pieces: pa.Array) -> pa.ListArray:
         """The ids of each piece. Only the distinct pieces that aren't in the cache are merged."""
@@ -47,7 +50,7 @@ class PairMerger:
 
         uses = np.bincount(codes, minlength=len(known)).astype(float)
         uses[: len(self._cached)] += 0.9 * self._recent_uses
-        kept = np.flatnonzero(_is_short(known))
+        kept = np.flatnonzero(_is_short(known) | np.isinf(uses))
         if len(kept) > _CACHED_PIECES:
             kept = kept[np.argpartition(uses[kept], -_CACHED_PIECES)[-_CACHED_PIECES:]]
         self._cached, self._cached_ids = known.take(kept), ids.take(kept)

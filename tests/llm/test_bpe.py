@@ -76,6 +76,12 @@ def test_a_cache_that_overflows_changes_no_result(monkeypatch):
         assert ids == [expected.encode_ordinary(word) for word in words]
 
 
+def test_a_token_that_no_merges_lead_to_is_used_for_a_whole_piece():
+    merger = pair_merging.PairMerger({bytes([byte]): byte for byte in range(256)} | {b"abc": 256})
+    pieces = pa.array([b"abc", b"abcd"], pa.large_binary())
+    assert merger.encode(pieces).to_pylist() == [[256], list(b"abcd")]
+
+
 def test_a_vocabulary_must_have_every_byte():
     with pytest.raises(ValueError, match="256 bytes"):
         Tokenizer(b"YQ== 0\n")
