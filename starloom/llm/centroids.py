@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_SPLIT_ROUNDS = 8
+_SPLIT_PASSES = 8
 _NEAR_EDGES = 16
 _ROWS_AT_ONCE = 512
 
@@ -87,7 +87,7 @@ def _balanced_centroids(points: np.ndarray, lists: int) -> list[np.ndarray]:
         return [points.mean(axis=0)]
     cut = len(points) * (lists // 2) // lists
     direction = points[np.square(points - points[0]).sum(axis=1).argmax()] - points[0]
-    for _ in range(_SPLIT_ROUNDS):
+    for _ in range(_SPLIT_PASSES):
         low, high = np.split(points[np.argsort(points @ direction, kind="stable")], [cut])
         direction = high.mean(axis=0) - low.mean(axis=0)
     return _balanced_centroids(low, lists // 2) + _balanced_centroids(high, lists - lists // 2)

@@ -33,7 +33,7 @@ class IndexSettings:
     """How an index is built and searched.
 
     There are about √n lists. Their centroids are fitted on at most ``sample_size`` vectors, which
-    also bounds their number and all that the Spark driver holds. A vector is stored in at most
+    also bounds their number and all that is held in one place. A vector is stored in at most
     ``max_replicas`` lists, within ``closure_ratio`` of the nearest. The pruning ratio is set so
     that ``calibration_queries`` sampled vectors find ``target_recall`` of their true
     ``calibration_neighbours`` among all rows. A query reads at least ``min_lists`` lists. A task
