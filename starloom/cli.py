@@ -25,6 +25,7 @@ from starloom.sources.parquet import read_table, write_table
 from starloom.sources.scratch import scratch_folder, scratch_scope
 from starloom.sources.stage import Stage
 from starloom.sources.versioned import TARGET_FILE_BYTES
+from starloom.streaming.archiving import FeedArchive
 from starloom.streaming.daily_activity import DailyActivity
 from starloom.streaming.feed import stream_changes
 from starloom.streaming.fleet_state import LatestState, LiveFleetCounts
@@ -54,6 +55,7 @@ REPORTS = {
 TABLES = {table.name: table for table in (VEHICLES, *DIMENSION_TABLES.values())}
 
 FEED_JOBS = {
+    "archive": FeedArchive,
     "star": StarUpkeep,
     "daily-activity": DailyActivity,
     "latest-state": LatestState,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.sources.filesystem import child, glob, make_folder, move
@@ -35,15 +36,12 @@ def replay_changes(changes: DataFrame, job: FeedJob, period: str = "quarter") ->
 
 
 def replay_files(lines: DataFrame, schema: StructType, root: str) -> DataFrame:
-    """Ingest an archived CSV delivery in two runs, each finding half of the files newly arrived."""
+    """Ingest an archived CSV delivery in two runs, before each of which half the files arrive."""
     spark = lines.sparkSession
-    waiting, landing = scratch_folder(spark, "delivery"), _new_landing(spark)
-    restore_files(lines, waiting)
-
-    ingest = LandingIngest(spark, root, schema)
-    for files in _halves(glob(spark, child(waiting, "file_name=*"))):
-        for file in files:
-            _land(spark, file, landing)
+    landing, ingest = _new_landing(spark), LandingIngest(spark, root, schema)
+    for half in (0, 1):
+        arriving = lines.where(F.pmod(F.xxhash64("file_name"), 2) == half)
+        restore_files(arriving, child(landing, f"half-{half}"))
         ingest.start(landing, availableNow=True).awaitTermination()
     return ingest.read()
 

@@ -27,8 +27,8 @@ class ChangeArchive:
     def __init__(self, spark: SparkSession, path: str):
         self.table = AppendTable(spark, path, _ARCHIVED, partition_by="change_month")
 
-    def append(self, delivery: DataFrame) -> None:
-        self.table.append(delivery.withColumn("change_month", _month("changed_at")))
+    def append(self, delivery: DataFrame, version: int | None = None) -> None:
+        self.table.append(delivery.withColumn("change_month", _month("changed_at")), version)
 
     def append_by_month(self, changes: DataFrame) -> None:
         """Backfill a stretch of the feed, as one delivery per month of publication, in order.
@@ -49,7 +49,8 @@ class ChangeArchive:
         for folder in self.table.retire():
             log.info("Superseded, but left in place since an earlier run wrote it: %s", folder)
 
-        contents = self.table.read().groupBy("change_month").agg(
+        months = self.table.read().groupBy("change_month")
+        contents = months.agg(
             F.count("*").alias("row_count"),
             F.count_distinct("change_id").alias("changes"),
             F.count_distinct(_month("published_at")).alias("deliveries"),

@@ -40,6 +40,10 @@ class MergedExtract:
         present = self._table.read().where(~F.col("change_kind").eqNullSafe(REMOVE))
         return present.select(*EXTRACT_COLUMNS, F.col("change_id").alias("last_change_id"))
 
+    def retire(self) -> list[str]:
+        """Remove the superseded folders that this object wrote, and return the others' paths."""
+        return self._table.retire()
+
 
 def _deciding(changes: DataFrame) -> DataFrame:
     return last_per_key(changes, ["vehicle_id"], CHANGE_ORDER)

@@ -95,6 +95,17 @@ def test_follow_takes_in_what_has_landed_and_ends(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/counts")) == [("XA", "Alder", 2)]
 
 
+def test_compact_merges_an_archive_and_lists_what_earlier_runs_left(spark, tmp_path, capsys):
+    landing, root = f"{tmp_path}/landing", f"{tmp_path}/job"
+    for number in range(3):
+        feed_of(spark, [change(number, "add", "2025-01-01")]).write.parquet(landing, "append")
+        assert main(["follow", "archive", landing, root]) == 0
+    assert main(["compact", "archive", root, "--file-mb", "1"]) == 0
+    assert capsys.readouterr().out.split() == [f"{root}/changes/write_id=v0000000{n}" for n in "01"]
+    assert main(["result", "archive", root, "--output", f"{tmp_path}/all"]) == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/all"), "change_id") == [(0,), (1,), (2,)]
+
+
 def test_a_querys_output_outlives_its_scratch_files(spark, dirty_dir, tmp_path):
     assert main(["query", "dim_electric_utility", dirty_dir, "--output", str(tmp_path)]) == 0
     assert rows_of(spark.read.parquet(str(tmp_path)))[0] == (None, 1)
