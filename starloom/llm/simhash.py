@@ -85,7 +85,11 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """One row of each of the ``simhash_groups``, the first by ``document_key``, unchanged."""
+    """One row of each of the ``simhash_groups``, the first by ``document_key``, unchanged.
+
+    So one of all null and empty texts stays, one copy of a repeated row, and a row with a null id
+    only if its group has no other. All columns stay as they are, and an empty table stays empty.
+    """
     _, leaders = _find_leaders(docs, shingle_words, max_distance, id_column, text_column)
     name = unused_name(docs, "leader")
     staying = materialize(leaders.select(F.col("leader").alias(name)).distinct())

@@ -223,9 +223,8 @@ def _admitted(node: ast.expr) -> Expression:
         case ast.IfExp(test, then, otherwise):
             return Choice(_admitted(test), _admitted(then), _admitted(otherwise))
         case ast.BoolOp(sign, [head, *tail]):
-            first, rest = _admitted(head), _admitted(
-                ast.BoolOp(sign, tail) if tail[1:] else tail[0]
-            )
+            first = _admitted(head)
+            rest = _admitted(ast.BoolOp(sign, tail) if tail[1:] else tail[0])
             return Choice(first, *((rest, first) if isinstance(sign, ast.And) else (first, rest)))
     raise TemplateError(f"not allowed in a template: {ast.unparse(node)}")
 

@@ -128,6 +128,5 @@ def test_odd_rows_long_texts_and_clashing_columns_read_back_unchanged(spark):
 
 def test_the_query_reads_back_every_conversation(spark, corpus_dir):
     rows = [tuple(row.values()) for row in stored_rows(corpus_dir, "conversations")]
-    assert [
-        row[:5] for row in rows_of(queries.chat_formatting(spark, corpus_dir))
-    ] == list(digests(rows))
+    found = [row[:5] for row in rows_of(queries.chat_formatting(spark, corpus_dir))]
+    assert found == list(digests(rows))

@@ -27,9 +27,8 @@ def assert_sound(layout, sizes, lengths):
     for row in layout:
         pieces[row.doc_id].append((row.token_start, row.n_tokens))
         if row.n_tokens:
-            sequences[
-                row.sequence_id, row.sequence_length
-            ].append((row.sequence_offset, row.n_tokens))
+            sequence = (row.sequence_id, row.sequence_length)
+            sequences[sequence].append((row.sequence_offset, row.n_tokens))
 
     def total(spans):
         starts, counts = zip(*sorted(spans))

@@ -98,9 +98,8 @@ def test_clashing_columns_repeated_rows_and_an_empty_table(spark):
         {"KEPT": F.lit("old"), "result": F.lit(1), "a.b": F.lit(2)}
     )
     rows = assess_quality(docs).collect()
-    assert [
-        (row.doc_id, row.kept, row.result, row["a.b"]) for row in rows
-    ] == [(None, True, 1, 2)] * 2
+    found = [(row.doc_id, row.kept, row.result, row["a.b"]) for row in rows]
+    assert found == [(None, True, 1, 2)] * 2
     assert assess_quality(docs.limit(0)).collect() == []
 
 

@@ -95,9 +95,8 @@ def test_spans_are_exact_through_escapes_and_name_their_layers():
 
 @pytest.mark.parametrize("path", ["a/", "ab/", "abc/", "abcd/"])
 def test_base64_is_found_where_a_path_runs_into_it(path):
-    assert [
-        secret.kind for secret in scan_text(path + base64.b64encode(SECRET).decode())
-    ] == ["assign"]
+    found = [secret.kind for secret in scan_text(path + base64.b64encode(SECRET).decode())]
+    assert found == ["assign"]
 
 
 def test_depth_has_no_limit():
@@ -141,9 +140,8 @@ def test_keys_and_passwords_in_addresses_are_found():
 def test_long_texts_clashing_columns_repeated_rows_and_an_empty_table(spark):
     text = "z" * 1_200_000 + " " + SECRET.decode()
     docs = documents(spark, [(None, text)] * 2).withColumn("Secrets", F.lit(0))
-    assert [
-        [s.end for s in row.secrets] for row in find_secrets(docs).collect()
-    ] == [[len(text)]] * 2
+    found = [[s.end for s in row.secrets] for row in find_secrets(docs).collect()]
+    assert found == [[len(text)]] * 2
     assert find_secrets(docs.limit(0)).collect() == []
 
 

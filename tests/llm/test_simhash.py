@@ -43,9 +43,8 @@ def signed(value):
 def test_fingerprints_follow_the_majority_of_shingles(spark, width):
     texts = [*ODD_TEXTS, "Two WORDS", "two\twords ", "ÉA éa b c", prose(1, 70_000)]
     result = by_id(simhash_groups(documents(spark, texts, 1), shingle_words=width))
-    assert [
-        result[n].fingerprint for n in range(len(texts))
-    ] == [signed(simhash(t, width)) for t in texts]
+    found = [result[n].fingerprint for n in range(len(texts))]
+    assert found == [signed(simhash(t, width)) for t in texts]
     assert [result[n].component_id for n in (1, 2, 7, 9)] == [0, 0, 6, 8]
 
 
