@@ -8,6 +8,7 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -142,3 +143,8 @@ def largest_share(frame, part=None):
 def data_files(folder):
     """The Parquet files below a folder, with the times at which they were written."""
     return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*.parquet")}
+
+
+def rows_written(folder, since):
+    """The rows in the Parquet files below a folder that an earlier ``data_files`` lacks."""
+    return sum(pq.read_metadata(file).num_rows for file in data_files(folder).keys() - since)

@@ -2,7 +2,6 @@ import math
 from random import Random
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 
 from starloom.session import local_rows
@@ -11,7 +10,7 @@ from starloom.spatial.grid import dense_zones, weighted_points
 from starloom.spatial.hubs import catchment_areas
 from starloom.spatial.radius import counts_within
 from starloom.spatial.sites import choose_sites
-from tests.support import data_files, rows_of
+from tests.support import data_files, rows_of, rows_written
 
 
 def points_of(spark, texts):
@@ -65,8 +64,7 @@ def test_a_dense_town_writes_few_rows_per_point(spark):
     )
     for text, point in zip(texts[:20], town):
         assert nearby[text] == sum(kilometres(point, other) <= 10 for other in town)
-    written = data_files(scratch).keys() - before.keys()
-    assert sum(pq.read_metadata(file).num_rows for file in written) < 1.5 * len(town)
+    assert rows_written(scratch, since=before) < 1.5 * len(town)
 
 
 def test_dense_cells_form_zones_across_corners_but_not_through_thin_cells(spark):

@@ -1,7 +1,6 @@
 import os
 from datetime import datetime
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -23,6 +22,7 @@ from tests.support import (
     extract_of,
     feed_of,
     rows_of,
+    rows_written,
     vehicle,
     write_csv,
 )
@@ -114,8 +114,7 @@ def test_a_small_batch_reads_only_its_buckets_of_the_fleet_and_rewrites_none(
         change(n, "update", "2025-01-01", vehicle_id=str(n), county="Birch") for n in range(10)
     ]
     assert rows_of(deliver(job, moves), "vehicles") == [(10,), (4990,)]
-    written = data_files(root).keys() - seeded.keys()
-    assert sum(pq.read_metadata(file).num_rows for file in written) == 10 + 2
+    assert rows_written(root, since=seeded) == 10 + 2
     (fleet_scan,) = (plan for plan in written_plans if "vehicles/base" in plan)
     assert "PushedFilters: [In(bucket" in fleet_scan and "SortMergeJoin" not in fleet_scan
 

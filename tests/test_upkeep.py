@@ -1,6 +1,5 @@
 from datetime import date, datetime
 
-import pyarrow.parquet as pq
 import pytest
 
 from starloom import Star, StarSpec, derive_star, flatten, read_star
@@ -14,7 +13,16 @@ from starloom.upkeep.history import month_end_counts, validity_periods
 from starloom.upkeep.merging import MergedExtract
 from starloom.upkeep.repair import repair_star
 from starloom.upkeep.summary import StoredSummary, summarize
-from tests.support import change, data_files, extract_of, feed_of, rows_of, run_sql, vehicle
+from tests.support import (
+    change,
+    data_files,
+    extract_of,
+    feed_of,
+    rows_of,
+    rows_written,
+    run_sql,
+    vehicle,
+)
 
 
 def test_merging_the_same_rows_again_leaves_a_dimension_as_it_is(spark, tmp_path):
@@ -84,9 +92,7 @@ def test_a_small_merge_writes_only_its_changes(spark, tmp_path):
         table.merge(
             feed_of(spark, [change(number, "remove", "2025-01-01", vehicle_id=str(number))])
         )
-    assert sum(
-        pq.read_metadata(file).num_rows for file in data_files(tmp_path).keys() - stored
-    ) == 3
+    assert rows_written(tmp_path, since=stored) == 3
     assert table.read().count() == 8997
 
 
