@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.sources.scratch import spool
+from starloom.sources.parquet import write_table
+from starloom.sources.scratch import scratch_folder, scratch_scope
 from starloom.workers import ship_library
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -27,10 +30,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     Spark would keep those until its garbage collector runs, so a job of several steps would need
     disk for all of its shuffles at once.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    return materialize_steps(rows.sparkSession, lambda: rows)
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``steps`` returns, then remove the tables that it wrote on the way."""
+    folder, before = scratch_folder(spark, "spool"), spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return spool(rows)
+        with scratch_scope():
+            return write_table(steps(), folder)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)

@@ -31,7 +31,7 @@ from starloom.llm.batches import (
     spell_ranges,
 )
 from starloom.llm.documents import attach, document_key, unused_name, with_fields
-from starloom.llm.runtime import materialize
+from starloom.llm.runtime import materialize, materialize_steps
 from starloom.llm.seeds import GRAM_BYTES, MAX_WINDOW_BYTES, RUNS, seeded_runs
 from starloom.llm.suffix_levels import SuffixLevels
 from starloom.operators.selection import first_per_key
@@ -67,7 +67,8 @@ def dedup_substrings(
     content = F.coalesce(text_column, F.lit("")).cast("binary")
     texts = docs.select(key.alias("doc"), content.alias("content"))
 
-    suspects = materialize(_runs_with_shared_seeds(texts, min_bytes))
+    spark = docs.sparkSession
+    suspects = materialize_steps(spark, lambda: _runs_with_shared_seeds(texts, min_bytes))
     passages = materialize(_earliest_copies(_cut_passages(texts, suspects, min_bytes)))
     firsts = _first_occurrences(passages, min_bytes, batch_suffixes)
     firsts = firsts.groupBy("doc").agg(F.collect_list(F.struct("start", "windows")).alias("firsts"))
