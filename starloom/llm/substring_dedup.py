@@ -38,13 +38,13 @@ from starloom.operators.selection import first_per_key
 from starloom.session import shuffle_partitions
 
 _BYTES_AT_ONCE = 1 << 20
-_BATCHES_PER_SHARD = 32
+_BATCHES_PER_SHARD = 16
 
 
 def dedup_substrings(
     docs: DataFrame,
     min_bytes: int = 100,
-    batch_suffixes: int = 1 << 17,
+    shard_suffixes: int = 1 << 22,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -52,7 +52,7 @@ def dedup_substrings(
 
     Earlier means in a document with a smaller id, or at a smaller offset of the same one, where the
     two may overlap. Strings don't cross documents, and are judged on the input, not on what is
-    left. ``batch_suffixes`` sizes the batches and shards of the index; the result is the same.
+    left. ``shard_suffixes`` bounds the shards of the index; the result is the same.
 
     Adds ``removed_spans``, the maximal removed runs as byte offsets (start, end excluded), and the
     ``kept_bytes``. A cut may fall inside a character; ``make_valid_utf8`` makes text of the bytes.
@@ -70,7 +70,7 @@ def dedup_substrings(
     spark = docs.sparkSession
     suspects = materialize_steps(spark, lambda: _runs_with_shared_seeds(texts, min_bytes))
     passages = materialize(_earliest_copies(_cut_passages(texts, suspects, min_bytes)))
-    firsts = _first_occurrences(passages, min_bytes, batch_suffixes)
+    firsts = _first_occurrences(passages, min_bytes, shard_suffixes)
     firsts = firsts.groupBy("doc").agg(F.collect_list(F.struct("start", "windows")).alias("firsts"))
     runs = F.transform("runs", lambda run: run.dropFields("seed"))
     verdicts = suspects.join(firsts, "doc", "left").select(
@@ -114,9 +114,8 @@ def _cut_passages(texts: DataFrame, suspects: DataFrame, min_bytes: int) -> Data
             starts = offsets[runs["text"].to_numpy()] + runs["start"].to_numpy()
             sizes = runs["windows"].to_numpy() + (min_bytes - 1)
             for some in portions(sizes, _BYTES_AT_ONCE):
-                cut = cut_bytes(
-                    data[spell_ranges(starts[some], sizes[some])], offsets_of(sizes[some])
-                )
+                places = spell_ranges(starts[some], sizes[some])
+                cut = cut_bytes(data[places], offsets_of(sizes[some]))
                 columns = [batch["doc"].take(runs["text"][some]), *runs[some].columns[:-1]]
                 yield pa.record_batch([*columns, cut.cast(batch["content"].type)], names)
 
@@ -130,8 +129,12 @@ def _earliest_copies(passages: DataFrame) -> DataFrame:
     return first_per_key(passages, ["seed", "passage"], ["doc", "start"])
 
 
-def _first_occurrences(passages: DataFrame, min_bytes: int, batch_suffixes: int) -> DataFrame:
+def _first_occurrences(passages: DataFrame, min_bytes: int, shard_suffixes: int) -> DataFrame:
     """The runs (``doc``, ``start``, ``windows``) of windows that start nowhere earlier."""
+    suffixes = passages.agg(total("windows")).first()[0]
+    needed = math.ceil(suffixes / shard_suffixes)
+    shards = max(needed, shuffle_partitions(passages.sparkSession))
+    batch_suffixes = 1 + suffixes // shards // _BATCHES_PER_SHARD
 
     def index_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = SuffixLevels(min_bytes)
@@ -152,11 +155,9 @@ def _first_occurrences(passages: DataFrame, min_bytes: int, batch_suffixes: int)
                     }
                 )
 
-    suffixes = passages.agg(total("windows")).first()[0]
-    shards = math.ceil(suffixes / (batch_suffixes * _BATCHES_PER_SHARD))
     return (
-        _with_hot_seeds_dissolved(passages, min_bytes, batch_suffixes)
-        .repartition(max(shards, shuffle_partitions(passages.sparkSession)), "seed")
+        _with_hot_seeds_dissolved(passages, min_bytes, max(min_bytes, suffixes // shards // 2))
+        .repartition(shards, "seed")
         .sortWithinPartitions("doc", "start")
         .mapInArrow(index_shard, passages.select("doc", "start", "windows").schema)
     )

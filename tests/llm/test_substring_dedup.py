@@ -53,13 +53,14 @@ def test_every_window_is_in_one_run_and_equal_windows_share_a_seed(texts, size):
         assert [start for start, _ in places] == list(range(len(text) - size + 1))
         for start, seed in places:
             window = text[start : start + size]
-            assert text.find(window) < start if seed is None else seeds.setdefault(
-                window, seed
-            ) == seed
+            if seed is None:
+                assert text.find(window) < start
+            else:
+                assert seeds.setdefault(window, seed) == seed
 
 
-@pytest.mark.parametrize(("size", "batch_suffixes"), [(8, 1 << 17), (24, 40), (100, 300)])
-def test_removal_equals_remembering_every_string(spark, as_large_tables, size, batch_suffixes):
+@pytest.mark.parametrize(("size", "shard_suffixes"), [(8, 1 << 22), (24, 200), (100, 1000)])
+def test_removal_equals_remembering_every_string(spark, as_large_tables, size, shard_suffixes):
     rng = random.Random(size)
     stock = [prose(n, 60, 9) for n in range(4)] + ["é😀\0" * 50, "ab" * 120, "z" * 230]
 
@@ -71,7 +72,7 @@ def test_removal_equals_remembering_every_string(spark, as_large_tables, size, b
     texts = [
         *ODD_TEXTS, *("".join(excerpt() for _ in range(rng.randint(1, 4))) for _ in range(120))
     ]
-    result = by_id(dedup_substrings(documents(spark, texts), size, batch_suffixes))
+    result = by_id(dedup_substrings(documents(spark, texts), size, shard_suffixes))
     found = {doc_id: (row.removed_spans, row.kept_bytes) for doc_id, row in result.items()}
     assert found == remember_every_string(dict(enumerate(texts)), size)
 
