@@ -8,11 +8,14 @@ empty table, with the results that its operator states.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom import scratch_scope, session_builder, write_table
 from starloom.llm import (
     Tokenizer,
     assess_quality,
@@ -22,7 +25,7 @@ from starloom.llm import (
     redact_secrets,
 )
 from starloom.llm.queries import corpus_table
-from starloom.llm.runtime import materialize
+from starloom.llm.runtime import materialize_steps
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -70,12 +73,26 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is written and read again."""
     docs = corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_steps(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder for the layout of the sequences")
+    options = parser.parse_args(argv)
+    with scratch_scope():
+        layout = run(session_builder("corpus pipeline").getOrCreate(), options.corpus)
+        write_table(layout, options.output)
+
+
 def _rewrite_texts(docs: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> DataFrame:
     rewritten = rewrite(docs.select(*DOCUMENT_COLUMNS, F.xxhash64("text").alias("hash_before")))
     changed = F.xxhash64("text") != F.col("hash_before")
     n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
     return rewritten.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
+
+
+if __name__ == "__main__":
+    main()
