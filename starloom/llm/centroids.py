@@ -39,7 +39,8 @@ class CentroidGraph:
         """The lists that store each vector: the nearest, and more if it lies on a boundary.
 
         A further centroid may be ``closure_ratio`` times as far as the nearest. It is passed over
-        if it is nearer to one already taken than to the vector, as a search would read both.
+        if it is under half as far from one already taken as from the vector, since a search that
+        reads one of the two would read both.
         """
         assigned = []
         for some in _in_blocks(vectors):
@@ -50,9 +51,8 @@ class CentroidGraph:
             places = self.centroids[nearest]
             for rank in range(1, nearest.shape[1]):
                 apart = np.square(places[:, :rank] - places[:, rank, None]).sum(axis=2)
-                taken[:, rank] &= ~(
-                    taken[:, :rank] & (apart < distances[:, rank, None])
-                ).any(axis=1)
+                shadowed = taken[:, :rank] & (4 * apart < distances[:, rank, None])
+                taken[:, rank] &= ~shadowed.any(axis=1)
             assigned += [lists[mask] for lists, mask in zip(nearest.astype(np.int32), taken)]
         return assigned
 

@@ -3,13 +3,14 @@
 The design follows Chen et al., "SPANN" (2021). Vectors are stored in the list of their nearest
 centroid, and those on a boundary in a few more. A query walks a graph of the centroids, and reads
 only the lists within a ratio of the nearest one's distance. Spark brings queries and lists together
-in blocks of bounded size, so neither a swollen list nor a popular one falls to one task.
+in blocks of bounded size. Short lists share a block, and neither a swollen list nor a popular one
+falls to one task.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.batches import batch_function
+from starloom.functions.rows import constant
+from starloom.llm.batches import batch_function, offsets_of
 from starloom.llm.centroids import CentroidGraph, squared_distances
 from starloom.llm.runtime import materialize
 from starloom.operators.joins import lookup
@@ -27,6 +29,9 @@ _FOUND = "query_id long, vec_id long, score double"
 _SAMPLED_PER_LIST = 4
 _ROUNDING_ALLOWANCE = 1e-11
 
+# The row numbers of some queries, and of the stored vectors that they are compared with.
+_Meeting = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class IndexSettings:
@@ -105,7 +110,7 @@ class VectorIndex:
             return [graph.search(query, ratio, settings.min_lists) for query in _matrix(vectors)]
 
         def scan_block(asking: pa.Table, stored: pa.Table) -> pa.Table:
-            return _nearest(asking, stored, neighbours)
+            return _nearest(asking, stored, neighbours, _meetings_by_list(asking, stored))
 
         usable = _usable(queries, id_column, vector_column)
         usable = usable.where(F.size("vector") == graph.centroids.shape[1])
@@ -129,8 +134,8 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
 def _stored_with_lists(
     vectors: DataFrame, choose: Callable[[pa.Array], list[np.ndarray]]
 ) -> DataFrame:
-    """Add the chosen ``lists``, and a ``row`` number by which even identical rows can be spread."""
-    lists = batch_function(choose, "array<int>")("vector")
+    """Add the chosen ``lists`` in order, and a ``row`` number that spreads even identical rows."""
+    lists = F.sort_array(batch_function(choose, "array<int>")("vector"))
     return materialize(
         vectors.withColumns({"lists": lists, "row": F.monotonically_increasing_id()})
     )
@@ -152,7 +157,9 @@ def _calibrate(
 
     def scan_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _nearest(queries, batch, settings.calibration_neighbours).to_batches()
+            everyone = [(np.arange(len(queries)), np.arange(len(batch)))]
+            nearest = _nearest(queries, batch, settings.calibration_neighbours, everyone)
+            yield from nearest.to_batches()
 
     nearest = _ranked(postings.mapInArrow(scan_all, _FOUND), settings.calibration_neighbours)
     truths = lookup(postings.drop("vector"), materialize(nearest), ["vec_id"])
@@ -171,39 +178,78 @@ def _calibrate(
 def _in_blocks(
     queries: DataFrame, postings: DataFrame, block_rows: int
 ) -> tuple[GroupedData, GroupedData]:
-    """Group both sides so that each block of a list's queries meets each block of its vectors."""
+    """Group both sides so that each block of a bundle's queries meets each block of its vectors.
+
+    A bundle is a long list, or neighbouring short ones. A query travels to it once, with the
+    ``lists`` that it reads there, and gets one answer from each block.
+    """
+    in_bundles = F.inline(_cut_into_bundles(F.col("lists"), _bundle_numbers(postings, block_rows)))
     sides = {
-        side: rows.select("row", "vec_id", "vector", F.explode("lists").alias("list"))
+        side: rows.select("row", "vec_id", "vector", in_bundles)
         for side, rows in (("query", queries), ("stored", postings))
     }
+    needed = F.greatest(F.round(F.count("*") / block_rows).cast("long"), F.lit(1))
     asked, held = (
-        rows.groupBy("list").agg(F.ceil(F.count("*") / block_rows).alias(f"{side}_blocks"))
-        for side, rows in sides.items()
+        sides[side].groupBy("bundle").agg(needed.alias(f"{side}_blocks")) for side in sides
     )
-    blocks = materialize(asked.join(held, "list"))
+    blocks = materialize(asked.join(held, "bundle"))
 
     def grouped(side: str, other: str) -> GroupedData:
         own = F.pmod(F.xxhash64("row"), F.col(f"{side}_blocks"))
         every = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1))
-        rows = lookup(sides[side], blocks, ["list"]).withColumn(f"{side}_block", own)
-        keys = ["list", "query_block", "stored_block"]
+        rows = lookup(sides[side], blocks, ["bundle"]).withColumn(f"{side}_block", own)
+        keys = ["bundle", "query_block", "stored_block"]
         copies = rows.withColumn(f"{other}_block", every)
-        return copies.select(*keys, "vec_id", "vector").groupBy(keys)
+        return copies.select(*keys, "vec_id", "vector", "lists").groupBy(keys)
 
     return grouped("query", "stored"), grouped("stored", "query")
 
 
-def _nearest(queries: pa.Table, stored: pa.Table | pa.RecordBatch, count: int) -> pa.Table:
+def _bundle_numbers(postings: DataFrame, block_rows: int) -> Column:
+    """An array constant with each list's bundle."""
+    sizes = dict(postings.select(F.explode("lists").alias("n")).groupBy("n").count().collect())
+    starts = offsets_of(np.array([sizes.get(n, 0) for n in range(max(sizes, default=0))], int))
+    return constant((starts // block_rows).tolist(), "array<int>")
+
+
+def _cut_into_bundles(lists: Column, bundle_numbers: Column) -> Column:
+    """Ascending list numbers as structs of a ``bundle`` and its ``lists``."""
+
+    def bundle_at(place: Column) -> Column:
+        return F.get(bundle_numbers, F.get(lists, place))
+
+    def bundle_between(start: Column, end: Column) -> Column:
+        own = F.slice(lists, start + 1, F.coalesce(end, F.size(lists)) - start)
+        return F.struct(bundle_at(start).alias("bundle"), own.alias("lists"))
+
+    places = F.transform(lists, lambda _, place: place)
+    starts = F.filter(places, lambda at: ~bundle_at(at).eqNullSafe(bundle_at(at - 1)))
+    return F.zip_with(starts, F.slice(starts, 2, F.size(lists)), bundle_between)
+
+
+def _meetings_by_list(queries: pa.Table, stored: pa.Table) -> Iterator[_Meeting]:
+    (asked, askers), (held, holders) = (
+        (pc.list_flatten(lists).to_numpy(), pc.list_parent_indices(lists).to_numpy())
+        for lists in (queries["lists"], stored["lists"])
+    )
+    return ((askers[asked == n], holders[held == n]) for n in np.intersect1d(asked, held))
+
+
+def _nearest(
+    queries: pa.Table, stored: pa.Table | pa.RecordBatch, count: int, meetings: Iterable[_Meeting]
+) -> pa.Table:
     """A matrix product shortlists, with room for rounding. The shortlist is measured exactly."""
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     if len(queries) and len(stored):
         points, vectors = _matrix(queries["vector"]), _matrix(stored["vector"])
         ids, longest = stored["vec_id"].to_numpy(), np.square(vectors).sum(axis=1).max()
+        estimates = np.full((len(points), len(vectors)), np.inf)
+        for askers, holders in meetings:
+            estimates[np.ix_(askers, holders)] = squared_distances(points[askers], vectors[holders])
         last = min(count + len(ids) - len(np.unique(ids)), len(ids) - 1)
-        estimates = squared_distances(points, vectors)
         limits = np.partition(estimates, last, axis=1)[:, last]
         limits += _ROUNDING_ALLOWANCE * (longest + np.square(points).sum(axis=1))
-        shortlists = ~(estimates > limits[:, None])
+        shortlists = (estimates <= limits[:, None]) & (estimates < np.inf)
         for query, point, shortlist in zip(queries["vec_id"].to_pylist(), points, shortlists):
             rows = np.flatnonzero(shortlist & (ids != query))
             scores = np.sqrt(np.square(vectors[rows] - point).sum(axis=1))
