@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.rows import let
 from starloom.llm.documents import WHITE_SPACE, attach, document_key, unused_name, with_fields
-from starloom.llm.edit_distance import within_edits
+from starloom.llm.edit_distance import MAX_EDITS, within_edits
 from starloom.llm.runtime import materialize
 from starloom.operators.selection import first_per_key
 from starloom.session import shuffle_partitions
@@ -44,15 +44,14 @@ def dedup_lines(
     length are compared whole. Null and repeated ids are treated as ``document_key`` says. There is
     one row per input row. Columns with these names are replaced; others stay.
     """
-    is_near = within_edits(F.col("later.line"), F.col("earlier.line"), max_edits)
-    if min_near_length <= max_edits:
-        raise ValueError("each segment needs a character, so min_near_length must exceed max_edits")
+    if not 0 <= max_edits <= min(MAX_EDITS, min_near_length - 1):
+        raise ValueError(f"max_edits must be from 0 to {MAX_EDITS}, and below min_near_length")
     key = document_key(id_column, text_column)
     lines = _lines(docs, key, text_column)
     firsts = materialize(_first_occurrences(lines, max_edits, min_near_length))
     entries = _entries_with_text(_meetings(firsts, max_edits), firsts, lines)
     entries = materialize(_refined(entries, max_edits, crowded_bucket))
-    near = _near_an_earlier_line(entries, is_near, crowded_bucket)
+    near = _near_an_earlier_line(entries, max_edits, crowded_bucket)
     marked = firsts.join(near.withColumn("is_near", F.lit(True)), "line_id", "left")
     verdicts = marked.groupBy("doc").agg(
         F.collect_list(F.when(F.isnull("is_near"), F.col("line_no"))).alias("kept"),
@@ -136,7 +135,7 @@ def _entries_with_text(meetings: DataFrame, firsts: DataFrame, lines: DataFrame)
     return met.select("line_id", place, "line", F.inline("buckets"))
 
 
-def _near_an_earlier_line(entries: DataFrame, is_near: Column, crowded_bucket: int) -> DataFrame:
+def _near_an_earlier_line(entries: DataFrame, max_edits: int, crowded_bucket: int) -> DataFrame:
     """The ids of the lines that have an earlier, near line in one of their buckets.
 
     A semi-join forms no pairs and stops at a line's first match. A bucket that is crowded even
@@ -152,9 +151,10 @@ def _near_an_earlier_line(entries: DataFrame, is_near: Column, crowded_bucket: i
     condition = [
         F.col("later.bucket") == F.col("earlier.bucket"),
         F.col("later.salt") == F.col("earlier.salt"),
+        F.bit_count(F.col("later.parity").bitwiseXOR(F.col("earlier.parity"))) <= 4 * max_edits,
         F.col("later.indexed") | F.col("earlier.indexed"),
         F.col("later.place") > F.col("earlier.place"),
-        is_near,
+        within_edits(F.col("later.line"), F.col("earlier.line"), max_edits),
     ]
     found = later.alias("later").join(earlier.alias("earlier"), condition, "left_semi")
     return found.select("line_id").distinct()
@@ -165,6 +165,9 @@ def _refined(entries: DataFrame, max_edits: int, crowded_bucket: int) -> DataFra
 
     An edit touches at most two characters. So if the alphabet is cut into more than twice as many
     classes as there may be edits, near lines agree in all their characters of some class.
+
+    These lines also get a ``parity``, in which each pair of neighbouring characters flips one bit.
+    An edit changes at most four bits of it, so most lines that stay together need no verifying.
     """
     classes = 2 * max_edits + 1
 
@@ -175,10 +178,21 @@ def _refined(entries: DataFrame, max_edits: int, crowded_bucket: int) -> DataFra
 
         return F.transform(F.sequence(F.lit(0), F.lit(classes - 1)), of_class)
 
-    parts = let(F.split("line", ""), by_class)
-    buckets = F.when(F.isnull("crowd"), F.array("bucket")).otherwise(parts)
-    refined = _with_crowding(entries, crowded_bucket).withColumn("bucket", F.explode(buckets))
-    return refined.drop("crowd")
+    def parity_of(chars: Column) -> Column:
+        def bit(char: Column, place: Column) -> Column:
+            pair = F.hash(char, F.get(chars, place + 1))
+            return F.call_function("shiftleft", F.lit(1).cast("long"), pair.bitwiseAND(63))
+
+        bits = F.transform(chars, bit)
+        return F.aggregate(bits, F.lit(0).cast("long"), lambda so_far, one: so_far.bitwiseXOR(one))
+
+    def keys_of(chars: Column) -> Column:
+        return F.struct(by_class(chars).alias("buckets"), parity_of(chars).alias("parity"))
+
+    unchanged = F.struct(F.array("bucket").alias("buckets"), F.lit(0).cast("long").alias("parity"))
+    keys = F.when(F.isnull("crowd"), unchanged).otherwise(let(F.split("line", ""), keys_of))
+    refined = with_fields(_with_crowding(entries, crowded_bucket), keys)
+    return refined.withColumn("bucket", F.explode("buckets")).drop("crowd", "buckets")
 
 
 def _with_crowding(entries: DataFrame, crowded_bucket: int) -> DataFrame:
