@@ -5,14 +5,14 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.operators.joins import lookup
 from starloom.sources.delimited import inspect_records, read_delimited
 from starloom.sources.filesystem import child
-from starloom.sources.parquet import write_table
+from starloom.sources.parquet import write_and_count, write_table
 from starloom.sources.scratch import scratch_scope, spool
 
 log = logging.getLogger(__name__)
@@ -33,9 +33,7 @@ def land_records(
 
     ``reading`` holds further arguments of ``read_delimited``.
     """
-    seen = Observation()
-    counted = read_delimited(spark, path, schema, **reading).observe(seen, F.count("*").alias("n"))
-    records, count = write_table(counted, output), seen.get["n"]
+    records, count = write_and_count(read_delimited(spark, path, schema, **reading), output)
     log.info("Read %d records from %s", count, path)
     return records, count
 

@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 
 from starloom.model import Dimension
 from starloom.operators.numbering import assign_dense_id
+from starloom.operators.slicing import number_stored_rows
+from starloom.sources.parquet import write_and_count
+from starloom.sources.scratch import scratch_folder
 
 
 def build_dimension(source: DataFrame, dimension: Dimension) -> DataFrame:
     """The distinct natural keys, nulls included, numbered from 1 in the order of their columns."""
-    return assign_dense_id(source.select(*dimension.columns).distinct(), dimension.id_column)
+    folder = scratch_folder(source.sparkSession, "members")
+    members, count = write_and_count(source.select(*dimension.columns).distinct(), folder)
+    return number_stored_rows(members, dimension.columns, dimension.id_column, count=count)
 
 
 def new_members(source: DataFrame, dimension: Dimension, stored: DataFrame) -> DataFrame:

@@ -43,9 +43,13 @@ def number_stored_rows(
     """
     count = rows.count() if count is None else count
     slices = _slices_for(rows, count)
+    if slices == 1:
+        in_order = slim(rows).coalesce(1).sortWithinPartitions(*(slim_order or order))
+        return in_order.withColumn(id_column, place_in_partition() + 1)
+
     cuts = _Cuts.from_sample(rows.select(*order), count, slices)
-    sliced = rows.withColumn("_slice", cuts.slice_of_row())
-    sizes = Counter(dict(sliced.groupBy("_slice").count().collect()) if cuts.values else {})
+    sliced = cuts.with_slice(rows)
+    sizes = Counter(dict(sliced.groupBy("_slice").count().collect()))
     first_ids = list(accumulate((sizes[n] for n in range(2 * len(cuts.values))), initial=1))
 
     between = sliced.where(F.col("_slice") % 2 == 0) if cuts.sets_copies_apart else sliced
@@ -77,8 +81,6 @@ class _Cuts:
 
     @classmethod
     def from_sample(cls, rows: DataFrame, count: int, slices: int) -> _Cuts:
-        if slices == 1:
-            return cls(rows.schema, [])
         sample = rows.sample(min(1.0, slices * _SAMPLED_PER_SLICE / count), seed=0)
         step = min(_SAMPLED_PER_SLICE, math.ceil(count / slices))
         ordered = sample.repartition(1).sortWithinPartitions(*rows.columns)
@@ -95,21 +97,21 @@ class _Cuts:
                 return cls(rows.schema[:width], values)
         return cls(rows.schema, values, sets_copies_apart=True)
 
-    def slice_of_row(self) -> Column:
-        """A binary search among the cuts."""
-        if not self.values:
-            return F.lit(0)
-        cuts, row = self._array(), F.struct(*self.columns.names)
-
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, passed + step - 1) <= row, passed + step).otherwise(passed)
-
-        def to_slice(passed: Column) -> Column:
-            is_copy = F.lit(self.sets_copies_apart) & row.eqNullSafe(F.get(cuts, passed - 1))
-            return 2 * passed - is_copy.cast("int")
-
-        steps = [1 << power for power in reversed(range(len(self.values).bit_length()))]
-        return F.aggregate(constant(steps, "array<int>"), F.lit(0), advance, to_slice)
+    def with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice`` by a binary search. Its steps are written out, so Spark compiles them.
+
+        JSON may blur a cut, such as a time. The slices still follow each other in order.
+        """
+        row, passed = F.struct(*self.columns.names), F.col("_slice")
+        rows = rows.withColumn("_slice", F.lit(0))
+        for level in reversed(range(len(self.values).bit_length())):
+            step = 1 << level
+            middle = F.get(self._array(self.values[step - 1 :: 2 * step]), passed)
+            rows = rows.withColumn("_slice", 2 * passed + F.when(middle <= row, 1).otherwise(0))
+        if not self.sets_copies_apart:
+            return rows.withColumn("_slice", 2 * passed)
+        is_copy = row.eqNullSafe(F.get(self._array(self.values), passed - 1))
+        return rows.withColumn("_slice", 2 * passed - is_copy.cast("int"))
 
     def copies(self, rows: DataFrame, first_ids: Sequence[int], per_task: int) -> DataFrame:
         """The rows of the odd slices, with their ids."""
@@ -121,13 +123,12 @@ class _Cuts:
         spread = local_rows(rows.sparkSession, runs, "_slice int, first bigint, last bigint")
         return (
             spread.repartitionByRange(max(1, len(runs)), "first")
-            .withColumn("row", F.get(self._array(), F.shiftright("_slice", 1)))
+            .withColumn("row", F.get(self._array(self.values), F.shiftright("_slice", 1)))
             .select("row.*", "_slice", F.explode(F.sequence("first", "last")).alias("_id"))
         )
 
-    def _array(self) -> Column:
-        """JSON may round a value, such as a time. It is still a cut, once all are in order."""
-        return F.sort_array(constant(self.values, ArrayType(self.columns)))
+    def _array(self, values: list[dict]) -> Column:
+        return constant(values, ArrayType(self.columns))
 
 
 def _slices_for(rows: DataFrame, count: int) -> int:

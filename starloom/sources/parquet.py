@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.sources.filesystem import child, exists
@@ -24,6 +25,12 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return _read_back(rows, path)
 
 
+def write_and_count(rows: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """``write_table``, and the number of rows, which is taken as they are written."""
+    seen = Observation()
+    return write_table(rows.observe(seen, F.count("*").alias("rows")), path), seen.get["rows"]
+
+
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
     """Replace the partitions that ``rows`` has rows for, and return the whole stored table.
 

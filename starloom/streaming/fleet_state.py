@@ -23,6 +23,7 @@ _WHEREABOUTS = (
 )
 _COUNTS = feed_columns(*_PLACE).add("vehicles", BIGINT)
 _BUCKETS = 1 << 16
+_BUCKETS_WORTH_NAMING = 4096
 
 
 class LatestState(FeedJob):
@@ -112,10 +113,11 @@ def _by_bucket(vehicles: DataFrame) -> DataFrame:
 
 
 def _in_buckets_of(named: DataFrame, stored: DataFrame) -> DataFrame:
-    """Once a batch touches a quarter of the buckets, hardly a row group could be skipped."""
-    buckets = [str(bucket) for (bucket,) in named.select("bucket").distinct().collect()]
-    if len(buckets) > _BUCKETS // 4:
+    """Once a batch touches thousands of buckets, hardly a row group could be skipped."""
+    touched = named.select("bucket").distinct().take(_BUCKETS_WORTH_NAMING + 1)
+    if len(touched) > _BUCKETS_WORTH_NAMING:
         return stored
+    buckets = [str(bucket) for (bucket,) in touched]
     return stored.where(f"bucket IN ({', '.join(buckets or ['NULL'])})")
 
 

@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starloom.session import local_rows
+from starloom.session import concurrently, local_rows
 from starloom.sources.filesystem import absolute, child, glob, make_folder, move
 from starloom.sources.listing import LISTING
 from starloom.sources.parquet import write_table
@@ -70,7 +70,7 @@ class Warehouse:
     def loaded_files(self, name: str) -> DataFrame:
         """The listing of the files whose rows the table holds. It is empty if there is no table."""
         folder = self._folder_of(name)
-        places = [child(folder, _SOURCES), child(folder, "load-*", _SOURCES)] if folder else []
+        places = [self._first_sources(folder), child(folder, "load-*", _SOURCES)] if folder else []
         if found := [place for place in places if glob(self.spark, place)]:
             return self.spark.read.schema(LISTING).parquet(*found)
         return local_rows(self.spark, [], LISTING)
@@ -81,7 +81,9 @@ class Warehouse:
         """Create the table anew from ``rows``, which come from ``files``, and return it."""
         folder = child(self.location, table.name)
         self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(table.name)}")
-        _write(table, rows, files, folder)
+        files = local_rows(self.spark, [], LISTING) if files is None else files
+        contents = {folder: _as_declared(rows, table), self._first_sources(folder): files}
+        concurrently(self.spark, lambda path: write_table(contents[path], path), contents)
         self._declare(table, folder)
         return self.table(table.name)
 
@@ -115,8 +117,11 @@ class Warehouse:
             raise ValueError(f"{table.name} has other columns than {table.schema.simpleString()}")
         folder = self.ensure_table(table)
         load = f"load-{uuid4().hex}"
-        _write(table, rows, files, child(folder, f"_{load}"))
-        move(self.spark, child(folder, f"_{load}"), child(folder, load))
+        hidden = child(folder, f"_{load}")
+        write_table(_as_declared(rows, table), hidden)
+        if files is not None:
+            write_table(files, child(hidden, _SOURCES))
+        move(self.spark, hidden, child(folder, load))
         self.spark.catalog.refreshTable(self._qualified(table.name))
         return self.table(table.name)
 
@@ -128,6 +133,10 @@ class Warehouse:
             {"folder": folder, "key": table.primary_key or "", "owner": _OWNER},
         )
 
+    def _first_sources(self, folder: str) -> str:
+        """Where the files of the load that created a table are listed."""
+        return child(self.location, _SOURCES, folder.rpartition("/")[2])
+
     def _folder_of(self, name: str) -> str | None:
         exists = self.spark.catalog.tableExists(self._qualified(name))
         return self._properties(name).get("folder") if exists else None
@@ -139,7 +148,5 @@ class Warehouse:
         return f"{quoted(self.database)}.{quoted(name)}"
 
 
-def _write(table: TableSpec, rows: DataFrame, files: DataFrame | None, folder: str) -> None:
-    write_table(rows.toDF(*table.schema.names).to(table.schema.toNullable()), folder)
-    if files is not None:
-        write_table(files, child(folder, _SOURCES))
+def _as_declared(rows: DataFrame, table: TableSpec) -> DataFrame:
+    return rows.toDF(*table.schema.names).to(table.schema.toNullable())
