@@ -69,7 +69,9 @@ def dedup_substrings(
 
     spark = docs.sparkSession
     suspects = materialize_steps(spark, lambda: _runs_with_shared_seeds(texts, min_bytes))
-    passages = materialize(_earliest_copies(_cut_passages(texts, suspects, min_bytes)))
+    passages = materialize_steps(
+        spark, lambda: _earliest_copies(_cut_passages(texts, suspects, min_bytes))
+    )
     firsts = _first_occurrences(passages, min_bytes, shard_suffixes)
     firsts = firsts.groupBy("doc").agg(F.collect_list(F.struct("start", "windows")).alias("firsts"))
     runs = F.transform("runs", lambda run: run.dropFields("seed"))
@@ -104,7 +106,10 @@ def _runs_with_shared_seeds(texts: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _cut_passages(texts: DataFrame, suspects: DataFrame, min_bytes: int) -> DataFrame:
-    """A row per seeded run, with the bytes of its windows as ``passage``."""
+    """A row per seeded run, with the bytes of its windows as ``passage``.
+
+    They are stored, so that the shuffle of the texts is gone before their own begins.
+    """
 
     def cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,7 +127,7 @@ def _cut_passages(texts: DataFrame, suspects: DataFrame, min_bytes: int) -> Data
     joined = texts.join(suspects, "doc")
     schema = joined.select("doc", F.inline("runs"), F.col("content").alias("passage")).schema
     names = schema.names
-    return joined.mapInArrow(cut_passages, schema)
+    return materialize(joined.mapInArrow(cut_passages, schema))
 
 
 def _earliest_copies(passages: DataFrame) -> DataFrame:
