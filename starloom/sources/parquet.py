@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from starloom.sources.filesystem import child, exists
@@ -26,9 +25,13 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 def write_and_count(rows: DataFrame, path: str) -> tuple[DataFrame, int]:
-    """``write_table``, and the number of rows, which is taken as they are written."""
-    seen = Observation()
-    return write_table(rows.observe(seen, F.count("*").alias("rows")), path), seen.get["rows"]
+    """``write_table``, and the number of rows, for which no column is read.
+
+    An ``Observation`` would save that job, but in Spark 4.1 it leaves the session unserializable,
+    and trained models then fail to predict.
+    """
+    stored = write_table(rows, path)
+    return stored, stored.count()
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -166,19 +166,10 @@ def _fill(
     on_error: str,
     append: bool,
 ) -> LoadReport:
-    """Failures are counted as the rows are written, or beforehand if the rule has to know.
-
-    That check reads only the columns whose type changes.
-    """
+    """The check beforehand reads only the columns whose type changes."""
     rows, store = staged.converted(), warehouse.append if append else warehouse.replace_table
-    measures = (F.count("*"), F.count("_failure"), F.min("_failure.failing_value"))
-    if on_error == "null":
-        seen = Observation()
-        store(table, rows.observe(seen, *measures).drop("_failure"), files)
-        count, failing, first_bad = seen.get.values()
-        return LoadReport(table.name, count, failing, "loaded", count, first_bad)
-
-    count, failing, first_bad = rows.agg(*measures).first()
+    check = rows.agg(F.count("*"), F.count("_failure"), F.min("_failure.failing_value"))
+    count, failing, first_bad = check.first()
     if on_error == "abort" and failing:
         if not append:
             store(table, local_rows(warehouse.spark, [], table.schema))
@@ -186,8 +177,10 @@ def _fill(
     if on_error == "reject":
         rejected = staged.rejected()
         store(_table_for_rejects(warehouse, table, rejected.schema, append), rejected)
-    store(table, rows.where(F.isnull("_failure")).drop("_failure"), files)
-    return LoadReport(table.name, count, failing, "loaded", count - failing, first_bad)
+        rows = rows.where(F.isnull("_failure"))
+    store(table, rows.drop("_failure"), files)
+    loaded = count - failing if on_error == "reject" else count
+    return LoadReport(table.name, count, failing, "loaded", loaded, first_bad)
 
 
 def _table_for_rejects(
