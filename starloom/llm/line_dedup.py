@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.rows import let
@@ -22,6 +22,7 @@ from starloom.operators.selection import first_per_key
 from starloom.session import shuffle_partitions
 
 _DIGEST_BYTES = 16
+_CROWDED_BUCKETS_PER_TASK = 16
 
 
 def dedup_lines(
@@ -49,8 +50,8 @@ def dedup_lines(
     key = document_key(id_column, text_column)
     lines = _lines(docs, key, text_column)
     firsts = materialize(_first_occurrences(lines, max_edits, min_near_length))
-    entries = _entries_with_text(_meetings(firsts, max_edits), firsts, lines)
-    entries = materialize(_refined(entries, max_edits, crowded_bucket))
+    meetings = _with_crowding(materialize(_meetings(firsts, max_edits)), crowded_bucket)
+    entries = materialize(_refined(_lines_that_met(meetings, firsts, lines), max_edits))
     near = _near_an_earlier_line(entries, max_edits, crowded_bucket)
     marked = firsts.join(near.withColumn("is_near", F.lit(True)), "line_id", "left")
     verdicts = marked.groupBy("doc").agg(
@@ -108,7 +109,7 @@ def _probes(max_edits: int) -> Iterator[tuple[int, int, int]]:
 
 
 def _meetings(firsts: DataFrame, max_edits: int) -> DataFrame:
-    """Per line, the ``buckets`` that it shares with another, and whether it is indexed in each."""
+    """Each ``bucket`` that a line shares with another, and whether it is ``indexed`` there."""
     probes = firsts.select("line_id", F.posexplode("probes").alias("number", "bucket"))
     probes = probes.where(F.isnotnull("bucket")).select(
         "bucket", "line_id", (F.col("number") <= max_edits).alias("indexed")
@@ -121,50 +122,72 @@ def _meetings(firsts: DataFrame, max_edits: int) -> DataFrame:
         F.struct("line_id", "indexed"),
         F.struct(F.col("only_line").alias("line_id"), F.lit(True).alias("indexed")),
     )
-    entries = hits.select("bucket", F.inline(sides)).where(F.isnotnull("line_id"))
-    return entries.groupBy("line_id").agg(
-        F.collect_set(F.struct("bucket", "indexed")).alias("buckets")
-    )
+    return hits.select("bucket", F.inline(sides)).where(F.isnotnull("line_id")).distinct()
 
 
-def _entries_with_text(meetings: DataFrame, firsts: DataFrame, lines: DataFrame) -> DataFrame:
-    """A row per line and shared bucket, with the line's ``place`` in the corpus and its text."""
-    placed = materialize(meetings.join(firsts.drop("probes"), "line_id"))
-    met = materialize(lines.join(placed, ["doc", "line_no"]).dropDuplicates(["line_id"]))
-    place = F.struct("doc", "line_no").alias("place")
-    return met.select("line_id", place, "line", F.inline("buckets"))
+def _lines_that_met(meetings: DataFrame, firsts: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each such line's ``place`` in the corpus, its text and its ``meetings``."""
+    gathered = F.collect_list(F.struct("bucket", "indexed", "crowd")).alias("meetings")
+    per_line = meetings.groupBy("line_id").agg(gathered)
+    placed = materialize(per_line.join(firsts.drop("probes"), "line_id"))
+    met = lines.join(placed, ["doc", "line_no"]).dropDuplicates(["line_id"])
+    return met.select("line_id", F.struct("doc", "line_no").alias("place"), "line", "meetings")
 
 
 def _near_an_earlier_line(entries: DataFrame, max_edits: int, crowded_bucket: int) -> DataFrame:
     """The ids of the lines that have an earlier, near line in one of their buckets.
 
-    A semi-join forms no pairs and stops at a line's first match. A bucket that is crowded even
-    after refining has its earlier lines spread over several tasks.
+    A semi-join forms no pairs and stops at a line's first match. A bucket that is large even after
+    refining has its earlier lines spread over several tasks.
     """
     entries = _with_crowding(entries, crowded_bucket)
     salts = F.least(
-        F.ceil(F.coalesce("crowd", F.lit(1)) / crowded_bucket),
+        F.ceil(F.coalesce("crowd", F.lit(1)) / (crowded_bucket * _CROWDED_BUCKETS_PER_TASK)),
         F.lit(shuffle_partitions(entries.sparkSession)),
     )
     earlier = entries.withColumn("salt", F.pmod(F.xxhash64("place"), salts))
-    later = entries.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    settled = materialize(_near_their_neighbour(earlier.where(F.isnotnull("crowd")), max_edits))
+    unsettled = entries.join(settled, "line_id", "left_anti")
+    later = unsettled.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     condition = [
         F.col("later.bucket") == F.col("earlier.bucket"),
         F.col("later.salt") == F.col("earlier.salt"),
-        F.bit_count(F.col("later.parity").bitwiseXOR(F.col("earlier.parity"))) <= 4 * max_edits,
+        _parities_allow(F.col("later.parity"), F.col("earlier.parity"), max_edits),
         F.col("later.indexed") | F.col("earlier.indexed"),
         F.col("later.place") > F.col("earlier.place"),
+        ~F.arrays_overlap("later.buckets_before", "earlier.buckets_before"),
         within_edits(F.col("later.line"), F.col("earlier.line"), max_edits),
     ]
     found = later.alias("later").join(earlier.alias("earlier"), condition, "left_semi")
-    return found.select("line_id").distinct()
+    return found.select("line_id").distinct().union(settled)
+
+
+def _near_their_neighbour(entries: DataFrame, max_edits: int) -> DataFrame:
+    """Compare each line with the one before it in sorted order, and give the later of a near pair.
+
+    Where a bucket is full of near lines, such as dates, that settles most of them in linear time.
+    """
+    own = F.struct("place", "line_id", "line", "parity")
+    in_order = Window.partitionBy("bucket", "salt").orderBy("line")
+    paired = entries.select(own.alias("own"), F.lag(own).over(in_order).alias("other"))
+    near = paired.where(
+        (F.col("own.line_id") != F.col("other.line_id"))
+        & _parities_allow(F.col("own.parity"), F.col("other.parity"), max_edits)
+        & within_edits(F.col("own.line"), F.col("other.line"), max_edits)
+    )
+    return near.select(F.greatest("own", "other")["line_id"].alias("line_id")).distinct()
+
+
+def _parities_allow(one: Column, other: Column, max_edits: int) -> Column:
+    return F.bit_count(one.bitwiseXOR(other)) <= 4 * max_edits
 
 
-def _refined(entries: DataFrame, max_edits: int, crowded_bucket: int) -> DataFrame:
-    """Split the crowded buckets, which lines from one template fill, without parting near lines.
+def _refined(met: DataFrame, max_edits: int) -> DataFrame:
+    """A row per line and bucket, with the crowded buckets split, yet no near lines parted.
 
     An edit touches at most two characters. So if the alphabet is cut into more than twice as many
-    classes as there may be edits, near lines agree in all their characters of some class.
+    classes as there may be edits, near lines agree in all their characters of some class. By their
+    ``buckets_before``, two lines can tell whether they have met under an earlier class already.
 
     These lines also get a ``parity``, in which each pair of neighbouring characters flips one bit.
     An edit changes at most four bits of it, so most lines that stay together need no verifying.
@@ -174,7 +197,7 @@ def _refined(entries: DataFrame, max_edits: int, crowded_bucket: int) -> DataFra
     def by_class(chars: Column) -> Column:
         def of_class(number: Column) -> Column:
             members = F.filter(chars, lambda char: F.ascii(char) % classes == number)
-            return F.xxhash64("bucket", number, members)
+            return F.xxhash64(number, members)
 
         return F.transform(F.sequence(F.lit(0), F.lit(classes - 1)), of_class)
 
@@ -186,13 +209,22 @@ def _refined(entries: DataFrame, max_edits: int, crowded_bucket: int) -> DataFra
         bits = F.transform(chars, bit)
         return F.aggregate(bits, F.lit(0).cast("long"), lambda so_far, one: so_far.bitwiseXOR(one))
 
-    def keys_of(chars: Column) -> Column:
-        return F.struct(by_class(chars).alias("buckets"), parity_of(chars).alias("parity"))
-
-    unchanged = F.struct(F.array("bucket").alias("buckets"), F.lit(0).cast("long").alias("parity"))
-    keys = F.when(F.isnull("crowd"), unchanged).otherwise(let(F.split("line", ""), keys_of))
-    refined = with_fields(_with_crowding(entries, crowded_bucket), keys)
-    return refined.withColumn("bucket", F.explode("buckets")).drop("crowd", "buckets")
+    def marks_of(chars: Column) -> Column:
+        return F.struct(by_class(chars).alias("classes"), parity_of(chars).alias("parity"))
+
+    in_a_crowd = F.exists("meetings", lambda meeting: meeting["crowd"].isNotNull())
+    marked = with_fields(met, F.when(in_a_crowd, let(F.split("line", ""), marks_of)))
+    is_crowded = F.isnotnull("crowd")
+    parts = F.transform("classes", lambda of_class: F.xxhash64("bucket", of_class))
+    entries = marked.select("*", F.inline("meetings")).withColumns(
+        {
+            "parts": F.when(is_crowded, parts).otherwise(F.array("bucket")),
+            "parity": F.when(is_crowded, F.col("parity")).otherwise(0),
+        }
+    )
+    carried = ("line_id", "place", "line", "indexed", "parity")
+    split = entries.select(*carried, "parts", F.posexplode("parts").alias("n", "bucket"))
+    return split.select(*carried, "bucket", F.slice("parts", 1, F.col("n")).alias("buckets_before"))
 
 
 def _with_crowding(entries: DataFrame, crowded_bucket: int) -> DataFrame:

@@ -70,6 +70,13 @@ def test_the_join_equals_comparing_all_lines(spark, as_large_tables, max_edits,
     assert by_id(result) == compare_all_lines(dict(enumerate(texts)), max_edits, 8)
 
 
+def test_lines_from_one_template_are_all_judged_though_they_share_a_bucket(spark):
+    rng = random.Random(5)
+    texts = [f"Posted by a member of the forum, number {rng.randrange(10**6)}" for _ in range(700)]
+    result = dedup_lines(documents(spark, texts), crowded_bucket=2)
+    assert by_id(result) == compare_all_lines(dict(enumerate(texts)), 2, 20)
+
+
 def test_the_query_cleans_the_corpus_without_python(spark, corpus_dir, written_plans):
     result = queries.line_dedup(spark, corpus_dir)
     assert by_id(result) == compare_all_lines(stored_texts(corpus_dir), 2, 20)
