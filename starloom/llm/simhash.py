@@ -93,9 +93,10 @@ def drop_near_duplicates(
     _, leaders = _find_leaders(docs, shingle_words, max_distance, id_column, text_column)
     name = unused_name(docs, "leader")
     staying = materialize(leaders.select(F.col("leader").alias(name)).distinct())
-    # Copies of a row collapse before the shuffle, and the join then needs no second one.
-    distinct = docs.withColumn(name, document_key(id_column, text_column)).dropDuplicates([name])
-    return distinct.join(staying, name).drop(name)
+    # Copies of a row collapse before the shuffle. The join needs no second one, provided that the
+    # key has the stored type already, in which every field may be null.
+    key = document_key(id_column, text_column).cast(staying.schema[name].dataType)
+    return docs.withColumn(name, key).dropDuplicates([name]).join(staying, name).drop(name)
 
 
 def link_fingerprints(
