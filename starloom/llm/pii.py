@@ -22,6 +22,27 @@ from starloom.llm.spans import mask, scan_hinted
 
 # Words that announce some other kind of number.
 _DOUBTFUL_WORDS = frozenset({"build", "invoice", "isbn", "order", "serial", "tracking", "version"})
+# The countries whose account numbers have each length (ISO 13616).
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 _CONTEXT_CHARS = 40
 _CONTEXT_WEIGHT = 0.3
 _WORD = regex.compile(r"\p{L}+")
@@ -43,7 +64,9 @@ class Recognizer:
 
     ``hint`` is a pattern without look-around that is found in every valid match; texts without any
     hint are passed over. ``score`` holds before the context is weighed, where any of the lower-case
-    ``context`` words raises it.
+    ``context`` words raises it. ``retries`` suits values written in groups, whose pattern may take
+    in a neighbouring word or number: a match that fails is tried again without its last groups, and
+    the next may start inside it.
     """
 
     kind: str
@@ -52,12 +75,20 @@ class Recognizer:
     score: float
     context: tuple[str, ...]
     is_valid: Callable[[str], bool] = bool
+    retries: bool = False
 
     def find(self, text: str) -> Iterator[Span]:
         """The leftmost matches that don't overlap, less those that the validator turns down."""
-        for match in regex.finditer(self.pattern, text):
-            if self.is_valid(match[0]):
-                yield Span(self.kind, *match.span(), self._score_in_context(text, *match.span()))
+        end = 0
+        for match in regex.finditer(self.pattern, text, overlapped=self.retries):
+            if (start := match.start()) >= end and (value := self._confirmed(match[0])):
+                end = start + len(value)
+                yield Span(self.kind, start, end, self._score_in_context(text, start, end))
+
+    def _confirmed(self, value: str) -> str:
+        while value and not self.is_valid(value):
+            value = value.rpartition(" ")[0] if self.retries else ""
+        return value
 
     def _score_in_context(self, text: str, start: int, end: int) -> float:
         before = text[max(0, start - _CONTEXT_CHARS) : start]
@@ -74,10 +105,10 @@ def is_card_number(value: str) -> bool:
 
 
 def is_iban(value: str) -> bool:
-    """Whether an account number has a possible length and leaves 1 when divided by 97."""
+    """Whether an account number has its country's length and leaves 1 when divided by 97."""
     compact = value.replace(" ", "")
     number = "".join(str(int(char, 36)) for char in compact[4:] + compact[:4])
-    return 15 <= len(compact) <= 34 and int(number) % 97 == 1
+    return compact[:2] in _IBAN_COUNTRIES.get(len(compact), "").split() and int(number) % 97 == 1
 
 
 def _is_ipv4(value: str) -> bool:
@@ -106,6 +137,10 @@ def _digits(value: str) -> list[int]:
     return [int(char) for char in value if char.isdigit()]
 
 
+_CARD_WORDS = ("amex", "card", "carte", "credit", "karte", "mastercard", "tarjeta", "visa")
+# A card number as it is printed: in four groups of four digits, or in groups of four, six and five.
+_PRINTED_CARD = r"[2-6][0-9]{3}(?:(?:[ -]?[0-9]{4}){3}|[ -]?[0-9]{6}[ -]?[0-9]{5})"
+
 # A match that fails at the start of a run fails all along it. So the first two patterns start only
 # there, or where the last match ended (\G), which keeps them linear on a very long word or number.
 RECOGNIZERS = (
@@ -129,7 +164,7 @@ RECOGNIZERS = (
         r"[0-9](?:[ -]?[0-9])+",
         hint=r"[0-9](?:[ -]?[0-9]){12}",
         score=0.7,
-        context=("amex", "card", "carte", "credit", "karte", "mastercard", "tarjeta", "visa"),
+        context=_CARD_WORDS,
         is_valid=is_card_number,
     ),
     Recognizer(
@@ -147,6 +182,17 @@ RECOGNIZERS = (
         score=0.9,
         context=("account", "bank", "compte", "cuenta", "iban", "konto"),
         is_valid=is_iban,
+        retries=True,
+    ),
+    # A card beside other digits, such as its expiry date, which "card" takes for a part of it.
+    Recognizer(
+        "embedded_card",
+        rf"(?<=[0-9][ -]){_PRINTED_CARD}(?![0-9])|(?<![0-9]){_PRINTED_CARD}(?=[ -][0-9])",
+        hint=_PRINTED_CARD,
+        score=0.3,
+        context=(*_CARD_WORDS, "cvc", "cvv", "exp", "expires", "expiry"),
+        is_valid=is_card_number,
+        retries=True,
     ),
     Recognizer(
         "ipv6",

@@ -78,6 +78,20 @@ def test_redaction_masks_every_kind_and_nothing_else(spark):
     assert [rows[number].text for number in sorted(rows)] == ODD_TEXTS
 
 
+def test_grouped_numbers_are_parted_from_the_words_and_digits_beside_them(spark):
+    masked = {
+        "BE68 5390 0754 7034 BIC MADEUPXX": "[IBAN] BIC MADEUPXX",
+        "ES91 2100 0418 4502 0005 1332 100 EUR": "[IBAN] 100 EUR",
+        "AB12 BE68 5390 0754 7034 BE68 5390 0754 7034": "AB12 [IBAN] [IBAN]",
+        "card 4111 1111 1111 1111 12/29": "card [EMBEDDED_CARD] 12/29",
+        "visa 2024 4111-1111-1111-1111": "visa 2024 [EMBEDDED_CARD]",
+        "3782 822463 10005 1234 cvv": "[EMBEDDED_CARD] 1234 cvv",
+    }
+    unchanged = ["card 4111 1111 1111 1112 13/29", "rows 4111 1111 1111 1111 2024"]
+    rows = by_id(redact_pii(documents(spark, [*masked, *unchanged])))
+    assert [rows[number].text for number in sorted(rows)] == [*masked.values(), *unchanged]
+
+
 def test_very_long_words_and_numbers_are_scanned_to_the_end(spark):
     texts = ["a" * 1_500_000 + " x@y.z", "1" * 300_000 + " " + "0" * 9000 + "1.2.3.4"]
     first, second = found_in(spark, texts)
