@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import bz2
+import html
 import lzma
 import re
 import unicodedata
@@ -15,10 +16,15 @@ from contextlib import suppress
 from functools import partial
 from typing import Any, NamedTuple
 
+import zstandard
+
 _PERCENT_ESCAPE = re.compile(rb"%([0-9A-Fa-f]{2})")
+# A form writes a space as a plus. Only beside a colon or equals sign is that no part of a value.
+_URL_ESCAPE = re.compile(_PERCENT_ESCAPE.pattern + rb"|\+(?:(?=%3[ADad])|(?<=%3[ADad]\+))")
 _UNICODE_ESCAPE = re.compile(
     rb"(?:\\u|%u)([0-9A-Fa-f]{4})|\\U000([0-9A-Fa-f]{5})|&#[xX]([0-9A-Fa-f]{1,5});"
     rb"|&#(?P<decimal>[0-9]{1,6});|\\x(?P<byte>[0-9A-Fa-f]{2})"
+    rb"""|\\(?P<quoted>["'/\\])|(?P<named>&(?:amp|apos|colon|equals|quot);)"""
     # In UTF-8: the full-width forms of ASCII, and the characters without width.
     rb"|(?P<wide>\xef\xbc[\x81-\xbf]|\xef\xbd[\x80-\x9e])"
     rb"|(?P<invisible>\xc2\xad|\xe2\x80[\x8b-\x8d]|\xe2\x81\xa0|\xef\xbb\xbf)"
@@ -26,18 +32,42 @@ _UNICODE_ESCAPE = re.compile(
 _BASE64_RUN = re.compile(rb"[A-Za-z0-9+/_-]{20,}")
 _WRAPPED_BASE64 = re.compile(rb"(?<![A-Za-z0-9+/])(?:[A-Za-z0-9+/]{60,}+\r?\n)++[A-Za-z0-9+/]*")
 _LINE_END = re.compile(rb"\r?\n")
+# In either byte order, UTF-16 has a zero byte between any two ASCII characters.
+_UTF16_RUN = re.compile(rb"(?:[\t-~]\x00){8,}+[\t-~]?")
+_ZERO_BYTE = re.compile(rb"\x00")
+_WINDOW_BYTES = 1 << 27
+
+
+class _ZstdDecompressor:
+    """Zstandard with the limit on output that the standard library's decompressors take."""
+
+    def __init__(self) -> None:
+        self._stream = zstandard.ZstdDecompressor(max_window_size=_WINDOW_BYTES).decompressobj()
+        self.eof, self.unused_data = False, b""
 
-# The bytes with which each kind of compressed stream begins, and its decompressor.
+    def decompress(self, chunk: bytes, max_length: int) -> bytes:
+        content = self._stream.decompress(chunk)
+        self.eof, self.unused_data = self._stream.eof, self._stream.unused_data
+        return content[:max_length]
+
+
+# The bytes with which each kind of compressed stream begins, and its decompressor. An entry of a
+# zip archive begins after its header instead, whose groups are the sizes of two more fields.
 _COMPRESSIONS = {
     "gzip": (re.compile(rb"\x1f\x8b\x08"), partial(zlib.decompressobj, 16 + zlib.MAX_WBITS)),
     "zlib": (re.compile(rb"\x78[\x01\x5e\x9c\xda]"), zlib.decompressobj),
     "bzip2": (re.compile(rb"BZh[1-9]1AY&SY"), bz2.BZ2Decompressor),
-    "xz": (re.compile(rb"\xfd7zXZ\x00"), partial(lzma.LZMADecompressor, memlimit=1 << 27)),
+    "xz": (re.compile(rb"\xfd7zXZ\x00"), partial(lzma.LZMADecompressor, memlimit=_WINDOW_BYTES)),
+    "zstd": (re.compile(rb"\x28\xb5\x2f\xfd"), _ZstdDecompressor),
+    "zip": (
+        re.compile(rb"(?s)PK\x03\x04.{4}\x08\x00.{16}(..)(..)"),
+        partial(zlib.decompressobj, -zlib.MAX_WBITS),
+    ),
 }
 _INFLATED_AT_ONCE = 1024
 
 ENCODING_HINT = b"|".join(
-    pattern.pattern for pattern in (_PERCENT_ESCAPE, _UNICODE_ESCAPE, _BASE64_RUN)
+    pattern.pattern for pattern in (_PERCENT_ESCAPE, _UNICODE_ESCAPE, _BASE64_RUN, _ZERO_BYTE)
 ).decode()
 
 
@@ -55,15 +85,19 @@ def unwrap(data: bytes, room: Callable[[], int]) -> Iterator[Decoded]:
     A compressed stream is inflated to at most one byte more than ``room()`` allows at the time.
     """
     for encoding, escape, decode in (
-        ("url", _PERCENT_ESCAPE, _percent_byte),
+        ("url", _URL_ESCAPE, _url_byte),
         ("unicode", _UNICODE_ESCAPE, _unicode_bytes),
     ):
         for start, end in _lines_with(escape, data):
             escapes = escape.finditer(data, start, end)
             yield _substituted(encoding, escapes, decode, data, start, end)
-    for block in _WRAPPED_BASE64.finditer(data):
-        line_ends = _LINE_END.finditer(data, *block.span())
-        yield _substituted("line_wrap", line_ends, lambda _: b"", data, *block.span())
+    for encoding, run, filler in (
+        ("line_wrap", _WRAPPED_BASE64, _LINE_END),
+        ("utf16", _UTF16_RUN, _ZERO_BYTE),
+    ):
+        for block in run.finditer(data) if filler.search(data) else ():
+            fillers = filler.finditer(data, *block.span())
+            yield _substituted(encoding, fillers, lambda _: b"", data, *block.span())
     for run in _BASE64_RUN.finditer(data):
         # Other text, such as a path, may run into the code, so its groups can start anywhere.
         for start in range(run.start(), run.start() + 4):
@@ -80,8 +114,8 @@ def _lines_with(pattern: re.Pattern[bytes], data: bytes) -> Iterator[tuple[int,
         yield data.rfind(b"\n", 0, match.start()) + 1, end
 
 
-def _percent_byte(escape: re.Match[bytes]) -> bytes:
-    return bytes([int(escape[1], 16)])
+def _url_byte(escape: re.Match[bytes]) -> bytes:
+    return bytes([int(escape[1], 16)]) if escape[1] else b" "
 
 
 def _unicode_bytes(escape: re.Match[bytes]) -> bytes:
@@ -89,6 +123,10 @@ def _unicode_bytes(escape: re.Match[bytes]) -> bytes:
     match escape.lastgroup:
         case "invisible":
             return b""
+        case "quoted":
+            return value
+        case "named":
+            return html.unescape(value.decode()).encode()
         case "wide":
             return unicodedata.normalize("NFKC", value.decode()).encode()
         case "byte":
@@ -140,7 +178,9 @@ def _inflated(data: bytes, room: Callable[[], int]) -> Iterator[Decoded]:
     for encoding, (magic, new_decompressor) in _COMPRESSIONS.items():
         end = 0
         while header := magic.search(data, end):
-            content, end = _inflate(new_decompressor(), data, header.start(), room())
+            fields = [int.from_bytes(size, "little") for size in header.groups()]
+            start = header.end() + sum(fields) if fields else header.start()
+            content, end = _inflate(new_decompressor(), data, start, room())
             end = end if content else header.end()
             yield Decoded(encoding, content, lambda *_, stream=(header.start(), end): stream)
 
@@ -148,7 +188,7 @@ def _inflated(data: bytes, room: Callable[[], int]) -> Iterator[Decoded]:
 def _inflate(decompressor: Any, data: bytes, start: int, room: int) -> tuple[bytes, int]:
     """A stream's content and end. One that is damaged or cut off gives what came before that."""
     content, end = bytearray(), start
-    with suppress(zlib.error, lzma.LZMAError, OSError):
+    with suppress(zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
         while end < len(data) and len(content) <= room and not decompressor.eof:
             chunk = data[end : end + _INFLATED_AT_ONCE]
             content += decompressor.decompress(chunk, room + 1 - len(content))

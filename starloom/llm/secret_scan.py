@@ -1,8 +1,9 @@
 """Finding and masking credentials, also where they are hidden under layers of encoding.
 
 Each text starts a worklist. A layer taken from it is scanned, and whatever can be decoded in it
-(URL and Unicode escapes, base64, compressed streams) goes back on the list, until nothing new comes
-up. Findings are mapped back through the layers to a span of the text. There is no shuffle.
+(URL, Unicode and quote escapes, UTF-16, base64, compressed streams) goes back on the list, until
+nothing new comes up. Findings are mapped back through the layers to a span of the text. There is no
+shuffle.
 """
 
 from __future__ import annotations

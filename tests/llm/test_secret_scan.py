@@ -4,12 +4,18 @@ import base64
 import bz2
 import gzip
 import hashlib
+import html
+import io
+import json
 import lzma
 import random
 import re
+import zipfile
 import zlib
+from urllib.parse import quote_plus
 
 import pytest
+import zstandard
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -40,9 +46,21 @@ WRAPPERS = {
     "zlib": lambda data: base64.b64encode(zlib.compress(data)),
     "bzip2": lambda data: base64.b64encode(bz2.compress(data)),
     "xz": lambda data: base64.b64encode(lzma.compress(data)),
+    "zstd": lambda data: base64.b64encode(zstandard.compress(data + b" " + prose(1, 99).encode())),
+    "zip": lambda data: base64.b64encode(zipped(b"nothing to see", data)),
+    "utf16le": lambda data: base64.b64encode(data.decode().encode("utf-16-le")),
+    "utf16be": lambda data: base64.b64encode(data.decode().encode("utf-16-be")),
 }
 
 
+def zipped(*contents):
+    stream = io.BytesIO()
+    with zipfile.ZipFile(stream, "w") as archive:
+        for number, content in enumerate(contents):
+            archive.writestr(zipfile.ZipInfo(f"{number}.txt"), content, zipfile.ZIP_DEFLATED)
+    return stream.getvalue()
+
+
 def base_spans(text):
     spans = [
         (kind, *match.span())
@@ -93,6 +111,23 @@ def test_spans_are_exact_through_escapes_and_name_their_layers():
     assert secret.encodings == ("url", "url")
 
 
+@pytest.mark.parametrize(
+    "quote",
+    [
+        json.dumps,
+        lambda text: json.dumps(json.dumps(text)),
+        html.escape,
+        lambda text: html.escape(html.escape(text)),
+        quote_plus,
+        "\0".join,
+    ],
+)
+def test_a_value_is_found_between_escaped_quotes_and_spaces(spark, quote):
+    text = quote('{"password" : "MadeUpValue42"}')
+    ((secret,),) = found_in(spark, [text])
+    assert text[secret.value_start : secret.value_end].replace("\0", "") == "MadeUpValue42"
+
+
 @pytest.mark.parametrize("path", ["a/", "ab/", "abc/", "abcd/"])
 def test_base64_is_found_where_a_path_runs_into_it(path):
     found = [secret.kind for secret in scan_text(path + base64.b64encode(SECRET).decode())]
@@ -118,8 +153,9 @@ def test_a_compressed_stream_that_is_cut_off_is_read_as_far_as_it_goes():
     assert (secret.kind, secret.encodings) == ("assign", ("base64", "gzip"))
 
 
-def test_a_decompression_bomb_is_reported_instead_of_inflated():
-    bomb = WRAPPERS["gzip"](b" " * 20_000_000).decode()
+@pytest.mark.parametrize("compression", ["gzip", "zip", "zstd"])
+def test_a_decompression_bomb_is_reported_instead_of_inflated(compression):
+    bomb = WRAPPERS[compression](b" " * 20_000_000).decode()
     assert {secret.kind for secret in scan_text(bomb)} == {"opaque"}
 
 
