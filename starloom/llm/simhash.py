@@ -72,10 +72,13 @@ def simhash_groups(
     have fingerprint zero, which links like any other. Texts of any length are hashed whole. There
     is one row per input row, repeated or not. No other column is read or returned.
     """
-    prints, leaders = _find_leaders(docs, shingle_words, max_distance, id_column, text_column)
-    return prints.join(leaders, "fingerprint").select(
-        F.col("doc.id").alias("doc_id"), "fingerprint", F.col("leader.id").alias("component_id")
+    prints = _stored_fingerprints(docs, shingle_words, id_column, text_column)
+    components = _components(prints, max_distance)
+    groups = lookup(components, _leaders(components), ["component"]).select(
+        "fingerprint", F.col("leader.id").alias("component_id")
     )
+    members = prints.select(F.col("doc.id").alias("doc_id"), "fingerprint")
+    return lookup(members, materialize(groups), ["fingerprint"])
 
 
 def drop_near_duplicates(
@@ -90,9 +93,9 @@ def drop_near_duplicates(
     So one of all null and empty texts stays, one copy of a repeated row, and a row with a null id
     only if its group has no other. All columns stay as they are, and an empty table stays empty.
     """
-    _, leaders = _find_leaders(docs, shingle_words, max_distance, id_column, text_column)
+    prints = _stored_fingerprints(docs, shingle_words, id_column, text_column)
     name = unused_name(docs, "leader")
-    staying = materialize(leaders.select(F.col("leader").alias(name)).distinct())
+    staying = _leaders(_components(prints, max_distance)).select(F.col("leader").alias(name))
     # Copies of a row collapse before the shuffle. The join needs no second one, provided that the
     # key has the stored type already, in which every field may be null.
     key = document_key(id_column, text_column).cast(staying.schema[name].dataType)
@@ -129,21 +132,27 @@ def link_fingerprints(
     return union_all(links)
 
 
-def _find_leaders(
-    docs: DataFrame, shingle_words: int, max_distance: int, id_column: str, text_column: str
-) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``doc`` and ``fingerprint``, and each fingerprint's first document: ``leader``."""
-    prints = materialize(
+def _stored_fingerprints(
+    docs: DataFrame, shingle_words: int, id_column: str, text_column: str
+) -> DataFrame:
+    return materialize(
         docs.select(
             document_key(id_column, text_column).alias("doc"),
             fingerprint(text_column, shingle_words).alias("fingerprint"),
         )
     )
+
+
+def _components(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with its first ``doc`` and its ``component``."""
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc").alias("doc")))
     links = link_fingerprints(distinct, max_distance)
-    labelled = materialize(label_components(distinct, "fingerprint", links, "component"))
-    leaders = materialize(labelled.groupBy("component").agg(F.min("doc").alias("leader")))
-    return prints, labelled.join(leaders, "component").select("fingerprint", "leader")
+    return materialize(label_components(distinct, "fingerprint", links, "component"))
+
+
+def _leaders(components: DataFrame) -> DataFrame:
+    """Each component's first document, as ``leader``."""
+    return materialize(components.groupBy("component").agg(F.min("doc").alias("leader")))
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
