@@ -18,6 +18,7 @@ from starloom.functions.rows import let
 from starloom.llm.documents import WHITE_SPACE, attach, document_key, unused_name, with_fields
 from starloom.llm.edit_distance import MAX_EDITS, within_edits
 from starloom.llm.runtime import materialize
+from starloom.operators.joins import lookup
 from starloom.operators.selection import first_per_key
 from starloom.session import shuffle_partitions
 
@@ -230,7 +231,8 @@ def _refined(met: DataFrame, max_edits: int) -> DataFrame:
 def _with_crowding(entries: DataFrame, crowded_bucket: int) -> DataFrame:
     """Add ``crowd``: the size of the entry's bucket if that is crowded, else null."""
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("crowd"))
-    return entries.join(materialize(sizes.where(F.col("crowd") > crowded_bucket)), "bucket", "left")
+    crowded = materialize(sizes.where(F.col("crowd") > crowded_bucket))
+    return lookup(entries, crowded, ["bucket"], "left")
 
 
 def _rewritten(text_column: str, verdict: Column) -> Column:

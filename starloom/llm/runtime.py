@@ -11,7 +11,10 @@ from starloom.sources.scratch import scratch_folder, scratch_scope
 from starloom.workers import ship_library
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ENABLED_WHILE_WRITING = (
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin",
+)
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -28,17 +31,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and continue from there, freeing their shuffle files.
 
     Spark would keep those until its garbage collector runs, so a job of several steps would need
-    disk for all of its shuffles at once.
+    disk for all of its shuffles at once. Skewed joins on the way are always split: left to itself,
+    Spark keeps a hot key in one task if the next step can reuse the join's partitions.
     """
     return materialize_steps(rows.sparkSession, lambda: rows)
 
 
 def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
     """``materialize`` what ``steps`` returns, then remove the tables that it wrote on the way."""
-    folder, before = scratch_folder(spark, "spool"), spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    folder = scratch_folder(spark, "spool")
+    before = {setting: spark.conf.get(setting) for setting in _ENABLED_WHILE_WRITING}
+    for setting in before:
+        spark.conf.set(setting, "true")
     try:
         with scratch_scope():
             return write_table(steps(), folder)
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for setting, value in before.items():
+            spark.conf.set(setting, value)
