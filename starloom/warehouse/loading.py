@@ -6,6 +6,7 @@ import logging
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
+from operator import call
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -166,9 +167,13 @@ def _fill(
     on_error: str,
     append: bool,
 ) -> LoadReport:
-    """The check beforehand reads only the columns whose type changes."""
+    """The check reads only the columns whose type changes. Under "null", nothing waits for it."""
     rows, store = staged.converted(), warehouse.append if append else warehouse.replace_table
     check = rows.agg(F.count("*"), F.count("_failure"), F.min("_failure.failing_value"))
+    if on_error == "null":
+        steps = [check.first, lambda: store(table, rows.drop("_failure"), files)]
+        (count, failing, first_bad), _ = concurrently(warehouse.spark, call, steps).values()
+        return LoadReport(table.name, count, failing, "loaded", count, first_bad)
     count, failing, first_bad = check.first()
     if on_error == "abort" and failing:
         if not append:
@@ -179,8 +184,7 @@ def _fill(
         store(_table_for_rejects(warehouse, table, rejected.schema, append), rejected)
         rows = rows.where(F.isnull("_failure"))
     store(table, rows.drop("_failure"), files)
-    loaded = count - failing if on_error == "reject" else count
-    return LoadReport(table.name, count, failing, "loaded", loaded, first_bad)
+    return LoadReport(table.name, count, failing, "loaded", count - failing, first_bad)
 
 
 def _table_for_rejects(
