@@ -19,6 +19,7 @@ RULES = {
     "same_model_and_point": ("make", "model", "model_year", "vehicle_location"),
 }
 
+_COMPARED = sorted({column for columns in RULES.values() for column in columns})
 _SHOWN = ("vehicle_id", "vin_number", "state", "county", "city", "census_tract_2020")
 
 
@@ -40,24 +41,65 @@ def link_unidentified(older: DataFrame, newer: DataFrame) -> DataFrame:
 
 
 def _open_rows(older: DataFrame, newer: DataFrame) -> DataFrame:
-    identified = F.coalesce(~standardized(F.col("vehicle_id")).isin(*PLACEHOLDER_IDS), F.lit(False))
+    """Every open row that can be linked, and enough of the others to show what is ambiguous.
+
+    The rows that have an id are chosen by it, so the many that can't matter aren't shuffled whole.
+    """
     rows = union_all(
         extract.select(*EXTRACT_COLUMNS, F.lit(is_newer).alias("is_newer"))
         for extract, is_newer in ((older, False), (newer, True))
     )
-    in_both = (
-        rows.groupBy("vehicle_id")
-        .agg((F.min("is_newer") != F.max("is_newer")).alias("in_both"))
-        .where(F.col("in_both") & identified)
-        .select("vehicle_id")
-    )
-    unmatched = lookup(rows, spool(in_both), ["vehicle_id"], "left_anti").distinct()
+    without_id = spool(rows.where(~_has_id()))
+    deciding = _deciding_ids(_candidate_ids(rows, without_id))
+    chosen = lookup(rows, deciding, ["vehicle_id"], "left_semi")
+    unmatched = union_all([without_id, chosen]).distinct()
     described = unmatched.withColumns(
-        {"row": F.monotonically_increasing_id(), "identified": identified}
+        {"row": F.monotonically_increasing_id(), "identified": _has_id()}
     ).withColumn("record", F.struct("row", *_SHOWN))
-    compared = sorted({column for columns in RULES.values() for column in columns})
-    kept = described.select("row", "record", "identified", "is_newer", *compared)
-    return spool(standardize_text(kept, compared))
+    kept = described.select("row", "record", "identified", "is_newer", *_COMPARED)
+    return spool(standardize_text(kept, _COMPARED))
+
+
+def _has_id() -> Column:
+    return F.coalesce(~standardized(F.col("vehicle_id")).isin(*PLACEHOLDER_IDS), F.lit(False))
+
+
+def _candidate_ids(rows: DataFrame, without_id: DataFrame) -> DataFrame:
+    """The ids that only one extract has, and that agree with a row without an id under some rule.
+
+    Rows that agree form a group, whose number is in a column named after the rule. An id is
+    ``scattered`` if it has rows in several groups of one rule.
+    """
+    compared, sought = standardize_text(rows, _COMPARED), standardize_text(without_id, _COMPARED)
+    grouped = compared
+    for rule, columns in RULES.items():
+        groups = sought.where(~any_null(columns)).select(*columns).distinct()
+        groups = spool(groups.withColumn(rule, F.monotonically_increasing_id()))
+        grouped = lookup(grouped, groups, columns, "left", skewed_like=compared)
+    ids = grouped.groupBy("vehicle_id").agg(
+        (F.min("is_newer") != F.max("is_newer")).alias("in_both"),
+        F.greatest(*(F.min(rule) != F.max(rule) for rule in RULES)).alias("scattered"),
+        *(F.min(column).alias(column) for column in ("is_newer", *RULES)),
+    )
+    # As a filter of its own, the costly test of the id would be pushed down to every row.
+    is_candidate = F.when(~F.col("in_both") & F.coalesce(*RULES).isNotNull(), _has_id())
+    return spool(ids.where(is_candidate).drop("in_both"))
+
+
+def _deciding_ids(candidates: DataFrame) -> DataFrame:
+    """Those of the ``candidates`` whose rows give the same links as the rows of them all.
+
+    Two ids of one extract make a group as ambiguous as any more would, unless an earlier rule has
+    linked their rows. So each rule takes two per group and extract from the ids not yet taken.
+    Scattered ids are all taken, as only one of their groups is known.
+    """
+    taken = candidates.where("scattered").select("vehicle_id")
+    for rule in RULES:
+        others = lookup(candidates.where(F.isnotnull(rule)), taken, ["vehicle_id"], "left_anti")
+        two = F.array_distinct(F.array(F.min("vehicle_id"), F.max("vehicle_id")))
+        more = others.groupBy(rule, "is_newer").agg(two.alias("ids"))
+        taken = union_all([taken, spool(more.select(F.explode("ids").alias("vehicle_id")))])
+    return taken
 
 
 def _sole_matches(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:

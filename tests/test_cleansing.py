@@ -1,15 +1,20 @@
 """Repairs of the extract. The misspellings and broken points here are made up for the tests."""
 
+import random
+from collections import defaultdict
+
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from starloom.cleansing.duplicates import conflicting_readings, most_complete_rows
-from starloom.cleansing.linkage import link_unidentified
+from starloom.cleansing.linkage import RULES, link_unidentified
 from starloom.cleansing.recovery import recover_lost_rows, repair_points
 from starloom.cleansing.spelling import spelling_groups
 from starloom.cleansing.standardizing import standardize_text
 from starloom.registry import PLACEHOLDER_IDS, Registry
 from starloom.session import local_rows
-from tests.support import extract_of, rows_of, vehicle
+from starloom.sources.scratch import shared_folder
+from tests.support import data_files, extract_of, in_order, rows_of, vehicle
 
 
 def test_standard_text_has_upper_case_and_single_spaces(spark):
@@ -76,6 +81,75 @@ def test_rows_without_an_id_are_linked_only_if_there_is_no_doubt(spark):
     ]
 
 
+def test_linkage_stores_only_a_few_whole_rows_of_a_large_fleet(spark):
+    crowd = [vehicle(vehicle_id=f"1{n}") for n in range(200)]
+    unrelated = [vehicle(vehicle_id=f"2{n}", vin_number=f"V{n}", make="OHM") for n in range(200)]
+    rare = {"vin_number": "0BBB000001", "model": "TWO"}
+    older = [vehicle(vehicle_id=None), vehicle(vehicle_id="0", **rare)]
+    newer = [*crowd, *unrelated, vehicle(vehicle_id="3", **rare)]
+    scratch = shared_folder(spark)
+    before = data_files(scratch)
+    links = link_unidentified(extract_of(spark, older), extract_of(spark, newer))
+    assert rows_of(links, "prior_vehicle_id", "current_vehicle_id") == [("0", "3")]
+    stored = [pq.read_metadata(file) for file in data_files(scratch).keys() - before]
+    assert 0 < sum(file.num_rows for file in stored if "county" in file.schema.names) < 20
+
+
+def test_a_crowd_that_earlier_rules_thin_out_leaves_a_link_only_if_one_row_remains(spark):
+    older, newer = [], []
+    for make, left_over in (("OHM", 1), ("AMP", 2)):
+        for n in range(9):
+            if n not in range(4, 4 + left_over):
+                city = "Brook" if n % 2 else "Elsewhere"
+                newer += [vehicle(vehicle_id=None, make=make, vin_number=f"{make}{n}", city=city)]
+            older += [vehicle(vehicle_id=f"{make}{n}", make=make, vin_number=f"{make}{n}")]
+        newer += [vehicle(vehicle_id=None, make=make, vin_number=None)]
+    links = link_unidentified(extract_of(spark, older), extract_of(spark, newer))
+    assert links.count() == 16
+    assert rows_of(links.where("rule = 'same_model_and_point'"), "prior_vehicle_id") == [("OHM4",)]
+
+
+def test_linkage_equals_the_rules_applied_to_all_open_rows(spark, either_size):
+    draw = random.Random(1)
+
+    def any_vehicle():
+        tract, kind = (int(draw.random() ** 2 * 20) for _ in range(2))
+        return vehicle(
+            vehicle_id=draw.choice([None, "0", *(str(draw.randint(1, 2000)) for _ in range(5))]),
+            vin_number=draw.choice([None, *[f"V{kind}"] * 9]),
+            model=f"M{kind // 2}",
+            city=draw.choice(["BROOK", "FORD", "WELL", None]),
+            census_tract_2020=tract,
+            vehicle_location=f"POINT ({tract} 0)",
+            electric_range=draw.choice([0, 200]),
+        )
+
+    extracts = [[any_vehicle() for _ in range(500)] for _ in range(2)]
+    extracts = [rows + rows[:50] + [vehicle(vehicle_id="hot")] * 40 for rows in extracts]
+    no_id = {None, *PLACEHOLDER_IDS}
+    in_both = set.intersection(*({row["vehicle_id"] for row in rows} for rows in extracts)) - no_id
+    remaining = [
+        [*{tuple(row.values()): row for row in rows if row["vehicle_id"] not in in_both}.values()]
+        for rows in extracts
+    ]
+    expected = []
+    for rule, columns in RULES.items():
+        groups = defaultdict(lambda: ([], []))
+        for side, rows in enumerate(remaining):
+            for row in rows:
+                groups[tuple(row[column] for column in columns)][side].append(row)
+        for values, (prior, current) in groups.items():
+            ids = [row["vehicle_id"] for row in prior + current]
+            if None not in values and len(prior) == len(current) == 1 and no_id & set(ids):
+                expected.append((rule, *ids, prior[0]["census_tract_2020"]))
+                remaining[0].remove(prior[0])
+                remaining[1].remove(current[0])
+    assert {link[0] for link in expected} == set(RULES)
+    links = link_unidentified(*(extract_of(spark, rows) for rows in extracts))
+    shown = ("rule", "prior_vehicle_id", "current_vehicle_id", "prior_census_tract_2020")
+    assert rows_of(links, *shown) == in_order(expected)
+
+
 def test_linkage_finds_most_of_the_ids_that_were_held_out(spark, sample_dir):
     registry = Registry(spark, sample_dir)
     older, newer = registry.prior_extract(), registry.extract()
