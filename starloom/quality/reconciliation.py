star_reconciliation: compare dimension ids instead of their text

Symptom: Reconciling a 39 MB extract of 1.7 million rows with its star wrote and read 489 MB of shuffle.
Evidence: One stage wrote 369 MB of it, grouping the source and the rejoined star by all 16 columns, 11 of which are dimension keys.
Fix: Look up the source's ids and group both sides by those. A dimension that repeats an id or a key, or is over the broadcast limit, is still compared by its columns, so the result stays exact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 745 -> 699 s, shuffle 4.39 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.43 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 552 -> 340 MB; at 6 GB of input CPU 3097 -> 2717 s, shuffle 19.55 -> 13.09 GB, spill 7.86 -> 0.38 GB, read 8.23 -> 8.23 GB, longest task 41 -> 34 s, peak JVM execution memory of a task 1035 -> 877 MB; with hot keys, at 1 GB of input CPU 714 -> 764 s, shuffle 4.46 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.44 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 586 -> 357 MB.

@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.rows import total
-from starloom.model import Star, StarSpec
+from starloom.functions.rows import row_hash, total
+from starloom.model import Dimension, Star, StarSpec
 from starloom.operators.facts import flatten
+from starloom.operators.joins import fits_in
+from starloom.session import broadcast_bytes
 
 
 def reconcile(
@@ -20,10 +22,17 @@ def reconcile(
     Per group of ``by``: source_rows and star_rows; missing_rows and extra_rows, which only the
     source or only the star has; source_total and star_total, the sums of ``measure``. Repeats
     count. Both sides are counted per distinct row in one aggregation, so nothing is joined on it.
+
+    Where a dimension's ids can stand for its keys, they are compared instead, which keeps the keys'
+    text out of the shuffle. A source row without a member gets a null id, which no star row has.
     """
+    for dimension, members in star.members.items():
+        if _ids_can_stand_for_keys(source, dimension, members):
+            replaced = {*dimension.columns} - {*by, measure}
+            source = _with_id(source, dimension, members).drop(*replaced)
     compared = [column for column in source.columns if column != spec.row_id]
     sides = source.select(*compared, F.lit(True).alias("_in_source")).unionByName(
-        flatten(star, "inner").select(*compared, F.lit(False).alias("_in_source"))
+        flatten(star, "inner", keep_ids=True).select(*compared, F.lit(False).alias("_in_source"))
     )
     copies = sides.groupBy(*compared).agg(
         F.count_if("_in_source").alias("_source"), F.count_if(~F.col("_in_source")).alias("_star")
@@ -37,3 +46,35 @@ def reconcile(
         total(in_source * F.col(measure)).alias("source_total"),
         total(in_star * F.col(measure)).alias("star_total"),
     )
+
+
+def _ids_can_stand_for_keys(source: DataFrame, dimension: Dimension, members: DataFrame) -> bool:
+    """Whether ids and keys pair one to one, and ``_with_id`` can find them without a shuffle.
+
+    A damaged dimension may repeat an id or a key, and equal values may differ in hash if they have
+    a collation or different types. Then only the keys tell which rows are equal.
+    """
+    types = source.select(*dimension.columns).dtypes
+    collated = any("collate" in kind for _, kind in types)
+    if collated or types != members.select(*dimension.columns).dtypes:
+        return False
+    if not fits_in(members, broadcast_bytes(members.sparkSession)):
+        return False
+    rows, ids, hashes = members.agg(
+        F.count("*"),
+        F.count_distinct(dimension.id_column),
+        F.count_distinct(row_hash(dimension.columns)),
+    ).first()
+    return rows == ids == hashes
+
+
+def _with_id(rows: DataFrame, dimension: Dimension, members: DataFrame) -> DataFrame:
+    """Add the id of each row's member, or null. A hash finds the member, and its key confirms it.
+
+    Joining on one number takes far less of a task's memory than joining on the key's text.
+    """
+    key, key_hash = F.struct(*dimension.columns), row_hash(dimension.columns)
+    hashed = members.select(key_hash, key, dimension.id_column).toDF("_hash", "_key", "_id")
+    found = rows.join(F.broadcast(hashed), key_hash == F.col("_hash"), "left")
+    confirmed = F.when(key == F.col("_key"), F.col("_id"))
+    return found.select(*rows.columns, confirmed.alias(dimension.id_column))

@@ -3,6 +3,7 @@
 import contextlib
 import csv
 import io
+import re
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
@@ -133,6 +134,12 @@ def plan_of(frame):
     return text.getvalue()
 
 
+def shuffled_columns(frame):
+    """The names of the columns that each shuffle of the plan moves."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_of(frame))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def largest_share(frame, part=None):
     """The share of the rows in the fullest partition, or with the commonest value of ``part``."""
     parts = frame.select(F.spark_partition_id() if part is None else part)

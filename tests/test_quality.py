@@ -1,7 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from starloom import Dimension, Star, StarSpec
-from starloom.quality import queries
+from starloom.quality import queries, reconciliation
 from starloom.quality.estimates import estimate_cardinalities
 from starloom.quality.feed import unexpected_changes
 from starloom.quality.keys import BrokenStar, id_gaps, key_summary, key_violations, verify_star
@@ -10,7 +11,7 @@ from starloom.quality.reconciliation import reconcile
 from starloom.quality.rules import EXTRACT_RULES, rule_report
 from starloom.registry import VEHICLE_STAR
 from starloom.session import local_rows
-from tests.support import change, extract_of, feed_of, rows_of, run_sql, vehicle
+from tests.support import change, extract_of, feed_of, rows_of, run_sql, shuffled_columns, vehicle
 
 COLOUR = Dimension("colour", ("colour",), "colour_id")
 SALES = StarSpec("sale", (COLOUR,), row_id="sale_id")
@@ -55,6 +56,65 @@ def test_reconciliation_sees_a_wrong_id_although_the_totals_agree(spark):
     assert rows_of(reconcile(source, star, SALES, [], "price")) == [(3, 3, 1, 1, 17, 17)]
 
 
+def test_reconciliation_keeps_natural_keys_out_of_the_shuffle(spark):
+    source = local_rows(spark, [(5, "blue")], "price int, colour string")
+    totals = reconcile(source, sales_star(spark, [(5, 1, 1)]), SALES, [], "price")
+    shuffled = set().union(*shuffled_columns(totals))
+    assert "colour_id" in shuffled and "colour" not in shuffled
+
+
+def test_reconciliation_does_not_shuffle_the_source_to_find_its_ids(spark, as_large_tables):
+    source = local_rows(spark, [(5, "blue")], "price int, colour string")
+    totals = reconcile(source, sales_star(spark, [(5, 1, 1)]), SALES, [], "price")
+    assert {"price", "colour"} not in shuffled_columns(totals)
+    assert rows_of(totals) == [(1, 1, 0, 0, 5, 5)]
+
+
+def test_reconciliation_counts_nulls_repeats_and_rows_without_a_member(spark, either_size):
+    sales = [(5, None), (5, None), (None, "blue"), (None, "blue"), (7, "Blue"), (7, "")]
+    source = local_rows(spark, sales, "price int, colour string")
+    facts = [(5, 1, 1), (None, 2, 2), (None, 3, 2), (7, 4, 2), (7, 5, None), (7, 6, 9)]
+    star = sales_star(spark, facts, [(None, 1), ("blue", 2)])
+    assert rows_of(reconcile(source, star, SALES, [], "price")) == [(6, 4, 3, 1, 24, 12)]
+    assert rows_of(reconcile(source, star, SALES, ["colour"], "price")) == [
+        (None, 2, 1, 1, 0, 10, 5),
+        ("", 1, 0, 1, 0, 7, 0),
+        ("Blue", 1, 0, 1, 0, 7, 0),
+        ("blue", 2, 3, 0, 1, 0, 7),
+    ]
+
+
+@pytest.mark.parametrize(
+    "ids, colours, expected",
+    [
+        ([1, 2], [("blue", 1), ("blue", 2)], (3, 2, 1, 0, 15, 10)),
+        ([1, 1], [("blue", 1), ("green", 1)], (3, 4, 1, 2, 15, 20)),
+        ([1, None], [("blue", 1), ("red", None)], (3, 1, 2, 0, 15, 5)),
+        ([1], [], (3, 0, 3, 0, 15, 0)),
+    ],
+    ids=["repeated key", "repeated id", "null id", "no members"],
+)
+def test_reconciliation_judges_a_damaged_dimension_by_its_keys(spark, ids, colours, expected):
+    source = local_rows(spark, [(5, "blue"), (5, "blue"), (5, "red")], "price int, colour string")
+    star = sales_star(spark, [(5, n, colour_id) for n, colour_id in enumerate(ids)], colours)
+    assert rows_of(reconcile(source, star, SALES, [], "price")) == [expected]
+
+
+@pytest.mark.parametrize("colours", [[("blue", 1)], [("blue", 1), ("grey", 2)]])
+def test_reconciliation_tells_keys_with_the_same_hash_apart(spark, monkeypatch, colours):
+    monkeypatch.setattr(reconciliation, "row_hash", lambda columns: F.length(columns[0]))
+    source = local_rows(spark, [(5, "blue"), (5, "grey")], "price int, colour string")
+    star = sales_star(spark, [(5, 1, 1), (5, 2, 1)], colours)
+    assert rows_of(reconcile(source, star, SALES, [], "price")) == [(2, 2, 1, 1, 10, 10)]
+
+
+def test_reconciliation_matches_keys_that_the_star_stores_in_a_wider_type(spark):
+    source = local_rows(spark, [(5, 255)], "price int, colour int")
+    members = local_rows(spark, [(255, 1)], "colour bigint, colour_id bigint")
+    star = Star(sales_star(spark, [(5, 1, 1)]).fact, {COLOUR: members})
+    assert rows_of(reconcile(source, star, SALES, [], "price")) == [(1, 1, 0, 0, 5, 5)]
+
+
 def test_gaps_are_found_within_and_across_blocks(spark, either_size):
     ids = [-9, -1, 0, 3, 4, 5, 7, 2**40]
     rows = local_rows(spark, [(n, None if n == 0 else str(n)) for n in ids], "n long, name string")
