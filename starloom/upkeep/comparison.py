extract_diff: shuffle numbers for places and models, not their text

Symptom: Diffing two extracts of 2.9 million rows in all wrote and read 466 MB of shuffle, seven times their size on disk.
Evidence: Each extract is shuffled only once (275 and 191 MB), but with all 17 columns, 14 of which repeat a place or a model.
Fix: Number the distinct locations, model variants and tracts in sort order, pick and compare rows by these numbers, and decode only the rows that differ. Values that are over the broadcast limit, or share a hash, travel as before, so the result stays exact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 535 -> 596 s, shuffle 4.63 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 1.08 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 604 -> 281 MB; at 6 GB of input CPU 2141 -> 1805 s, shuffle 28.41 -> 7.97 GB, spill 22.71 -> 0.00 GB, read 4.00 -> 6.47 GB, longest task 38 -> 20 s, peak JVM execution memory of a task 1040 -> 499 MB; with hot keys, at 1 GB of input CPU 450 -> 599 s, shuffle 4.58 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 1.08 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 604 -> 329 MB.

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.rows import names_where
 from starloom.model import Dimension
+from starloom.operators.codes import Codebook, build_codebook
 from starloom.operators.selection import first_per_key
+from starloom.session import concurrently
 
 
 def representatives(extract: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -33,21 +35,42 @@ def side_by_side(
     return old.join(new, key, how)
 
 
-def diff_extracts(older: DataFrame, newer: DataFrame, key: str, label: str) -> DataFrame:
-    """The added, removed and changed keys, with changed_columns and the latest ``label``."""
-    columns = [column for column in newer.columns if column != key]
+def diff_extracts(
+    older: DataFrame, newer: DataFrame, key: str, label: str, recurring: Sequence[Dimension] = ()
+) -> DataFrame:
+    """The added, removed and changed keys, with changed_columns and the latest ``label``.
+
+    ``recurring`` may name runs of adjacent columns whose values many rows share. Each costs a pass
+    over its columns, and is then shuffled as one number if its values are few enough to broadcast.
+    The result is the same, provided that the extracts don't change meanwhile.
+    """
+    columns = newer.drop(key).columns
+    books = _codebooks(older, newer, recurring)
+    for book in books:
+        older, newer = book.encode(older), book.encode(newer)
+
+    compared = newer.drop(key).columns
     old, new = F.col("old"), F.col("new")
+    pairs = side_by_side(older, newer, key, compared, "full").where(~old.eqNullSafe(new))
     status = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
-    changed = names_where({column: ~old[column].eqNullSafe(new[column]) for column in columns})
-    return (
-        side_by_side(older, newer, key, columns, "full")
-        .where(~old.eqNullSafe(new))
-        .select(
-            key,
-            status.alias("status"),
-            F.when(status == "changed", changed).alias("changed_columns"),
-            F.coalesce(new, old)[label].alias(label),
-        )
+    differing = pairs.select(
+        key,
+        status.alias("status"),
+        *(old[column].alias(f"_old_{column}") for column in compared),
+        *(new[column].alias(f"_new_{column}") for column in compared),
+    )
+    for book in books:
+        differing = book.decode(book.decode(differing, "_old_"), "_new_")
+
+    changed = names_where(
+        {column: ~F.equal_null(f"_old_{column}", f"_new_{column}") for column in columns}
+    )
+    last_seen = F.when(F.col("status") == "removed", F.col(f"_old_{label}"))
+    return differing.select(
+        key,
+        "status",
+        F.when(F.col("status") == "changed", changed).alias("changed_columns"),
+        last_seen.otherwise(F.col(f"_new_{label}")).alias(label),
     )
 
 
@@ -64,3 +87,12 @@ def remap_ids(old: DataFrame, new: DataFrame, dimension: Dimension) -> DataFrame
         .otherwise("renumbered")
     )
     return paired.select("key.*", "old_id", "new_id", status.alias("status"))
+
+
+def _codebooks(older: DataFrame, newer: DataFrame, runs: Sequence[Dimension]) -> list[Codebook]:
+    """Books that cover both extracts, for those runs of columns that can have one."""
+
+    def build(run: Dimension) -> Codebook | None:
+        return build_codebook(older.select(*run.columns).union(newer.select(*run.columns)), run)
+
+    return [book for book in concurrently(newer.sparkSession, build, runs).values() if book]

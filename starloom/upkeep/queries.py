@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.model import Dimension
 from starloom.operators.dimensions import build_dimension, next_id
 from starloom.registry import (
     ADD,
@@ -25,6 +26,25 @@ from starloom.upkeep.merging import MergedExtract
 from starloom.upkeep.repair import repair_star
 from starloom.upkeep.summary import StoredSummary
 
+# The runs of the extract's columns that describe a place or a model, and not the single vehicle.
+RECURRING_COLUMNS = (
+    LOCATION,
+    Dimension(
+        "variant",
+        (
+            "model_year",
+            "make",
+            "model",
+            "vehicle_type",
+            "cafv_eligibility",
+            "electric_range",
+            "base_msrp",
+        ),
+        "variant_id",
+    ),
+    Dimension("tract", ("vehicle_location", "electric_utility", "census_tract_2020"), "tract_id"),
+)
+
 
 def dim_upsert_stable_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged vehicle types after merging in the extract; only new members get new ids."""
@@ -56,7 +76,9 @@ def fact_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicles that were added, removed or changed between the two extracts."""
     registry = Registry(spark, data_dir)
-    return diff_extracts(registry.prior_extract(), registry.extract(), "vehicle_id", "vin_number")
+    return diff_extracts(
+        registry.prior_extract(), registry.extract(), "vehicle_id", "vin_number", RECURRING_COLUMNS
+    )
 
 
 def merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:

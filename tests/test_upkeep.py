@@ -1,8 +1,10 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from starloom import Star, StarSpec, derive_star, flatten, read_star
+from starloom import Dimension, Star, StarSpec, derive_star, flatten, read_star
+from starloom.operators import codes
 from starloom.quality.keys import BrokenStar, verify_star
 from starloom.registry import EXTRACT, EXTRACT_COLUMNS, UTILITY, VEHICLE_STAR, member_schema
 from starloom.session import local_rows
@@ -18,9 +20,11 @@ from tests.support import (
     data_files,
     extract_of,
     feed_of,
+    plan_of,
     rows_of,
     rows_written,
     run_sql,
+    shuffled_columns,
     vehicle,
 )
 
@@ -140,6 +144,63 @@ def test_a_diff_compares_each_vehicles_first_rows(spark):
     ]
 
 
+def coded_diff(spark, older, newer, recurring=queries.RECURRING_COLUMNS):
+    extracts = extract_of(spark, older), extract_of(spark, newer)
+    return diff_extracts(*extracts, "vehicle_id", "make", recurring)
+
+
+def test_the_diff_keeps_places_and_models_out_of_the_shuffle(spark, dirty_dir):
+    diff = queries.extract_diff(spark, dirty_dir)
+    moved = [line for line in plan_of(diff).splitlines() if "partial_min" in line]
+    assert len(moved) == len(shuffled_columns(diff)) == 2
+    assert not any(name in line for line in moved for name in ("city", "make", "electric_utility"))
+
+
+def test_a_coded_diff_keeps_nulls_repeats_and_the_order_of_text(spark):
+    older = [
+        *[vehicle(city="b"), vehicle(city="Z"), vehicle(city="Z")],
+        *[vehicle(vehicle_id="2", county=None, make="Z"), vehicle(vehicle_id="2", make="A")],
+        vehicle(vehicle_id="3", county="Alder", city=None),
+        *[vehicle(vehicle_id="4", model_year=2020, make="Z"), vehicle(vehicle_id="4", make="A")],
+        vehicle(vehicle_id="5"),
+        vehicle(vehicle_id=None),
+    ]
+    newer = [
+        *[vehicle(city="Z"), vehicle(city="É")],
+        vehicle(vehicle_id="2", county="", make=None),
+        vehicle(vehicle_id="3", county=None, city="Alder"),
+        vehicle(vehicle_id="5", legislative_district="07", electric_utility="NORTH POWER "),
+        dict.fromkeys(vehicle()) | {"vehicle_id": ""},
+        vehicle(vehicle_id=None, make="OHM"),
+    ]
+    assert rows_of(coded_diff(spark, older, newer)) == [
+        ("", "added", None, None),
+        ("2", "changed", "county,make", None),
+        ("3", "changed", "county,city", "VOLTA"),
+        ("4", "removed", None, "Z"),
+        ("5", "changed", "legislative_district,electric_utility", "VOLTA"),
+    ]
+
+
+def test_a_diff_does_not_broadcast_values_beyond_the_limit(spark, as_large_tables):
+    diff = coded_diff(spark, [], [vehicle()])
+    assert "Broadcast" not in plan_of(diff)
+    assert rows_of(diff) == [("1", "added", None, "VOLTA")]
+
+
+def test_a_diff_tells_values_with_the_same_hash_apart(spark, monkeypatch):
+    monkeypatch.setattr(codes, "row_hash", lambda columns: F.length(columns[0]))
+    city = Dimension("city", ("city",), "city_id")
+    diff = coded_diff(spark, [vehicle(city="Ash")], [vehicle(city="Elm")], [city])
+    assert rows_of(diff) == [("1", "changed", "city", "VOLTA")]
+
+
+def test_a_diff_refuses_a_run_that_would_change_the_order_of_rows(spark):
+    swapped = Dimension("place", ("city", "county"), "place_id")
+    with pytest.raises(ValueError, match="must follow each other"):
+        coded_diff(spark, [vehicle()], [vehicle()], [swapped])
+
+
 def test_a_period_ends_with_a_move_or_a_removal(spark):
     changes = [
         change(1, "remove", "2025-01-01"),
