@@ -13,11 +13,16 @@ NullKeys = Literal["drop", "match"]
 
 @dataclass(frozen=True)
 class Dimension:
-    """The distinct tuples of ``columns`` (the natural key), numbered in ``id_column``."""
+    """The distinct tuples of ``columns`` (the natural key), numbered in ``id_column``.
+
+    ``small`` says that there are few members compared with the rows. A stored star derives all such
+    dimensions in one pass over its source. That changes the cost only, never the members.
+    """
 
     name: str
     columns: tuple[str, ...]
     id_column: str
+    small: bool = False
 
 
 @dataclass(frozen=True)

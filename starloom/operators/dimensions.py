@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.rows import first_name_where
 from starloom.model import Dimension
 from starloom.operators.numbering import assign_dense_id
 from starloom.operators.slicing import number_stored_rows
 from starloom.sources.parquet import write_and_count
-from starloom.sources.scratch import scratch_folder
+from starloom.sources.scratch import scratch_folder, spool
 
 
 def build_dimension(source: DataFrame, dimension: Dimension) -> DataFrame:
@@ -19,6 +23,32 @@ def build_dimension(source: DataFrame, dimension: Dimension) -> DataFrame:
     return number_stored_rows(members, dimension.columns, dimension.id_column, count=count)
 
 
+def build_dimensions(
+    source: DataFrame, dimensions: Sequence[Dimension]
+) -> dict[Dimension, DataFrame]:
+    """``build_dimension`` for some dimensions of one star, in a single pass over ``source``.
+
+    Until they are numbered, the keys share a table and are padded with each other's columns. So a
+    large dimension is cheaper to build alone.
+    """
+    if len(dimensions) < 2:
+        return {dimension: build_dimension(source, dimension) for dimension in dimensions}
+    sets = [dimension.columns for dimension in dimensions]
+    grouped = source.groupingSets(sets, *(column for columns in sets for column in columns))
+    owner = first_name_where({each.name: F.grouping(each.columns[0]) == 0 for each in dimensions})
+    keys = spool(grouped.agg(owner.alias("_dimension")))
+    counts = Counter(dict(keys.groupBy("_dimension").count().collect()))
+    return {
+        dimension: number_stored_rows(
+            keys.where(F.col("_dimension") == dimension.name).select(*dimension.columns),
+            dimension.columns,
+            dimension.id_column,
+            count=counts[dimension.name],
+        )
+        for dimension in dimensions
+    }
+
+
 def new_members(source: DataFrame, dimension: Dimension, stored: DataFrame) -> DataFrame:
     """The natural keys that ``stored`` lacks, numbered in order from one above its largest id."""
     found = source.select(*dimension.columns, F.lit(False).alias("_stored"))

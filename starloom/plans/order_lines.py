@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from starloom.model import Dimension, StarSpec
 from starloom.operators.joins import lookup
 
-ITEM_TYPE = Dimension("item_type", ("p_brand", "p_type", "p_size"), "item_type_id")
+ITEM_TYPE = Dimension("item_type", ("p_brand", "p_type", "p_size"), "item_type_id", small=True)
 PURCHASE = Dimension("purchase", ("o_custkey", "o_orderdate"), "purchase_id")
-PROVIDER = Dimension("provider", ("s_name",), "provider_id")
+PROVIDER = Dimension("provider", ("s_name",), "provider_id", small=True)
 
 ORDER_LINE_STAR = StarSpec("order_line", (ITEM_TYPE, PURCHASE, PROVIDER))
 MEASURES = ("l_orderkey", "l_linenumber", "l_quantity", "l_extendedprice")

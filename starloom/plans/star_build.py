@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from starloom.ingest.records import land_records
 from starloom.model import Dimension, Star, StarSpec
-from starloom.operators.dimensions import build_dimension
+from starloom.operators.dimensions import build_dimensions
 from starloom.operators.facts import Members, build_fact
 from starloom.session import concurrently
 from starloom.sources.filesystem import child, exists, read_text, write_text
@@ -80,13 +80,23 @@ def locate_star(spark: SparkSession, spec: StarSpec, path: str) -> str:
 
 
 def write_dimensions(source: DataFrame, dimensions: Iterable[Dimension], output: str) -> Members:
-    """Derive and store the dimensions side by side, and return them as stored."""
+    """Derive and store the dimensions side by side, and return them as stored.
 
-    def write(dimension: Dimension) -> DataFrame:
-        return _write(build_dimension(source, dimension), table_folder(output, dimension.name))
+    The small ones share a pass over ``source``; each of the others has its own.
+    """
+    dimensions = tuple(dimensions)
+    small = tuple(dimension for dimension in dimensions if dimension.small)
+    groups = {dimension: small if dimension.small else (dimension,) for dimension in dimensions}
+
+    def write(group: tuple[Dimension, ...]) -> Members:
+        return {
+            dimension: _write(members, table_folder(output, dimension.name))
+            for dimension, members in build_dimensions(source, group).items()
+        }
 
     with scratch_scope():
-        return concurrently(source.sparkSession, write, dimensions)
+        written = concurrently(source.sparkSession, write, dict.fromkeys(groups.values()))
+    return {dimension: written[group][dimension] for dimension, group in groups.items()}
 
 
 def write_fact(

@@ -1,16 +1,20 @@
 """The whole jobs. The broken records here are made up for the tests."""
 
 import json
+from datetime import date
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from starloom import build_star_from_csv, flatten, read_star, write_star
-from starloom.plans import audited_build, publishing
+from starloom.plans import audited_build, publishing, star_build
 from starloom.plans.audited_build import build_audited_star
+from starloom.plans.order_lines import ORDER_LINE_STAR
 from starloom.plans.publishing import PublishedStar
 from starloom.plans.refresh import refresh_warehouse
 from starloom.registry import EXTRACT, VEHICLE_STAR
+from starloom.session import local_rows
+from starloom.sources.parquet import write_table
 from starloom.warehouse.catalog import Warehouse
 from tests.support import VEHICLE, data_files, extract_of, rows_of, vehicle, write_csv
 
@@ -52,6 +56,39 @@ def test_a_source_that_does_not_fit_is_refused_before_anything_is_written(spark,
     assert not data_files(tmp_path)
 
 
+def order_lines(spark, rows):
+    kinds = "p_brand string, p_type string, p_size int, o_custkey long, o_orderdate date"
+    return local_rows(spark, rows, f"l_orderkey long, {kinds}, s_name string")
+
+
+def test_small_dimensions_share_a_pass(spark, tmp_path, monkeypatch, written_plans):
+    # Plans are recorded from standard output, which threads would take from each other.
+    monkeypatch.setattr(star_build, "concurrently", lambda _, work, due: {x: work(x) for x in due})
+    lines = order_lines(spark, [(1, "A", "tin", 5, 7, date(2024, 1, 1), "North")])
+    source = write_table(lines, str(tmp_path / "flat"))
+    write_star(source, ORDER_LINE_STAR, str(tmp_path / "star"))
+    passes = "".join(plan for plan in written_plans if "/flat]" in plan)
+    assert passes.count("/flat]") == 3
+    assert "ReadSchema: struct<o_custkey:bigint,o_orderdate:date>" in passes
+
+
+def test_a_shared_pass_keeps_null_members_and_repeated_rows(spark, tmp_path, either_size):
+    day = date(2024, 1, 1)
+    lines = [
+        *[(1, "a", "tin", 5, 7, day, "North")] * 2,
+        (2, "B", "", 5, 3, day, ""),
+        (3, "B", None, 5, 9, day, "East"),
+        (4, None, None, None, None, None, None),
+    ]
+    star = write_star(order_lines(spark, lines), ORDER_LINE_STAR, str(tmp_path))
+    assert [rows_of(members) for members in star.members.values()] == [
+        [(None, None, None, 1), ("B", None, 5, 2), ("B", "", 5, 3), ("a", "tin", 5, 4)],
+        [(None, None, 1), (3, day, 2), (7, day, 3), (9, day, 4)],
+        [(None, 1), ("", 2), ("East", 3), ("North", 4)],
+    ]
+    assert rows_of(star.fact) == [(1, 4, 3, 4), (1, 4, 3, 4), (2, 3, 2, 2)]
+
+
 def test_an_audited_build_accounts_for_every_record(spark, tmp_path):
     write_csv(tmp_path / "in/a.csv", [vehicle(), vehicle(), vehicle(city=None), "too,short"])
     write_csv(tmp_path / "in/b.csv", [vehicle()], header=reversed(VEHICLE))
